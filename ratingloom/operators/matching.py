@@ -1,0 +1,60 @@
+"""Finding editions that exact matching on title and author missed."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ratingloom.functions.text import letters_and_numbers
+from ratingloom.operators.joins import lookup
+from ratingloom.operators.tiles import TILE, assign_tiles
+from ratingloom.runtime import materialize
+
+# One edit leaves the first or the last half of the shorter title intact.
+_HALVES = """
+    explode(flatten(transform(array(length(title), length(title) - 1), shorter -> array(
+        xxhash64(author, shorter, 'first', left(title, shorter DIV 2)),
+        xxhash64(author, shorter, 'last', right(title, shorter DIV 2))))))
+"""
+
+# The title with a gap in place of each character, and with a gap before and after each.
+_GAPS = """
+    explode(concat(
+        transform(sequence(1, length(title)), i -> xxhash64(author, i, left(title, i - 1), substr(title, i + 1))),
+        transform(sequence(1, length(title) + 1), i -> xxhash64(author, i, left(title, i - 1), substr(title, i)))))
+"""
+
+
+def near_duplicate_books(catalog: DataFrame, chunk_rows: int = 2_000) -> DataFrame:
+    """Every two books by one author whose titles, reduced to letters and numbers, are at most one edit apart.
+
+    An author's books are never compared with each other. Two different titles are one edit apart
+    exactly if they share a gapped form, so a join on those forms finds only rows of the result.
+    """
+    reduced = catalog.select(
+        "book_id", letters_and_numbers("author_name").alias("author"), letters_and_numbers("title").alias("title")
+    ).where("author <> '' AND title <> ''")
+    spellings = reduced.groupBy("author", "title").agg(F.min("book_id").alias("spelling"), F.count("*").alias("books"))
+    books = materialize(lookup(reduced, spellings, ["author", "title"]), "spellings")
+
+    links = _one_edit_apart(books.where("book_id = spelling"))
+    same = books.where("books > 1").selectExpr("book_id", "spelling", "0 AS edits")
+    near = books.join(links, "spelling").selectExpr("book_id", "other AS spelling", "1 AS edits")
+    seekers = materialize(same.union(near), "seekers")
+
+    left, right = assign_tiles(seekers, books.select("book_id", "spelling"), "spelling", chunk_rows)
+    pairs = left.join(right.withColumnRenamed("book_id", "partner"), ["spelling", *TILE])
+    return pairs.where("edits = 1 OR book_id < partner").selectExpr(
+        "least(book_id, partner) AS book_id_a", "greatest(book_id, partner) AS book_id_b", "edits"
+    )
+
+
+def _one_edit_apart(titles: DataFrame) -> DataFrame:
+    """Pairs of ``spelling`` and ``other`` among distinct titles. Only titles that share a half get gapped forms."""
+    halves = titles.select("spelling", F.expr(_HALVES).alias("half"))
+    shared = lookup(halves, halves.groupBy("half").count().where("count > 1"), "half", "left_semi")
+    forms = titles.join(shared, "spelling", "left_semi").select("spelling", F.expr(_GAPS).alias("form"))
+    matches = forms.join(forms.toDF("other", "form"), "form").where("spelling < other").select("spelling", "other")
+
+    # The forms are hashed, so each match is confirmed on the texts.
+    others = titles.selectExpr("spelling AS other", "author AS other_author", "title AS other_title")
+    confirmed = matches.distinct().join(titles, "spelling").join(others, "other")
+    return confirmed.where("author = other_author AND levenshtein(title, other_title, 1) = 1").select("spelling", "other")
