@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # Cell texts that stand for a missing value.
 MISSING_MARKERS = ("", "NA", "NaN")
+# What spreadsheets and data tools write for a missing value besides; accepted in the typed columns of input tables.
+EXPORTED_NULLS = ("nan", "-nan", "-NaN", "null", "NULL", "None", "N/A", "n/a", "#N/A", "<NA>", "NaT")
 
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -55,16 +57,18 @@ def parse(cell: Column, kind: str) -> Column:
 def parse_or_fail(cell: Column, kind: str, name: str) -> Column:
     """The cell as a value of ``kind``; text that is neither missing nor valid fails the job.
 
-    Times may have any ISO 8601 form here, and arrays are written as JSON.
+    Integers may end in ``.0`` here, times may have any ISO 8601 form, and arrays are written as JSON.
     """
     if kind == "string":
         return to_text(cell)
-    if kind in ("int", "bigint", "float", "double"):
-        value = parse(cell, kind).cast(kind)
+    if kind in ("int", "bigint"):
+        value = to_integer(F.regexp_replace(cell, r"\.0*+\z", ""), kind)
+    elif kind in ("float", "double"):
+        value = to_number(cell).cast(kind)
     else:
         value = F.from_json(cell, kind) if kind.startswith("array") else cell.try_cast(kind)
     complaint = F.concat(F.lit(f"Column {name} holds a cell that is not a valid {kind}: "), cell)
-    return F.coalesce(value, F.when(~is_missing(cell), F.raise_error(complaint)).cast(kind))
+    return F.coalesce(value, F.when(~is_missing(cell) & ~cell.isin(*EXPORTED_NULLS), F.raise_error(complaint)).cast(kind))
 
 
 def inferred_type(cell: Column) -> Column:

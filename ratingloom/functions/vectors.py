@@ -12,6 +12,11 @@ def dot(left: Column | str, right: Column | str) -> Column:
     return total(F.zip_with(left, right, lambda a, b: a * b))
 
 
+def dot_of_width(left: str, right: str, width: int) -> Column:
+    """``dot`` for short vectors of known width, written out term by term so that Spark compiles it."""
+    return F.expr(" + ".join(f"double({left}[{index}]) * {right}[{index}]" for index in range(width)))
+
+
 def norm(vector: Column | str) -> Column:
     """The Euclidean length."""
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda so_far, value: so_far + value * value))

@@ -18,7 +18,8 @@ from ratingloom.runtime import concurrently
 
 log = logging.getLogger(__name__)
 
-_ROWS_PER_PARTITION = 250_000
+_MIN_PARTITION_ROWS = 10_000
+_MAX_PARTITION_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -85,12 +86,13 @@ class Trial(NamedTuple):
 def training_set(assembled: DataFrame, size: int) -> Iterator[DataFrame]:
     """Cache the ``features`` and ``rating`` of about ``size`` rows for the many passes of boosting.
 
-    The rows are laid out by their hash. MLlib samples by position, so this makes a fit independent
+    The rows are laid out by their ``draw``. MLlib samples by position, so this makes a fit independent
     of how the input happened to be ordered.
     """
-    partitions = max(assembled.sparkSession.sparkContext.defaultParallelism, math.ceil(size / _ROWS_PER_PARTITION))
-    hashed = assembled.select("features", "rating", F.xxhash64("features", "rating", "copy_no").alias("hash"))
-    cached = hashed.repartition(partitions, "hash").sortWithinPartitions("hash").drop("hash").persist()
+    cores = assembled.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(size / cores / _MAX_PARTITION_ROWS)
+    partitions = max(1, min(cores * waves, math.ceil(size / _MIN_PARTITION_ROWS)))
+    cached = assembled.repartition(partitions, "draw").sortWithinPartitions("draw").select("features", "rating").persist()
     try:
         yield cached
     finally:

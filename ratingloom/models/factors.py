@@ -14,7 +14,7 @@ from ratingloom.functions.numbers import clip
 from ratingloom.models.biases import fit_biases, pair_totals
 from ratingloom.operators.joins import lookup, top_per_key
 from ratingloom.operators.ordering import with_position
-from ratingloom.runtime import concurrently, materialize
+from ratingloom.runtime import concurrently, keep_parallel, materialize
 
 SHARD_ROWS = 1_000_000
 
@@ -28,12 +28,6 @@ class Factors(NamedTuple):
     users: DataFrame
     books: DataFrame
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add ``interaction``, the dot product of the user's and the book's factors, or 0 if either has none."""
-        rows = lookup(lookup(rows, self.books, "book_id"), self.users, "user_id")
-        interaction = F.coalesce(vectors.dot("user_factors", "book_factors"), F.lit(0.0))
-        return rows.withColumn("interaction", interaction).drop("user_factors", "book_factors")
-
 
 def factorize(pairs: DataFrame, als: ALS, shard_rows: int = SHARD_ROWS) -> Factors:
     """Run ``als`` on one ``value`` per user and book.
@@ -78,8 +72,9 @@ def predict_ratings(
     biases = fit_biases(pairs, sweeps)
     residuals = materialize(biases.attach(pairs).selectExpr(*PAIR, "total / ratings - baseline AS value"), "residuals")
     factors = factorize(residuals, ALS(rank=rank, regParam=regularization, maxIter=sweeps, seed=seed))
-    scored = factors.attach(biases.attach(rows))
-    return scored.select(*rows.columns, "is_cold", clip(F.expr("baseline + interaction")).alias("prediction"))
+    known = lookup(lookup(biases.attach(rows), factors.books, "book_id"), factors.users, "user_id")
+    interaction = F.coalesce(vectors.dot_of_width("user_factors", "book_factors", rank), F.lit(0.0))
+    return known.select(*rows.columns, "is_cold", clip(F.col("baseline") + interaction).alias("prediction"))
 
 
 def recommend(
@@ -102,17 +97,18 @@ def recommend(
     tastes = users.groupBy("taste").agg(vectors.mean_vector("user_factors", rank).alias("typical"))
     # There are only ``rank`` tastes, so they fit in one value.
     by_taste = factors.books.withColumn("tastes", tastes.agg(F.collect_list(F.struct("taste", "typical"))).scalar())
-    appeal = by_taste.select("*", F.inline("tastes")).select(
-        "taste", "book_id", (popularity + vectors.dot("typical", "book_factors")).alias("appeal")
-    )
-    rankings = with_position(appeal, [F.desc("appeal"), "book_id"], within=["taste"]).drop("appeal")
-
-    depth = f"user_pairs + {max(shortlist, count)}"
-    places = users.selectExpr(
-        "user_id", "taste", "user_pairs", f"explode(sequence(1L, {depth}, {_PLACES_PER_ROW}L)) AS start"
-    ).selectExpr("user_id", "taste", f"explode(sequence(start, least({depth}, start + {_PLACES_PER_ROW - 1}))) AS position")
-    shortlisted = lookup(places, rankings, ["taste", "position"], "inner").select(*PAIR)
-    unrated = factors.attach(shortlisted.join(pairs, list(PAIR), "left_anti"))
-    scored = unrated.select(*PAIR, (popularity + F.col("interaction")).alias("preference"))
-    best = top_per_key(scored, "user_id", [F.desc("preference"), "book_id"], count)
+    appeal = F.col("popularity") + vectors.dot_of_width("typical", "book_factors", rank)
+    ranked = by_taste.select("book_id", "book_factors", popularity.alias("popularity"), F.inline("tastes"))
+    rankings = with_position(ranked.withColumn("appeal", appeal).drop("typical"), [F.desc("appeal"), "book_id"], ["taste"])
+
+    readers = users.withColumn("depth", F.col("user_pairs") + max(shortlist, count))
+    runs = readers.withColumn("start", F.expr(f"explode(sequence(1L, depth, {_PLACES_PER_ROW}L))"))
+    positions = F.expr(f"explode(sequence(start, least(depth, start + {_PLACES_PER_ROW - 1})))")
+    places = keep_parallel(runs, "user_id", "start").withColumn("position", positions)
+    reached = rankings.where(F.col("position") <= readers.agg(F.max("depth")).scalar())
+
+    preference = F.col("popularity") + vectors.dot_of_width("user_factors", "book_factors", rank)
+    scored = lookup(places, reached, ["taste", "position"], "inner").select(*PAIR, preference.alias("preference"))
+    unrated = scored.join(pairs, list(PAIR), "left_anti")
+    best = top_per_key(unrated, "user_id", [F.desc("preference"), "book_id"], count)
     return best.select("user_id", "place", "book_id", "preference")

@@ -17,7 +17,7 @@ from ratingloom.functions.numbers import ranking_key
 from ratingloom.operators import arrays
 from ratingloom.operators.joins import first_per_key, lookup
 from ratingloom.operators.tiles import TILE, assign_tiles
-from ratingloom.runtime import concurrently, materialize
+from ratingloom.runtime import concurrently, keep_parallel, materialize
 
 LIKED_FROM = 8
 CHUNK_ROWS = 1_000
@@ -48,7 +48,7 @@ def _user_tiles(targets: DataFrame, ratings: DataFrame, details: DataFrame, chun
     def packed(side: DataFrame, name: str) -> DataFrame:
         detailed = lookup(side, details, "book_id", "inner")
         entry = F.struct([column for column in detailed.columns if column not in tile])
-        return detailed.repartition(*tile).groupBy(tile).agg(F.sort_array(F.collect_list(entry)).alias(name))
+        return keep_parallel(detailed, *tile).groupBy(tile).agg(F.sort_array(F.collect_list(entry)).alias(name))
 
     wanted, rated = assign_tiles(targets.select(*PAIR).distinct(), history, "user_id", chunk_rows)
     return packed(wanted, "targets").join(packed(rated, "history").hint("merge"), tile).drop(*TILE)

@@ -12,6 +12,7 @@ from ratingloom.domain import PAIR, SEED
 from ratingloom.functions import metrics
 from ratingloom.functions.numbers import clip
 from ratingloom.operators.joins import lookup
+from ratingloom.runtime import keep_parallel
 
 _ERRORS_PER_SHARD = 10_000
 
@@ -115,7 +116,7 @@ def score_intervals(matches: DataFrame, resamples: int = 400, confidence: float
         )
 
     # Draw 0 is the data as it stands.
-    sums = sharded.groupBy(*group, "shard").applyInArrow(
+    sums = keep_parallel(sharded, "shard").groupBy(*group, "shard").applyInArrow(
         resample, "file_name string, stage string, draw bigint, rows double, absolute double, squared double"
     )
     size = F.sum("rows")

@@ -4,7 +4,7 @@ Listings with the same normalised title and author form an edition group, which
 smallest ``book_id``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingloom.functions.text import normalize_text
@@ -13,6 +13,11 @@ from ratingloom.operators.joins import first_per_key, lookup
 GROUP_KEYS = ("title_key", "author_key")
 
 
+def first_listings(books: DataFrame) -> DataFrame:
+    """The first listing of each edition id."""
+    return first_per_key(books, "book_id", "row_ord").drop("row_ord")
+
+
 def with_group_keys(books: DataFrame) -> DataFrame:
     """Add the normalised title and author that decide a listing's edition group."""
     return books.withColumns({"title_key": normalize_text("title"), "author_key": normalize_text("author_name")})
@@ -25,14 +30,13 @@ def group_listings(books: DataFrame) -> DataFrame:
     return lookup(listings, groups, GROUP_KEYS).drop(*GROUP_KEYS)
 
 
-def canonical_ids(listings: DataFrame) -> DataFrame:
-    """Map each ``book_id`` to ``canonical_id``, the group of its last listing."""
-    return listings.groupBy("book_id").agg(F.max_by("group_id", "row_ord").alias("canonical_id"))
+def _last_group() -> Column:
+    return F.max_by("group_id", "row_ord").alias("canonical_id")
 
 
-def canonical_catalog(listings: DataFrame) -> DataFrame:
-    """One row of metadata per edition group: the first listing of the id that names the group."""
-    return first_per_key(listings.where("book_id = group_id"), "book_id", "row_ord").drop("group_id", "row_ord")
+def canonical_ids(listings: DataFrame) -> DataFrame:
+    """Map each ``book_id`` to ``canonical_id``, the group of its last listing."""
+    return listings.groupBy("book_id").agg(_last_group())
 
 
 def edition_counts(listings: DataFrame) -> DataFrame:
@@ -40,11 +44,25 @@ def edition_counts(listings: DataFrame) -> DataFrame:
     return listings.groupBy("group_id").agg(F.count_distinct("book_id")).toDF("book_id", "edition_count")
 
 
-def edition_map(listings: DataFrame) -> DataFrame:
-    """``canonical_ids`` with the ``author_id`` of the canonical book, so that facts get both in one join."""
-    namesakes = listings.where("book_id = group_id").groupBy(F.col("group_id").alias("canonical_id"))
-    authors = namesakes.agg(F.min_by("author_id", "row_ord").alias("author_id"))
-    return lookup(canonical_ids(listings), authors, "canonical_id").select("book_id", "canonical_id", "author_id")
+def edition_table(listings: DataFrame) -> DataFrame:
+    """``canonical_ids``, with the listing that each id which names a group is catalogued by: its first in such a group."""
+    leading_row = "IF(book_id = group_id, row_ord, NULL)"
+    return listings.groupBy("book_id").agg(
+        _last_group(),
+        F.expr(f"min({leading_row}) AS catalog_row"),
+        F.expr(f"min_by(author_id, {leading_row}) AS catalog_author_id"),
+    )
+
+
+def canonical_catalog(books: DataFrame, table: DataFrame) -> DataFrame:
+    """One row of metadata per canonical book: the listings that an ``edition_table`` points to."""
+    return books.join(table.selectExpr("catalog_row AS row_ord"), "row_ord", "left_semi").drop("row_ord")
+
+
+def with_canonical_author(table: DataFrame) -> DataFrame:
+    """The map of an ``edition_table`` with the ``author_id`` of the canonical book, so that facts get both in one join."""
+    authors = table.selectExpr("book_id AS canonical_id", "catalog_author_id AS author_id")
+    return table.join(authors, "canonical_id").select("book_id", "canonical_id", "author_id")
 
 
 def remap_books(rows: DataFrame, mapping: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ class Encoder(Protocol):
 
 def masked_mean(token_vectors: np.ndarray, mask: np.ndarray) -> np.ndarray:
     """Average each text's token vectors over the places where ``mask`` is set; zeros if there are none."""
-    totals = np.sum(token_vectors, axis=1, where=mask[:, :, None] != 0, dtype=float)
+    totals = np.stack([text[counted != 0].sum(axis=0, dtype=float) for text, counted in zip(token_vectors, mask)])
     return totals / np.count_nonzero(mask, axis=1).clip(min=1)[:, None]
 
 

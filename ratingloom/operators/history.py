@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ratingloom.domain import HISTORY_FEATURES
 from ratingloom.operators.joins import attach_dimension, lookup
-from ratingloom.runtime import concurrently
+from ratingloom.runtime import concurrently, materialize
 from ratingloom.sources.store import Versions
 
 ENTITIES = ("user", "book", "author")
@@ -112,13 +112,39 @@ def _stats_before(ratings: DataFrame, keys: Sequence[str], entity: str) -> DataF
     )
 
 
-def point_in_time_features(ratings: DataFrame) -> DataFrame:
-    """Give every timed rating the five history features as they stood just before it."""
+def point_in_time_features(ratings: DataFrame, window_rows: int = 200_000) -> DataFrame:
+    """Give every timed rating the five history features as they stood just before it.
+
+    An entity with up to ``window_rows`` ratings is one window. The rows of a more crowded one are
+    scattered over the tasks instead, and look their figures up in totals per instant.
+    """
     timed = ratings.where("event_time IS NOT NULL")
-    rows = lookup(timed, _stats_before(timed, [], "overall"), "event_time")
+    counts = by_entity(timed).groupBy("entity", "entity_id").count()
+    all_crowded = materialize(counts.where(F.col("count") > window_rows), "crowded")
+
+    rows = lookup(timed, _stats_before(timed, [], "overall").drop("overall_ratings_count"), "event_time")
     for entity in ENTITIES:
-        rows = lookup(rows, _stats_before(timed, [f"{entity}_id"], entity), [f"{entity}_id", "event_time"])
-    return _with_defaults(rows, F.col("overall_mean_rating")).drop("overall_mean_rating", "overall_ratings_count")
+        key, mean, count = f"{entity}_id", f"{entity}_mean_rating", f"{entity}_ratings_count"
+        crowded = all_crowded.where(F.col("entity") == entity).selectExpr(f"entity_id AS {key}", "true AS is_crowded")
+        scatter = F.when(F.expr(f"is_crowded OR {key} IS NULL"), F.xxhash64(*timed.columns))
+        rows = lookup(rows, crowded, key).withColumn("scatter", scatter)
+
+        # The totals before a row's instant are those before the first of the rows at that instant.
+        in_order = f"OVER (PARTITION BY {key}, scatter ORDER BY event_time"
+        rows = rows.selectExpr(
+            "*",
+            f"rank() {in_order}) - 1L AS earlier",
+            f"row_number() {in_order}) - 1L AS preceding",
+            f"sum(rating) {in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS total",
+        ).withColumn("total", F.expr(f"last(IF(preceding = earlier, total, NULL), true) {in_order} ROWS UNBOUNDED PRECEDING)"))
+        figures = {mean: "IF(scatter IS NULL, try_divide(total, earlier), NULL)", count: "IF(scatter IS NULL, earlier, NULL)"}
+
+        if not crowded.isEmpty():
+            rows = lookup(rows, _stats_before(lookup(timed, crowded, key, "left_semi"), [key], entity), [key, "event_time"])
+            figures = {name: f"coalesce({name}, {figure})" for name, figure in figures.items()}
+        rows = rows.withColumns({name: F.expr(figure) for name, figure in figures.items()})
+        rows = rows.drop("is_crowded", "scatter", "earlier", "preceding", "total")
+    return _with_defaults(rows, F.col("overall_mean_rating")).drop("overall_mean_rating")
 
 
 def trailing_activity(ratings: DataFrame, key: str = "book_id", spans: Sequence[int] = (30, 365)) -> DataFrame:

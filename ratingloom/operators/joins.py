@@ -25,11 +25,34 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left") ->
     return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
+def hot_keys(rows: DataFrame, key: str, share: float = 0.01) -> list:
+    """At most ``1 / share`` values of ``key``, among them all that hold more than ``share`` of the rows."""
+    return rows.freqItems([key], share).first()[0]
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot: Sequence) -> DataFrame:
+    """A left ``lookup`` that deals the rows of the ``hot`` keys out over all partitions.
+
+    Use it where the join makes rows much wider. Spark judges skew by the bytes that go into a join,
+    and so overlooks a partition that is small on the way in and huge on the way out.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = F.when(F.col(key).isin(list(hot)), 16 * partitions).otherwise(1)
+    salted_rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), pieces))
+    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return lookup(salted_rows, salted_table, [key, "_salt"]).drop("_salt")
+
+
 def attach_dimension(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Left-join a table with one row per ``key``; its columns replace any of the same name in ``rows``."""
     return lookup(rows.drop(*[name for name in dimension.columns if name != key]), dimension, key)
 
 
+def same_values(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """The join condition that ``columns`` are equal, where null equals null."""
+    return [left[name].eqNullSafe(right[name]) for name in columns]
+
+
 def top_per_key(rows: DataFrame, keys: Keys, order: Sequence[Column | str], count: int, name: str = "place"):
     """The first ``count`` rows of each key in ``order``, numbered from 1 in the column ``name``.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ratingloom.functions.text import letters_and_numbers
 from ratingloom.operators.joins import lookup
 from ratingloom.operators.tiles import TILE, assign_tiles
-from ratingloom.runtime import materialize
+from ratingloom.runtime import keep_parallel, materialize
 
 # One edit leaves the first or the last half of the shorter title intact.
 _HALVES = """
@@ -41,7 +41,7 @@ def near_duplicate_books(catalog: DataFrame, chunk_rows: int = 2_000) -> DataFra
     seekers = materialize(same.union(near), "seekers")
 
     left, right = assign_tiles(seekers, books.select("book_id", "spelling"), "spelling", chunk_rows)
-    pairs = left.join(right.withColumnRenamed("book_id", "partner"), ["spelling", *TILE])
+    pairs = keep_parallel(left, "spelling", *TILE).join(right.withColumnRenamed("book_id", "partner"), ["spelling", *TILE])
     return pairs.where("edits = 1 OR book_id < partner").selectExpr(
         "least(book_id, partner) AS book_id_a", "greatest(book_id, partner) AS book_id_b", "edits"
     )

@@ -91,9 +91,11 @@ def fit_vocabulary(corpus: DataFrame, settings: TfidfSettings = TfidfSettings(),
     Ties in total count go to the smaller term, and the inverse document frequency is smoothed.
     """
     size = corpus.count() if size is None else size
+    # The outer explode keeps Spark from tokenising every text a second time to filter out empty ones.
     commonest = (
         _with_terms(corpus, settings.max_words)
-        .select("book_id", F.explode("_terms").alias("term"))
+        .select("book_id", F.explode_outer("_terms").alias("term"))
+        .where("term IS NOT NULL")
         .groupBy("book_id", "term")
         .count()
         .groupBy("term")

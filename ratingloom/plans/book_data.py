@@ -1,14 +1,13 @@
 """The cleaned tables that most jobs start from."""
 
 from datetime import datetime
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from ratingloom.domain import OFFICIAL_SOLUTION, TRAIN_RATIO
+from ratingloom.domain import OFFICIAL_SOLUTION, PAIR, TRAIN_RATIO
 from ratingloom.operators import editions, facts, temporal
 from ratingloom.operators.embeddings import TokenTableEncoder
-from ratingloom.runtime import concurrently, materialize, spread
+from ratingloom.runtime import computed_once, concurrently, materialize, spread
 from ratingloom.sources.dataset import Dataset
 
 
@@ -18,61 +17,87 @@ class BookData(Dataset):
     In the derived tables, ``book_id`` is the canonical book, for which all its editions count.
     """
 
-    @cached_property
+    @computed_once
     def listings(self) -> DataFrame:
         """The rows of ``books``, each with its edition group."""
-        return editions.group_listings(self["books"])
+        return editions.group_listings(spread(self["books"], "row_ord", min_bytes=2**20))
 
-    @cached_property
+    @computed_once
+    def _editions(self) -> DataFrame:
+        return materialize(editions.edition_table(self.listings), "editions")
+
+    @property
     def edition_map(self) -> DataFrame:
-        """Each edition's canonical book and that book's author. Stored, as nearly every table is joined to it."""
-        return materialize(editions.edition_map(self.listings), "editions")
+        """Each edition's canonical book. It is stored, as nearly every table is joined to it."""
+        return self._editions.select("book_id", "canonical_id")
+
+    @computed_once
+    def _edition_map_with_author(self) -> DataFrame:
+        return materialize(editions.with_canonical_author(self._editions), "edition-authors")
 
-    @cached_property
+    @computed_once
     def catalog(self) -> DataFrame:
         """One row of metadata per canonical book."""
-        return editions.canonical_catalog(self.listings)
+        return editions.canonical_catalog(self["books"], self._editions)
 
     def remap(self, rows: DataFrame) -> DataFrame:
         """Put ``rows`` under canonical book ids, keeping their own id as ``book_id_original``."""
-        return editions.remap_books(rows, self.edition_map.where("canonical_id <> book_id").drop("author_id"))
+        return editions.remap_books(rows, self.edition_map.where("canonical_id <> book_id"))
 
     def remap_with_author(self, rows: DataFrame) -> DataFrame:
         """As ``remap``, and attach the ``author_id`` of the canonical book."""
-        return editions.remap_books(rows.drop("author_id"), self.edition_map)
+        return editions.remap_books(rows.drop("author_id"), self._edition_map_with_author)
 
-    @cached_property
+    @computed_once
     def reads(self) -> DataFrame:
         """The log rows in which a book was read, still under edition ids."""
         return facts.read_rows(self["reading_log"])
 
-    @cached_property
+    @computed_once
+    def _rated_reads(self) -> DataFrame:
+        return self.reads.where("rating IS NOT NULL").select(*PAIR, "rating", "event_time")
+
+    @computed_once
     def ratings(self) -> DataFrame:
-        """The rating history: every read and rated row, with its author."""
-        rated = self.remap_with_author(self.reads.where("rating IS NOT NULL"))
-        return rated.select("user_id", "book_id", "book_id_original", "author_id", "rating", "event_time")
+        """The rating history: every read and rated row."""
+        return self.remap(self._rated_reads)
 
-    @cached_property
+    @computed_once
+    def authored_ratings(self) -> DataFrame:
+        """``ratings`` with their authors, which takes a larger join."""
+        return self.remap_with_author(self._rated_reads)
+
+    @computed_once
     def targets(self) -> DataFrame:
-        """The test pairs, with their authors."""
-        return self.remap_with_author(self["test_pairs"].select("row_ord", "user_id", "book_id"))
+        """The test pairs."""
+        return self.remap(self["test_pairs"].select("row_ord", *PAIR))
 
-    def split(self, cut: datetime | None = None, ratio: float = TRAIN_RATIO) -> temporal.TimeSplit:
-        """Split the ratings at ``cut``, or else where ``ratio`` of all reads, rated or not, have happened."""
-        ratings, cut = concurrently(self.spark, lambda: self.ratings, lambda: cut or temporal.cut_time(self.reads, ratio))
-        return temporal.split_by_time(ratings.drop("book_id_original"), cut)
+    @computed_once
+    def authored_targets(self) -> DataFrame:
+        """``targets`` with their authors."""
+        return self.remap_with_author(self["test_pairs"].select("row_ord", *PAIR))
 
-    @cached_property
+    def split(self, cut: datetime | None = None, ratio: float = TRAIN_RATIO, authors: bool = True) -> temporal.TimeSplit:
+        """Split the ratings at ``cut``, or else where ``ratio`` of all reads, rated or not, have happened."""
+        rated = self._rated_reads
+        ratings, checked = concurrently(
+            self.spark,
+            lambda: self.authored_ratings if authors else self.ratings,
+            lambda: temporal.split_by_time(rated, cut or temporal.cut_time(self.reads, ratio)),
+        )
+        return temporal.TimeSplit(ratings.drop("book_id_original"), checked.cut)
+
+    @computed_once
     def repaired_users(self) -> DataFrame:
         """The users, with absurd ages replaced by the median and flagged ``was_repaired``."""
         return facts.repair_outliers(self["users"])
 
-    @cached_property
+    @computed_once
     def genre_tags(self) -> DataFrame:
         """The distinct genres of each book."""
         return self.remap(self["book_genres"]).select("book_id", "genre_id").distinct()
 
-    @cached_property
+    @computed_once
     def book_details(self) -> DataFrame:
         """Catalog metadata and genre counts in one stored table, so that facts get both in one join."""
         return materialize(self.catalog.join(editions.genre_counts(self.genre_tags), "book_id", "full"), "book-details")
@@ -81,28 +106,29 @@ class BookData(Dataset):
         """Each book's longest text among these descriptions of editions."""
         return editions.longest_descriptions(self.remap(descriptions))
 
-    @cached_property
+    @computed_once
     def descriptions(self) -> DataFrame:
         """The longest description of each book."""
         return self.longest_of(self["book_descriptions"])
 
-    @cached_property
+    @computed_once
     def texts(self) -> DataFrame:
         """``descriptions``, stored and spread over the cores for the costly passes that tokenise them."""
         return spread(materialize(self.descriptions.select("book_id", "description"), "texts"), "book_id")
 
-    @cached_property
+    @computed_once
     def corpus(self) -> DataFrame:
         """The texts of the books that were read, from which the vocabulary is learned."""
-        read_books = self.remap(self.reads.select("book_id").distinct()).select("book_id")
-        return self.texts.join(read_books, "book_id", "left_semi")
+        read_books = self.remap(self.reads).select("book_id").distinct()
+        texts, read_books = concurrently(self.spark, lambda: self.texts, lambda: materialize(read_books, "read-books"))
+        return texts.join(read_books, "book_id", "left_semi")
 
-    @cached_property
+    @computed_once
     def encoder(self) -> TokenTableEncoder:
         """The text encoder that the ``token_vectors`` table defines."""
         return TokenTableEncoder(self["token_vectors"])
 
-    @cached_property
+    @computed_once
     def solution(self) -> DataFrame:
         """The lines of the official file of true ratings."""
         return facts.tagged(self["solutions"], OFFICIAL_SOLUTION, "file_name")

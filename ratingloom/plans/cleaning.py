@@ -4,11 +4,9 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ratingloom.domain import TRAIN_RATIO
-from ratingloom.operators import facts, temporal
-from ratingloom.operators.joins import first_per_key
+from ratingloom.operators import editions, facts, temporal
 from ratingloom.plans.book_data import BookData
 from ratingloom.runtime import concurrently
 
@@ -33,10 +31,9 @@ def stacked_facts(data: BookData) -> DataFrame:
 
 def load(data: BookData) -> Loaded:
     """The facts with the raw details of their user and of their book's first listing."""
-    first_listings = first_per_key(data["books"], "book_id", "row_ord").drop("row_ord")
     report = load_report(data)
     log.info("Kept %(train_rows)d of %(log_rows)d log rows, in which the book was read.", report)
-    return Loaded(facts.attach_details(stacked_facts(data), data["users"], first_listings), report)
+    return Loaded(facts.attach_details(stacked_facts(data), data["users"], editions.first_listings(data["books"])), report)
 
 
 def clean_rows(data: BookData, rows: DataFrame) -> DataFrame:
@@ -53,7 +50,7 @@ def clean(data: BookData) -> Cleaned:
         "and remapped %(remapped_rows)d rows.",
         report,
     )
-    return Cleaned(clean_rows(data, stacked_facts(data)), data.edition_map.drop("author_id"), report)
+    return Cleaned(clean_rows(data, stacked_facts(data)), data.edition_map, report)
 
 
 def load_report(data: BookData) -> dict[str, int]:
@@ -71,7 +68,7 @@ def cleaning_report(data: BookData) -> dict[str, int]:
     """The ages repaired, the listings beyond one per canonical book, and the facts whose book id changed."""
     counters = {
         "repaired_ages": data["users"].where(facts.is_outlier()).count,
-        "duplicate_editions": lambda: data.listings.agg(F.count("*") - F.count_distinct("group_id")).first()[0],
+        "duplicate_editions": lambda: data["books"].count() - data.catalog.count(),
         "remapped_rows": lambda: data.remap(stacked_facts(data)).where("book_id <> book_id_original").count(),
     }
     return dict(zip(counters, concurrently(data.spark, *counters.values())))

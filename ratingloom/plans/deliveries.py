@@ -6,7 +6,7 @@ Every job here can be run again, and takes deliveries in any order, with the sam
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingloom.operators.joins import last_per_key
+from ratingloom.operators.joins import last_per_key, same_values
 from ratingloom.runtime import concurrently, materialize
 from ratingloom.sources.dataset import Dataset
 from ratingloom.sources.inbox import FEEDS, Intake, audit_files
@@ -56,7 +56,7 @@ def merge_log(data: Dataset, workdir) -> DataFrame:
     delivered = _distinct_events(_open_and_ingest(data, "train", workdir, table, initial), "received_at")
 
     held = table.read()
-    held = held.join(delivered, [held[name].eqNullSafe(delivered[name]) for name in EVENT], "left_semi")
+    held = held.join(delivered, same_values(held, delivered, EVENT), "left_semi")
     both = held.withColumnRenamed("first_day", "held_day").unionByName(delivered, allowMissingColumns=True)
     compared = both.groupBy(*EVENT).agg(*[F.min(name).alias(name) for name in ("first_day", "held_day", "is_new")])
     table.upsert(compared.where("held_day IS NULL OR first_day < held_day").drop("held_day").fillna({"is_new": True}))

@@ -11,7 +11,7 @@ from ratingloom.models.boosting import Budget, TreeSettings
 from ratingloom.models.features import FeatureList
 from ratingloom.models.rating_model import RatingModel
 from ratingloom.operators.history import RatingHistory
-from ratingloom.operators.ordering import with_copy_number
+from ratingloom.operators.sampling import with_draw
 from ratingloom.operators.temporal import TimeSplit
 from ratingloom.runtime import concurrently, report_table, scratch_folder
 from ratingloom.sources.store import Versions
@@ -41,7 +41,7 @@ def fit_history_model(
     )
 
     def cached(side: DataFrame, size: int):
-        return boosting.training_set(features.assemble(history.attach(with_copy_number(side))), size)
+        return boosting.training_set(features.assemble(history.attach(with_draw(side, seed))), size)
 
     with cached(split.train, train_size) as train, cached(split.validation, validation_size) as validation:
         fit = boosting.fit_trees(train, validation, settings, budget.rounds, budget.patience, seed)

@@ -2,26 +2,25 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from dataclasses import asdict, dataclass
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingloom.domain import TEST, TRAIN
 from ratingloom.errors import DataError
-from ratingloom.functions import vectors
 from ratingloom.operators import facts
-from ratingloom.operators.embeddings import EmbeddingStore, Encoder
+from ratingloom.operators.embeddings import Encoder
 from ratingloom.operators.history import RatingHistory, mean_rating
-from ratingloom.operators.joins import attach_dimension, lookup
+from ratingloom.operators.joins import lookup
 from ratingloom.operators.ordering import Distribution
-from ratingloom.operators.tfidf import TfidfSettings, Vocabulary, load_or_fit_vocabulary
+from ratingloom.operators.tfidf import TfidfSettings
 from ratingloom.plans.book_data import BookData
 from ratingloom.plans.cleaning import stacked_facts
-from ratingloom.runtime import concurrently, materialize, spread
+from ratingloom.plans.text_features import TEXT_VECTORS, TextFeatures
+from ratingloom.runtime import concurrently, materialize
 from ratingloom.sources.dataset import conform
 from ratingloom.sources.files import SharedPath
 from ratingloom.sources.schemas import require_columns
@@ -30,7 +29,6 @@ from ratingloom.sources.store import Table, Versions
 log = logging.getLogger(__name__)
 
 RAW_INPUTS = ("reading_log", "test_pairs", "users", "books", "book_genres", "book_descriptions")
-TEXT_VECTORS = ("tfidf", "embedding")
 
 
 @dataclass(frozen=True)
@@ -50,14 +48,15 @@ class FillValues:
 class FeatureTable:
     """One version of the stored feature table, with everything that was fitted to make it.
 
-    Every row carries its book's text vectors. ``book_vectors`` holds them once more per book, so that
-    jobs can shuffle the narrow columns alone and attach the vectors last.
+    Every row carries its book's text vectors. ``text`` holds them once more per book, so that jobs
+    can shuffle the narrow columns alone and attach the vectors last.
     """
 
     def __init__(self, folder: SharedPath):
-        self.folder = folder
+        self.spark = folder.spark
         self.rows = Table(folder.spark, folder / "rows", partition_by=["source"])
-        self.book_vectors = Table(folder.spark, folder / "book_vectors", keys=["book_id"])
+        self.text = TextFeatures(folder)
+        self.fills = FillValues(**(folder / "fills.json").read_json())
 
     @staticmethod
     def versions(spark: SparkSession, workdir) -> Versions:
@@ -67,38 +66,10 @@ class FeatureTable:
     def open(cls, spark: SparkSession, workdir) -> FeatureTable:
         return cls(cls.versions(spark, workdir).latest())
 
-    @cached_property
-    def vocabulary(self) -> Vocabulary:
-        return Vocabulary.load(self.folder)
-
-    @cached_property
-    def fills(self) -> FillValues:
-        return FillValues(**(self.folder / "fills.json").read_json())
-
-    @cached_property
-    def encoder(self) -> dict:
-        """The ``name`` and ``width`` of the encoder that made the embeddings."""
-        return (self.folder / "encoder.json").read_json()
-
-    @property
-    def vector_widths(self) -> dict[str, int]:
-        return dict(zip(TEXT_VECTORS, (len(self.vocabulary), self.encoder["width"])))
-
-    @property
-    def text_signature(self) -> str:
-        """Identifies what the places of the text vectors mean, which a model depends on."""
-        meaning = "\n".join([self.encoder["name"], *(term.term for term in self.vocabulary.terms)])
-        return hashlib.sha256(meaning.encode()).hexdigest()
-
     def narrow_rows(self, source: str) -> DataFrame:
         """The rows of one source without their text vectors."""
         return facts.tagged(self.rows.read(), source).drop(*TEXT_VECTORS)
 
-    def attach_vectors(self, rows: DataFrame) -> DataFrame:
-        """Give ``rows`` their book's text vectors, zeros if it has none."""
-        zeros = {"tfidf": self.vocabulary.zero_vector(), "embedding": vectors.zeros(self.encoder["width"])}
-        return facts.fill_values(attach_dimension(rows, self.book_vectors.read(), "book_id"), **zeros)
-
 
 def known_authors(rows: DataFrame) -> DataFrame:
     """Undo the filling of ``author_id`` in feature rows, so that books of unknown authors form no author group."""
@@ -124,25 +95,22 @@ def prepare(
     own from the earlier ratings only, so this is for other uses of the table.
     """
     spark = data.spark
-    concurrently(spark, *[lambda table=table: data[table] for table in RAW_INPUTS])
-    _, fills, encoder = concurrently(spark, lambda: data.texts, lambda: FillValues.of(data), lambda: encoder or data.encoder)
-    vocabulary, embeddings, _ = concurrently(
-        spark,
-        lambda: load_or_fit_vocabulary(data.corpus, f"{workdir}/vocabulary", tfidf),
-        lambda: EmbeddingStore(spark, f"{workdir}/embeddings", encoder).refresh(data.texts),
-        lambda: data.book_details,
-    )
+    # Opening every input first makes a missing file or column fail before any work is done.
+    concurrently(spark, *[partial(data.__getitem__, table) for table in RAW_INPUTS])
 
     with FeatureTable.versions(spark, workdir).new() as folder:
-        vocabulary.save(folder)
+        text, fills, _ = concurrently(
+            spark,
+            lambda: TextFeatures.build(data, folder, workdir, encoder, tfidf),
+            lambda: FillValues.of(data),
+            lambda: data.book_details,
+        )
         (folder / "fills.json").write_json(asdict(fills))
-        (folder / "encoder.json").write_json({"name": encoder.name, "width": encoder.width})
-        table = FeatureTable(folder)
-        table.book_vectors.replace(text_vectors(data.texts, vocabulary, embeddings))
         features = _narrow_features(data, stacked_facts(data), fills)
         if with_history:
-            features = attach_history(features, RatingHistory.of(data.ratings))
-        stored = table.rows.replace(_widen(features, table))
+            features = attach_history(features, RatingHistory.of(data.authored_ratings).save(folder / "history"))
+        table = FeatureTable(folder)
+        stored = table.rows.replace(text.attach_for_storage(features))
 
     counts = dict(stored.groupBy("source").count().collect())
     log.info("Stored %d train and %d test rows at %s.", counts.get(TRAIN, 0), counts.get(TEST, 0), folder)
@@ -157,11 +125,8 @@ def append_ratings(data: BookData, new_log: DataFrame, workdir, encoder: Encoder
     """
     table = FeatureTable.open(data.spark, workdir)
     stored = table.rows.read()
-    encoder = encoder or data.encoder
     require_columns(new_log, ["batch_day"], "The log to append")
     require_columns(stored, ["batch_day"], "The feature table")
-    if encoder.name != table.encoder["name"]:
-        raise DataError(f"The feature table was built with the encoder {table.encoder['name']}, not {encoder.name}.")
     if "user_mean_rating" in stored.columns:
         raise DataError("New ratings change the history features of earlier rows; prepare the table again instead.")
 
@@ -171,17 +136,8 @@ def append_ratings(data: BookData, new_log: DataFrame, workdir, encoder: Encoder
     features = materialize(_narrow_features(data, rows, table.fills), "new-features")
     if features.isEmpty():
         return stored.limit(0)
-
-    unseen = data.texts.join(table.book_vectors.read(), "book_id", "left_anti")
-    if not unseen.isEmpty():
-        embeddings = EmbeddingStore(data.spark, f"{workdir}/embeddings", encoder).refresh(unseen)
-        table.book_vectors.upsert(text_vectors(unseen, table.vocabulary, embeddings))
-    return table.rows.append(_widen(features, table).select(stored.columns))
-
-
-def text_vectors(texts: DataFrame, vocabulary: Vocabulary, embeddings: DataFrame) -> DataFrame:
-    """Both text vectors of every book that has a description."""
-    return vocabulary.transform(texts).join(embeddings, "book_id", "left").select("book_id", *TEXT_VECTORS)
+    table.text.add_new_books(data, workdir, encoder or data.encoder)
+    return table.rows.append(table.text.attach_for_storage(features).select(stored.columns))
 
 
 def tabular_features(data: BookData) -> DataFrame:
@@ -195,8 +151,3 @@ def _narrow_features(data: BookData, rows: DataFrame, fills: FillValues) -> Data
     flagged = detailed.withColumn("has_author", F.isnotnull("author_id"))
     filled = facts.fill_values(flagged, age=fills.median_age, avg_rating=fills.mean_rating, book_genres_count=0)
     return facts.fill_categories(filled)
-
-
-def _widen(features: DataFrame, table: FeatureTable) -> DataFrame:
-    # With the rows of a book side by side, Parquet stores their equal vectors in very little space.
-    return table.attach_vectors(spread(features).sortWithinPartitions("source", "book_id"))

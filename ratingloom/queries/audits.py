@@ -23,7 +23,7 @@ def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often validation rows and test pairs concern a user, book or author without history."""
     data = BookData(spark, data_dir)
     split = data.split()
-    targets = {"validation": (split.validation, split.train), "test": (data.targets, data.ratings)}
+    targets = {"validation": (split.validation, split.train), "test": (data.authored_targets, data.authored_ratings)}
     return union_all(
         audits.history_coverage(rows, history).select(F.lit(target).alias("target"), "*")
         for target, (rows, history) in targets.items()
@@ -33,7 +33,7 @@ def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def test_pair_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test pairs that the log already holds, under the same or another edition."""
     data = BookData(spark, data_dir)
-    return audits.leaked_pairs(data.remap(data["test_pairs"]), data.remap(data["reading_log"]))
+    return audits.leaked_pairs(data.targets, data.remap(data["reading_log"]))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

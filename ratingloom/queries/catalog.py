@@ -2,11 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingloom.domain import BOOK_DETAILS
+from ratingloom.domain import BOOK_DETAILS, PAIR
 from ratingloom.operators import editions, graphs, matching, popularity
 from ratingloom.plans.book_data import BookData
 
 
+def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first listing of each edition id, before editions are merged."""
+    return editions.first_listings(BookData(spark, data_dir)["books"]).select("book_id", *BOOK_DETAILS)
+
+
 def canonical_book_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each edition to the smallest id with the same title and author."""
     return editions.canonical_ids(BookData(spark, data_dir).listings)
@@ -21,7 +26,8 @@ def canonical_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating history under canonical book ids, with each book's author."""
-    return BookData(spark, data_dir).ratings
+    ratings = BookData(spark, data_dir).authored_ratings
+    return ratings.select(*PAIR, "book_id_original", "author_id", "rating", "event_time")
 
 
 def longest_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +35,11 @@ def longest_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return BookData(spark, data_dir).descriptions
 
 
+def distinct_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bridge between books and genres after editions are merged, with each tag once."""
+    return BookData(spark, data_dir).genre_tags
+
+
 def book_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of distinct genres over each book's editions, 0 for a catalog book without tags."""
     data = BookData(spark, data_dir)

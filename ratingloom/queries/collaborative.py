@@ -37,10 +37,10 @@ def user_genre_author_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def factor_model_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the validation ratings from biases and ten taste factors learned on the train side."""
-    split = BookData(spark, data_dir).split()
+    split = BookData(spark, data_dir).split(authors=False)
     return factors.predict_ratings(split.train, split.validation.select(*PAIR, "event_time", "rating"))
 
 
 def recommend_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten books for every user of the train side that they have not rated there."""
-    return factors.recommend(BookData(spark, data_dir).split().train)
+    return factors.recommend(BookData(spark, data_dir).split(authors=False).train)

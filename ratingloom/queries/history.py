@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingloom.domain import HISTORY_FEATURES, PAIR, TRAIN
+from ratingloom.domain import HISTORY_FEATURES, PAIR, TEST, TRAIN
 from ratingloom.models.encoding import TargetEncoding
+from ratingloom.models.features import encoded_name
 from ratingloom.operators import facts, history, popularity, sampling, scoring, temporal
 from ratingloom.plans import preparation
 from ratingloom.plans.book_data import BookData
@@ -38,14 +39,20 @@ def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return BookData(spark, data_dir).split().labelled().select("side", *PAIR, "author_id", "rating", "event_time")
 
 
+def check_temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and time span of each side of the split; fails if a side is empty or the two overlap."""
+    return temporal.side_summary(BookData(spark, data_dir).split(authors=False).labelled())
+
+
 def tuning_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeatable fifth of the train side that settings are tuned on."""
-    return sampling.sample_fraction(BookData(spark, data_dir).split().train.select(*sampling.RATING_IDENTITY))
+    train = BookData(spark, data_dir).split(authors=False).train
+    return sampling.sample_fraction(train).select(*sampling.RATING_IDENTITY)
 
 
 def history_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating count and mean of every user, book and author."""
-    return history.rating_stats(BookData(spark, data_dir).ratings).drop("last_event_time")
+    return history.rating_stats(BookData(spark, data_dir).authored_ratings).drop("last_event_time")
 
 
 def validation_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,13 +65,13 @@ def validation_history_features(spark: SparkSession, data_dir: str) -> DataFrame
 def scoring_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """What all ratings say about the user, book and author of each test pair."""
     data = BookData(spark, data_dir)
-    featured = history.RatingHistory.of(data.ratings).attach(data.targets)
+    featured = history.RatingHistory.of(data.authored_ratings).attach(data.authored_targets)
     return featured.select("row_ord", *PAIR, "book_id_original", *HISTORY_FEATURES)
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history features of every rating as they stood just before it, so that nothing leaks."""
-    featured = history.point_in_time_features(BookData(spark, data_dir).ratings)
+    featured = history.point_in_time_features(BookData(spark, data_dir).authored_ratings)
     return featured.select(*PAIR, "event_time", "rating", *HISTORY_FEATURES)
 
 
@@ -73,24 +80,35 @@ def trailing_book_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.trailing_activity(BookData(spark, data_dir).ratings)
 
 
+def _fit_encoding(data: BookData, workdir: str | None) -> tuple[TargetEncoding, DataFrame]:
+    """The encoding that the train side gives, and the filled test rows."""
+    rows, cut = concurrently(data.spark, lambda: preparation.tabular_features(data), lambda: temporal.cut_time(data.reads))
+    train = temporal.TimeSplit(facts.tagged(rows, TRAIN).where("rating IS NOT NULL"), cut).train
+    return TargetEncoding.fit(train, f"{workdir or scratch_folder(data.spark, 'means')}/encoding"), facts.tagged(rows, TEST)
+
+
 def category_target_means(spark: SparkSession, data_dir: str, workdir: str | None = None) -> DataFrame:
     """Fit and store the smoothed mean rating of every category on the train side."""
-    data = BookData(spark, data_dir)
-    rows, cut = concurrently(spark, lambda: preparation.tabular_features(data), lambda: temporal.cut_time(data.reads))
-    split = temporal.TimeSplit(facts.tagged(rows, TRAIN).where("rating IS NOT NULL"), cut)
-    return TargetEncoding.fit(split.train, f"{workdir or scratch_folder(spark, 'means')}/encoding").table()
+    encoding, _ = _fit_encoding(BookData(spark, data_dir), workdir)
+    return encoding.table()
+
+
+def encode_categoricals(spark: SparkSession, data_dir: str, workdir: str | None = None) -> DataFrame:
+    """The categories of every test row as the numbers that a model sees; unseen ones get the overall mean."""
+    encoding, test_rows = _fit_encoding(BookData(spark, data_dir), workdir)
+    return encoding.apply(test_rows).select("row_ord", *map(encoded_name, encoding.features))
 
 
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of five simple predictors over five successive time splits."""
     data = BookData(spark, data_dir)
-    ratings, points = concurrently(spark, lambda: data.ratings, lambda: _fold_points(data))
+    ratings, points = concurrently(spark, lambda: data.authored_ratings, lambda: _fold_points(data))
     return scoring.backtest(ratings, {percent: point.cut_time for percent, point in points.items()})
 
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users, books and authors with a notable share of all ratings, found with bounded memory."""
-    return popularity.frequent_keys(BookData(spark, data_dir).ratings)
+    return popularity.frequent_keys(BookData(spark, data_dir).authored_ratings)
 
 
 def approx_genre_readers(spark: SparkSession, data_dir: str, workdir: str | None = None) -> DataFrame:

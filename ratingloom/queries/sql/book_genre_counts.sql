@@ -1,5 +1,5 @@
--- uses: canonical_genre_tags, canonical_catalog
+-- uses: distinct_bridge, canonical_catalog
 SELECT book_id, count(genre_id) AS book_genres_count
-FROM canonical_genre_tags
+FROM distinct_bridge
 FULL JOIN canonical_catalog USING (book_id)
 GROUP BY book_id

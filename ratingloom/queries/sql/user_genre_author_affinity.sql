@@ -1,5 +1,5 @@
--- uses: canonical_test_pairs, canonical_ratings, canonical_genre_tags
-WITH tags AS (SELECT book_id, list(genre_id) AS genres FROM canonical_genre_tags GROUP BY book_id)
+-- uses: canonical_test_pairs, canonical_ratings, distinct_bridge
+WITH tags AS (SELECT book_id, list(genre_id) AS genres FROM distinct_bridge GROUP BY book_id)
 SELECT row_ord, t.user_id, t.book_id_original AS book_id,
        count(*) FILTER (r.author_id = t.author_id) AS author_count,
        avg(rating) FILTER (r.author_id = t.author_id) AS author_mean,

@@ -75,7 +75,7 @@ def stream_score_requests(
     _, history = concurrently(
         spark,
         lambda: history_model.fit_history_model(split, workdir, budget),
-        lambda: RatingHistory.of(data.ratings).save(f"{workdir}/history"),
+        lambda: RatingHistory.of(data.authored_ratings).save(f"{workdir}/history"),
     )
     model, folder = history_model.load_history_model(spark, workdir), _folder(spark, workdir, "predictions")
     return scoring.score_requests(data.stream("test_pairs"), data, model, history, folder).finish()

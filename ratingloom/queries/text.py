@@ -20,6 +20,11 @@ def _encoded(data: BookData) -> DataFrame:
     return encoder.encode(texts)
 
 
+def semi_join_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The descriptions of the books that somebody read, which the vocabulary is learned from."""
+    return BookData(spark, data_dir).corpus
+
+
 def tfidf_vocabulary(spark: SparkSession, data_dir: str, workdir: str | None = None) -> DataFrame:
     """The 500 words and word pairs that describe the books read in training; saved, and reused while valid."""
     return _vocabulary(BookData(spark, data_dir), workdir).to_frame(spark)

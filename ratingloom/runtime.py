@@ -1,9 +1,10 @@
 """Session settings, shared scratch space, and control over when plans are evaluated."""
 
 import tempfile
+import threading
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
+from functools import cache, cached_property
 from typing import Any
 from uuid import uuid4
 
@@ -86,19 +87,24 @@ def report_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Dat
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, min_bytes: int = 0) -> DataFrame:
     """Give every core a share of an input that is too small to be scanned in many splits.
 
-    Call this before work that is costly per row. Large inputs are returned as they are.
+    Call this before work that is costly per row. Large inputs are returned as they are, and so are
+    those under ``min_bytes``, for which the shuffle would cost more than it saves.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files = [] if rows.isStreaming else rows.inputFiles()
     if not 0 < len(files) <= 4 * cores:
         return rows
-    if sum(SharedPath.from_uri(spark, file).size() for file in files) >= cores * _SPLIT_BYTES:
-        return rows
-    return rows.repartition(cores, *keys)
+    size = sum(SharedPath.from_uri(spark, file).size() for file in files)
+    return rows.repartition(cores, *keys) if min_bytes <= size < cores * _SPLIT_BYTES else rows
+
+
+def keep_parallel(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` into partitions that Spark will not merge for being small, ahead of work that is costly per byte."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any], workers: int | None = None) -> list:
@@ -106,3 +112,13 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any], workers: int |
     with ThreadPoolExecutor(workers or len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+class computed_once(cached_property):
+    """A cached property that concurrent steps can share: the first computes it while the others wait."""
+
+    def __get__(self, instance, owner=None):
+        if instance is None:
+            return self
+        with vars(instance).setdefault(f"{self.attrname} lock", threading.Lock()):
+            return super().__get__(instance, owner)

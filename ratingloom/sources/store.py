@@ -5,6 +5,7 @@ stops halfway therefore leaves the earlier output readable, and nothing is delet
 One job at a time may write to a path.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -12,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratingloom.errors import MissingInputError
-from ratingloom.operators.joins import last_per_key, union_all
+from ratingloom.errors import MissingInputError, SchemaError
+from ratingloom.operators.joins import last_per_key, same_values
 from ratingloom.sources.files import SharedPath
 
+_VERSION = "version"
 _MARKER = "_COMPLETE"
 _SCHEMA = "_schema.json"
 
@@ -28,7 +30,7 @@ class Versions:
         self.what = what
 
     def completed(self) -> list[SharedPath]:
-        return [marker.parent for marker in self.path.glob(f"v[0-9]*/{_MARKER}")]
+        return [marker.parent for marker in self.path.glob(f"{_VERSION}=*/{_MARKER}")]
 
     def latest(self) -> SharedPath:
         completed = self.completed()
@@ -37,19 +39,24 @@ class Versions:
         return completed[-1]
 
     @contextmanager
-    def new(self, suffix: str = "") -> Iterator[SharedPath]:
+    def new(self, label: str = "") -> Iterator[SharedPath]:
         """Yield an unused folder, which becomes the latest version if the block ends without an error."""
-        taken = [int(folder.name[1:].partition("-")[0]) for folder in self.path.glob("v[0-9]*")]
-        folder = self.path / f"v{max(taken, default=0) + 1:08d}{suffix}"
+        taken = [int(re.search(r"\d+", folder.name)[0]) for folder in self.path.glob(f"{_VERSION}=*")]
+        folder = self.path / (f"{_VERSION}={max(taken, default=0) + 1:08d}" + (label and f"-{label}"))
         yield folder
         (folder / _MARKER).write_bytes(b"")
 
 
+def _label(folder: SharedPath) -> str:
+    return folder.name.partition("-")[2]
+
+
 class Table:
     """A Parquet table that is replaced, appended to or, if it has ``keys``, upserted into.
 
-    Appends and upserts write only the rows they are given. Readers lay these changes over the last
-    full copy, and after ``max_changes`` of them the table is folded into a new full copy.
+    Appends and upserts write only the rows they are given, and readers lay these changes over the
+    last full copy. After ``max_changes`` upserts, the table is folded into a new full copy.
+    A change may carry a ``once`` label; of several changes with one label, only the first counts.
     """
 
     def __init__(
@@ -72,7 +79,7 @@ class Table:
     def folders(self) -> list[SharedPath]:
         """The folders that make up the table now: its last full copy and the changes since."""
         completed = self._versions.completed()
-        copies = [index for index, folder in enumerate(completed) if "-" not in folder.name]
+        copies = [index for index, folder in enumerate(completed) if not _label(folder)]
         return completed[max(copies, default=0) :]
 
     def superseded(self) -> list[str]:
@@ -81,42 +88,41 @@ class Table:
         return [str(folder) for folder in completed[: len(completed) - len(self.folders())]]
 
     def read(self) -> DataFrame:
-        base, *changes = [self._scan(folder) for folder in self.folders() or [self._versions.latest()]]
-        if not (self.keys and changes):
-            return union_all([base, *changes])
-        changed = changes[0]
-        if len(changes) > 1:
-            numbered = [change.withColumn("_change", F.lit(number)) for number, change in enumerate(changes)]
-            changed = last_per_key(union_all(numbered), self.keys, "_change").drop("_change")
-        same_key = [base[key].eqNullSafe(changed[key]) for key in self.keys]
-        return base.join(changed, same_key, "left_anti").unionByName(changed)
+        first, *later = self.folders() or [self._versions.latest()]
+        if not (self.keys and later):
+            return self._scan(first, *later).drop(_VERSION)
+        base, changed = self._scan(first), self._scan(*later)
+        if len(later) > 1:
+            changed = last_per_key(changed, self.keys, _VERSION)
+        return base.join(changed, same_values(base, changed, self.keys), "left_anti").unionByName(changed).drop(_VERSION)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         return self._write(rows, "")
 
     def append(self, rows: DataFrame, once: str | None = None) -> DataFrame:
-        """Add ``rows`` and return them as stored. Of appends with the same ``once`` label, only the first counts."""
-        if once is not None:
-            for folder in self._versions.completed():
-                if folder.name.partition("-")[2] == once:
-                    return self._scan(folder)
-        if len(self.folders()) > self.max_changes:
-            self.replace(self.read())
-        return self._write(rows, f"-{once or 'change'}")
+        """Add ``rows``, and return them as stored."""
+        for folder in self._versions.completed() if once else []:
+            if _label(folder) == once:
+                return self._scan(folder).drop(_VERSION)
+        return self._write(rows, once or "change")
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
+    def upsert(self, rows: DataFrame, once: str | None = None) -> None:
         """Insert ``rows``, one per key, in place of any stored rows with the same keys."""
         if not self.keys:
             raise ValueError("Only a table with keys can be upserted into.")
-        return self.append(rows)
+        self.append(rows, once)
+        if len(self.folders()) > self.max_changes:
+            self.replace(self.read())
 
-    def _write(self, rows: DataFrame, suffix: str) -> DataFrame:
-        with self._versions.new(suffix) as folder:
+    def _write(self, rows: DataFrame, label: str) -> DataFrame:
+        if _VERSION in rows.columns:
+            raise SchemaError(f"A stored table cannot have a column named {_VERSION}.")
+        with self._versions.new(label) as folder:
             rows.write.parquet(str(folder), partitionBy=self.partition_by, compression="snappy")
             (folder / _SCHEMA).write_json(rows.schema.jsonValue())
-        return self._scan(folder, rows.schema)
+        return self._scan(folder).drop(_VERSION)
 
-    def _scan(self, folder: SharedPath, schema: StructType | None = None) -> DataFrame:
-        schema = schema or StructType.fromJson((folder / _SCHEMA).read_json())
-        return self.spark.read.schema(schema).parquet(str(folder))
+    def _scan(self, *folders: SharedPath) -> DataFrame:
+        schema = StructType.fromJson((folders[-1] / _SCHEMA).read_json()).add(_VERSION, "string")
+        return self.spark.read.schema(schema).option("basePath", str(self._versions.path)).parquet(*map(str, folders))

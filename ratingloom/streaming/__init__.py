@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as rows arrive.
 
-The log's rows can come months late and all of them count, so no job here sets a watermark. State
-therefore grows with the number of keys, and is kept in RocksDB instead of on the heap.
+The log's rows can come months late and all of them count, so no watermark can ever expire state.
+State with one entry per user, book or file lives in Spark's state store. Whatever would grow with
+the log itself lives in stored tables instead, and each batch is merged into those.
 """

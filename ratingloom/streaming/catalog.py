@@ -7,7 +7,7 @@ from ratingloom.operators.editions import GROUP_KEYS, with_group_keys
 from ratingloom.operators.joins import lookup
 from ratingloom.runtime import materialize
 from ratingloom.sources.store import Table
-from ratingloom.streaming.sinks import StreamJob, upsert_into_table
+from ratingloom.streaming.sinks import StreamJob, start
 
 
 def track_edition_map(listings: DataFrame, folder, every: str | None = None) -> StreamJob:
@@ -21,7 +21,8 @@ def track_edition_map(listings: DataFrame, folder, every: str | None = None) ->
         .groupBy("book_id", "group")
         .agg(F.max_by("keys", "row_ord").alias("keys"), F.min("id").alias("group_id"), F.count("*").alias("listing_count"))
     )
-    return upsert_into_table(state, folder, ["book_id"], every, _revised_entries)
+    table = Table(listings.sparkSession, f"{folder}/table", ["book_id"])
+    return start(state, lambda changes, label: table.upsert(_revised_entries(changes, table), label), table.read, folder, every)
 
 
 def _revised_entries(changes: DataFrame, table: Table) -> DataFrame:

@@ -11,16 +11,22 @@ from ratingloom.operators.history import RatingHistory
 from ratingloom.operators.submissions import truth_rows, with_number
 from ratingloom.plans.book_data import BookData
 from ratingloom.runtime import materialize
-from ratingloom.streaming.sinks import StreamJob, append_to_table, upsert_into_table
+from ratingloom.sources.store import Table
+from ratingloom.streaming.sinks import StreamJob, start, upsert_changes
 
 
 def score_requests(
     requests: DataFrame, data: BookData, model: RatingModel, history: RatingHistory, folder, every: str | None = None
 ) -> StreamJob:
     """Append a prediction for each arriving pair, from a model of the history features."""
-    scored = model.predict(history.attach(data.remap_with_author(requests)))
-    own_book, rating = F.col("book_id_original").alias("book_id"), clip(F.col("prediction")).alias("rating_predict")
-    return append_to_table(scored.select("row_ord", "user_id", own_book, rating), folder, every)
+    table = Table(data.spark, f"{folder}/table")
+
+    def store(batch: DataFrame, label: str) -> None:
+        scored = model.predict(history.attach(data.remap_with_author(batch)))
+        own_book, rating = F.col("book_id_original").alias("book_id"), clip(F.col("prediction")).alias("rating_predict")
+        table.append(scored.select("row_ord", "user_id", own_book, rating), label)
+
+    return start(requests, store, table.read, folder, every)
 
 
 def track_scores(lines: DataFrame, solution: DataFrame, folder, every: str | None = None) -> StreamJob:
@@ -40,4 +46,4 @@ def track_scores(lines: DataFrame, solution: DataFrame, folder, every: str | Non
         )
     )
     scores = totals.withColumn("score", metrics.score(F.col("rmse"), F.col("mae")))
-    return upsert_into_table(scores, folder, ["file_name", "stage"], every)
+    return upsert_changes(scores, ["file_name", "stage"], folder, every)

@@ -9,78 +9,96 @@ from ratingloom.operators.history import rating_stats
 from ratingloom.plans.book_data import BookData
 from ratingloom.runtime import concurrently, materialize
 from ratingloom.sources.inbox import Intake
-from ratingloom.streaming.sinks import StreamJob, append_to_table, for_each_batch, upsert_into_table
+from ratingloom.sources.store import Table
+from ratingloom.streaming.sinks import StreamJob, first_sights, start, upsert_changes, within_span
 
 
 def ingest_files(inbox: DataFrame, folder, feed: str = "train", every: str | None = None) -> StreamJob:
     """Append the typed records of arriving CSV files to a table, and quarantine the bad files and records."""
     intake = Intake(inbox.sparkSession, f"{folder}/table", feed)
-    query = for_each_batch(inbox, lambda files, batch_no: intake.add(files, once=f"batch{batch_no}"), folder, every)
-    return StreamJob(query, intake.records)
+    return start(inbox, intake.add, intake.records, folder, every)
 
 
 def enrich_ratings(events: DataFrame, data: BookData, folder, every: str | None = None) -> StreamJob:
     """Append each read once, however often it is sent, with its canonical book and cleaned details."""
+    event = (*PAIR, "book_id_original", "rating", "event_time")
     details = ("author_id", "publication_year", "avg_rating")
-    # The state store compares bytes, so adding 0 makes a negative zero equal to zero.
-    reads = facts.read_rows(events).selectExpr(*PAIR, "rating + 0 AS rating", "event_time").dropDuplicates()
-    remapped, users, books = concurrently(
-        data.spark,
-        lambda: data.remap(reads),
-        lambda: data.repaired_users,
-        lambda: materialize(data.catalog.select("book_id", *details), "catalog"),
+    users, books = concurrently(
+        data.spark, lambda: data.repaired_users, lambda: materialize(data.catalog.select("book_id", *details), "catalog")
     )
-    enriched = facts.attach_details(remapped, users, books)
-    columns = [*PAIR, "book_id_original", "rating", "event_time", *USER_DETAILS, *details]
-    return append_to_table(enriched.select(columns), folder, every)
+    table = Table(data.spark, f"{folder}/table")
+
+    def store(reads: DataFrame, label: str) -> None:
+        fresh = first_sights(data.remap(reads).select(*event), table, "event_time")
+        table.append(facts.attach_details(fresh, users, books).select(*event, *USER_DETAILS, *details), label)
+
+    return start(facts.read_rows(events), store, table.read, folder, every)
 
 
 def track_rating_stats(events: DataFrame, data: BookData, folder, every: str | None = None) -> StreamJob:
     """Keep the rating count, mean and latest time of every user, book and author."""
     ratings = data.remap_with_author(facts.read_rows(events).where("rating IS NOT NULL"))
-    return upsert_into_table(rating_stats(ratings), folder, ["entity", "entity_id"], every)
+    return upsert_changes(rating_stats(ratings), ["entity", "entity_id"], folder, every)
 
 
-def _timed_shelf_events(events: DataFrame, data: BookData) -> DataFrame:
-    return data.remap(events.where("has_read IN (0, 1) AND event_time IS NOT NULL"))
+def _timed_shelf_events(events: DataFrame) -> DataFrame:
+    return events.where("has_read IN (0, 1) AND event_time IS NOT NULL")
 
 
 def track_shelves(events: DataFrame, data: BookData, folder, every: str | None = None) -> StreamJob:
     """Keep the state of each user's book, as set by its latest event; at equal times a read and a higher rating win."""
-    pairs = _timed_shelf_events(events, data).groupBy(*PAIR)
-    state = pairs.agg(F.expr("max(struct(event_time, has_read, rating)) AS last"), F.min("event_time").alias("first"))
-    shelves = state.selectExpr(
-        *PAIR,
-        "last.has_read",
-        "IF(last.has_read = 1, last.rating, NULL) AS rating",
-        "first AS first_event_time",
-        "last.event_time AS last_event_time",
-    )
-    return upsert_into_table(shelves, folder, PAIR, every)
+    table = Table(data.spark, f"{folder}/table", PAIR)
+
+    def store(batch: DataFrame, label: str) -> None:
+        states = data.remap(batch).selectExpr(
+            *PAIR,
+            "has_read",
+            "IF(has_read = 1, rating, NULL) AS rating",
+            "event_time AS first_event_time",
+            "event_time AS last_event_time",
+        )
+        if table.exists():
+            states = states.unionByName(table.read().join(states, list(PAIR), "left_semi"))
+        merged = states.groupBy(*PAIR).agg(
+            F.expr("max(struct(last_event_time, has_read, rating)) AS last"),
+            F.min("first_event_time").alias("first_event_time"),
+        )
+        table.upsert(merged.select(*PAIR, "last.has_read", "last.rating", "first_event_time", "last.last_event_time"), label)
+
+    return start(_timed_shelf_events(events), store, table.read, folder, every)
 
 
 def track_daily_activity(events: DataFrame, folder, late_after_days: int = 7, every: str | None = None) -> StreamJob:
     """Keep the volume, distinct users and mean rating of each day, with rows delivered very late counted apart.
 
-    A stream cannot count distinct values, and a set of users per day would grow without bound.
-    Instead, the first sight of a user on a day adds a marker row, and the markers are counted.
+    A second table holds who was seen on which day, so that only a user's first sight adds to the count.
     """
+    days = Table(events.sparkSession, f"{folder}/table", ["event_day"])
+    visits = Table(events.sparkSession, f"{folder}/visits")
+
+    def store(batch: DataFrame, label: str) -> None:
+        seen = batch.where("on_time").select("event_day", "user_id")
+        new_visits = visits.append(first_sights(seen, visits, "event_day"), label)
+        amounts = batch.selectExpr(
+            "event_day",
+            "bigint(on_time) AS row_count",
+            "0L AS user_count",
+            "bigint(is_read) AS read_rows",
+            "bigint(is_read AND rating IS NOT NULL) AS ratings",
+            "IF(is_read, rating, NULL) AS rating_total",
+            "bigint(NOT on_time) AS late_rows",
+        ).unionByName(new_visits.selectExpr("event_day", "1L AS user_count"), allowMissingColumns=True)
+        if days.exists():
+            amounts = amounts.unionByName(days.read().join(batch.select("event_day").distinct(), "event_day"))
+        days.upsert(amounts.groupBy("event_day").sum().toDF(*amounts.columns), label)
+
+    def read() -> DataFrame:
+        mean = "try_divide(rating_total, ratings) AS mean_rating"
+        return days.read().selectExpr("event_day", "row_count", "user_count", "read_rows", mean, "late_rows")
+
     dated = events.where("event_time IS NOT NULL").withColumn("event_day", F.to_date("event_time"))
-    rows = dated.withColumn("is_late", F.datediff("batch_day", "event_day") > late_after_days)
-    first_sights = rows.where("NOT is_late").select("event_day", "user_id").dropDuplicates()
-    days = (
-        rows.select("event_day", "is_late", "has_read", "rating")
-        .unionByName(first_sights, allowMissingColumns=True)
-        .groupBy("event_day")
-        .agg(
-            F.expr("count_if(NOT is_late) AS row_count"),
-            F.expr("count(user_id) AS user_count"),
-            F.expr("count_if(NOT is_late AND has_read = 1) AS read_rows"),
-            F.expr("avg(IF(NOT is_late AND has_read = 1, rating, NULL)) AS mean_rating"),
-            F.expr("count_if(is_late) AS late_rows"),
-        )
-    )
-    return upsert_into_table(days, folder, ["event_day"], every)
+    judged = dated.withColumn("on_time", F.datediff("batch_day", "event_day") <= late_after_days)
+    return start(judged.withColumn("is_read", F.expr("on_time AND has_read <=> 1")), store, read, folder, every)
 
 
 def match_shelvings_to_reads(
@@ -88,17 +106,36 @@ def match_shelvings_to_reads(
 ) -> StreamJob:
     """Append a row for each shelving and each read of the same book that follows it within ``within_days``.
 
-    Time is cut into periods of that length. A shelving waits in its own period and the next, so the
-    join never looks through a pair's whole history.
+    A second table holds the distinct events. A match is appended with the batch that brings the later-arriving of its two.
+    """
+    matches, held = Table(data.spark, f"{folder}/table"), Table(data.spark, f"{folder}/events")
+
+    def store(batch: DataFrame, label: str) -> None:
+        is_first = not held.exists()
+        new = held.append(first_sights(data.remap(batch).select(*PAIR, "has_read", "event_time"), held, "event_time"), label)
+        if is_first:
+            found = _reads_after_shelvings(new, new, within_days)
+        else:
+            near = within_span(held.read(), new, "event_time", within_days).join(new, list(PAIR), "left_semi")
+            found = _reads_after_shelvings(new, near, within_days).union(_reads_after_shelvings(near, new, within_days)).distinct()
+        matches.append(found, label)
+
+    return start(_timed_shelf_events(events), store, matches.read, folder, every)
+
+
+def _reads_after_shelvings(earlier: DataFrame, later: DataFrame, within_days: int) -> DataFrame:
+    """Match the shelvings in ``earlier`` with the reads in ``later``.
+
+    Time is cut into periods of ``within_days``. A shelving meets the reads of its own period and the
+    next, so the join never looks through a pair's whole history.
     """
-    distinct = _timed_shelf_events(events, data).select(*PAIR, "has_read", "event_time")
     period = f"floor(unix_date(to_date(event_time)) / {within_days})"
-    shelvings = distinct.where("has_read = 0").dropDuplicates()
-    shelvings = shelvings.selectExpr(*PAIR, "event_time AS shelved_at", f"explode(array({period}, {period} + 1)) AS period")
-    reads = distinct.where("has_read = 1").dropDuplicates().selectExpr(*PAIR, "event_time AS read_at", f"{period} AS period")
-    matches = (
+    shelvings = earlier.where("has_read = 0").selectExpr(
+        *PAIR, "event_time AS shelved_at", f"explode(array({period}, {period} + 1)) AS period"
+    )
+    reads = later.where("has_read = 1").selectExpr(*PAIR, "event_time AS read_at", f"{period} AS period")
+    return (
         shelvings.join(reads, [*PAIR, "period"])
         .where(f"read_at > shelved_at AND read_at - shelved_at <= INTERVAL {within_days} DAYS")
         .selectExpr(*PAIR, "shelved_at", "read_at", "double(CAST(read_at - shelved_at AS decimal(18, 6))) / 86400 AS wait_days")
     )
-    return append_to_table(matches, folder, every)

@@ -1,6 +1,6 @@
 """Writing streams to stored tables, so that a restart neither loses nor doubles rows.
 
-A job's ``folder`` holds its table and its checkpoint. By default a stream handles what has arrived
+A job's ``folder`` holds its tables and its checkpoint. By default a stream handles what has arrived
 and stops; with ``every``, such as ``"1 minute"``, it keeps running.
 """
 
@@ -8,8 +8,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from ratingloom.operators.ordering import literal
 from ratingloom.runtime import apply_defaults
 from ratingloom.sources.store import Table
 
@@ -35,39 +37,44 @@ class StreamJob:
         return self.read()
 
 
-def _start(rows: DataFrame, writer: DataStreamWriter, folder, every: str | None) -> StreamingQuery:
+def start(
+    rows: DataFrame, store: Callable[[DataFrame, str], object], read: Callable[[], DataFrame], folder, every: str | None
+) -> StreamJob:
+    """Hand every batch of new or changed rows to ``store``, with a label that a replay of the batch has too."""
+
+    def handle(batch: DataFrame, number: int) -> None:
+        store(batch, f"batch{number}")
+
     apply_defaults(rows.sparkSession, _STATE_DEFAULTS)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+    writer = rows.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+    return StreamJob(writer.option("checkpointLocation", f"{folder}/checkpoint").start(), read)
 
 
-def for_each_batch(rows: DataFrame, store: Callable[[DataFrame, int], None], folder, every: str | None = None):
-    """Hand every batch of new or changed rows, and its number, to ``store``, which must tolerate a repeat."""
-    return _start(rows, rows.writeStream.outputMode("update").foreachBatch(store), folder, every)
+def upsert_changes(aggregation: DataFrame, keys: Sequence[str], folder, every: str | None) -> StreamJob:
+    """Upsert the rows of a streaming aggregation that each batch changes.
 
+    A replayed batch is written again instead of skipped, as Spark updates its state only while the
+    batch is being read. That does no harm, because it holds the same rows.
+    """
+    table = Table(aggregation.sparkSession, f"{folder}/table", keys)
+    return start(aggregation, lambda changes, label: table.upsert(changes), table.read, folder, every)
 
-def append_to_table(rows: DataFrame, folder, every: str | None = None) -> StreamJob:
-    """Append the stream to a Parquet table, exactly once."""
-    path = f"{folder}/table"
-    query = _start(rows, rows.writeStream.format("parquet").option("path", path), folder, every)
-    return StreamJob(query, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
 
+def within_span(stored: DataFrame, batch: DataFrame, column: str, margin_days: int = 0) -> DataFrame:
+    """The stored rows that have no time in ``column`` or one near those of the batch. Parquet skips the other row groups."""
+    margin = f"INTERVAL {margin_days} DAYS"
+    first, last = batch.selectExpr(f"min({column})", f"max({column})").first()
+    if first is None:
+        return stored.where(F.isnull(column))
+    return stored.where(F.isnull(column) | F.col(column).between(literal(first) - F.expr(margin), literal(last) + F.expr(margin)))
 
-def upsert_into_table(
-    rows: DataFrame,
-    folder,
-    keys: Sequence[str],
-    every: str | None = None,
-    revise: Callable[[DataFrame, Table], DataFrame] = lambda changes, table: changes,
-) -> StreamJob:
-    """Upsert the changed rows of an aggregation after each batch; ``revise`` may first work them into the table's form."""
-    spark = rows.sparkSession
-    table = Table(spark, f"{folder}/table", keys)
-
-    def store(changes: DataFrame, batch_no: int) -> None:
-        table.upsert(revise(changes, table))
 
-    def read() -> DataFrame:
-        return table.read() if table.exists() else revise(spark.createDataFrame([], rows.schema), table)
+def first_sights(batch: DataFrame, table: Table, time_column: str) -> DataFrame:
+    """The distinct rows of ``batch`` that ``table`` does not hold yet, where null equals null.
 
-    return StreamJob(for_each_batch(rows, store, folder, every), read)
+    The table is first cut down to the batch's rows, so that a small batch never has it shuffled.
+    """
+    if not table.exists():
+        return batch.distinct()
+    return batch.subtract(within_span(table.read(), batch, time_column).select(batch.columns).intersect(batch))

@@ -4,10 +4,12 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from ratingloom.queries.registry import plain_sql
 from ratingloom.sources.schemas import TABLES
 
 
@@ -45,3 +47,17 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1
             np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), tolerance, tolerance, err_msg=name)
         else:
             assert ours.equals(theirs), f"values differ in {name}"
+
+
+def by_sql(name: str, folder) -> pd.DataFrame:
+    """What the plain SQL statement ``name`` gives on the tables of ``folder``."""
+    return open_tables(folder).sql(plain_sql(name)).df()
+
+
+def rmse(errors) -> float:
+    return float(np.sqrt(np.mean(np.square(errors))))
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The plan as text; after an action on ``frame``, the one that adaptive execution settled on."""
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
