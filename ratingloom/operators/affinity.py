@@ -8,7 +8,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingloom.domain import PAIR
@@ -20,33 +20,36 @@ from ratingloom.operators.tiles import TILE, assign_tiles
 from ratingloom.runtime import concurrently, keep_parallel, materialize
 
 LIKED_FROM = 8
-CHUNK_ROWS = 1_000
+CHUNK_ROWS = 2_000
 
-
-def _per_target(targets: DataFrame, figures: DataFrame, *columns: Column | str) -> DataFrame:
-    return lookup(targets, figures, PAIR).select("row_ord", "user_id", F.col("book_id_original").alias("book_id"), *columns)
+_OWN_IDS = ("row_ord", "user_id", "book_id_original AS book_id")
 
 
 def _of_target_users(ratings: DataFrame, targets: DataFrame) -> DataFrame:
     return lookup(ratings, targets.select("user_id").distinct(), "user_id", "left_semi")
 
 
-def _user_tiles(targets: DataFrame, ratings: DataFrame, details: DataFrame, chunk_rows: int) -> DataFrame:
-    """Rows of a user, some of their ``targets`` and some of their ``history``, each book with its ``details``.
+def _rating_totals(rows: DataFrame, key: str, prefix: str = "") -> DataFrame:
+    """Add up ``ratings`` and ``total`` per user and ``key``."""
+    return rows.groupBy("user_id", key).agg(*[F.sum(name).alias(prefix + name) for name in ("ratings", "total")])
+
+
+def _histories(ratings: DataFrame, targets: DataFrame) -> DataFrame:
+    """The number of ``ratings`` and their ``total`` for each book of each user who has a target."""
+    own = _of_target_users(ratings, targets).selectExpr(*PAIR, "1 AS ratings", "rating AS total")
+    return materialize(_rating_totals(own, "book_id"), "histories")
+
 
-    A history entry is a book with the number and the total of the user's ratings of it. However
-    busy a user is, no row holds much more than ``chunk_rows`` books of either kind.
+def _user_tiles(targets: DataFrame, history: DataFrame, sparse_vectors: DataFrame, chunk_rows: int) -> DataFrame:
+    """Rows of a user, some of their ``targets`` and some of their ``history``, each book with its sparse vector.
+
+    However busy a user is, no row holds much more than ``chunk_rows`` books of either kind. The
+    books of a row are compared by one matrix product, so their pairs never become rows.
     """
-    rated = _of_target_users(ratings, targets).groupBy(*PAIR)
-    history, details = concurrently(
-        targets.sparkSession,
-        lambda: materialize(rated.agg(F.count("*").alias("ratings"), F.sum("rating").alias("total")), "histories"),
-        lambda: materialize(details, "book-details"),
-    )
     tile = ["user_id", *TILE]
 
     def packed(side: DataFrame, name: str) -> DataFrame:
-        detailed = lookup(side, details, "book_id", "inner")
+        detailed = lookup(side, sparse_vectors, "book_id", "inner")
         entry = F.struct([column for column in detailed.columns if column not in tile])
         return keep_parallel(detailed, *tile).groupBy(tile).agg(F.sort_array(F.collect_list(entry)).alias(name))
 
@@ -54,80 +57,119 @@ def _user_tiles(targets: DataFrame, ratings: DataFrame, details: DataFrame, chun
     return packed(wanted, "targets").join(packed(rated, "history").hint("merge"), tile).drop(*TILE)
 
 
+class _TileSide:
+    """The books on one side of a batch of tiles, as flat arrays."""
+
+    def __init__(self, lists: pa.ListArray):
+        self.books = lists.flatten()
+        terms = self.books.field("terms")
+        self._owners, self._terms = terms.value_parent_indices().to_numpy(), terms.flatten().to_numpy()
+        self._weights = self.books.field("weights").flatten().to_numpy()
+        self._book_starts = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+        self._entry_starts = np.searchsorted(self._owners, self._book_starts)
+
+    def column(self, name: str) -> np.ndarray:
+        return self.books.field(name).to_numpy()
+
+    def span(self, tile: int) -> slice:
+        return slice(*self._book_starts[tile : tile + 2])
+
+    def terms(self, tile: int) -> np.ndarray:
+        return self._terms[slice(*self._entry_starts[tile : tile + 2])]
+
+    def matrix(self, tile: int, terms: np.ndarray) -> np.ndarray:
+        """The tile's vectors as dense rows over the sorted ``terms``; other terms are left out."""
+        span, entries = self.span(tile), slice(*self._entry_starts[tile : tile + 2])
+        columns = np.searchsorted(terms, self._terms[entries])
+        kept = columns < np.searchsorted(terms, self._terms[entries], "right")
+        matrix = np.zeros((span.stop - span.start, len(terms)))
+        matrix[self._owners[entries][kept] - span.start, columns[kept]] = self._weights[entries][kept]
+        return matrix
+
+
+def _tile_products(wanted: _TileSide, rated: _TileSide, tiles: int) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    """For each tile, where its books stand on either side and all their dot products."""
+    for tile in range(tiles):
+        terms = np.unique(wanted.terms(tile))
+        yield wanted.span(tile), rated.span(tile), wanted.matrix(tile, terms) @ rated.matrix(tile, terms).T
+
+
+def _with_pairs(batch: pa.RecordBatch, **figures) -> pa.RecordBatch:
+    """One figure of each kind per target of the batch, beside its user and book."""
+    users = batch["user_id"].take(batch["targets"].value_parent_indices())
+    return pa.record_batch({"user_id": users, "book_id": batch["targets"].flatten().field("book_id"), **figures})
+
+
 def genre_and_author_affinity(
     targets: DataFrame, ratings: DataFrame, catalog: DataFrame, genre_tags: DataFrame, chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:
-    """The number and mean of the user's ratings of other books by the same author, and with a genre in common."""
-    genres = genre_tags.groupBy("book_id").agg(F.collect_set("genre_id").alias("genres"))
-    details = catalog.select("book_id", "author_id").join(genres, "book_id", "full")
-    matches = {"author": "rated.author_id = target.author_id", "genre": "arrays_overlap(rated.genres, target.genres)"}
-    sums = ", ".join(
-        f"""aggregate(filter(history, rated -> rated.book_id <> target.book_id AND {match}),
-                      struct(0L AS ratings, 0D AS total),
-                      (sums, rated) -> struct(sums.ratings + rated.ratings, sums.total + rated.total)) AS {kind}"""
-        for kind, match in matches.items()
-    )
-    per_tile = _user_tiles(targets, ratings, details, chunk_rows).selectExpr(
-        "user_id", f"inline(transform(targets, target -> struct(target.book_id AS book_id, {sums})))"
+    """The number and mean of the user's ratings of other books by the same author, and with a genre in common.
+
+    Books with the same set of genres are added up under one of them before sets are compared. The
+    ratings of the target itself are taken off at the end.
+    """
+    genres = genre_tags.groupBy("book_id").agg(F.sort_array(F.collect_set("genre_id")).alias("terms"))
+    genres = lookup(genres, genres.groupBy("terms").agg(F.min("book_id").alias("genre_set")), "terms")
+    history, books = concurrently(
+        targets.sparkSession,
+        lambda: _histories(ratings, targets),
+        lambda: materialize(catalog.select("book_id", "author_id").join(genres, "book_id", "full"), "genre-sets"),
     )
-    figures = per_tile.groupBy(*PAIR).agg(
-        *[F.expr(f"sum({kind}.ratings) AS {kind}_count") for kind in matches],
-        *[F.expr(f"try_divide(sum({kind}.total), sum({kind}.ratings)) AS {kind}_mean") for kind in matches],
+    wanted, rated = (lookup(side, books.drop("terms"), "book_id") for side in (targets, history))
+
+    sets = books.where("book_id = genre_set").selectExpr("book_id", "terms", "array_repeat(1D, size(terms)) AS weights")
+    wanted_sets = wanted.where("genre_set IS NOT NULL").selectExpr("user_id", "genre_set AS book_id")
+    rated_sets = _rating_totals(rated.where("genre_set IS NOT NULL"), "genre_set").withColumnRenamed("genre_set", "book_id")
+    overlaps = _user_tiles(wanted_sets, rated_sets, sets, chunk_rows).mapInArrow(
+        _overlaps_in_tiles, "user_id bigint, book_id bigint, ratings double, total double"
     )
-    rows = _per_target(targets, figures, "author_count", "author_mean", "genre_count", "genre_mean")
-    return rows.fillna(0, ["author_count", "genre_count"])
+    by_genre = _rating_totals(overlaps.withColumnRenamed("book_id", "genre_set"), "genre_set", "genre_")
 
+    rows = lookup(wanted, history, PAIR).fillna(0, ["ratings", "total"])
+    rows = lookup(rows, _rating_totals(rated, "author_id", "author_"), ["user_id", "author_id"])
+    figures = []
+    for kind in ("author", "genre"):
+        figures.append(f"bigint(coalesce({kind}_ratings - ratings, 0)) AS {kind}_count")
+        figures.append(f"try_divide({kind}_total - total, {kind}_ratings - ratings) AS {kind}_mean")
+    return lookup(rows, by_genre, ["user_id", "genre_set"]).selectExpr(*_OWN_IDS, *figures)
 
-def nearest_rated_books(
-    targets: DataFrame, ratings: DataFrame, text_vectors: DataFrame, width: int, chunk_rows: int = CHUNK_ROWS
-) -> DataFrame:
+
+def _overlaps_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        wanted, rated = _TileSide(batch["targets"]), _TileSide(batch["history"])
+        amounts, sums = np.stack([rated.column("ratings"), rated.column("total")]), np.empty((2, len(wanted.books)))
+        for span, rated_span, shared_genres in _tile_products(wanted, rated, len(batch)):
+            sums[:, span] = amounts[:, rated_span] @ np.minimum(shared_genres, 1).T
+        yield _with_pairs(batch, ratings=sums[0], total=sums[1])
+
+
+def nearest_rated_books(targets: DataFrame, ratings: DataFrame, text_vectors: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Among the other books that the user rated, the one whose ``tfidf`` vector is most like the target's."""
     sparse = F.unwrap_udt("tfidf")
-    details = text_vectors.select("book_id", sparse["indices"].alias("terms"), sparse["values"].alias("weights"))
-    per_tile = _user_tiles(targets, ratings, details, chunk_rows).mapInArrow(
-        partial(_nearest_in_tiles, width=width),
-        "user_id bigint, book_id bigint, nearest_book_id bigint, similarity double, nearest_rating double",
+    entries = text_vectors.select("book_id", sparse["indices"].alias("terms"), sparse["values"].alias("weights"))
+    history, entries = concurrently(
+        targets.sparkSession, lambda: _histories(ratings, targets), partial(materialize, entries, "sparse-vectors")
+    )
+    per_tile = _user_tiles(targets, history, entries, chunk_rows).mapInArrow(
+        _nearest_in_tiles, "user_id bigint, book_id bigint, nearest_book_id bigint, similarity double, nearest_rating double"
     )
     closest_first = ranking_key(F.col("similarity")).desc()
     nearest = first_per_key(per_tile.where("similarity > 0"), PAIR, closest_first, "nearest_book_id")
-    return _per_target(targets, nearest, "nearest_book_id", "similarity", "nearest_rating")
-
-
-def _dense_tiles(side: pa.ListArray, width: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """For each tile: where its books stand in the flattened column, their ids and their vectors as a matrix."""
-    books = side.flatten()
-    ids, terms = books.field("book_id").to_numpy(), books.field("terms")
-    owners, columns = terms.value_parent_indices().to_numpy(), terms.flatten().to_numpy()
-    weights = books.field("weights").flatten().to_numpy()
-    book_ends = np.cumsum(side.value_lengths().to_numpy())
-    book_start = entry_start = 0
-    for book_end, entry_end in zip(book_ends, np.searchsorted(owners, book_ends)):
-        span, entries = slice(book_start, book_end), slice(entry_start, entry_end)
-        matrix = np.zeros((book_end - book_start, width))
-        matrix[owners[entries] - book_start, columns[entries]] = weights[entries]
-        yield span, ids[span], matrix
-        book_start, entry_start = book_end, entry_end
-
-
-def _nearest_in_tiles(batches: Iterator[pa.RecordBatch], *, width: int) -> Iterator[pa.RecordBatch]:
+    return lookup(targets, nearest, PAIR).selectExpr(*_OWN_IDS, "nearest_book_id", "similarity", "nearest_rating")
+
+
+def _nearest_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        wanted, rated = batch["targets"].flatten(), batch["history"].flatten()
-        nearest, similarity = np.empty(len(wanted), dtype=np.int64), np.empty(len(wanted))
-        tiles = zip(_dense_tiles(batch["targets"], width), _dense_tiles(batch["history"], width))
-        for (span, ids, matrix), (rated_span, rated_ids, rated_matrix) in tiles:
-            products = np.where(ids[:, None] != rated_ids, matrix @ rated_matrix.T, 0)
+        wanted, rated = _TileSide(batch["targets"]), _TileSide(batch["history"])
+        wanted_ids, rated_ids = wanted.column("book_id"), rated.column("book_id")
+        nearest, similarity = np.empty(len(wanted_ids), dtype=np.int64), np.empty(len(wanted_ids))
+        for span, rated_span, products in _tile_products(wanted, rated, len(batch)):
+            products[wanted_ids[span, None] == rated_ids[rated_span]] = 0
             # The history is sorted by id, so the first of the highest is the smallest.
-            best = np.argmax(np.where(products > 0, arrays.ranking_key(products), -1), axis=1)
-            nearest[span], similarity[span] = rated_span.start + best, products[np.arange(len(ids)), best]
-        yield pa.record_batch(
-            {
-                "user_id": batch["user_id"].take(batch["targets"].value_parent_indices()),
-                "book_id": wanted.field("book_id"),
-                "nearest_book_id": rated.field("book_id").take(nearest),
-                "similarity": similarity,
-                "nearest_rating": (rated.field("total").to_numpy() / rated.field("ratings").to_numpy())[nearest],
-            }
-        )
+            best = np.argmax(arrays.ranking_key(products) + (products > 0), axis=1)
+            nearest[span], similarity[span] = rated_span.start + best, products[np.arange(len(best)), best]
+        mean_ratings = rated.column("total") / rated.column("ratings")
+        yield _with_pairs(batch, nearest_book_id=rated_ids[nearest], similarity=similarity, nearest_rating=mean_ratings[nearest])
 
 
 def taste_affinity(targets: DataFrame, ratings: DataFrame, embeddings: DataFrame, width: int) -> DataFrame:
@@ -139,9 +181,7 @@ def taste_affinity(targets: DataFrame, ratings: DataFrame, embeddings: DataFrame
         .agg(F.count("*").alias("liked_books"), vectors.mean_vector("embedding", width).alias("profile"))
     )
     return lookup(lookup(targets, embeddings, "book_id"), profiles, "user_id").select(
-        "row_ord",
-        "user_id",
-        F.col("book_id_original").alias("book_id"),
+        *map(F.expr, _OWN_IDS),
         F.expr("coalesce(liked_books, 0) AS liked_books"),
         vectors.cosine("profile", "embedding").alias("affinity"),
     )

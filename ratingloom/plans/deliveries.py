@@ -3,10 +3,12 @@
 Every job here can be run again, and takes deliveries in any order, with the same result.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingloom.operators.joins import last_per_key, same_values
+from ratingloom.operators.joins import last_per_key, same_values, union_all
 from ratingloom.runtime import concurrently, materialize
 from ratingloom.sources.dataset import Dataset
 from ratingloom.sources.inbox import FEEDS, Intake, audit_files
@@ -32,6 +34,15 @@ def ingest(data: Dataset, feed: str, workdir) -> Intake:
     return intake
 
 
+def ingest_all(data: Dataset, workdir) -> DataFrame:
+    """Ingest every feed, and return all that was set aside, the files of unknown feeds included."""
+    intakes = concurrently(data.spark, *[partial(ingest, data, feed, workdir) for feed in FEEDS])
+    rejected = union_all(intake.quarantine().select(F.lit(intake.feed).alias("feed"), "*") for intake in intakes)
+    strays = data["inbox_files"].where(~F.col("feed").isin(*FEEDS))
+    strays = strays.selectExpr("feed", "file_id", "received_at", "'unknown_feed' AS reason", "csv_text AS raw_text")
+    return rejected.unionByName(strays, allowMissingColumns=True)
+
+
 def _open_and_ingest(data: Dataset, feed: str, workdir, table: Table, initial: DataFrame) -> DataFrame:
     """Create ``table`` from ``initial`` unless it exists, and return the accepted records of the feed."""
 

@@ -1,15 +1,12 @@
 """Dropped CSV files, and the stored tables that they keep current."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingloom.domain import BOOK_DETAILS
 from ratingloom.operators import facts
-from ratingloom.operators.joins import union_all
 from ratingloom.plans import deliveries
-from ratingloom.runtime import concurrently, scratch_folder
+from ratingloom.runtime import scratch_folder
 from ratingloom.sources import inbox
 from ratingloom.sources.dataset import Dataset
 
@@ -32,9 +29,7 @@ def ingest_catalog_files(spark: SparkSession, data_dir: str, workdir: str | None
 
 def quarantined_records(spark: SparkSession, data_dir: str, workdir: str | None = None) -> DataFrame:
     """Ingest every feed, and list the files and records that were set aside, with the reason and their text."""
-    data, workdir = Dataset(spark, data_dir), workdir or scratch_folder(spark, "ingest")
-    intakes = concurrently(spark, *[partial(deliveries.ingest, data, feed, workdir) for feed in inbox.FEEDS])
-    return union_all(intake.quarantine().select(F.lit(intake.feed).alias("feed"), "*") for intake in intakes)
+    return deliveries.ingest_all(Dataset(spark, data_dir), workdir or scratch_folder(spark, "ingest"))
 
 
 def merge_log_deliveries(spark: SparkSession, data_dir: str, workdir: str | None = None) -> DataFrame:

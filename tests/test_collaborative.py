@@ -81,10 +81,9 @@ def test_neighbours_count_users_who_rated_everything(frame, min_common):
 
 def test_cutting_groups_into_tiles_changes_no_result(spark, odd_dir):
     data = BookData(spark, odd_dir)
-    vocabulary = tfidf.fit_vocabulary(data.corpus)
-    vectors, width = vocabulary.transform(data.texts), len(vocabulary)
+    vectors = tfidf.fit_vocabulary(data.corpus).transform(data.texts)
     tiled = {
-        "nearest_rated_book": affinity.nearest_rated_books(data.targets, data.ratings, vectors, width, chunk_rows=2),
+        "nearest_rated_book": affinity.nearest_rated_books(data.targets, data.ratings, vectors, chunk_rows=2),
         "user_genre_author_affinity": affinity.genre_and_author_affinity(
             data.targets, data.ratings, data.catalog, data.genre_tags, chunk_rows=2
         ),
