@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ratingloom.domain import PAIR, STAGES
 from ratingloom.errors import DataError
+from ratingloom.operators.joins import matching
 from ratingloom.operators.submissions import file_names, first_predictions, for_each_file, restore_predictions, truth_rows
 from ratingloom.runtime import report_table
 
@@ -19,7 +20,7 @@ def stack_files(submissions: DataFrame, solution: DataFrame, test_pairs: DataFra
     reduces those to their mean products, one figure per two files, from which the weights follow.
     """
     names = file_names(submissions, MAX_BLENDED_FILES)
-    truth = truth_rows(solution).groupBy(*PAIR, "stage", "rating").count().join(test_pairs, list(PAIR), "left_semi")
+    truth = matching(truth_rows(solution), test_pairs, PAIR).groupBy(*PAIR, "stage", "rating").count()
     lines = restore_predictions(for_each_file(truth, names), first_predictions(submissions), fill, by=["file_name"])
     errors = lines.groupBy(*truth.columns).agg(
         F.expr("sort_array(collect_list(struct(file_name, rating_predict - rating AS error))).error AS errors")

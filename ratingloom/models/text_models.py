@@ -79,7 +79,7 @@ def with_cluster_distance(assigned: DataFrame, width: int) -> DataFrame:
     """Add ``distance_sq``, the squared distance of each book from the mean of the books in its cluster."""
     means = assigned.groupBy("cluster_id").agg(vectors.mean_vector("direction", width).alias("centre"))
     distance = vectors.squared_distance("direction", "centre")
-    return assigned.join(F.broadcast(means), "cluster_id").withColumn("distance_sq", distance).drop("centre")
+    return lookup(assigned, means, "cluster_id").withColumn("distance_sq", distance).drop("centre")
 
 
 def predict_from_text(books: DataFrame, penalty: float = 1.0) -> DataFrame:

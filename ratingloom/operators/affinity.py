@@ -15,7 +15,7 @@ from ratingloom.domain import PAIR
 from ratingloom.functions import vectors
 from ratingloom.functions.numbers import ranking_key
 from ratingloom.operators import arrays
-from ratingloom.operators.joins import first_per_key, lookup
+from ratingloom.operators.joins import first_per_key, lookup, matching
 from ratingloom.operators.tiles import TILE, assign_tiles
 from ratingloom.runtime import concurrently, keep_parallel, materialize
 
@@ -25,10 +25,6 @@ CHUNK_ROWS = 2_000
 _OWN_IDS = ("row_ord", "user_id", "book_id_original AS book_id")
 
 
-def _of_target_users(ratings: DataFrame, targets: DataFrame) -> DataFrame:
-    return lookup(ratings, targets.select("user_id").distinct(), "user_id", "left_semi")
-
-
 def _rating_totals(rows: DataFrame, key: str, prefix: str = "") -> DataFrame:
     """Add up ``ratings`` and ``total`` per user and ``key``."""
     return rows.groupBy("user_id", key).agg(*[F.sum(name).alias(prefix + name) for name in ("ratings", "total")])
@@ -36,7 +32,7 @@ def _rating_totals(rows: DataFrame, key: str, prefix: str = "") -> DataFrame:
 
 def _histories(ratings: DataFrame, targets: DataFrame) -> DataFrame:
     """The number of ``ratings`` and their ``total`` for each book of each user who has a target."""
-    own = _of_target_users(ratings, targets).selectExpr(*PAIR, "1 AS ratings", "rating AS total")
+    own = matching(ratings, targets, "user_id").selectExpr(*PAIR, "1 AS ratings", "rating AS total")
     return materialize(_rating_totals(own, "book_id"), "histories")
 
 
@@ -53,7 +49,7 @@ def _user_tiles(targets: DataFrame, history: DataFrame, sparse_vectors: DataFram
         entry = F.struct([column for column in detailed.columns if column not in tile])
         return keep_parallel(detailed, *tile).groupBy(tile).agg(F.sort_array(F.collect_list(entry)).alias(name))
 
-    wanted, rated = assign_tiles(targets.select(*PAIR).distinct(), history, "user_id", chunk_rows)
+    wanted, rated = assign_tiles(targets.select(*PAIR).distinct(), history, ["user_id"], chunk_rows)
     return packed(wanted, "targets").join(packed(rated, "history").hint("merge"), tile).drop(*TILE)
 
 
@@ -174,7 +170,7 @@ def _nearest_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def taste_affinity(targets: DataFrame, ratings: DataFrame, embeddings: DataFrame, width: int) -> DataFrame:
     """The cosine between the target's ``embedding`` and the mean embedding of the books that its user liked."""
-    liked = _of_target_users(ratings, targets).where(F.col("rating") >= LIKED_FROM).select(*PAIR).distinct()
+    liked = matching(ratings, targets, "user_id").where(F.col("rating") >= LIKED_FROM).select(*PAIR).distinct()
     profiles = (
         lookup(liked, embeddings, "book_id", "inner")
         .groupBy("user_id")

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from ratingloom.domain import CATEGORICAL_FEATURES, PAIR, TEST, TRAIN
 from ratingloom.functions.numbers import clip
 from ratingloom.operators.history import ENTITIES
-from ratingloom.operators.joins import lookup
+from ratingloom.operators.joins import lookup, matching, not_matching
 
 
 def orphans(rows: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """The values of ``key`` that ``target`` lacks, as ``missing_id``, with the number of rows that use each."""
     used = rows.groupBy(key).agg(F.count("*").alias("row_count"))
-    return lookup(used, target.select(key), key, "left_anti").withColumnRenamed(key, "missing_id")
+    return not_matching(used, target, key).withColumnRenamed(key, "missing_id")
 
 
 def history_coverage(rows: DataFrame, history: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def history_coverage(rows: DataFrame, history: DataFrame) -> DataFrame:
 
 def leaked_pairs(targets: DataFrame, log: DataFrame) -> DataFrame:
     """The test rows whose user already read or shelved the book. Both tables have been through ``remap_books``."""
-    events = log.where("has_read IN (0, 1)").join(targets, list(PAIR), "left_semi")
+    events = matching(log.where("has_read IN (0, 1)"), targets, PAIR)
     per_edition = events.groupBy(*PAIR, "book_id_original").agg(
         F.expr("count_if(has_read = 1) AS reads"),
         F.expr("count_if(has_read = 0) AS shelvings"),

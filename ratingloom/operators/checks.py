@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ratingloom.domain import PAIR, STAGES
 from ratingloom.errors import RuleViolation
 from ratingloom.functions import cells
-from ratingloom.operators.joins import lookup, top_per_key
+from ratingloom.operators.joins import first_per_key, lookup, top_per_key
 from ratingloom.operators.ordering import with_position
 from ratingloom.operators.submissions import file_names, for_each_file, off_scale, with_number
 from ratingloom.runtime import concurrently, materialize
@@ -20,6 +20,7 @@ from ratingloom.sources.schemas import require_columns
 
 SUBMISSION_COLUMNS = ("file_name", *PAIR, "rating_predict")
 SOLUTION_COLUMNS = ("file_name", *PAIR, "rating", "stage")
+SUBMISSION_RULES = ("numeric", "missing", "duplicates", "row_count", "missing_pairs", "extra_pairs")
 
 
 def pair_key() -> Column:
@@ -28,6 +29,7 @@ def pair_key() -> Column:
 
 
 def _report(per_file: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """Turn one row per file into one per file and rule; ``rules`` maps each name to its count of violations."""
     entries = [
         F.struct(F.lit(number).alias("rule_no"), F.lit(rule).alias("rule"), count.cast("bigint").alias("violations"))
         for number, (rule, count) in enumerate(rules.items(), start=1)
@@ -42,53 +44,60 @@ def enforce(report: DataFrame) -> None:
         raise RuleViolation(f"{broken.file_name} breaks the rule '{broken.rule}' {broken.violations} time(s).")
 
 
-def _count_by_pair(rows: DataFrame, flags: Mapping[str, Column | str]) -> DataFrame:
-    counts = [F.count_if(flag).alias(name) for name, flag in flags.items()]
-    return rows.groupBy("file_name", pair_key()).agg(F.count("*").alias("lines"), *counts)
-
-
-def _total_by_file(pairs: DataFrame) -> DataFrame:
-    counts = [name for name in pairs.columns if name not in ("file_name", "pair")]
-    totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts]
-    return pairs.groupBy("file_name").agg(F.count("*").alias("pairs"), *totals)
-
-
 def check_solutions(solutions: DataFrame) -> DataFrame:
     """The rules that a file of true ratings must meet before anything is scored against it."""
     require_columns(solutions, SOLUTION_COLUMNS, "The solution")
     stage = cells.to_text(F.col("stage"))
-    line_rules = {
-        "numeric": "is_non_numeric",
-        "missing": "is_missing",
-        "range": off_scale("number"),
-        "stage_missing": stage.isNull(),
-        "stage_value": ~stage.isin(*STAGES),
-    }
-    flags = {**line_rules, **{name: stage == name for name in STAGES}}
-    totals = _total_by_file(_count_by_pair(with_number(solutions, "rating", "number"), flags))
     rules = {
-        "duplicates": F.expr("lines - pairs"),
-        **{rule: F.col(rule) for rule in line_rules},
-        **{f"has_{name}": F.col(name) == 0 for name in STAGES},
+        "duplicates": F.count("*") - F.count_distinct(pair_key()),
+        "numeric": F.count_if("is_non_numeric"),
+        "missing": F.count_if("is_missing"),
+        "range": F.count_if(off_scale("number")),
+        "stage_missing": F.count_if(stage.isNull()),
+        "stage_value": F.count_if(~stage.isin(*STAGES)),
+        **{f"has_{name}": F.count_if(stage == name) == 0 for name in STAGES},
     }
-    return _report(totals, rules)
+    lines = with_number(solutions, "rating", "number")
+    counts = lines.groupBy("file_name").agg(*[count.alias(rule) for rule, count in rules.items()])
+    return _report(counts, {rule: F.col(rule) for rule in rules})
+
+
+def submission_violations(submissions: DataFrame, solution: DataFrame, *figures: Column) -> DataFrame:
+    """One row per file, with a count of violations for each of the ``SUBMISSION_RULES``.
+
+    ``figures`` are further aggregates over the file's distinct pairs. They see each pair's
+    ``prediction`` and, if it is matched in the solution, its ``rating`` and ``stage``.
+    """
+    require_columns(submissions, SUBMISSION_COLUMNS, "The submission")
+    require_columns(solution, SOLUTION_COLUMNS, "The solution")
+    truth = with_number(solution, "rating", "rating").select(pair_key(), "rating", "stage")
+    expected = first_per_key(truth, "pair", "stage", "rating").withColumn("is_matched", F.lit(True))
+    pairs = (
+        with_number(submissions)
+        .groupBy("file_name", pair_key())
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_if("is_non_numeric").alias("non_numeric"),
+            F.count_if("is_missing").alias("missing"),
+            F.min("prediction").alias("prediction"),
+        )
+    )
+    lines, distinct, matched = F.sum("lines"), F.count("*"), F.count("is_matched")
+    counts = (
+        F.sum("non_numeric"),
+        F.sum("missing"),
+        lines - distinct,
+        F.abs(lines - truth.agg(F.count("*")).scalar()),
+        truth.agg(F.count_distinct("pair")).scalar() - matched,
+        distinct - matched,
+    )
+    violations = [count.alias(rule) for rule, count in zip(SUBMISSION_RULES, counts, strict=True)]
+    return pairs.join(expected, "pair", "left").groupBy("file_name").agg(*violations, *figures)
 
 
 def check_submissions(submissions: DataFrame, solution: DataFrame) -> DataFrame:
     """The evaluator's rules: one number for each pair of ``solution`` and nothing else, in any order and range."""
-    require_columns(submissions, SUBMISSION_COLUMNS, "The submission")
-    require_columns(solution, PAIR, "The solution")
-    expected = solution.select(pair_key()).distinct().withColumn("matched", F.lit(1))
-    pairs = _count_by_pair(with_number(submissions), {"numeric": "is_non_numeric", "missing": "is_missing"})
-    rules = {
-        "numeric": F.col("numeric"),
-        "missing": F.col("missing"),
-        "duplicates": F.expr("lines - pairs"),
-        "row_count": F.abs(F.col("lines") - solution.agg(F.count("*")).scalar()),
-        "missing_pairs": expected.agg(F.count("*")).scalar() - F.col("matched"),
-        "extra_pairs": F.expr("pairs - matched"),
-    }
-    return _report(_total_by_file(pairs.join(expected, "pair", "left")), rules)
+    return _report(submission_violations(submissions, solution), {rule: F.col(rule) for rule in SUBMISSION_RULES})
 
 
 def check_against_test(submissions: DataFrame, test_pairs: DataFrame) -> DataFrame:

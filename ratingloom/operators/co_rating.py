@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ratingloom.domain import PAIR
 from ratingloom.functions.numbers import clip, ranking_key
 from ratingloom.operators import arrays
-from ratingloom.operators.joins import lookup, top_per_key
+from ratingloom.operators.joins import lookup, matching, top_per_key
 from ratingloom.runtime import concurrently, materialize
 
 _PRODUCTS_PER_TILE = 50_000_000
@@ -125,8 +125,7 @@ def _best_in_tile(tile: pa.Table, count: int, min_common: int) -> pa.Table:
 def predict_from_neighbours(targets: DataFrame, ratings: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Predict a book's mean, moved by how far from their means the user rated the book's neighbours."""
     book_means = ratings.groupBy("book_id").agg(F.avg("rating").alias("book_mean"))
-    own_ratings = lookup(ratings, targets.select("user_id").distinct(), "user_id", "left_semi")
-    own_means = own_ratings.groupBy(*PAIR).agg(F.avg("rating").alias("own_mean"))
+    own_means = matching(ratings, targets, "user_id").groupBy(*PAIR).agg(F.avg("rating").alias("own_mean"))
     deviations = lookup(own_means, book_means, "book_id").selectExpr(
         "user_id", "book_id AS neighbour_id", "own_mean - book_mean AS deviation"
     )

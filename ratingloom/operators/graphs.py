@@ -1,13 +1,17 @@
 """Iterative jobs on graphs of books and users. Every pass is stored, which keeps the lineage short."""
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingloom.domain import PAIR
 from ratingloom.operators.editions import canonical_ids
-from ratingloom.operators.joins import lookup
+from ratingloom.operators.joins import lookup, matching
 from ratingloom.runtime import materialize
 
+_PASSES_BETWEEN_CHAINS = 10
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Map every linked ``node`` but the smallest of its component to that ``root``; ``links`` has two id columns.
@@ -52,15 +56,41 @@ def _degrees(pairs: DataFrame, entity: str) -> DataFrame:
     return pairs.groupBy(f"{entity}_id").agg(F.count("*").alias(f"{entity}_degree"))
 
 
+def _with_degrees(pairs: DataFrame) -> DataFrame:
+    with_users = lookup(pairs, _degrees(pairs, "user"), "user_id")
+    return lookup(with_users, _degrees(pairs, "book"), "book_id").select(*PAIR, "user_degree", "book_degree")
+
+
 def dense_core(ratings: DataFrame, min_degree: int = 5) -> DataFrame:
-    """The largest set of distinct pairs in which every user and every book has at least ``min_degree`` pairs."""
-    pairs, size = ratings.select(*PAIR).distinct(), None
-    while True:
+    """The largest set of distinct pairs in which every user and every book has at least ``min_degree`` pairs.
+
+    Each pass drops the users, then the books, that have too few pairs. Ordinary data settles in a
+    handful of passes. If it does not, whole chains are taken out at once.
+    """
+    pairs = materialize(ratings.select(*PAIR).distinct(), "core")
+    size = pairs.count()
+    for passes in itertools.count(1):
+        if passes % _PASSES_BETWEEN_CHAINS == 0:
+            pairs = _without_failing_chains(pairs, min_degree)
         for entity in ("user", "book"):
             weak = _degrees(pairs, entity).where(F.col(f"{entity}_degree") < min_degree)
-            pairs = lookup(pairs, weak, f"{entity}_id", "left_anti")
+            # Stored, the weak ids have a known size, so the few of the later passes cause no shuffle of the pairs.
+            pairs = lookup(pairs, materialize(weak, "weak"), f"{entity}_id", "left_anti")
         pairs = materialize(pairs, "core")
         size, earlier_size = pairs.count(), size
         if size == earlier_size:
-            with_users = lookup(pairs, _degrees(pairs, "user"), "user_id")
-            return lookup(with_users, _degrees(pairs, "book"), "book_id").select(*PAIR, "user_degree", "book_degree")
+            return _with_degrees(pairs)
+
+
+def _without_failing_chains(pairs: DataFrame, min_degree: int) -> DataFrame:
+    """Drop the pairs between users and books that have no pair to spare, wherever one linked to them has too few.
+
+    Such a node fails as soon as a neighbour does, so each connected group of them stands or falls together.
+    """
+    tight = _with_degrees(pairs).where(F.greatest("user_degree", "book_degree") <= min_degree)
+    nodes = {"user": F.expr("concat('u', user_id)"), "book": F.expr("concat('b', book_id)")}
+    links = materialize(tight.withColumns(nodes), "tight-pairs")
+    # Book nodes sort first, so no user is the root of its group.
+    grouped = links.join(connected_components(links.select(*nodes)).toDF("user", "root"), "user")
+    failing = matching(grouped, grouped.where(F.least("user_degree", "book_degree") < min_degree), "root")
+    return materialize(pairs.join(failing, list(PAIR), "left_anti"), "core")

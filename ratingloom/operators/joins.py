@@ -25,6 +25,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left") ->
     return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
+def matching(rows: DataFrame, other: DataFrame, keys: Keys) -> DataFrame:
+    """The ``rows`` whose keys occur in ``other``. Either side may have hot keys."""
+    return lookup(rows, other.select(_names(keys)).distinct(), keys, "left_semi")
+
+
+def not_matching(rows: DataFrame, other: DataFrame, keys: Keys) -> DataFrame:
+    """The ``rows`` whose keys do not occur in ``other``. Either side may have hot keys."""
+    return lookup(rows, other.select(_names(keys)).distinct(), keys, "left_anti")
+
+
 def hot_keys(rows: DataFrame, key: str, share: float = 0.01) -> list:
     """At most ``1 / share`` values of ``key``, among them all that hold more than ``share`` of the rows."""
     return rows.freqItems([key], share).first()[0]

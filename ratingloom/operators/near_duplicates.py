@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from ratingloom.functions.text import letters_and_numbers
 from ratingloom.operators.joins import lookup
-from ratingloom.operators.tiles import TILE, assign_tiles
-from ratingloom.runtime import keep_parallel, materialize
+from ratingloom.operators.tiles import tiled_join
+from ratingloom.runtime import materialize, spread
 
 # One edit leaves the first or the last half of the shorter title intact.
 _HALVES = """
@@ -29,9 +29,9 @@ def near_duplicate_books(catalog: DataFrame, chunk_rows: int = 2_000) -> DataFra
     An author's books are never compared with each other. Two different titles are one edit apart
     exactly if they share a gapped form, so a join on those forms finds only rows of the result.
     """
-    reduced = catalog.select(
-        "book_id", letters_and_numbers("author_name").alias("author"), letters_and_numbers("title").alias("title")
-    ).where("author <> '' AND title <> ''")
+    letters = [letters_and_numbers("author_name").alias("author"), letters_and_numbers("title").alias("title")]
+    reduced = materialize(spread(catalog, "book_id").select("book_id", *letters), "letters")
+    reduced = reduced.where("author <> '' AND title <> ''")
     spellings = reduced.groupBy("author", "title").agg(F.min("book_id").alias("spelling"), F.count("*").alias("books"))
     books = materialize(lookup(reduced, spellings, ["author", "title"]), "spellings")
 
@@ -40,8 +40,7 @@ def near_duplicate_books(catalog: DataFrame, chunk_rows: int = 2_000) -> DataFra
     near = books.join(links, "spelling").selectExpr("book_id", "other AS spelling", "1 AS edits")
     seekers = materialize(same.union(near), "seekers")
 
-    left, right = assign_tiles(seekers, books.select("book_id", "spelling"), "spelling", chunk_rows)
-    pairs = keep_parallel(left, "spelling", *TILE).join(right.withColumnRenamed("book_id", "partner"), ["spelling", *TILE])
+    pairs = tiled_join(seekers, books.selectExpr("book_id AS partner", "spelling"), ["spelling"], chunk_rows)
     return pairs.where("edits = 1 OR book_id < partner").selectExpr(
         "least(book_id, partner) AS book_id_a", "greatest(book_id, partner) AS book_id_b", "edits"
     )

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingloom.operators.joins import lookup
-from ratingloom.runtime import materialize
+from ratingloom.runtime import keep_parallel, materialize
 
 _BINS_PER_PASS = 16_384
-_COPIES_PER_ROW = 100_000
+_COPIES_PER_RUN = 100_000
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = (), name: str = "position"):
@@ -34,12 +34,13 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], within: Sequen
 def with_copy_number(rows: DataFrame, name: str = "copy_no") -> DataFrame:
     """Tell identical rows apart by numbering the copies of each from 1.
 
-    Copies are counted rather than sorted, and laid out again in runs of bounded length.
+    Copies are counted rather than sorted. A row with very many is laid out again by many tasks.
     """
     counted = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
-    runs = counted.withColumn("_start", F.expr(f"explode(sequence(1L, _copies, {_COPIES_PER_ROW}L))"))
-    numbers = F.expr(f"explode(sequence(_start, least(_copies, _start + {_COPIES_PER_ROW - 1})))")
-    return runs.withColumn(name, numbers).drop("_copies", "_start")
+    runs = counted.withColumn("_start", F.expr(f"explode(sequence(1L, _copies, {_COPIES_PER_RUN}L))"))
+    shared = runs.where("_start = 1").union(keep_parallel(runs.where("_start > 1"), "_start"))
+    numbers = F.expr(f"explode(sequence(_start, least(_copies, _start + {_COPIES_PER_RUN - 1})))")
+    return shared.withColumn(name, numbers).drop("_copies", "_start")
 
 
 def literal(value: Any) -> Column:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from ratingloom.domain import STAGES
 from ratingloom.functions import metrics
-from ratingloom.operators.checks import check_solutions, check_submissions, pair_key
+from ratingloom.operators.checks import SUBMISSION_RULES, check_solutions, submission_violations
 from ratingloom.operators.history import ENTITIES
 from ratingloom.operators.joins import lookup
 from ratingloom.operators.ordering import literal
-from ratingloom.operators.submissions import match_truth, truth_rows, with_number
+from ratingloom.operators.submissions import match_truth, truth_rows
 
 # The fewest history ratings that each depth band starts at.
 DEPTH_BANDS = {"0": 0, "1-4": 1, "5-19": 5, "20+": 20}
@@ -22,26 +22,26 @@ def evaluate_files(submissions: DataFrame, solution: DataFrame) -> DataFrame:
     """Each file's ``status`` and, if that is ``ok``, its RMSE, MAE and score on each stage.
 
     The status is ``bad_solution`` if the solution is empty or unsound, and otherwise names the
-    first rule that the file breaks.
+    first rule that the file breaks. Rules and scores come from the same join, so ``ok`` confirms
+    that every pair of both stages was matched exactly once.
     """
     names = [f"{stage}_{measure}" for stage in STAGES for measure in ("rmse", "mae", "score")]
     if not check_solutions(solution).agg(F.every("passed")).first()[0]:
         verdict = {"status": F.lit("bad_solution"), **{name: F.lit(None).cast("double") for name in names}}
         return submissions.select("file_name").distinct().withColumns(verdict)
 
-    first_broken = F.expr("coalesce(min_by(rule, IF(passed, NULL, rule_no)), 'ok') AS status")
-    statuses = check_submissions(submissions, solution).groupBy("file_name").agg(first_broken)
-
-    truth = with_number(solution, "rating", "rating").select(pair_key(), "stage", "rating")
-    matches = with_number(submissions).select("file_name", pair_key(), "prediction").join(truth, "pair")
+    error = metrics.clipped_error()
     measures = [
         measure
         for stage in STAGES
-        for measure in metrics.error_measures(F.expr(f"IF(stage = '{stage}', error, NULL)"), f"{stage}_")
+        for measure in metrics.error_measures(F.when(F.col("stage") == stage, error), f"{stage}_")
     ]
-    scores = matches.withColumn("error", metrics.clipped_error()).groupBy("file_name").agg(*measures)
-    shown = [f"IF(status = 'ok', {name}, NULL) AS {name}" for name in names]
-    return statuses.join(scores, "file_name", "left").selectExpr("file_name", "status", *shown)
+    first_broken = " ".join(f"WHEN {rule} > 0 THEN '{rule}'" for rule in SUBMISSION_RULES)
+    return (
+        submission_violations(submissions, solution, *measures)
+        .withColumn("status", F.expr(f"CASE {first_broken} ELSE 'ok' END"))
+        .selectExpr("file_name", "status", *[f"IF(status = 'ok', {name}, NULL) AS {name}" for name in names])
+    )
 
 
 def leaderboard(evaluation: DataFrame, decimals: int = 6) -> DataFrame:

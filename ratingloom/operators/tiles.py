@@ -1,31 +1,42 @@
-"""Cutting the comparison of two sets of books into tiles of bounded size."""
+"""Cutting the comparison of two sets of rows into tiles of bounded size."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingloom.operators.joins import lookup
+from ratingloom.runtime import keep_parallel, materialize
 
 TILE = ("left_chunk", "right_chunk")
 
 
-def assign_tiles(left: DataFrame, right: DataFrame, key: str, chunk_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Add the ``TILE`` columns to both sides, so that any two rows with the same ``key`` meet in exactly one tile.
+def assign_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], chunk_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Add the ``TILE`` columns to two tables of distinct rows, so that rows with equal ``keys`` meet in exactly one tile.
 
     An ordinary key is a single tile. A key with more than ``chunk_rows`` rows on a side is cut into
-    chunks by the hash of ``book_id``, and each chunk is repeated for every chunk of the other side.
+    chunks by the hash of each row, and each chunk is repeated for every chunk of the other side.
     """
-    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    chunk_counts = sides.groupBy(key).agg(
+    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    chunk_counts = sides.groupBy(*keys).agg(
         F.expr(f"ceil(count_if(is_left) / {chunk_rows}) AS left_chunks"),
         F.expr(f"ceil(count_if(NOT is_left) / {chunk_rows}) AS right_chunks"),
     )
-    large = chunk_counts.where("left_chunks * right_chunks > 1")
+    large = materialize(chunk_counts.where("left_chunks * right_chunks > 1"), "large-keys")
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        # Sums of doubles can differ in the last bit when a task is rerun, so they must not decide where a row goes.
+        exact = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
         chunks = {
-            f"{own}_chunk": F.expr(f"pmod(xxhash64(book_id), coalesce({own}_chunks, 1))"),
+            f"{own}_chunk": F.pmod(F.xxhash64(*exact), F.expr(f"coalesce({own}_chunks, 1)")),
             f"{other}_chunk": F.expr(f"explode(sequence(0L, coalesce({other}_chunks, 1) - 1))"),
         }
-        return lookup(rows, large, key).withColumns(chunks).drop("left_chunks", "right_chunks")
+        return lookup(rows, large, keys).withColumns(chunks).drop("left_chunks", "right_chunks")
 
     return tiled(left, "left", "right"), tiled(right, "right", "left")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], chunk_rows: int = 2_000) -> DataFrame:
+    """An inner join whose result is spread over the tasks even if one key has many rows on both sides."""
+    left, right = assign_tiles(left, right, keys, chunk_rows)
+    return keep_parallel(left, *keys, *TILE).join(right, [*keys, *TILE]).drop(*TILE)

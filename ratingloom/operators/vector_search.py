@@ -52,7 +52,7 @@ def nearest_books(
     seekers, residents = assign_tiles(
         routed.where("copy_no = 1").select("book_id", "vector", F.explode("cells").alias("cell")),
         routed.selectExpr("book_id", "vector", "cells[0]").toDF("book_id", "vector", "cell"),
-        "cell",
+        ["cell"],
         chunk_rows,
     )
 

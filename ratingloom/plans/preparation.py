@@ -14,13 +14,13 @@ from ratingloom.errors import DataError
 from ratingloom.operators import facts
 from ratingloom.operators.embeddings import Encoder
 from ratingloom.operators.history import RatingHistory, mean_rating
-from ratingloom.operators.joins import lookup
+from ratingloom.operators.joins import lookup, not_matching
 from ratingloom.operators.ordering import Distribution
 from ratingloom.operators.tfidf import TfidfSettings
 from ratingloom.plans.book_data import BookData
 from ratingloom.plans.cleaning import stacked_facts
 from ratingloom.plans.text_features import TEXT_VECTORS, TextFeatures
-from ratingloom.runtime import concurrently, materialize
+from ratingloom.runtime import concurrently, materialize, spread
 from ratingloom.sources.dataset import conform
 from ratingloom.sources.files import SharedPath
 from ratingloom.sources.schemas import require_columns
@@ -106,11 +106,11 @@ def prepare(
             lambda: data.book_details,
         )
         (folder / "fills.json").write_json(asdict(fills))
-        features = _narrow_features(data, stacked_facts(data), fills)
+        features = _narrow_features(data, spread(stacked_facts(data)), fills)
         if with_history:
             features = attach_history(features, RatingHistory.of(data.authored_ratings).save(folder / "history"))
         table = FeatureTable(folder)
-        stored = table.rows.replace(text.attach_for_storage(features))
+        stored = table.rows.replace(_for_storage(features, text))
 
     counts = dict(stored.groupBy("source").count().collect())
     log.info("Stored %d train and %d test rows at %s.", counts.get(TRAIN, 0), counts.get(TEST, 0), folder)
@@ -131,13 +131,13 @@ def append_ratings(data: BookData, new_log: DataFrame, workdir, encoder: Encoder
         raise DataError("New ratings change the history features of earlier rows; prepare the table again instead.")
 
     reads = facts.read_rows(conform(new_log, "reading_log")).drop("has_read")
-    fresh = lookup(reads, stored.select("batch_day").distinct(), "batch_day", "left_anti")
+    fresh = not_matching(reads, stored, "batch_day")
     rows = facts.stack_sources(fresh, data["test_pairs"].limit(0))
     features = materialize(_narrow_features(data, rows, table.fills), "new-features")
     if features.isEmpty():
         return stored.limit(0)
     table.text.add_new_books(data, workdir, encoder or data.encoder)
-    return table.rows.append(table.text.attach_for_storage(features).select(stored.columns))
+    return table.rows.append(_for_storage(spread(features), table.text).select(stored.columns))
 
 
 def tabular_features(data: BookData) -> DataFrame:
@@ -151,3 +151,8 @@ def _narrow_features(data: BookData, rows: DataFrame, fills: FillValues) -> Data
     flagged = detailed.withColumn("has_author", F.isnotnull("author_id"))
     filled = facts.fill_values(flagged, age=fills.median_age, avg_rating=fills.mean_rating, book_genres_count=0)
     return facts.fill_categories(filled)
+
+
+def _for_storage(features: DataFrame, text: TextFeatures) -> DataFrame:
+    # With the rows of a book side by side, Parquet stores their equal vectors in little space.
+    return text.attach(features).sortWithinPartitions("source", "book_id")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingloom.domain import BOOK_DETAILS, PAIR
-from ratingloom.operators import editions, graphs, matching, popularity
+from ratingloom.operators import editions, graphs, near_duplicates, popularity
 from ratingloom.plans.book_data import BookData
 
 
@@ -53,7 +53,7 @@ def edition_rating_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuzzy_edition_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Books of one author whose titles differ only in spacing, punctuation or one typo."""
-    return matching.near_duplicate_books(BookData(spark, data_dir).catalog)
+    return near_duplicates.near_duplicate_books(BookData(spark, data_dir).catalog)
 
 
 def edition_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

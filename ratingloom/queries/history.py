@@ -1,5 +1,7 @@
 """The time split, and statistics of the rating history."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingloom.domain import HISTORY_FEATURES, PAIR, TEST, TRAIN
@@ -34,9 +36,9 @@ def approx_split_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return temporal.approximate_cuts(BookData(spark, data_dir).reads, range(1, 100))
 
 
-def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The timed ratings, labelled as the earlier train side or the later validation side."""
-    return BookData(spark, data_dir).split().labelled().select("side", *PAIR, "author_id", "rating", "event_time")
+def temporal_split(spark: SparkSession, data_dir: str, cut: datetime | None = None) -> DataFrame:
+    """The timed ratings, labelled as the train side up to ``cut`` (by default at 80%) or the validation side."""
+    return BookData(spark, data_dir).split(cut).labelled().select("side", *PAIR, "author_id", "rating", "event_time")
 
 
 def check_temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingloom.functions import cells
+from ratingloom.operators.joins import not_matching
 from ratingloom.runtime import spread
 from ratingloom.sources.schemas import HEADER_ALIASES, TABLES
 from ratingloom.sources.store import Table
@@ -155,7 +156,7 @@ class Intake:
     def add(self, inbox: DataFrame, once: str | None = None) -> None:
         """Parse and store the feed's files. A repeat is skipped by its ``once`` label or, without one, by file id."""
         if once is None and self._table.exists():
-            inbox = inbox.join(self._table.read().select("file_id").distinct(), "file_id", "left_anti")
+            inbox = not_matching(inbox, self._table.read(), "file_id")
         outcome = F.expr("IF(reason IS NULL, 'accepted', 'quarantined')")
         self._table.append(parse_feed(inbox, self.feed).withColumn("outcome", outcome), once)
 

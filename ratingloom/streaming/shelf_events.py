@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from ratingloom.domain import PAIR, USER_DETAILS
 from ratingloom.operators import facts
 from ratingloom.operators.history import rating_stats
+from ratingloom.operators.joins import matching
+from ratingloom.operators.tiles import tiled_join
 from ratingloom.plans.book_data import BookData
 from ratingloom.runtime import concurrently, materialize
 from ratingloom.sources.inbox import Intake
@@ -58,7 +60,7 @@ def track_shelves(events: DataFrame, data: BookData, folder, every: str | None =
             "event_time AS last_event_time",
         )
         if table.exists():
-            states = states.unionByName(table.read().join(states, list(PAIR), "left_semi"))
+            states = states.unionByName(matching(table.read(), states, PAIR))
         merged = states.groupBy(*PAIR).agg(
             F.expr("max(struct(last_event_time, has_read, rating)) AS last"),
             F.min("first_event_time").alias("first_event_time"),
@@ -89,7 +91,7 @@ def track_daily_activity(events: DataFrame, folder, late_after_days: int = 7, ev
             "bigint(NOT on_time) AS late_rows",
         ).unionByName(new_visits.selectExpr("event_day", "1L AS user_count"), allowMissingColumns=True)
         if days.exists():
-            amounts = amounts.unionByName(days.read().join(batch.select("event_day").distinct(), "event_day"))
+            amounts = amounts.unionByName(matching(days.read(), batch, "event_day"))
         days.upsert(amounts.groupBy("event_day").sum().toDF(*amounts.columns), label)
 
     def read() -> DataFrame:
@@ -116,7 +118,7 @@ def match_shelvings_to_reads(
         if is_first:
             found = _reads_after_shelvings(new, new, within_days)
         else:
-            near = within_span(held.read(), new, "event_time", within_days).join(new, list(PAIR), "left_semi")
+            near = matching(within_span(held.read(), new, "event_time", within_days), new, PAIR)
             found = _reads_after_shelvings(new, near, within_days).union(_reads_after_shelvings(near, new, within_days)).distinct()
         matches.append(found, label)
 
@@ -135,7 +137,7 @@ def _reads_after_shelvings(earlier: DataFrame, later: DataFrame, within_days: in
     )
     reads = later.where("has_read = 1").selectExpr(*PAIR, "event_time AS read_at", f"{period} AS period")
     return (
-        shelvings.join(reads, [*PAIR, "period"])
+        tiled_join(shelvings, reads, [*PAIR, "period"])
         .where(f"read_at > shelved_at AND read_at - shelved_at <= INTERVAL {within_days} DAYS")
         .selectExpr(*PAIR, "shelved_at", "read_at", "double(CAST(read_at - shelved_at AS decimal(18, 6))) / 86400 AS wait_days")
     )

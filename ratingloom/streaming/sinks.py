@@ -75,6 +75,7 @@ def first_sights(batch: DataFrame, table: Table, time_column: str) -> DataFrame:
 
     The table is first cut down to the batch's rows, so that a small batch never has it shuffled.
     """
+    rows = batch.distinct()
     if not table.exists():
-        return batch.distinct()
-    return batch.subtract(within_span(table.read(), batch, time_column).select(batch.columns).intersect(batch))
+        return rows
+    return rows.subtract(within_span(table.read(), batch, time_column).select(rows.columns).intersect(rows))

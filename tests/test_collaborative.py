@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.recommendation import ALS
 
 from ratingloom.models import factors
-from ratingloom.operators import affinity, co_rating, graphs, matching, tfidf
+from ratingloom.operators import affinity, co_rating, graphs, near_duplicates, tfidf
 from ratingloom.plans.book_data import BookData
 from ratingloom.queries import collaborative
 from ratingloom.queries.registry import plain_sql
@@ -51,7 +51,7 @@ def test_core_matches_plain_peeling(spark, folder):
 
 def test_core_peels_a_chain_to_its_end(frame):
     square = [(0, 0), (0, -1), (-1, 0), (-1, -1)]
-    chain = [(link, book) for link in range(1, 8) for book in (link - 1, link)]
+    chain = [(link, book) for link in range(1, 400) for book in (link - 1, link)]
     ratings = frame("user_id bigint, book_id bigint", *square, *chain)
     assert rows_of(graphs.dense_core(ratings, 2)) == sorted((*pair, 2, 2) for pair in square)
     assert rows_of(graphs.dense_core(ratings, 3)) == []
@@ -87,7 +87,7 @@ def test_cutting_groups_into_tiles_changes_no_result(spark, odd_dir):
         "user_genre_author_affinity": affinity.genre_and_author_affinity(
             data.targets, data.ratings, data.catalog, data.genre_tags, chunk_rows=2
         ),
-        "fuzzy_edition_candidates": matching.near_duplicate_books(data.catalog, chunk_rows=1),
+        "fuzzy_edition_candidates": near_duplicates.near_duplicate_books(data.catalog, chunk_rows=1),
     }
     for name, result in tiled.items():
         assert_same_table(result.toArrow(), open_tables(odd_dir).sql(plain_sql(name)).to_arrow_table())

@@ -49,7 +49,7 @@ def test_the_top_rows_of_a_key_are_chosen_before_the_shuffle(skewed):
 
 
 def test_tiles_are_bounded_and_cover_every_pair_once(skewed):
-    left, right = (side.groupBy("key", *TILE).count() for side in assign_tiles(skewed, skewed, "key", 5_000))
+    left, right = (side.groupBy("key", *TILE).count() for side in assign_tiles(skewed, skewed, ["key"], 5_000))
     tiles = left.toDF("key", *TILE, "a").join(right.toDF("key", *TILE, "b"), ["key", *TILE])
     largest, pairs = tiles.selectExpr("max(greatest(a, b))", "sum(a * b)").first()
     assert largest < 5_500 and pairs == 30_000**2 + 30_000
