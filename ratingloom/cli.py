@@ -52,7 +52,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--language-model", nargs=2, metavar=("ONNX", "TOKENIZER"), help="embed texts with this model")
     run.add_argument("--embedding-width", type=int, default=768, help="values per token of the language model")
     for limit in fields(Budget):
-        run.add_argument(f"--{limit.name.replace('_', '-')}", type=limit.type, default=limit.default, help="%(default)s")
+        run.add_argument(
+            f"--{limit.name.replace('_', '-')}", type=limit.type, default=limit.default, help="%(default)s"
+        )
     run.set_defaults(action=_run)
 
     validate = commands.add_parser("validate", help="check a submission against the test file")
@@ -69,7 +71,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=list(named_queries()), metavar="NAME")
     query.add_argument("--data", required=True, help="folder of the input tables")
     query.add_argument("--workdir", help="folder in which to keep what the query stores")
-    query.add_argument("--output", help="write the result to this new folder as Parquet instead of showing its first rows")
+    query.add_argument(
+        "--output", help="write the result to this new folder as Parquet instead of showing its first rows"
+    )
     query.set_defaults(action=_query)
 
     commands.add_parser("list", help="list the named queries")

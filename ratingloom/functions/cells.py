@@ -68,7 +68,8 @@ def parse_or_fail(cell: Column, kind: str, name: str) -> Column:
     else:
         value = F.from_json(cell, kind) if kind.startswith("array") else cell.try_cast(kind)
     complaint = F.concat(F.lit(f"Column {name} holds a cell that is not a valid {kind}: "), cell)
-    return F.coalesce(value, F.when(~is_missing(cell) & ~cell.isin(*EXPORTED_NULLS), F.raise_error(complaint)).cast(kind))
+    is_null = is_missing(cell) | cell.isin(*EXPORTED_NULLS)
+    return F.coalesce(value, F.when(~is_null, F.raise_error(complaint)).cast(kind))
 
 
 def inferred_type(cell: Column) -> Column:

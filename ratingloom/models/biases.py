@@ -14,7 +14,8 @@ _SWEEPS_PER_PLAN = 4
 
 def pair_totals(ratings: DataFrame) -> DataFrame:
     """The number of ``ratings`` and their ``total`` for each user and book, stored for repeated passes."""
-    return materialize(ratings.groupBy(*PAIR).agg(F.count("*").alias("ratings"), F.sum("rating").alias("total")), "pairs")
+    totals = ratings.groupBy(*PAIR).agg(F.count("*").alias("ratings"), F.sum("rating").alias("total"))
+    return materialize(totals, "pairs")
 
 
 @dataclass(frozen=True)

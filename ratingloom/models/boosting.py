@@ -11,7 +11,6 @@ from typing import NamedTuple
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ratingloom.domain import SEED
 from ratingloom.runtime import concurrently
@@ -92,7 +91,8 @@ def training_set(assembled: DataFrame, size: int) -> Iterator[DataFrame]:
     cores = assembled.sparkSession.sparkContext.defaultParallelism
     waves = math.ceil(size / cores / _MAX_PARTITION_ROWS)
     partitions = max(1, min(cores * waves, math.ceil(size / _MIN_PARTITION_ROWS)))
-    cached = assembled.repartition(partitions, "draw").sortWithinPartitions("draw").select("features", "rating").persist()
+    laid_out = assembled.repartition(partitions, "draw").sortWithinPartitions("draw")
+    cached = laid_out.select("features", "rating").persist()
     try:
         yield cached
     finally:

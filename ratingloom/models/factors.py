@@ -36,32 +36,41 @@ def factorize(pairs: DataFrame, als: ALS, shard_rows: int = SHARD_ROWS) -> Facto
     with more than ``shard_rows`` pairs is fitted as several shards, whose factors are then combined.
     """
     spark = pairs.sparkSession
+    users, books = concurrently(
+        spark, *[partial(_number_shards, pairs, entity, shard_rows) for entity in ("user", "book")]
+    )
+    edges = _with_shard_number(_with_shard_number(pairs, users, "user"), books, "book")
+    blocks = max(spark.sparkContext.defaultParallelism, math.ceil(pairs.count() / _PAIRS_PER_BLOCK))
+    model = als.copy().setUserCol("user").setItemCol("book").setRatingCol("value").setNumBlocks(blocks).fit(edges)
+    user_factors, book_factors = concurrently(
+        spark,
+        lambda: _combine_shards(users.join(model.userFactors, "id"), "user", als),
+        lambda: _combine_shards(books.join(model.itemFactors, "id"), "book", als),
+    )
+    return Factors(user_factors, book_factors)
 
-    def number_shards(entity: str) -> DataFrame:
-        degrees = pairs.groupBy(f"{entity}_id").agg(F.count("*").alias("pairs"))
-        shards = degrees.withColumn("shards", F.ceil(F.col("pairs") / shard_rows))
-        shards = shards.withColumn("shard", F.expr("explode(sequence(0L, shards - 1))"))
-        return with_position(shards, [f"{entity}_id", "shard"], name="id")
 
-    nodes = dict(zip(("user", "book"), concurrently(spark, partial(number_shards, "user"), partial(number_shards, "book"))))
-    edges = pairs
-    for entity, shards in nodes.items():
-        firsts = shards.where("shard = 0").select(f"{entity}_id", "id", "shards")
-        node = F.expr("int(id + pmod(xxhash64(user_id, book_id), shards))")
-        edges = lookup(edges, firsts, f"{entity}_id").withColumn(entity, node).drop("id", "shards")
+def _number_shards(pairs: DataFrame, entity: str, shard_rows: int) -> DataFrame:
+    """One row per ``shard`` of each user or book, numbered without gaps in ``id``."""
+    degrees = pairs.groupBy(f"{entity}_id").agg(F.count("*").alias("pairs"))
+    shards = degrees.withColumn("shards", F.ceil(F.col("pairs") / shard_rows))
+    shards = shards.withColumn("shard", F.expr("explode(sequence(0L, shards - 1))"))
+    return with_position(shards, [f"{entity}_id", "shard"], name="id")
 
-    blocks = max(spark.sparkContext.defaultParallelism, math.ceil(pairs.count() / _PAIRS_PER_BLOCK))
-    model = als.copy().setUserCol("user").setItemCol("book").setRatingCol("value").setNumBlocks(blocks).fit(edges)
 
-    def combine(entity: str, fitted: DataFrame) -> DataFrame:
-        factors = vectors.mean_vector("features", als.getRank())
-        if als.getImplicitPrefs():
-            # Here absent pairs count as zeros, so a shard has learned only its share of the whole.
-            factors = F.transform(factors, lambda factor: factor * F.count("*"))
-        combined = nodes[entity].join(fitted, "id").groupBy(f"{entity}_id", F.col("pairs").alias(f"{entity}_pairs"))
-        return materialize(combined.agg(factors.alias(f"{entity}_factors")), f"{entity}-factors")
+def _with_shard_number(pairs: DataFrame, shards: DataFrame, entity: str) -> DataFrame:
+    firsts = shards.where("shard = 0").select(f"{entity}_id", "id", "shards")
+    number = F.expr("int(id + pmod(xxhash64(user_id, book_id), shards))")
+    return lookup(pairs, firsts, f"{entity}_id").withColumn(entity, number).drop("id", "shards")
 
-    return Factors(*concurrently(spark, partial(combine, "user", model.userFactors), partial(combine, "book", model.itemFactors)))
+
+def _combine_shards(fitted: DataFrame, entity: str, als: ALS) -> DataFrame:
+    factors = vectors.mean_vector("features", als.getRank())
+    if als.getImplicitPrefs():
+        # Here absent pairs count as zeros, so a shard has learned only its share of the whole.
+        factors = F.transform(factors, lambda factor: factor * F.count("*"))
+    per_id = fitted.groupBy(f"{entity}_id", F.col("pairs").alias(f"{entity}_pairs"))
+    return materialize(per_id.agg(factors.alias(f"{entity}_factors")), f"{entity}-factors")
 
 
 def predict_ratings(
@@ -91,15 +100,8 @@ def recommend(
     pairs = materialize(history.select(*PAIR).distinct().withColumn("value", F.lit(1.0)), "raters")
     als = ALS(rank=rank, implicitPrefs=True, nonnegative=True, alpha=5.0, regParam=0.05, maxIter=sweeps, seed=seed)
     factors = factorize(pairs, als)
-    popularity = F.col("book_pairs") / factors.users.count()
-
     users = factors.users.withColumn("taste", F.expr("array_position(user_factors, array_max(user_factors))"))
-    tastes = users.groupBy("taste").agg(vectors.mean_vector("user_factors", rank).alias("typical"))
-    # There are only ``rank`` tastes, so they fit in one value.
-    by_taste = factors.books.withColumn("tastes", tastes.agg(F.collect_list(F.struct("taste", "typical"))).scalar())
-    appeal = F.col("popularity") + vectors.dot_of_width("typical", "book_factors", rank)
-    ranked = by_taste.select("book_id", "book_factors", popularity.alias("popularity"), F.inline("tastes"))
-    rankings = with_position(ranked.withColumn("appeal", appeal).drop("typical"), [F.desc("appeal"), "book_id"], ["taste"])
+    rankings = _rank_books_by_taste(users, factors.books, rank)
 
     readers = users.withColumn("depth", F.col("user_pairs") + max(shortlist, count))
     runs = readers.withColumn("start", F.expr(f"explode(sequence(1L, depth, {_PLACES_PER_ROW}L))"))
@@ -112,3 +114,15 @@ def recommend(
     unrated = scored.join(pairs, list(PAIR), "left_anti")
     best = top_per_key(unrated, "user_id", [F.desc("preference"), "book_id"], count)
     return best.select("user_id", "place", "book_id", "preference")
+
+
+def _rank_books_by_taste(users: DataFrame, books: DataFrame, rank: int) -> DataFrame:
+    """Every book's ``position`` in the preferences of the typical user of each taste."""
+    tastes = users.groupBy("taste").agg(vectors.mean_vector("user_factors", rank).alias("typical"))
+    # There are only ``rank`` tastes, so they fit in one value.
+    books = books.withColumn("tastes", tastes.agg(F.collect_list(F.struct("taste", "typical"))).scalar())
+    popularity = F.col("book_pairs") / users.count()
+    by_taste = books.select("book_id", "book_factors", popularity.alias("popularity"), F.inline("tastes"))
+    appeal = F.col("popularity") + vectors.dot_of_width("typical", "book_factors", rank)
+    rated = by_taste.withColumn("appeal", appeal).drop("typical")
+    return with_position(rated, [F.desc("appeal"), "book_id"], within=["taste"])

@@ -41,11 +41,11 @@ class FeatureList:
         categorical: Sequence[str] = CATEGORICAL_FEATURES,
         exclude: Sequence[str] = NOT_FEATURES,
     ) -> FeatureList:
-        """Take the ``categorical`` columns and every numeric column that is not excluded; other text and times stay out."""
-        usable = [column for column in rows.schema if column.name not in exclude]
-        numeric = [c.name for c in usable if c.name not in categorical and isinstance(c.dataType, NumericType | BooleanType)]
-        present = {column.name for column in usable}
-        return cls([name for name in categorical if name in present], sorted(numeric), dict(vectors or {}))
+        """Take the ``categorical`` columns and all numeric ones but ``exclude``; other text and times stay out."""
+        kinds = {column.name: column.dataType for column in rows.schema if column.name not in exclude}
+        numeric = {name for name, kind in kinds.items() if isinstance(kind, NumericType | BooleanType)}
+        categories = [name for name in categorical if name in kinds]
+        return cls(categories, sorted(numeric - set(categories)), dict(vectors or {}))
 
     @property
     def names(self) -> list[str]:
@@ -63,7 +63,9 @@ class FeatureList:
         if not absent:
             return rows
         log.warning("Filling absent features with 0: %s.", ", ".join(absent))
-        return rows.withColumns({name: zeros(self.vectors[name]) if name in self.vectors else F.lit(0) for name in absent})
+        return rows.withColumns(
+            {name: zeros(self.vectors[name]) if name in self.vectors else F.lit(0) for name in absent}
+        )
 
     def align(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Exactly ``keep`` and the features, in order, with categories as text and numbers as doubles."""
@@ -77,7 +79,8 @@ class FeatureList:
         scalars = [*map(encoded_name, self.categorical), *self.numeric]
         parts = {f"_{name}": F.expr(f"coalesce(nanvl(double(`{name}`), NULL), {_MISSING_NUMBER}D)") for name in scalars}
         for name in self.vectors:
-            parts[f"_{name}"] = array_to_vector(name) if isinstance(rows.schema[name].dataType, ArrayType) else F.col(name)
+            is_array = isinstance(rows.schema[name].dataType, ArrayType)
+            parts[f"_{name}"] = array_to_vector(name) if is_array else F.col(name)
         rows = rows.withColumns(parts)
         for name, width in self.vectors.items():
             rows = VectorSizeHint(inputCol=f"_{name}", size=width, handleInvalid="optimistic").transform(rows)

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from ratingloom.domain import PAIR, STAGES
 from ratingloom.errors import DataError
 from ratingloom.operators.joins import matching
-from ratingloom.operators.submissions import file_names, first_predictions, for_each_file, restore_predictions, truth_rows
+from ratingloom.operators.submissions import (
+    file_names,
+    first_predictions,
+    for_each_file,
+    restore_predictions,
+    truth_rows,
+)
 from ratingloom.runtime import report_table
 
 MAX_BLENDED_FILES = 1_000
@@ -41,7 +47,9 @@ def stack_files(submissions: DataFrame, solution: DataFrame, test_pairs: DataFra
     weights = simplex_least_squares(public)
     rmse = [float(np.sqrt(max(weights @ stage @ weights, 0))) if len(stage) else None for stage in (public, private)]
     rows = [(name, weight, *rmse) for name, weight in zip(names, weights.tolist())]
-    return report_table(submissions.sparkSession, rows, "file_name string, weight double, public_rmse double, private_rmse double")
+    return report_table(
+        submissions.sparkSession, rows, "file_name string, weight double, public_rmse double, private_rmse double"
+    )
 
 
 def simplex_least_squares(products: np.ndarray, tolerance: float = 1e-10, max_steps: int = 200_000) -> np.ndarray:

@@ -115,7 +115,8 @@ def genre_and_author_affinity(
 
     sets = books.where("book_id = genre_set").selectExpr("book_id", "terms", "array_repeat(1D, size(terms)) AS weights")
     wanted_sets = wanted.where("genre_set IS NOT NULL").selectExpr("user_id", "genre_set AS book_id")
-    rated_sets = _rating_totals(rated.where("genre_set IS NOT NULL"), "genre_set").withColumnRenamed("genre_set", "book_id")
+    rated_sets = _rating_totals(rated.where("genre_set IS NOT NULL"), "genre_set")
+    rated_sets = rated_sets.withColumnRenamed("genre_set", "book_id")
     overlaps = _user_tiles(wanted_sets, rated_sets, sets, chunk_rows).mapInArrow(
         _overlaps_in_tiles, "user_id bigint, book_id bigint, ratings double, total double"
     )
@@ -139,7 +140,9 @@ def _overlaps_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield _with_pairs(batch, ratings=sums[0], total=sums[1])
 
 
-def nearest_rated_books(targets: DataFrame, ratings: DataFrame, text_vectors: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def nearest_rated_books(
+    targets: DataFrame, ratings: DataFrame, text_vectors: DataFrame, chunk_rows: int = CHUNK_ROWS
+) -> DataFrame:
     """Among the other books that the user rated, the one whose ``tfidf`` vector is most like the target's."""
     sparse = F.unwrap_udt("tfidf")
     entries = text_vectors.select("book_id", sparse["indices"].alias("terms"), sparse["values"].alias("weights"))
@@ -147,7 +150,8 @@ def nearest_rated_books(targets: DataFrame, ratings: DataFrame, text_vectors: Da
         targets.sparkSession, lambda: _histories(ratings, targets), partial(materialize, entries, "sparse-vectors")
     )
     per_tile = _user_tiles(targets, history, entries, chunk_rows).mapInArrow(
-        _nearest_in_tiles, "user_id bigint, book_id bigint, nearest_book_id bigint, similarity double, nearest_rating double"
+        _nearest_in_tiles,
+        "user_id bigint, book_id bigint, nearest_book_id bigint, similarity double, nearest_rating double",
     )
     closest_first = ranking_key(F.col("similarity")).desc()
     nearest = first_per_key(per_tile.where("similarity > 0"), PAIR, closest_first, "nearest_book_id")
@@ -165,7 +169,9 @@ def _nearest_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             best = np.argmax(arrays.ranking_key(products) + (products > 0), axis=1)
             nearest[span], similarity[span] = rated_span.start + best, products[np.arange(len(best)), best]
         mean_ratings = rated.column("total") / rated.column("ratings")
-        yield _with_pairs(batch, nearest_book_id=rated_ids[nearest], similarity=similarity, nearest_rating=mean_ratings[nearest])
+        yield _with_pairs(
+            batch, nearest_book_id=rated_ids[nearest], similarity=similarity, nearest_rating=mean_ratings[nearest]
+        )
 
 
 def taste_affinity(targets: DataFrame, ratings: DataFrame, embeddings: DataFrame, width: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Books that the same people rate, and rating predictions made from them."""
 
 import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,10 @@ from ratingloom.operators import arrays
 from ratingloom.operators.joins import lookup, matching, top_per_key
 from ratingloom.runtime import concurrently, materialize
 
-_PRODUCTS_PER_TILE = 50_000_000
+_PRODUCTS_PER_TILE = 8_000_000
 _PRODUCTS_PER_STEP = 1_000_000
+_MAX_PARTITIONS = 100_000
+_MASK_BITS = 62
 
 
 def book_neighbours(ratings: DataFrame, count: int = 10, min_common: int = 3) -> DataFrame:
@@ -31,24 +34,8 @@ def book_neighbours(ratings: DataFrame, count: int = 10, min_common: int = 3) ->
     shrinks the tiles of very popular books.
     """
     pairs = materialize(ratings.select(*PAIR).distinct(), "raters")
-    degrees = pairs.groupBy("user_id").count()
-    busiest, (products,) = concurrently(
-        pairs.sparkSession,
-        lambda: degrees.orderBy(F.desc("count"), "user_id").take(min(min_common - 1, 62)),
-        lambda: degrees.selectExpr("coalesce(sum(pow(count, 2)), 0)").first(),
-    )
-    products -= sum(degree**2 for _, degree in busiest)
-    tiles = max(products / 2 / _PRODUCTS_PER_TILE, pairs.sparkSession.sparkContext.defaultParallelism)
-    blocks = math.ceil(math.sqrt(2 * tiles))
-
-    bits = [F.when(F.col("user_id") == user, 1 << place) for place, (user, _) in enumerate(busiest)]
-    marked = pairs.withColumn("bit", F.coalesce(*bits, F.lit(0)).cast("bigint"))
-    books = marked.groupBy("book_id").agg(F.count("*").alias("raters"), F.bit_or("bit").alias("mask"))
-    shelves = (
-        lookup(marked.where("bit = 0"), books.where(F.col("raters") >= min_common), "book_id", "inner")
-        .groupBy("user_id", F.pmod(F.xxhash64("book_id"), F.lit(blocks)).alias("block"))
-        .agg(F.sort_array(F.collect_list(F.struct("book_id", "raters", "mask"))).alias("books"))
-    )
+    busiest, blocks = _plan_product(pairs, min(min_common - 1, _MASK_BITS))
+    shelves = _shelves_by_block(pairs, busiest, blocks, min_common)
     tile_rows = (
         shelves.toDF("user_id", "left_block", "left")
         .join(shelves.toDF("user_id", "right_block", "right").hint("merge"), "user_id")
@@ -61,7 +48,7 @@ def book_neighbours(ratings: DataFrame, count: int = 10, min_common: int = 3) ->
         return _best_in_tile(tile, count, min_common)
 
     candidates = (
-        tile_rows.repartition(blocks * blocks, "left_block", "right_block")
+        tile_rows.repartition(min(blocks * blocks, _MAX_PARTITIONS), "left_block", "right_block")
         .groupBy("left_block", "right_block")
         .applyInArrow(search, "book_id bigint, neighbour_id bigint, common_users bigint, similarity double")
     )
@@ -69,13 +56,40 @@ def book_neighbours(ratings: DataFrame, count: int = 10, min_common: int = 3) ->
     return best.select("book_id", "place", "neighbour_id", "common_users", "similarity")
 
 
+def _plan_product(pairs: DataFrame, set_aside: int) -> tuple[list[int], int]:
+    """The ``set_aside`` busiest users, and the number of blocks that cuts the work of all others into even tiles."""
+    degrees = pairs.groupBy("user_id").count()
+    busiest, (products,) = concurrently(
+        pairs.sparkSession,
+        lambda: degrees.orderBy(F.desc("count"), "user_id").take(set_aside),
+        degrees.selectExpr("coalesce(sum(pow(count, 2)), 0)").first,
+    )
+    products -= sum(degree**2 for _, degree in busiest)
+    tiles = max(products / 2 / _PRODUCTS_PER_TILE, pairs.sparkSession.sparkContext.defaultParallelism)
+    return [user for user, _ in busiest], math.ceil(math.sqrt(2 * tiles))
+
+
+def _shelves_by_block(pairs: DataFrame, busiest: Sequence[int], blocks: int, min_raters: int) -> DataFrame:
+    """Each other user's books per block, with their rater counts and a bit per ``busiest`` user who rated them."""
+    bits = [F.when(F.col("user_id") == user, 1 << place) for place, user in enumerate(busiest)]
+    marked = pairs.withColumn("bit", F.coalesce(*bits, F.lit(0)).cast("bigint"))
+    books = marked.groupBy("book_id").agg(F.count("*").alias("raters"), F.bit_or("bit").alias("mask"))
+    return (
+        lookup(marked.where("bit = 0"), books.where(F.col("raters") >= min_raters), "book_id", "inner")
+        .groupBy("user_id", F.pmod(F.xxhash64("book_id"), F.lit(blocks)).alias("block"))
+        .agg(F.sort_array(F.collect_list(F.struct("book_id", "raters", "mask"))).alias("books"))
+    )
+
+
 class _Block:
     """One side of a tile: a sparse matrix with a row per group of users and a column per book."""
 
     def __init__(self, shelves: pa.ChunkedArray):
         shelves = shelves.combine_chunks()
         entries = shelves.flatten()
-        ids, first, self.columns = np.unique(entries.field("book_id").to_numpy(), return_index=True, return_inverse=True)
+        ids, first, self.columns = np.unique(
+            entries.field("book_id").to_numpy(), return_index=True, return_inverse=True
+        )
         self.ids = ids.astype(np.int64)
         self.raters = entries.field("raters").to_numpy()[first].astype(float)
         self.masks = entries.field("mask").to_numpy()[first]
@@ -84,7 +98,7 @@ class _Block:
         self.row_starts = np.cumsum(self.row_sizes) - self.row_sizes
 
 
-def _multiply(left: _Block, right: _Block, users: np.ndarray):
+def _multiply(left: _Block, right: _Block, users: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Yield (left column, right column, common users) of the nonzero cells, a bounded run of left columns at a time."""
     weights, weight_codes = np.unique(users, return_inverse=True)
     code_bits, column_bits = len(weights).bit_length(), len(right.ids).bit_length()

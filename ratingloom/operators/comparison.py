@@ -34,7 +34,9 @@ def file_agreement(predictions: DataFrame) -> DataFrame:
     batches = per_pair.mapInArrow(_batch_moments, _MOMENTS)
 
     same_files = Window.partitionBy("file_a", "file_b")
-    overall = {side: F.sum(F.expr(f"pairs * mean_{side}")).over(same_files) / F.sum("pairs").over(same_files) for side in "ab"}
+    all_pairs = F.sum("pairs").over(same_files)
+    overall = {side: F.sum(F.expr(f"pairs * mean_{side}")).over(same_files) / all_pairs for side in "ab"}
+    # A batch's moments are about its own means; the drift terms move them to the overall means.
     correlation = """
         IF(min(low_a) < max(high_a) AND min(low_b) < max(high_b),
            try_divide(sum(co_moment + pairs * drift_a * drift_b),
@@ -96,7 +98,8 @@ def score_intervals(matches: DataFrame, resamples: int = 400, confidence: float
     group = ["file_name", "stage"]
     errors = matches.groupBy(*group, F.abs(metrics.clipped_error()).alias("error")).agg(F.count("*").alias("rows"))
     sizes = errors.groupBy(*group).agg(F.ceil(F.sum("rows") / _ERRORS_PER_SHARD).alias("shards"))
-    sharded = lookup(errors, sizes, group).withColumn("shard", F.xxhash64(*group, F.pmod(F.xxhash64("error"), "shards")))
+    shard_no = F.pmod(F.xxhash64("error"), "shards")
+    sharded = lookup(errors, sizes, group).withColumn("shard", F.xxhash64(*group, shard_no))
 
     def resample(key: tuple, shard: pa.Table) -> pa.Table:
         file_name, stage, shard_id = key

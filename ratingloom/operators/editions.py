@@ -18,16 +18,22 @@ def first_listings(books: DataFrame) -> DataFrame:
     return first_per_key(books, "book_id", "row_ord").drop("row_ord")
 
 
-def with_group_keys(books: DataFrame) -> DataFrame:
+def with_group_keys(books: DataFrame, null_as: str | None = "nan") -> DataFrame:
     """Add the normalised title and author that decide a listing's edition group."""
-    return books.withColumns({"title_key": normalize_text("title"), "author_key": normalize_text("author_name")})
+    keys = [normalize_text(column, null_as) for column in ("title", "author_name")]
+    return books.withColumns(dict(zip(GROUP_KEYS, keys)))
 
 
-def group_listings(books: DataFrame) -> DataFrame:
-    """Add ``group_id``, the smallest book id in each listing's edition group."""
-    listings = with_group_keys(books)
+def group_listings(books: DataFrame, null_as: str | None = "nan") -> DataFrame:
+    """Add ``group_id``, the smallest book id in each listing's edition group.
+
+    A missing title or author counts as the text ``null_as``, so an author's untitled books are one
+    group. With None, such a listing stays on its own.
+    """
+    listings = with_group_keys(books, null_as)
     groups = listings.groupBy(*GROUP_KEYS).agg(F.min("book_id").alias("group_id"))
-    return lookup(listings, groups, GROUP_KEYS).drop(*GROUP_KEYS)
+    grouped = lookup(listings, groups, GROUP_KEYS).drop(*GROUP_KEYS)
+    return grouped.withColumn("group_id", F.coalesce("group_id", "book_id"))
 
 
 def _last_group() -> Column:
@@ -45,7 +51,10 @@ def edition_counts(listings: DataFrame) -> DataFrame:
 
 
 def edition_table(listings: DataFrame) -> DataFrame:
-    """``canonical_ids``, with the listing that each id which names a group is catalogued by: its first in such a group."""
+    """``canonical_ids``, plus the row and author of the listing that stands for each canonical book.
+
+    That is the first listing of the book's own id in a group which this id names.
+    """
     leading_row = "IF(book_id = group_id, row_ord, NULL)"
     return listings.groupBy("book_id").agg(
         _last_group(),
@@ -60,7 +69,7 @@ def canonical_catalog(books: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def with_canonical_author(table: DataFrame) -> DataFrame:
-    """The map of an ``edition_table`` with the ``author_id`` of the canonical book, so that facts get both in one join."""
+    """The map of an ``edition_table`` with the canonical book's ``author_id``, so that facts get both in one join."""
     authors = table.selectExpr("book_id AS canonical_id", "catalog_author_id AS author_id")
     return table.join(authors, "canonical_id").select("book_id", "canonical_id", "author_id")
 

@@ -91,7 +91,9 @@ class TokenTableEncoder:
         self.width = width
         self._max_tokens = max_tokens
         self._fits_broadcast = count * width * 8 + token_bytes <= broadcast_bytes
-        padded = F.zip_with("embedding", vectors.zeros(width), lambda value, zero: F.nanvl(F.coalesce(value, zero), zero))
+        padded = F.zip_with(
+            "embedding", vectors.zeros(width), lambda value, zero: F.nanvl(F.coalesce(value, zero), zero)
+        )
         self._table = token_vectors.select("token", padded.alias("vector"))
 
     def encode(self, texts: DataFrame) -> DataFrame:
@@ -148,7 +150,7 @@ class EmbeddingStore:
             return stored.select("book_id", F.lit("new").alias("outcome"), "embedding")
 
         known = self._table.read().selectExpr("book_id", "text_hash AS stored_hash")
-        outcome = "CASE WHEN stored_hash IS NULL THEN 'new' WHEN stored_hash = text_hash THEN 'reused' ELSE 'changed' END"
+        outcome = "IF(stored_hash IS NULL, 'new', IF(stored_hash = text_hash, 'reused', 'changed'))"
         compared = current.join(known, "book_id", "left").withColumn("outcome", F.expr(outcome))
         stale = compared.where("outcome <> 'reused'").select(current.columns)
         if not stale.isEmpty():

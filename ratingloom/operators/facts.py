@@ -54,7 +54,9 @@ def fill_values(rows: DataFrame, **values) -> DataFrame:
     return rows.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in values.items()})
 
 
-def fill_categories(rows: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES, missing: int = MISSING_CATEGORY):
+def fill_categories(
+    rows: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES, missing: int = MISSING_CATEGORY
+) -> DataFrame:
     """Make a missing value a category of its own: ``-1`` in numeric columns and ``'-1'`` in text."""
     kinds = {name: kind for name, kind in rows.dtypes if name in columns}
     return fill_values(rows, **{name: str(missing) if kind == "string" else missing for name, kind in kinds.items()})

@@ -42,7 +42,8 @@ def edition_clusters(listings: DataFrame) -> DataFrame:
     """Merge edition groups that share an id, to any depth, and say where that differs from the one-step map."""
     listings = materialize(listings.select("row_ord", "book_id", "group_id"), "listings")
     roots = connected_components(listings.select("book_id", "group_id")).toDF("book_id", "root")
-    books = canonical_ids(listings).join(roots, "book_id", "left").withColumn("cluster_id", F.coalesce("root", "book_id"))
+    books = canonical_ids(listings).join(roots, "book_id", "left")
+    books = books.withColumn("cluster_id", F.coalesce("root", "book_id"))
     sizes = roots.groupBy("root").count().toDF("cluster_id", "others")
     return lookup(books, sizes, "cluster_id").selectExpr(
         "book_id",

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingloom.domain import HISTORY_FEATURES
-from ratingloom.operators.joins import attach_dimension, lookup
+from ratingloom.operators.joins import attach_dimension, lookup, row_hash
+from ratingloom.operators.ordering import with_copy_number
 from ratingloom.runtime import concurrently, materialize
 from ratingloom.sources.store import Versions
 
@@ -95,7 +96,9 @@ def _stats_before(ratings: DataFrame, keys: Sequence[str], entity: str) -> DataF
     holds no more of one key than the distinct instants of a month.
     """
     totals = [F.sum("n").alias("n"), F.sum("total").alias("total")]
-    dated = ratings.selectExpr(*keys, "event_time", "trunc(to_date(event_time), 'MM') AS month", "1 AS n", "rating AS total")
+    dated = ratings.selectExpr(
+        *keys, "event_time", "trunc(to_date(event_time), 'MM') AS month", "1 AS n", "rating AS total"
+    )
 
     def before(partition: Sequence[str], order: str, suffix: str) -> list[Column]:
         earlier = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
@@ -112,39 +115,42 @@ def _stats_before(ratings: DataFrame, keys: Sequence[str], entity: str) -> DataF
     )
 
 
-def point_in_time_features(ratings: DataFrame, window_rows: int = 200_000) -> DataFrame:
+def _with_stats_before(rows: DataFrame, ratings: DataFrame, entity: str, crowded: DataFrame) -> DataFrame:
+    """Add the count and mean of the strictly earlier ``ratings`` of each row's user, book or author.
+
+    An ordinary id is one window. The rows of the ``crowded`` ids, and those without an id, are
+    scattered over the tasks instead; the former then look their figures up in totals per instant.
+    """
+    key = f"{entity}_id"
+    scatter = F.when(F.col("is_crowded") | F.isnull(key), row_hash(rows))
+    scattered = lookup(rows, crowded.withColumn("is_crowded", F.lit(True)), key).withColumn("scatter", scatter)
+    earlier = f"""(IF(scatter IS NULL, rating, NULL)) OVER (
+        PARTITION BY {key}, scatter ORDER BY event_time
+        RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)"""
+    figures = {f"{entity}_mean_rating": F.expr(f"avg{earlier}"), f"{entity}_ratings_count": F.expr(f"count{earlier}")}
+    if not crowded.isEmpty():
+        per_instant = _stats_before(lookup(ratings, crowded, key, "left_semi"), [key], entity)
+        scattered = lookup(scattered, per_instant, [key, "event_time"])
+        figures = {name: F.coalesce(name, figure) for name, figure in figures.items()}
+    return scattered.withColumns(figures).drop("is_crowded", "scatter")
+
+
+def point_in_time_features(ratings: DataFrame, window_rows: int = 500_000) -> DataFrame:
     """Give every timed rating the five history features as they stood just before it.
 
-    An entity with up to ``window_rows`` ratings is one window. The rows of a more crowded one are
-    scattered over the tasks instead, and look their figures up in totals per instant.
+    No window holds more than ``window_rows`` ratings, however many one user, book or author has.
     """
     timed = ratings.where("event_time IS NOT NULL")
     counts = by_entity(timed).groupBy("entity", "entity_id").count()
-    all_crowded = materialize(counts.where(F.col("count") > window_rows), "crowded")
+    crowded = materialize(counts.where(F.col("count") > window_rows), "crowded")
 
-    rows = lookup(timed, _stats_before(timed, [], "overall").drop("overall_ratings_count"), "event_time")
+    # A row that is repeated very often has a crowded user. Its copies are numbered so that they scatter too.
+    rows = timed if crowded.where("entity = 'user'").isEmpty() else with_copy_number(timed)
+    rows = lookup(rows, _stats_before(timed, [], "overall").drop("overall_ratings_count"), "event_time")
     for entity in ENTITIES:
-        key, mean, count = f"{entity}_id", f"{entity}_mean_rating", f"{entity}_ratings_count"
-        crowded = all_crowded.where(F.col("entity") == entity).selectExpr(f"entity_id AS {key}", "true AS is_crowded")
-        scatter = F.when(F.expr(f"is_crowded OR {key} IS NULL"), F.xxhash64(*timed.columns))
-        rows = lookup(rows, crowded, key).withColumn("scatter", scatter)
-
-        # The totals before a row's instant are those before the first of the rows at that instant.
-        in_order = f"OVER (PARTITION BY {key}, scatter ORDER BY event_time"
-        rows = rows.selectExpr(
-            "*",
-            f"rank() {in_order}) - 1L AS earlier",
-            f"row_number() {in_order}) - 1L AS preceding",
-            f"sum(rating) {in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS total",
-        ).withColumn("total", F.expr(f"last(IF(preceding = earlier, total, NULL), true) {in_order} ROWS UNBOUNDED PRECEDING)"))
-        figures = {mean: "IF(scatter IS NULL, try_divide(total, earlier), NULL)", count: "IF(scatter IS NULL, earlier, NULL)"}
-
-        if not crowded.isEmpty():
-            rows = lookup(rows, _stats_before(lookup(timed, crowded, key, "left_semi"), [key], entity), [key, "event_time"])
-            figures = {name: f"coalesce({name}, {figure})" for name, figure in figures.items()}
-        rows = rows.withColumns({name: F.expr(figure) for name, figure in figures.items()})
-        rows = rows.drop("is_crowded", "scatter", "earlier", "preceding", "total")
-    return _with_defaults(rows, F.col("overall_mean_rating")).drop("overall_mean_rating")
+        ids = crowded.where(F.col("entity") == entity).selectExpr(f"entity_id AS {entity}_id")
+        rows = _with_stats_before(rows, timed, entity, ids)
+    return _with_defaults(rows, F.col("overall_mean_rating")).drop("overall_mean_rating", "copy_no")
 
 
 def trailing_activity(ratings: DataFrame, key: str = "book_id", spans: Sequence[int] = (30, 365)) -> DataFrame:

@@ -40,6 +40,14 @@ def hot_keys(rows: DataFrame, key: str, share: float = 0.01) -> list:
     return rows.freqItems([key], share).first()[0]
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash with which to deal out rows. It is the same when a lost task is run again.
+
+    Floating-point columns are left out, as a sum that is worked out again can differ in its last bit.
+    """
+    return F.xxhash64(*[f"`{name}`" for name, kind in rows.dtypes if "double" not in kind and "float" not in kind])
+
+
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot: Sequence) -> DataFrame:
     """A left ``lookup`` that deals the rows of the ``hot`` keys out over all partitions.
 
@@ -48,7 +56,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot: Sequence) ->
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = F.when(F.col(key).isin(list(hot)), 16 * partitions).otherwise(1)
-    salted_rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), pieces))
+    salted_rows = rows.withColumn("_salt", F.pmod(row_hash(rows), pieces).cast("int"))
     salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return lookup(salted_rows, salted_table, [key, "_salt"]).drop("_salt")
 
@@ -63,7 +71,9 @@ def same_values(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> li
     return [left[name].eqNullSafe(right[name]) for name in columns]
 
 
-def top_per_key(rows: DataFrame, keys: Keys, order: Sequence[Column | str], count: int, name: str = "place"):
+def top_per_key(
+    rows: DataFrame, keys: Keys, order: Sequence[Column | str], count: int, name: str = "place"
+) -> DataFrame:
     """The first ``count`` rows of each key in ``order``, numbered from 1 in the column ``name``.
 
     Spark applies the limit within each input partition before it shuffles, so a hot key sends

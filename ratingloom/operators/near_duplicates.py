@@ -55,5 +55,6 @@ def _one_edit_apart(titles: DataFrame) -> DataFrame:
 
     # The forms are hashed, so each match is confirmed on the texts.
     others = titles.selectExpr("spelling AS other", "author AS other_author", "title AS other_title")
-    confirmed = matches.distinct().join(titles, "spelling").join(others, "other")
-    return confirmed.where("author = other_author AND levenshtein(title, other_title, 1) = 1").select("spelling", "other")
+    compared = matches.distinct().join(titles, "spelling").join(others, "other")
+    confirmed = compared.where("author = other_author AND levenshtein(title, other_title, 1) = 1")
+    return confirmed.select("spelling", "other")

@@ -16,7 +16,9 @@ _BINS_PER_PASS = 16_384
 _COPIES_PER_RUN = 100_000
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = (), name: str = "position"):
+def with_position(
+    rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = (), name: str = "position"
+) -> DataFrame:
     """Number the rows 1, 2, 3 and so on in ``order``, afresh for each non-null value of ``within``.
 
     The rows are range-sorted across the cluster. Each range then needs only the number of rows

@@ -26,7 +26,7 @@ def genre_charts(ratings: DataFrame, genre_tags: DataFrame, size: int = 10, damp
 
 def monthly_reader_sketches(ratings: DataFrame, genre_tags: DataFrame) -> DataFrame:
     """Per genre and month: the number of ratings, and a HyperLogLog sketch of the users who gave them."""
-    timed = ratings.where("event_time IS NOT NULL").selectExpr("user_id", "book_id", "trunc(to_date(event_time), 'MM') AS month")
+    timed = ratings.where("event_time IS NOT NULL").withColumn("month", F.trunc(F.to_date("event_time"), "month"))
     return (
         lookup(timed, genre_tags, "book_id", "inner")
         .groupBy("genre_id", "month")

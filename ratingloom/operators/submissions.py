@@ -18,7 +18,7 @@ MAX_FILES = 100_000
 
 
 def with_number(rows: DataFrame, cell: str = "rating_predict", name: str = "prediction") -> DataFrame:
-    """Read the column ``cell`` as the number ``name``, and flag it ``is_missing`` or ``is_non_numeric`` if it is none."""
+    """Read the column ``cell`` as the number ``name``, or else flag it ``is_missing`` or ``is_non_numeric``."""
     text = F.col(cell).cast("string")
     parsed = rows.withColumns({name: cells.to_number(text), "is_missing": cells.is_missing(text)})
     return parsed.withColumn("is_non_numeric", F.expr(f"{name} IS NULL AND NOT is_missing"))
@@ -86,7 +86,9 @@ def match_truth(submissions: DataFrame, solution: DataFrame) -> DataFrame:
     return matches.select("file_name", *PAIR, "stage", "rating", "prediction")
 
 
-def restore_predictions(lines: DataFrame, predictions: DataFrame, fill: float | None, by: Sequence[str] = ()):
+def restore_predictions(
+    lines: DataFrame, predictions: DataFrame, fill: float | None, by: Sequence[str] = ()
+) -> DataFrame:
     """Give every line its clipped prediction, or ``fill``; ``predictions`` has one row per pair and ``by``."""
     return lookup(lines, predictions, [*by, *PAIR]).select(
         *lines.columns,

@@ -59,7 +59,9 @@ def cut_time(rows: DataFrame, ratio: float = TRAIN_RATIO, column: str = "event_t
     return point.cut_time
 
 
-def approximate_cuts(rows: DataFrame, percents: Sequence[int], column: str = "event_time", accuracy: int = 10_000):
+def approximate_cuts(
+    rows: DataFrame, percents: Sequence[int], column: str = "event_time", accuracy: int = 10_000
+) -> DataFrame:
     """Estimate many cuts in one pass, each within ``1 / accuracy`` of its true rank."""
     shares = ", ".join(f"{percent / 100}D" for percent in percents)
     summary = with_time(rows, column).selectExpr(

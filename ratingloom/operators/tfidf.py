@@ -58,7 +58,9 @@ class Vocabulary:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         rows = [(index, *term) for index, term in enumerate(self.terms)]
-        return report_table(spark, rows, "term_index int, term string, doc_count bigint, total_count bigint, idf double")
+        return report_table(
+            spark, rows, "term_index int, term string, doc_count bigint, total_count bigint, idf double"
+        )
 
     def transform(self, texts: DataFrame) -> DataFrame:
         """Replace ``description`` by the sparse vectors ``term_counts`` and ``tfidf``. Nothing is shuffled."""

@@ -5,14 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingloom.operators.joins import lookup
+from ratingloom.operators.joins import lookup, row_hash
 from ratingloom.runtime import keep_parallel, materialize
 
 TILE = ("left_chunk", "right_chunk")
 
 
-def assign_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], chunk_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Add the ``TILE`` columns to two tables of distinct rows, so that rows with equal ``keys`` meet in exactly one tile.
+def assign_tiles(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], chunk_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Add the ``TILE`` columns to two tables of distinct rows; any two with equal ``keys`` meet in exactly one tile.
 
     An ordinary key is a single tile. A key with more than ``chunk_rows`` rows on a side is cut into
     chunks by the hash of each row, and each chunk is repeated for every chunk of the other side.
@@ -25,10 +27,8 @@ def assign_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], chunk_r
     large = materialize(chunk_counts.where("left_chunks * right_chunks > 1"), "large-keys")
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        # Sums of doubles can differ in the last bit when a task is rerun, so they must not decide where a row goes.
-        exact = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
         chunks = {
-            f"{own}_chunk": F.pmod(F.xxhash64(*exact), F.expr(f"coalesce({own}_chunks, 1)")),
+            f"{own}_chunk": F.pmod(row_hash(rows), F.expr(f"coalesce({own}_chunks, 1)")),
             f"{other}_chunk": F.expr(f"explode(sequence(0L, coalesce({other}_chunks, 1) - 1))"),
         }
         return lookup(rows, large, keys).withColumns(chunks).drop("left_chunks", "right_chunks")

@@ -57,14 +57,18 @@ def nearest_books(
     )
 
     def search(seekers: pa.Table, residents: pa.Table) -> pa.Table:
-        seeker, resident, similarity = _best_matches(to_matrix(seekers["vector"]), to_matrix(residents["vector"]), wanted)
+        seeker, resident, similarity = _best_matches(
+            to_matrix(seekers["vector"]), to_matrix(residents["vector"]), wanted
+        )
         columns = [seekers["book_id"].take(seeker), residents["book_id"].take(resident), similarity]
         return pa.table(columns, names=["seeker_id", "neighbour_id", "similarity"])
 
     tiles = seekers.groupBy("cell", *TILE).cogroup(residents.groupBy("cell", *TILE))
     found = tiles.applyInArrow(search, "seeker_id bigint, neighbour_id bigint, similarity double")
     best = top_per_key(found, "seeker_id", [F.desc("similarity"), "neighbour_id"], wanted)
-    lists = best.groupBy("seeker_id").agg(F.expr("sort_array(collect_list(struct(place, neighbour_id, similarity))) AS near"))
+    lists = best.groupBy("seeker_id").agg(
+        F.expr("sort_array(collect_list(struct(place, neighbour_id, similarity))) AS near")
+    )
 
     represented = lookup(books, points.where("copy_no = 1").selectExpr("vector", "book_id AS seeker_id"), "vector")
     others = f"posexplode(slice(filter(near, entry -> entry.neighbour_id <> book_id), 1, {count})) AS (index, entry)"
@@ -143,7 +147,8 @@ def _calibrate(points: DataFrame, centres: np.ndarray, wanted: int, recall: floa
     # One scan gives both each probe's matches and, in rows without a probe, the cell sizes.
     found = materialize(spread(points).mapInArrow(scan, "probe bigint, cell bigint, value double"), "calibration")
     sizes = found.where("probe IS NULL").groupBy("cell").agg(F.sum("value").alias("size")).toArrow()
-    truth = top_per_key(found.where("probe IS NOT NULL"), "probe", [F.desc("value")], wanted).where("place > 1").toArrow()
+    nearest = top_per_key(found.where("probe IS NOT NULL"), "probe", [F.desc("value")], wanted)
+    truth = nearest.where("place > 1").toArrow()
     cell_ranks = np.argsort(np.argsort(_remoteness(probes, centres), kind="stable"))
     depths = cell_ranks[truth["probe"].to_numpy(), truth["cell"].to_numpy()] + 1
     populations = np.bincount(sizes["cell"].to_numpy(), sizes["size"].to_numpy(), len(centres))

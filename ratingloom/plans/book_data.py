@@ -77,7 +77,9 @@ class BookData(Dataset):
         """``targets`` with their authors."""
         return self.remap_with_author(self["test_pairs"].select("row_ord", *PAIR))
 
-    def split(self, cut: datetime | None = None, ratio: float = TRAIN_RATIO, authors: bool = True) -> temporal.TimeSplit:
+    def split(
+        self, cut: datetime | None = None, ratio: float = TRAIN_RATIO, authors: bool = True
+    ) -> temporal.TimeSplit:
         """Split the ratings at ``cut``, or else where ``ratio`` of all reads, rated or not, have happened."""
         rated = self._rated_reads
         ratings, checked = concurrently(

@@ -33,7 +33,8 @@ def load(data: BookData) -> Loaded:
     """The facts with the raw details of their user and of their book's first listing."""
     report = load_report(data)
     log.info("Kept %(train_rows)d of %(log_rows)d log rows, in which the book was read.", report)
-    return Loaded(facts.attach_details(stacked_facts(data), data["users"], editions.first_listings(data["books"])), report)
+    books = editions.first_listings(data["books"])
+    return Loaded(facts.attach_details(stacked_facts(data), data["users"], books), report)
 
 
 def clean_rows(data: BookData, rows: DataFrame) -> DataFrame:

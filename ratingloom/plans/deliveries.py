@@ -81,7 +81,9 @@ def _apply_records(data: Dataset, feed: str, key: str, initial: DataFrame, workd
     initial = initial.select(*columns, F.lit("kept").alias("outcome"), F.lit(None).cast(_DELIVERY).alias("delivery"))
     records = _open_and_ingest(data, feed, workdir, table, initial)
 
-    latest = last_per_key(records.withColumn("delivery", F.struct("received_at", "file_id", "record_no")), key, "delivery")
+    latest = last_per_key(
+        records.withColumn("delivery", F.struct("received_at", "file_id", "record_no")), key, "delivery"
+    )
     held = table.read().selectExpr(key, "outcome AS held_outcome", "delivery AS held_delivery")
     newer = latest.join(held, key, "left").where("held_delivery IS NULL OR delivery > held_delivery")
     outcome = F.expr("IF(held_outcome IN ('kept', 'updated'), 'updated', 'inserted') AS outcome")

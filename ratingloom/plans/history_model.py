@@ -48,7 +48,9 @@ def fit_history_model(
         errors = zip(boosting.rmse_by_round(fit.grown, train), fit.validation_rmse)
 
     with Versions(spark, f"{workdir}/history_model").new() as folder:
-        report = {"settings": asdict(settings), "best_round": fit.best_round, "validation_rmse": min(fit.validation_rmse)}
+        report = {
+            "settings": asdict(settings), "best_round": fit.best_round, "validation_rmse": min(fit.validation_rmse)
+        }
         RatingModel.save(folder, fit.best_model(), features, report)
     rows = [(number, *pair, number == fit.best_round) for number, pair in enumerate(errors, start=1)]
     curve = report_table(spark, rows, "round_no int, train_rmse double, validation_rmse double, is_best boolean")

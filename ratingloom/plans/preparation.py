@@ -42,7 +42,7 @@ class FillValues:
     def of(cls, data: BookData) -> FillValues:
         """The median age over all train and test rows, and the mean training rating."""
         ages = lookup(stacked_facts(data).select("user_id"), data.repaired_users, "user_id")
-        return cls(*concurrently(data.spark, lambda: Distribution(ages, "age").median(), lambda: mean_rating(data.reads)))
+        return cls(Distribution(ages, "age").median(), mean_rating(data.reads))
 
 
 class FeatureTable:

@@ -14,7 +14,9 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that point to no user, book or genre, and so get empty features."""
     data = BookData(spark, data_dir)
     return union_all(
-        audits.orphans(data[table], data[target], key).selectExpr(f"'{table}' AS table_name", f"'{key}' AS column_name", "*")
+        audits.orphans(data[table], data[target], key).selectExpr(
+            f"'{table}' AS table_name", f"'{key}' AS column_name", "*"
+        )
         for table, key, target in FOREIGN_KEYS
     )
 

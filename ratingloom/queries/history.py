@@ -10,7 +10,7 @@ from ratingloom.models.features import encoded_name
 from ratingloom.operators import facts, history, popularity, sampling, scoring, temporal
 from ratingloom.plans import preparation
 from ratingloom.plans.book_data import BookData
-from ratingloom.runtime import concurrently, report_table, scratch_folder
+from ratingloom.runtime import concurrently, report_table, work_folder
 from ratingloom.sources.store import Table
 
 _FOLD_PERCENTS = (50, 60, 70, 80, 90)
@@ -84,9 +84,12 @@ def trailing_book_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_encoding(data: BookData, workdir: str | None) -> tuple[TargetEncoding, DataFrame]:
     """The encoding that the train side gives, and the filled test rows."""
-    rows, cut = concurrently(data.spark, lambda: preparation.tabular_features(data), lambda: temporal.cut_time(data.reads))
+    rows, cut = concurrently(
+        data.spark, lambda: preparation.tabular_features(data), lambda: temporal.cut_time(data.reads)
+    )
     train = temporal.TimeSplit(facts.tagged(rows, TRAIN).where("rating IS NOT NULL"), cut).train
-    return TargetEncoding.fit(train, f"{workdir or scratch_folder(data.spark, 'means')}/encoding"), facts.tagged(rows, TEST)
+    encoding = TargetEncoding.fit(train, work_folder(data.spark, workdir, "encoding"))
+    return encoding, facts.tagged(rows, TEST)
 
 
 def category_target_means(spark: SparkSession, data_dir: str, workdir: str | None = None) -> DataFrame:
@@ -116,5 +119,5 @@ def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_genre_readers(spark: SparkSession, data_dir: str, workdir: str | None = None) -> DataFrame:
     """Store monthly reader sketches per genre, and estimate from them the readers per month, per year and overall."""
     data = BookData(spark, data_dir)
-    sketches = Table(spark, f"{workdir or scratch_folder(spark, 'readers')}/genre_readers")
-    return popularity.readers_by_period(sketches.replace(popularity.monthly_reader_sketches(data.ratings, data.genre_tags)))
+    sketches = popularity.monthly_reader_sketches(data.ratings, data.genre_tags)
+    return popularity.readers_by_period(Table(spark, work_folder(spark, workdir, "genre_readers")).replace(sketches))

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from ratingloom.domain import BOOK_DETAILS
 from ratingloom.operators import facts
 from ratingloom.plans import deliveries
-from ratingloom.runtime import scratch_folder
+from ratingloom.runtime import work_folder
 from ratingloom.sources import inbox
 from ratingloom.sources.dataset import Dataset
 
 
 def audit_inbox_files(spark: SparkSession, data_dir: str, workdir: str | None = None) -> DataFrame:
     """Each dropped file's status and its accepted and rejected records; unusable files are quarantined."""
-    return deliveries.audit_inbox(Dataset(spark, data_dir), workdir or scratch_folder(spark, "audit"))
+    return deliveries.audit_inbox(Dataset(spark, data_dir), work_folder(spark, workdir))
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,28 +23,28 @@ def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_catalog_files(spark: SparkSession, data_dir: str, workdir: str | None = None) -> DataFrame:
     """Store the typed records of the catalog files, with their text intact, and quarantine the rest."""
-    intake = deliveries.ingest(Dataset(spark, data_dir), "books", workdir or scratch_folder(spark, "ingest"))
+    intake = deliveries.ingest(Dataset(spark, data_dir), "books", work_folder(spark, workdir))
     return intake.records().drop("received_at")
 
 
 def quarantined_records(spark: SparkSession, data_dir: str, workdir: str | None = None) -> DataFrame:
     """Ingest every feed, and list the files and records that were set aside, with the reason and their text."""
-    return deliveries.ingest_all(Dataset(spark, data_dir), workdir or scratch_folder(spark, "ingest"))
+    return deliveries.ingest_all(Dataset(spark, data_dir), work_folder(spark, workdir))
 
 
 def merge_log_deliveries(spark: SparkSession, data_dir: str, workdir: str | None = None) -> DataFrame:
     """Merge delivered shelf events into the stored log, so that each is held once."""
-    return deliveries.merge_log(Dataset(spark, data_dir), workdir or scratch_folder(spark, "merge"))
+    return deliveries.merge_log(Dataset(spark, data_dir), work_folder(spark, workdir))
 
 
 def upsert_catalog(spark: SparkSession, data_dir: str, workdir: str | None = None) -> DataFrame:
     """Apply delivered records to the stored editions, and show what became of each."""
-    catalog = deliveries.update_catalog(Dataset(spark, data_dir), workdir or scratch_folder(spark, "upsert"))
+    catalog = deliveries.update_catalog(Dataset(spark, data_dir), work_folder(spark, workdir))
     return catalog.select("book_id", *BOOK_DETAILS, "outcome", "delivery.file_id")
 
 
 def upsert_users(spark: SparkSession, data_dir: str, workdir: str | None = None) -> DataFrame:
     """Apply delivered profiles to the stored users, and repair ages against the new population."""
-    users = deliveries.update_users(Dataset(spark, data_dir), workdir or scratch_folder(spark, "upsert"))
+    users = deliveries.update_users(Dataset(spark, data_dir), work_folder(spark, workdir))
     repaired = facts.repair_outliers(users.withColumn("age_raw", F.col("age")))
     return repaired.select("user_id", "gender", "age_raw", "age", "outcome")

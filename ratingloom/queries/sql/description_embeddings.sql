@@ -2,7 +2,8 @@
 WITH dimensions AS (
     SELECT range(max(len(embedding))) FROM token_vectors
 ), entries AS (
-    SELECT token, dim_index, coalesce(if(isnan(embedding[dim_index + 1]), NULL, embedding[dim_index + 1]::DOUBLE), 0) AS value
+    SELECT token, dim_index,
+           coalesce(if(isnan(embedding[dim_index + 1]), NULL, embedding[dim_index + 1]::DOUBLE), 0) AS value
     FROM (SELECT *, unnest((FROM dimensions)) AS dim_index FROM token_vectors)
 ), means AS (
     SELECT book_id, dim_index, avg(value) AS mean

@@ -1,6 +1,7 @@
 -- Each file is read as a run of fields with their delimiters. Its quoting is sound if these cover all its text.
 WITH texts AS (
-    SELECT file_id, regexp_replace(coalesce(csv_text, ''), '^\x{FEFF}', '') || chr(13) || chr(10) AS text FROM inbox_files
+    SELECT file_id, regexp_replace(coalesce(csv_text, ''), '^\x{FEFF}', '') || chr(13) || chr(10) AS text
+    FROM inbox_files
 ), runs AS (
     SELECT file_id, text, regexp_extract_all(text, '("([^"]|"")*"|[^",\n]*?)(,|\r?\n)') AS pieces FROM texts
 ), pieces AS (

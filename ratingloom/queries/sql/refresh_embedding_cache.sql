@@ -6,7 +6,8 @@ WITH earlier AS (
     GROUP BY book_id
 )
 SELECT book_id,
-       CASE WHEN text IS NULL THEN 'new' WHEN text = coalesce(description, '') THEN 'reused' ELSE 'changed' END AS outcome,
+       CASE WHEN text IS NULL THEN 'new' WHEN text = coalesce(description, '') THEN 'reused'
+            ELSE 'changed' END AS outcome,
        embedding_norm, first_component
 FROM longest_descriptions
 LEFT JOIN earlier USING (book_id)

@@ -1,5 +1,6 @@
 WITH reads AS (
-    SELECT event_time, row_number() OVER (ORDER BY event_time NULLS LAST) - 1 AS place FROM reading_log WHERE has_read = 1
+    SELECT event_time, row_number() OVER (ORDER BY event_time NULLS LAST) - 1 AS place
+    FROM reading_log WHERE has_read = 1
 ), wanted AS (
     SELECT train_percent, floor((SELECT count(*) FROM reads) * (train_percent::DOUBLE / 100))::BIGINT AS place
     FROM (SELECT unnest([50, 60, 70, 80, 90]) AS train_percent)

@@ -10,12 +10,12 @@ from ratingloom.operators.history import RatingHistory
 from ratingloom.plans import history_model
 from ratingloom.plans.book_data import BookData
 from ratingloom.queries.modelling import QUICK_HISTORY
-from ratingloom.runtime import concurrently, scratch_folder
+from ratingloom.runtime import concurrently, work_folder
 from ratingloom.streaming import catalog, scoring, shelf_events
 
 
 def _folder(spark: SparkSession, workdir: str | None, name: str) -> str:
-    return f"{workdir or scratch_folder(spark, 'stream')}/streams/{name}"
+    return work_folder(spark, workdir, "streams", name)
 
 
 def ingest_log_files(spark: SparkSession, data_dir: str, workdir: str | None = None) -> DataFrame:
@@ -70,7 +70,7 @@ def stream_score_requests(
     spark: SparkSession, data_dir: str, workdir: str | None = None, budget: Budget = QUICK_HISTORY
 ) -> DataFrame:
     """Fit and save the history model and the rating statistics, then score the test pairs as they arrive."""
-    data, workdir = BookData(spark, data_dir), workdir or scratch_folder(spark, "stream")
+    data, workdir = BookData(spark, data_dir), work_folder(spark, workdir)
     split = data.split()
     _, history = concurrently(
         spark,

@@ -8,7 +8,7 @@ from ratingloom.operators.history import mean_rating
 from ratingloom.plans import evaluation
 from ratingloom.plans.book_data import BookData
 from ratingloom.plans.prediction import SUBMISSION_HEADER
-from ratingloom.runtime import materialize, scratch_folder
+from ratingloom.runtime import materialize, work_folder
 from ratingloom.sources.csv_files import write_csv
 
 
@@ -66,7 +66,8 @@ def stage_errors_and_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_by_history_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's errors by how many ratings the user or the book had in training."""
     data = BookData(spark, data_dir)
-    return scoring.errors_by_depth(data.remap(submissions.match_truth(data["submissions"], data.solution)), data.ratings)
+    matches = submissions.match_truth(data["submissions"], data.solution)
+    return scoring.errors_by_depth(data.remap(matches), data.ratings)
 
 
 def bootstrap_score_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +84,7 @@ def restore_and_export_predictions(spark: SparkSession, data_dir: str, workdir:
     """Turn every file into a valid submission, with gaps filled by the mean rating, and write each as CSV."""
     data = BookData(spark, data_dir)
     restored = materialize(submissions.restore_files(data["submissions"], data["test_pairs"], mean_rating(data.reads)))
-    write_csv(restored, f"{workdir or scratch_folder(spark, 'restore')}/restored", SUBMISSION_HEADER, split_by="file_name")
+    write_csv(restored, work_folder(spark, workdir, "restored"), SUBMISSION_HEADER, split_by="file_name")
     return restored
 
 
@@ -91,7 +92,7 @@ def blend_submissions(spark: SparkSession, data_dir: str, workdir: str | None =
     """Write the mean of all files as one submission, and show the median beside it."""
     data = BookData(spark, data_dir)
     blend = materialize(submissions.blend_files(data["submissions"], data["test_pairs"], mean_rating(data.reads)))
-    write_csv(blend, f"{workdir or scratch_folder(spark, 'blend')}/blend", SUBMISSION_HEADER)
+    write_csv(blend, work_folder(spark, workdir, "blend"), SUBMISSION_HEADER)
     return blend
 
 

@@ -8,11 +8,11 @@ from ratingloom.models import text_models
 from ratingloom.operators import affinity, temporal, tfidf, vector_search
 from ratingloom.operators.embeddings import EmbeddingStore, Encoder
 from ratingloom.plans.book_data import BookData
-from ratingloom.runtime import concurrently, materialize, scratch_folder
+from ratingloom.runtime import concurrently, materialize, work_folder
 
 
 def _vocabulary(data: BookData, workdir: str | None) -> tfidf.Vocabulary:
-    return tfidf.load_or_fit_vocabulary(data.corpus, f"{workdir or scratch_folder(data.spark, 'text')}/vocabulary")
+    return tfidf.load_or_fit_vocabulary(data.corpus, work_folder(data.spark, workdir, "vocabulary"))
 
 
 def _encoded(data: BookData) -> DataFrame:
@@ -42,7 +42,7 @@ def description_embeddings(
     """Encode and store every book's description, by default with the token table; one row per dimension."""
     data = BookData(spark, data_dir)
     texts, encoder = concurrently(spark, lambda: data.texts, lambda: encoder or data.encoder)
-    stored = EmbeddingStore(spark, f"{workdir or scratch_folder(spark, 'text')}/embeddings", encoder).refresh(texts)
+    stored = EmbeddingStore(spark, work_folder(spark, workdir, "embeddings"), encoder).refresh(texts)
     return stored.select("book_id", F.posexplode("embedding").alias("dim_index", "component"))
 
 
@@ -50,9 +50,12 @@ def refresh_embedding_cache(spark: SparkSession, data_dir: str, workdir: str | N
     """Fill the embedding store as it was before the latest month, bring it up to date, and show what that took."""
     data = BookData(spark, data_dir)
     (earlier, _), encoder, texts = concurrently(
-        spark, lambda: temporal.split_off_latest_month(data["book_descriptions"]), lambda: data.encoder, lambda: data.texts
+        spark,
+        lambda: temporal.split_off_latest_month(data["book_descriptions"]),
+        lambda: data.encoder,
+        lambda: data.texts,
     )
-    store = EmbeddingStore(spark, f"{workdir or scratch_folder(spark, 'text')}/embeddings", encoder)
+    store = EmbeddingStore(spark, work_folder(spark, workdir, "embeddings"), encoder)
     store.refresh(data.longest_of(earlier))
     figures = [vectors.norm("embedding").alias("embedding_norm"), F.get("embedding", 0).alias("first_component")]
     return store.refresh(texts).select("book_id", "outcome", *figures)
@@ -76,9 +79,11 @@ def user_text_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity.taste_affinity(data.targets, data.ratings, embeddings, data.encoder.width)
 
 
-def reduce_text_vectors(spark: SparkSession, data_dir: str, workdir: str | None = None, components: int = 16) -> DataFrame:
+def reduce_text_vectors(
+    spark: SparkSession, data_dir: str, workdir: str | None = None, components: int = 16
+) -> DataFrame:
     """Every book's coordinates on the main directions of the TF-IDF vectors, which are saved for new books."""
-    data, workdir = BookData(spark, data_dir), workdir or scratch_folder(spark, "text")
+    data, workdir = BookData(spark, data_dir), work_folder(spark, workdir)
     vocabulary = _vocabulary(data, workdir)
     books = materialize(vocabulary.transform(data.texts).select("book_id", "tfidf"), "tfidf")
     projection = text_models.TextProjection.fit(books, f"{workdir}/projection", min(components, len(vocabulary)))
@@ -90,7 +95,9 @@ def cluster_books(spark: SparkSession, data_dir: str, workdir: str | None = None
     """Group the books into 20 themes by embedding; the centres are saved for new books."""
     data = BookData(spark, data_dir)
     books = materialize(text_models.unit_embeddings(_encoded(data)), "directions").dropna()
-    themes = text_models.Themes.fit(books, f"{workdir or scratch_folder(spark, 'text')}/themes")
+    if books.isEmpty():
+        return books.selectExpr("book_id", "0 AS cluster_id", "0D AS distance_sq")
+    themes = text_models.Themes.fit(books, work_folder(spark, workdir, "themes"))
     placed = text_models.with_cluster_distance(themes.assign(books), data.encoder.width)
     return placed.select("book_id", "cluster_id", "distance_sq")
 

@@ -32,7 +32,9 @@ _STARTUP_DEFAULTS = {
 _SPLIT_BYTES = 128 * 2**20
 
 
-def build_session(app_name: str = "ratingloom", master: str | None = None, conf: Mapping[str, str] | None = None):
+def build_session(
+    app_name: str = "ratingloom", master: str | None = None, conf: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a Spark session with the settings that suit the library's jobs."""
     builder = SparkSession.builder.appName(app_name).config(map={**_STARTUP_DEFAULTS, **(conf or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
@@ -52,6 +54,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(spark, _checkpoint_root(spark))}/{label}-{uuid4().hex[:12]}"
 
 
+def work_folder(spark: SparkSession, workdir: str | None, *names: str) -> str:
+    """The folder ``names`` inside ``workdir`` or, without one, inside fresh scratch space."""
+    return "/".join([str(workdir or scratch_folder(spark, "work")), *names])
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -103,7 +110,7 @@ def spread(rows: DataFrame, *keys: str, min_bytes: int = 0) -> DataFrame:
 
 
 def keep_parallel(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by ``keys`` into partitions that Spark will not merge for being small, ahead of work that is costly per byte."""
+    """Shuffle by ``keys`` into partitions that Spark won't merge for being small, ahead of costly work."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 

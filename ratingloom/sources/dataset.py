@@ -1,11 +1,12 @@
 """The raw inputs of a job, from DataFrames, Parquet or CSV, in one typed form."""
 
 import os
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingloom.errors import MissingInputError
+from ratingloom.errors import DataError, MissingInputError
 from ratingloom.functions import cells
 from ratingloom.runtime import apply_defaults
 from ratingloom.sources.csv_files import read_csv
@@ -77,7 +78,7 @@ class Dataset:
             self._tables[table] = read_table(self.spark, table, self._locate(table))
         return self._tables[table]
 
-    def replacing(self, **sources: Source):
+    def replacing(self, **sources: Source) -> Self:
         """A dataset like this one, with some tables taken from other sources."""
         return type(self)(self.spark, self._folder, **{**self._sources, **sources})
 
@@ -90,6 +91,10 @@ class Dataset:
         if isinstance(source, DataFrame):
             return conform(source, table)
         path = SharedPath(self.spark, source)
+        if path.name.endswith(".csv"):
+            raise DataError(
+                f"Only Parquet can be followed as a stream, and {path} is CSV; deliver it through the inbox."
+            )
         # The file source follows folders and patterns, so a lone file is given as a pattern.
         pattern = path.parent / f"{{{path.name}}}" if path.is_file() else path
         reader = self.spark.readStream.schema(TABLES[table].ddl).option("maxBytesPerTrigger", bytes_per_batch)
@@ -104,4 +109,6 @@ class Dataset:
                 path = SharedPath(self.spark, self._folder) / name
                 if path.exists():
                     return str(path)
-        raise MissingInputError(f"The input {table} was not given, and {self._folder} holds none of {', '.join(names)}.")
+        raise MissingInputError(
+            f"The input {table} was not given, and {self._folder} holds none of {', '.join(names)}."
+        )

@@ -68,7 +68,7 @@ def open_files(inbox: DataFrame) -> DataFrame:
 def _explode_records(files: DataFrame, readable: Sequence[str], *columns: Column | str) -> DataFrame:
     """One row per data record of the files with a ``readable`` status, and one without a record for each other file."""
     records = F.posexplode_outer(F.when(F.col("status").isin(*readable), F.col("records")))
-    lines = files.withColumn("field_count", F.size("header")).select("file_id", "status", "field_count", "records", *columns)
+    lines = files.select("file_id", "status", F.size("header").alias("field_count"), "records", *columns)
     lines = lines.select("*", records.alias("index", "record")).drop("records")
     # Rebalancing shares the records of a very large file among many tasks.
     return lines.hint("rebalance").withColumns(
@@ -117,8 +117,12 @@ def parse_feed(inbox: DataFrame, feed: str) -> DataFrame:
     A rejected record or file has a ``reason``, and its text in ``raw_text``.
     """
     files = open_files(inbox.where(F.col("feed") == feed))
-    records = _explode_records(files, ["ok"], "received_at", "positions", F.expr("IF(status = 'ok', NULL, csv_text) AS file_text"))
-    typed = [cells.parse(_cell(number), kind).alias(column) for number, (column, kind) in enumerate(FEEDS[feed].items())]
+    records = _explode_records(
+        files, ["ok"], "received_at", "positions", F.expr("IF(status = 'ok', NULL, csv_text) AS file_text")
+    )
+    typed = [
+        cells.parse(_cell(number), kind).alias(column) for number, (column, kind) in enumerate(FEEDS[feed].items())
+    ]
     raw_text = F.expr("IF(reason IS NULL, NULL, coalesce(record, file_text)) AS raw_text")
     judged = records.withColumn("reason", _reason(_rejection(feed)))
     return judged.select("file_id", "record_no", *typed, "received_at", "reason", raw_text)

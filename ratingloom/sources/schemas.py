@@ -106,4 +106,6 @@ def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
     present = set(rows.columns)
     absent = [name for name in columns if name not in present]
     if absent:
-        raise SchemaError(f"{what} lacks the column(s) {', '.join(absent)}; it has {', '.join(rows.columns) or 'none'}.")
+        raise SchemaError(
+            f"{what} lacks the column(s) {', '.join(absent)}; it has {', '.join(rows.columns) or 'none'}."
+        )

@@ -10,14 +10,13 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratingloom.errors import MissingInputError, SchemaError
 from ratingloom.operators.joins import last_per_key, same_values
 from ratingloom.sources.files import SharedPath
 
-_VERSION = "version"
+_VERSION = "output_version"
 _MARKER = "_COMPLETE"
 _SCHEMA = "_schema.json"
 
@@ -94,7 +93,8 @@ class Table:
         base, changed = self._scan(first), self._scan(*later)
         if len(later) > 1:
             changed = last_per_key(changed, self.keys, _VERSION)
-        return base.join(changed, same_values(base, changed, self.keys), "left_anti").unionByName(changed).drop(_VERSION)
+        unchanged = base.join(changed, same_values(base, changed, self.keys), "left_anti")
+        return unchanged.unionByName(changed).drop(_VERSION)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""

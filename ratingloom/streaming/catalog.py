@@ -15,14 +15,22 @@ def track_edition_map(listings: DataFrame, folder, every: str | None = None) ->
 
     One aggregation holds two kinds of state: per id its last listing, and per edition group its smallest id.
     """
-    keyed = with_group_keys(listings).select("row_ord", F.col("book_id").alias("id"), F.struct(*GROUP_KEYS).alias("keys"))
+    keyed = with_group_keys(listings).select("row_ord", F.expr("book_id AS id"), F.struct(*GROUP_KEYS).alias("keys"))
     state = (
         keyed.selectExpr("*", "stack(2, id, NULL, NULL, keys) AS (book_id, group)")
         .groupBy("book_id", "group")
-        .agg(F.max_by("keys", "row_ord").alias("keys"), F.min("id").alias("group_id"), F.count("*").alias("listing_count"))
+        .agg(
+            F.max_by("keys", "row_ord").alias("keys"),
+            F.min("id").alias("group_id"),
+            F.count("*").alias("listing_count"),
+        )
     )
     table = Table(listings.sparkSession, f"{folder}/table", ["book_id"])
-    return start(state, lambda changes, label: table.upsert(_revised_entries(changes, table), label), table.read, folder, every)
+
+    def store(changes: DataFrame, label: str) -> None:
+        table.upsert(_revised_entries(changes, table), label)
+
+    return start(state, store, table.read, folder, every)
 
 
 def _revised_entries(changes: DataFrame, table: Table) -> DataFrame:

@@ -26,7 +26,9 @@ def enrich_ratings(events: DataFrame, data: BookData, folder, every: str | None
     event = (*PAIR, "book_id_original", "rating", "event_time")
     details = ("author_id", "publication_year", "avg_rating")
     users, books = concurrently(
-        data.spark, lambda: data.repaired_users, lambda: materialize(data.catalog.select("book_id", *details), "catalog")
+        data.spark,
+        lambda: data.repaired_users,
+        lambda: materialize(data.catalog.select("book_id", *details), "catalog"),
     )
     table = Table(data.spark, f"{folder}/table")
 
@@ -65,7 +67,8 @@ def track_shelves(events: DataFrame, data: BookData, folder, every: str | None =
             F.expr("max(struct(last_event_time, has_read, rating)) AS last"),
             F.min("first_event_time").alias("first_event_time"),
         )
-        table.upsert(merged.select(*PAIR, "last.has_read", "last.rating", "first_event_time", "last.last_event_time"), label)
+        columns = [*PAIR, "last.has_read", "last.rating", "first_event_time", "last.last_event_time"]
+        table.upsert(merged.select(columns), label)
 
     return start(_timed_shelf_events(events), store, table.read, folder, every)
 
@@ -108,18 +111,20 @@ def match_shelvings_to_reads(
 ) -> StreamJob:
     """Append a row for each shelving and each read of the same book that follows it within ``within_days``.
 
-    A second table holds the distinct events. A match is appended with the batch that brings the later-arriving of its two.
+    A second table holds the distinct events. A match is appended by the batch that completes it.
     """
     matches, held = Table(data.spark, f"{folder}/table"), Table(data.spark, f"{folder}/events")
 
     def store(batch: DataFrame, label: str) -> None:
         is_first = not held.exists()
-        new = held.append(first_sights(data.remap(batch).select(*PAIR, "has_read", "event_time"), held, "event_time"), label)
+        arrived = data.remap(batch).select(*PAIR, "has_read", "event_time")
+        new = held.append(first_sights(arrived, held, "event_time"), label)
         if is_first:
             found = _reads_after_shelvings(new, new, within_days)
         else:
-            near = matching(within_span(held.read(), new, "event_time", within_days), new, PAIR)
-            found = _reads_after_shelvings(new, near, within_days).union(_reads_after_shelvings(near, new, within_days)).distinct()
+            near = materialize(matching(within_span(held.read(), new, "event_time", within_days), new, PAIR), "near")
+            of_new_shelvings = _reads_after_shelvings(new, near, within_days)
+            found = of_new_shelvings.union(_reads_after_shelvings(near, new, within_days)).distinct()
         matches.append(found, label)
 
     return start(_timed_shelf_events(events), store, matches.read, folder, every)
@@ -139,5 +144,7 @@ def _reads_after_shelvings(earlier: DataFrame, later: DataFrame, within_days: in
     return (
         tiled_join(shelvings, reads, [*PAIR, "period"])
         .where(f"read_at > shelved_at AND read_at - shelved_at <= INTERVAL {within_days} DAYS")
-        .selectExpr(*PAIR, "shelved_at", "read_at", "double(CAST(read_at - shelved_at AS decimal(18, 6))) / 86400 AS wait_days")
+        .selectExpr(
+            *PAIR, "shelved_at", "read_at", "double(CAST(read_at - shelved_at AS decimal(18, 6))) / 86400 AS wait_days"
+        )
     )

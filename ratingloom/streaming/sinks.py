@@ -62,12 +62,12 @@ def upsert_changes(aggregation: DataFrame, keys: Sequence[str], folder, every: s
 
 
 def within_span(stored: DataFrame, batch: DataFrame, column: str, margin_days: int = 0) -> DataFrame:
-    """The stored rows that have no time in ``column`` or one near those of the batch. Parquet skips the other row groups."""
-    margin = f"INTERVAL {margin_days} DAYS"
-    first, last = batch.selectExpr(f"min({column})", f"max({column})").first()
+    """The stored rows whose time is missing or near those of the batch. Parquet skips the other row groups."""
+    first, last = batch.agg(F.min(column), F.max(column)).first()
+    time, margin = F.col(column), F.expr(f"INTERVAL {margin_days} DAYS")
     if first is None:
-        return stored.where(F.isnull(column))
-    return stored.where(F.isnull(column) | F.col(column).between(literal(first) - F.expr(margin), literal(last) + F.expr(margin)))
+        return stored.where(time.isNull())
+    return stored.where(time.isNull() | time.between(literal(first) - margin, literal(last) + margin))
 
 
 def first_sights(batch: DataFrame, table: Table, time_column: str) -> DataFrame:

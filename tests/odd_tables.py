@@ -17,7 +17,9 @@ NAN = float("nan")
 USERS = [-7, -1, 0, *range(1, 22), 2**40, 2**63 - 1]
 BOOKS = [-(2**63), -1, 0, *range(1, 44), 2**45]
 WORDS = ["мир", "Мир", "ВОЙНА", "aa", "bb", "a", "x_y", "42", "é²", "e\u0301e", "𝒜𝒷", "ｚｚ", "sea", "sun", "old", "new"]
-TITLES = ["Мир", " мир\t", "\u00a0МИР\x1c", "ми р", "мира", "мор", "«Мир»", "ab", "b", "a", "abc", "abd", "", "NaN", None, "!"]
+TITLES = [
+    "Мир", " мир\t", "\u00a0МИР\x1c", "ми р", "мира", "мор", "«Мир»", "ab", "b", "a", "abc", "abd", "", "NaN", None, "!"
+]
 NUMBER_CELLS = ["7", "7.25", " 3.5 ", "+8", ".5", "9.", "6.90e+00", "-0.5", "12", "0", "10", "-0"]
 BAD_CELLS = [None, "", " ", "NA", "NaN", "nan", "7,5", "8d", "1e999", "inf", "\t7", "7\n", "٣", "0x10", "."]
 ARROW_TYPES = {
@@ -42,7 +44,9 @@ def _tables(rng: random.Random) -> dict[str, list[tuple]]:
     pick = rng.choice
     # The first time falls into the hour that daylight saving skips in New York.
     start = datetime(2024, 3, 10, 2, 30)
-    times = [None, start, start + timedelta(days=90), start + timedelta(days=90, seconds=1), datetime(1969, 12, 31, 23, 59)]
+    times = [
+        None, start, start + timedelta(days=90), start + timedelta(days=90, seconds=1), datetime(1969, 12, 31, 23, 59)
+    ]
     times += [start + timedelta(days=rng.randint(-400, 200), microseconds=pick([0, 1, 10**9])) for _ in range(60)]
 
     def delivery_day(time: datetime | None = None) -> date:
@@ -78,13 +82,17 @@ def _tables(rng: random.Random) -> dict[str, list[tuple]]:
     return {
         "reading_log": log,
         "test_pairs": [(number * 2**50 - 5, *pair) for number, pair in enumerate(test_pairs)],
-        "users": [(user, pick([None, "1", "2"]), pick([None, NAN, 4.9, 5, 33.1, 40, 100, 100.5, -1])) for user in USERS[2:]],
+        "users": [
+            (user, pick([None, "1", "2"]), pick([None, NAN, 4.9, 5, 33.1, 40, 100, 100.5, -1])) for user in USERS[2:]
+        ],
         "books": books,
         "genres": [(1, "one"), (2, None), (3, "three")],
         "book_genres": [(pick([*BOOKS, 998]), rng.randint(0, 5)) for _ in range(80)],
         "book_descriptions": [(pick([*BOOKS, 997]), pick(texts), delivery_day()) for _ in range(55)]
         + [(2000 + number, text, delivery_day()) for number, text in enumerate(texts[:6])],
-        "token_vectors": [(token, [pick([None, NAN, *[rng.gauss(0, 1)] * 6]) for _ in range(pick([2, 4, 4]))]) for token in tokens],
+        "token_vectors": [
+            (token, [pick([None, NAN, *[rng.gauss(0, 1)] * 6]) for _ in range(pick([2, 4, 4]))]) for token in tokens
+        ],
         "submissions": _submissions(rng, pairs, test_pairs),
         "solutions": _solutions(rng, pairs),
         "inbox_files": _inbox(rng),
@@ -99,7 +107,9 @@ def _submissions(rng: random.Random, pairs: list, test_pairs: list) -> list[tupl
         "constant.csv": [(*pair, "6.1") for pair in [(None, 1), *reversed(pairs)]],
         "Copy of constant.csv": [(*pair, "6.1") for pair in [*pairs, (None, 1)]],
         "short.csv": [(*pair, rng.choice(NUMBER_CELLS)) for pair in pairs[:20]],
-        "команда/1=%.csv": [(*pair, rng.choice(NUMBER_CELLS * 2 + BAD_CELLS)) for pair in rng.choices(pairs + strays * 3, k=150)],
+        "команда/1=%.csv": [
+            (*pair, rng.choice(NUMBER_CELLS * 2 + BAD_CELLS)) for pair in rng.choices(pairs + strays * 3, k=150)
+        ],
         "useless.csv": [(None, None, "NA")],
     }
     lines = [(*line, name) for name, rows in files.items() for line in rows]
@@ -109,9 +119,17 @@ def _submissions(rng: random.Random, pairs: list, test_pairs: list) -> list[tupl
 
 def _solutions(rng: random.Random, pairs: list) -> list[tuple]:
     stages = ["public", "private"]
-    official = [(*pair, rng.choice(["0", "4.5", " 7", "10"]), rng.choice(stages), "solution.csv") for pair in [*pairs, (None, 1)]]
+    official = [
+        (*pair, rng.choice(["0", "4.5", " 7", "10"]), rng.choice(stages), "solution.csv")
+        for pair in [*pairs, (None, 1)]
+    ]
     draft = [
-        (*pair, rng.choice(NUMBER_CELLS + BAD_CELLS), rng.choice(["public", "Public", "private ", " ", "", "NA", None]), "draft.csv")
+        (
+            *pair,
+            rng.choice(NUMBER_CELLS + BAD_CELLS),
+            rng.choice(["public", "Public", "private ", " ", "", "NA", None]),
+            "draft.csv",
+        )
         for pair in rng.choices([*pairs[:20], (None, None), (None, 2)], k=60)
     ]
     return official + draft
@@ -125,18 +143,32 @@ def _inbox(rng: random.Random) -> list[tuple]:
     times = ["2025-01-04", "2025-01-04 04:08:03", "2024-03-10T02:30:00", " 2024-02-29 ", "NA", "1500-02-28"] * 4
     times += ["2025-02-30", "2025-01-04 24:00:00", "2025-1-4", "2025-01-04 04:08", "2025-01-04 04:08:03Z", "0000-01-01"]
     feeds = {
-        "train": {"user_id": ids, "book_id": ids, "has_read": ["0", "1", "1", "", "2147483648"], "rating": numbers, "timestamp": times},
+        "train": {
+            "user_id": ids,
+            "book_id": ids,
+            "has_read": ["0", "1", "1", "", "2147483648"],
+            "rating": numbers,
+            "timestamp": times,
+        },
         "users": {"user_id": ids, "gender": texts, "age": numbers},
         "books": {"book_id": ids, "author_id": ids, "publication_year": numbers, "avg_rating": numbers}
         | dict.fromkeys(["title", "author_name", "language", "publisher"], texts),
     }
 
     def line(cells: list[str]) -> str:
-        quoted = ['"' + cell.replace('"', '""') + '"' if set(cell) & set('",\n') or rng.random() < 0.1 else cell for cell in cells]
+        quoted = [
+            '"' + cell.replace('"', '""') + '"' if set(cell) & set('",\n') or rng.random() < 0.1 else cell
+            for cell in cells
+        ]
         return ",".join(quoted)
 
-    files = [("users", text) for text in (None, "", "\ufeff", "\n\r\n", "user_id,gender,age", '""', " ", "a\n\n\"\"\n1\n")]
-    files += [("users", f"user_id,gender,age\n1,{cell},3") for cell in ('"open', 'a"b', '"a"b', ' "a"', '"a" ', "bare\rreturn")]
+    files = [
+        ("users", text) for text in (None, "", "\ufeff", "\n\r\n", "user_id,gender,age", '""', " ", "a\n\n\"\"\n1\n")
+    ]
+    files += [
+        ("users", f"user_id,gender,age\n1,{cell},3")
+        for cell in ('"open', 'a"b', '"a"b', ' "a"', '"a" ', "bare\rreturn")
+    ]
     files += [("reviews", "a,b\n1,2"), ("reviews", None)]
     for _ in range(60):
         feed = pick(list(feeds))

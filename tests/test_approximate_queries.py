@@ -50,7 +50,9 @@ def test_frequent_keys_are_all_found(spark, folder):
 
 def test_frequent_keys_survive_full_summaries(spark):
     ratings = spark.range(0, 60_000, 1, 3).selectExpr(
-        "IF(id % 3 = 0, -1, id) AS user_id", "IF(id > 59000, -2, id % 5000) AS book_id", "nullif(id % 70, 0) AS author_id"
+        "IF(id % 3 = 0, -1, id) AS user_id",
+        "IF(id > 59000, -2, id % 5000) AS book_id",
+        "nullif(id % 70, 0) AS author_id",
     )
     rows = ratings.toPandas()
     counts = {(name[:-3], key): count for name in rows for key, count in rows[name].value_counts().items()}
@@ -99,7 +101,9 @@ def check_neighbours(found: pd.DataFrame, embeddings: pd.DataFrame) -> None:
 
 
 def test_embedding_neighbours_are_mostly_the_true_ones(spark, folder):
-    embeddings = by_sql("description_embeddings", folder).pivot(index="book_id", columns="dim_index", values="component")
+    embeddings = by_sql("description_embeddings", folder).pivot(
+        index="book_id", columns="dim_index", values="component"
+    )
     check_neighbours(text.approx_embedding_neighbours(spark, folder).toPandas(), embeddings)
 
 
@@ -125,6 +129,10 @@ def test_score_intervals_agree_with_plain_resampling(spark, folder):
 
 
 def test_score_intervals_over_several_shards_ignore_layout(spark):
-    matches = spark.range(40_000).selectExpr("'a' AS file_name", "'public' AS stage", "5D AS rating", "id % 997 / 100 AS prediction")
+    matches = spark.range(40_000).selectExpr(
+        "'a' AS file_name", "'public' AS stage", "5D AS rating", "id % 997 / 100 AS prediction"
+    )
     first, second = (comparison.score_intervals(rows) for rows in (matches, matches.repartition(3)))
-    assert rows_of(first, "matched_rows", "score_low", "score_high") == rows_of(second, "matched_rows", "score_low", "score_high")
+    assert rows_of(first, "matched_rows", "score_low", "score_high") == rows_of(
+        second, "matched_rows", "score_low", "score_high"
+    )

@@ -106,7 +106,9 @@ def test_factor_model_predicts_every_validation_rating(spark, folder, small_dir)
 def test_sharded_factors_still_recover_a_low_rank_matrix(frame):
     generator = np.random.default_rng(0)
     matrix = generator.normal(size=(200, 2)) @ generator.normal(size=(2, 12))
-    pairs = frame("user_id bigint, book_id bigint, value double", *[(2**40 + u, b, v) for (u, b), v in np.ndenumerate(matrix)])
+    pairs = frame(
+        "user_id bigint, book_id bigint, value double", *[(2**40 + u, b, v) for (u, b), v in np.ndenumerate(matrix)]
+    )
     fitted = factors.factorize(pairs, ALS(rank=2, regParam=0.01, maxIter=8, seed=1), shard_rows=70)
     users, books = (np.array([row[-1] for row in rows_of(side)]) for side in fitted)
     assert rmse(users @ books.T - matrix) < 0.1 * rmse(matrix)

@@ -58,7 +58,9 @@ def test_strict_mode_fails_at_the_first_broken_rule(spark, write, pairs, solutio
     with pytest.raises(RuleViolation, match="'missing'"):
         evaluation.check_submissions(spark, submission, solution, strict=True)
     with pytest.raises(RuleViolation, match="'range'"):
-        evaluation.check_solutions(spark, write("draft.csv", "user_id,book_id,rating,stage", "1,1,11,Public"), strict=True)
+        evaluation.check_solutions(
+            spark, write("draft.csv", "user_id,book_id,rating,stage", "1,1,11,Public"), strict=True
+        )
 
 
 def test_unreadable_files_are_rejected(spark, write, solution, tmp_path):

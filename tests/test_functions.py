@@ -63,7 +63,9 @@ def test_word_runs(evaluate):
 @given(st.lists(st.floats(allow_nan=False, allow_infinity=False, width=32), min_size=60))
 def test_plain_decimals_are_the_shortest(evaluate, values):
     values = [*values, 33.0, 33.5, -1.0, 1e7, 12345678.0, 1e-4, 2e23]
-    assert evaluate(numbers.plain_decimal, "double", values) == [np.format_float_positional(v, trim="0") for v in values]
+    assert evaluate(numbers.plain_decimal, "double", values) == [
+        np.format_float_positional(v, trim="0") for v in values
+    ]
 
 
 def test_clipping_keeps_null(evaluate):
@@ -73,7 +75,8 @@ def test_clipping_keeps_null(evaluate):
 def test_zero_vectors_have_no_direction(evaluate):
     values = [[3.0, 4.0], [0.0, 0.0], None]
     assert evaluate(vectors.unit, "array<double>", values) == [[0.6, 0.8], None, None]
-    assert evaluate(lambda column: vectors.cosine(column, F.lit([1.0, 0.0])), "array<double>", values) == [0.6, None, None]
+    east = F.lit([1.0, 0.0])
+    assert evaluate(lambda column: vectors.cosine(column, east), "array<double>", values) == [0.6, None, None]
 
 
 def test_errors_with_and_without_clipping(frame):

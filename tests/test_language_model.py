@@ -19,7 +19,9 @@ def message(*fields: tuple[int, int | bytes]) -> bytes:
         return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + varint(number >> 7)
 
     return b"".join(
-        varint(tag << 3) + varint(value) if isinstance(value, int) else varint(tag << 3 | 2) + varint(len(value)) + value
+        varint(tag << 3) + varint(value) if isinstance(value, int) else varint(tag << 3 | 2) + varint(
+            len(value)
+        ) + value
         for tag, value in fields
     )
 
@@ -44,9 +46,11 @@ def test_token_vectors_are_pooled_within_the_window_and_without_padding(spark, f
     tokenizer.save(str(tmp_path / "words.json"))
     (tmp_path / "one-hot.onnx").write_bytes(one_hot_model())
 
-    encoder = onnx_encoder(spark, tmp_path / "one-hot.onnx", tmp_path / "words.json", width=5, max_tokens=5, batch_size=2)
-    texts = frame("book_id bigint, description string", (1, "sea sea sun sun sun"), (2, None), (3, "sun fog")).coalesce(1)
-    assert dict(encoder.encode(texts).collect()) == {
+    encoder = onnx_encoder(
+        spark, tmp_path / "one-hot.onnx", tmp_path / "words.json", width=5, max_tokens=5, batch_size=2
+    )
+    texts = frame("book_id bigint, description string", (1, "sea sea sun sun sun"), (2, None), (3, "sun fog"))
+    assert dict(encoder.encode(texts.coalesce(1)).collect()) == {
         1: [0, 0.2, 0.2, 0.4, 0.2],
         2: [0, 0.5, 0.5, 0, 0],
         3: [0.25, 0.25, 0.25, 0, 0.25],

@@ -46,7 +46,9 @@ def curve(spark, small_dir):
 
 
 def check_test_predictions(found: pd.DataFrame, folder: str) -> None:
-    pairs = by_sql("canonical_test_pairs", folder).rename(columns={"book_id": "canonical", "book_id_original": "book_id"})
+    pairs = by_sql("canonical_test_pairs", folder).rename(
+        columns={"book_id": "canonical", "book_id_original": "book_id"}
+    )
     rows = found.merge(pairs, on=["row_ord", *PAIR])
     assert len(rows) == len(found) == len(pairs) and rows.rating_predict.between(0, 10).all()
     assert rows.groupby(["user_id", "canonical"]).rating_predict.nunique().max() == 1
@@ -145,7 +147,9 @@ def test_stopping_needs_a_run_of_rounds_without_a_strictly_lower_error(errors, s
 
 def test_boosting_goes_on_until_patience_runs_out_and_keeps_the_best_round(spark):
     def rows(label: str):
-        grid = spark.range(0, 400, 1, 1).selectExpr("id % 2 AS a", "id DIV 2 % 2 AS b").selectExpr("*", f"{label} AS rating")
+        grid = spark.range(0, 400, 1, 1).selectExpr("id % 2 AS a", "id DIV 2 % 2 AS b").selectExpr(
+            "*", f"{label} AS rating"
+        )
         return FeatureList(numeric=["a", "b"]).assemble(grid)
 
     # The effect of b is half as strong later on, so the error falls at first and then rises.
@@ -173,7 +177,9 @@ def test_encoding_smooths_defaults_and_leaves_out_a_rows_own_rating(spark, frame
 
 
 def test_features_are_chosen_by_type_and_absent_ones_are_filled_with_a_warning(frame, caplog):
-    rows = frame("age double, title string, pages int, rating double, has_read int, row_ord bigint", (33.5, "x", None, 7.0, 1, 1))
+    rows = frame(
+        "age double, title string, pages int, rating double, has_read int, row_ord bigint", (33.5, "x", None, 7.0, 1, 1)
+    )
     assert FeatureList.of(rows) == FeatureList(["age"], ["pages"])
     with caplog.at_level(logging.WARNING):
         assert rows_of(FeatureList(["gender", "age"], ["weight", "pages"]).align(rows)) == [("0", "33.5", 0.0, None)]
@@ -186,7 +192,9 @@ def test_stacking_finds_the_best_convex_blend(spark, request, tables):
     folder = request.getfixturevalue(tables)
     found = submissions.stack_submissions(spark, folder).toPandas().set_index("file_name")
     values = by_sql("restore_and_export_predictions", folder).pivot_table("rating_predict", PAIR, "file_name")
-    assert set(found.index) == set(values.columns) and found.weight.min() >= 0 and found.weight.sum() == pytest.approx(1)
+    assert set(found.index) == set(values.columns) and found.weight.min() >= 0 and found.weight.sum() == pytest.approx(
+        1
+    )
     for stage, rows in by_sql("true_ratings", folder).merge(values.reset_index()).groupby("stage"):
         errors = rows[found.index].sub(rows.rating, axis=0)
         blend = errors @ found.weight

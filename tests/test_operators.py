@@ -7,7 +7,7 @@ import pytest
 
 from ratingloom.domain import HISTORY_FEATURES
 from ratingloom.errors import DataError, SchemaError
-from ratingloom.operators import facts, history, submissions, temporal
+from ratingloom.operators import editions, facts, history, submissions, temporal
 from ratingloom.operators.joins import attach_dimension
 from ratingloom.operators.ordering import Distribution, with_position
 from ratingloom.plans.book_data import BookData
@@ -33,11 +33,22 @@ def test_outliers_become_the_median_of_all_ages(frame):
 
 
 def test_editions_map_once_to_the_smallest_id_and_keep_its_metadata(spark, frame):
-    listings = [(7, " Мир\t", "Ann"), (3, "мир", "ANN"), (9, None, "Bo"), (11, None, "bo"), (1, "Other", "Cy"), (3, "other", "Cy")]
-    rows = [(order, book, title, order, author, None, None, None, None) for order, (book, title, author) in enumerate(listings)]
+    listings = [
+        (7, " Мир\t", "Ann"),
+        (3, "мир", "ANN"),
+        (9, None, "Bo"),
+        (11, None, "bo"),
+        (1, "Other", "Cy"),
+        (3, "other", "Cy"),
+    ]
+    rows = [
+        (order, book, title, order, author, None, None, None, None)
+        for order, (book, title, author) in enumerate(listings)
+    ]
     data = BookData(spark, books=frame(TABLES["books"].ddl, *rows))
     assert rows_of(data.edition_map) == [(1, 1), (3, 1), (7, 3), (9, 9), (11, 9)]
     assert rows_of(data.catalog, "book_id", "title") == [(1, "Other"), (3, "мир"), (9, None)]
+    assert rows_of(editions.canonical_ids(editions.group_listings(data["books"], null_as=None)))[-1] == (11, 11)
     once = data.remap_with_author(frame("book_id bigint", (7,), (99,)))
     assert rows_of(once, "book_id_original", "book_id", "author_id") == [(7, 3, 1), (99, 99, None)]
     assert rows_of(data.remap(once), "book_id_original") == [(7,), (99,)]
@@ -45,7 +56,9 @@ def test_editions_map_once_to_the_smallest_id_and_keep_its_metadata(spark, frame
 
 def test_a_dimension_replaces_stale_columns(frame):
     rows = frame("user_id int, age int, rating int", (1, 200, 7), (2, 200, 8))
-    assert rows_of(attach_dimension(rows, frame("user_id int, age int", (1, 30)), "user_id")) == [(1, 7, 30), (2, 8, None)]
+    assert rows_of(attach_dimension(rows, frame("user_id int, age int", (1, 30)), "user_id")) == [
+        (1, 7, 30), (2, 8, None)
+    ]
 
 
 def test_cuts_give_ties_to_training_and_count_missing_times(days):
@@ -56,7 +69,9 @@ def test_cuts_give_ties_to_training_and_count_missing_times(days):
 
 
 def test_a_split_takes_a_given_cut_and_parses_text(frame):
-    split = temporal.split_by_time(frame("at string", ("2024-01-01",), ("2024-01-03 10:00:00",), (None,)), day(1), column="at")
+    split = temporal.split_by_time(
+        frame("at string", ("2024-01-01",), ("2024-01-03 10:00:00",), (None,)), day(1), column="at"
+    )
     assert (split.train.count(), split.validation.count(), split.labelled().count()) == (1, 1, 2)
 
 
@@ -78,7 +93,9 @@ def test_order_statistics_are_exact_for_close_and_extreme_values(frame):
     generator = np.random.default_rng(0)
     numbers = [*(1 + generator.random(500) * 1e-9).tolist(), *[1.0] * 300, -np.inf, np.inf, 1e300, -0.0, 5e-324, 1e-200]
     moments = [datetime(9999, 1, 1) + timedelta(microseconds=int(step)) for step in generator.integers(50, size=300)]
-    for kind, values in [("double", numbers), ("timestamp_ntz", [*moments, datetime(1, 1, 1), datetime(9999, 1, 1, 23)])]:
+    for kind, values in [
+        ("double", numbers), ("timestamp_ntz", [*moments, datetime(1, 1, 1), datetime(9999, 1, 1, 23)])
+    ]:
         positions = [0, 1, 2, 3, len(values) // 2, len(values) - 2, len(values) - 1]
         found = Distribution(frame(f"value {kind}", *[(value,) for value in [None, *values]]), "value").at(positions)
         assert [ranked.value for ranked in found] == [sorted(values)[position] for position in positions]
@@ -87,7 +104,9 @@ def test_order_statistics_are_exact_for_close_and_extreme_values(frame):
 def test_positions_run_on_across_partitions(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(1_000).selectExpr("IF(id < 900, 'big', 'small') AS name", "-id * id AS row_ord").repartition(5)
-    expected = [("big", -n * n, 900 - n) for n in range(900)] + [("small", -n * n, 1_000 - n) for n in range(900, 1_000)]
+    expected = [("big", -n * n, 900 - n) for n in range(900)] + [
+        ("small", -n * n, 1_000 - n) for n in range(900, 1_000)
+    ]
     assert rows_of(with_position(rows, ["row_ord"], within=["name"])) == sorted(expected)
 
 

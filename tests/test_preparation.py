@@ -20,7 +20,9 @@ def test_csv_inputs_give_the_same_table_as_parquet(spark, tiny_dir, tmp_path):
     for name in (*preparation.RAW_INPUTS, "token_vectors"):
         spec = TABLES[name]
         columns = ", ".join(f'{column} AS "{headers.get(column, column)}"' for column in reversed(spec.columns))
-        tables.sql(f"SELECT {columns} FROM {name} {'ORDER BY row_ord' * spec.ordered}").write_csv(str(tmp_path / spec.csv_name))
+        tables.sql(f"SELECT {columns} FROM {name} {'ORDER BY row_ord' * spec.ordered}").write_csv(
+            str(tmp_path / spec.csv_name)
+        )
     expected = tables.sql(plain_sql("prepare_feature_table")).to_arrow_table()
     assert_same_table(prepare_feature_table(spark, str(tmp_path)).toArrow(), expected)
 

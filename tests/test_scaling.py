@@ -44,7 +44,8 @@ def test_a_salted_lookup_evens_out_partitions(spark, skewed, settings):
 
 
 def test_the_top_rows_of_a_key_are_chosen_before_the_shuffle(skewed):
-    after_shuffle, _, before_shuffle = physical_plan(joins.top_per_key(skewed, "key", ["book_id"], 10)).partition("Exchange")
+    plan = physical_plan(joins.top_per_key(skewed, "key", ["book_id"], 10))
+    after_shuffle, _, before_shuffle = plan.partition("Exchange")
     assert "WindowGroupLimit" in before_shuffle and "Window " in after_shuffle
 
 
@@ -68,8 +69,12 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark, settings, tmp_p
     assert all(str(tmp_path) in file for file in materialize(spark.range(3)).inputFiles())
 
 
-@pytest.mark.parametrize("name", ["build_features_with_history", "neighbour_rating_predictions", "validate_submissions"])
+@pytest.mark.parametrize(
+    "name", ["build_features_with_history", "neighbour_rating_predictions", "validate_submissions"]
+)
 def test_results_do_not_depend_on_broadcasts(spark, odd_dir, settings, name):
-    settings(NO_BROADCASTS | {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"})
+    settings(
+        NO_BROADCASTS | {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"}
+    )
     expected = open_tables(odd_dir).sql(plain_sql(name)).to_arrow_table()
     assert_same_table(named_queries()[name](spark, odd_dir).toArrow(), expected)

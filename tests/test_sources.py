@@ -55,7 +55,9 @@ def test_each_group_gets_its_own_ordered_csv_and_a_rerun_replaces_them(spark, tm
     folder = write_csv(rows.where("name <> 'team0'"), tmp_path, ["id"], split_by="name")
     assert str(Versions(spark, tmp_path).latest()).endswith(folder)
     files = {path.parent.name: list(csv.reader(path.read_text().splitlines())) for path in Path(folder).glob("*/*.csv")}
-    assert files == {f"name=team{team}": [["id"], *[[str(n)] for n in range(99, -1, -1) if n % 3 == team]] for team in (1, 2)}
+    assert files == {
+        f"name=team{team}": [["id"], *[[str(n)] for n in range(99, -1, -1) if n % 3 == team]] for team in (1, 2)
+    }
 
 
 def test_inputs_are_found_under_their_usual_names_and_typed(spark, tmp_path):

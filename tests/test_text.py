@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from ratingloom.errors import DataError, MissingInputError
 from ratingloom.models import text_models
@@ -27,7 +28,8 @@ def corpus(frame):
 
 def tfidf_matrix(folder):
     books = sorted(by_sql("longest_descriptions", folder).book_id)
-    return by_sql("tfidf_weights", folder).pivot(index="book_id", columns="term_index", values="weight").reindex(books).fillna(0)
+    weights = by_sql("tfidf_weights", folder).pivot(index="book_id", columns="term_index", values="weight")
+    return weights.reindex(books).fillna(0)
 
 
 def length_encoder(name: str = "length", refuse: tuple = ()) -> ModelEncoder:
@@ -71,7 +73,9 @@ def test_masked_mean_ignores_masked_places():
 def test_a_token_table_too_large_to_broadcast_gives_the_same_vectors(spark, odd_dir):
     data = BookData(spark, odd_dir)
     unmarked = data["token_vectors"].where("token NOT LIKE '[%'")
-    broadcast, joined = (dict(TokenTableEncoder(unmarked, broadcast_bytes=limit).encode(data.texts).collect()) for limit in (2**20, 0))
+    broadcast, joined = (
+        dict(TokenTableEncoder(unmarked, broadcast_bytes=limit).encode(data.texts).collect()) for limit in (2**20, 0)
+    )
     assert [0, 0, 0, 0] in broadcast.values()
     assert joined == {book: pytest.approx(vector) for book, vector in broadcast.items()}
 
@@ -102,7 +106,9 @@ def test_principal_components_keep_the_most_variance(spark, folder, tmp_path):
     assert list(found.index) == list(matrix.index) and list(found.columns) == list(range(1, 17))
     assert found.mean().abs().max() < 1e-9
     np.testing.assert_allclose(np.cov(found.T), np.diag(np.linalg.eigvalsh(np.cov(matrix.T))[::-1][:16]), atol=1e-9)
-    text_models.TextProjection(spark, tmp_path / "projection")
+    newcomer = spark.createDataFrame([(Vectors.dense(matrix.iloc[0]),)], ["tfidf"])
+    saved = text_models.TextProjection(spark, tmp_path / "projection")
+    assert saved.transform(newcomer).first().coordinates == pytest.approx(list(found.iloc[0]))
 
 
 def test_themes_are_tight_and_saved(spark, folder, small_dir, tmp_path):
@@ -117,7 +123,8 @@ def test_themes_are_tight_and_saved(spark, folder, small_dir, tmp_path):
     if folder == small_dir:
         assert distances.sum() <= np.square(unit - unit.mean()).to_numpy().sum() / 2
     newcomer = spark.createDataFrame([(unit.iloc[0].tolist(),)], "direction array<double>")
-    assert text_models.Themes(spark, tmp_path / "themes").assign(newcomer).first().cluster_id == found.cluster_id.iloc[0]
+    saved = text_models.Themes(spark, tmp_path / "themes")
+    assert saved.assign(newcomer).first().cluster_id == found.cluster_id.iloc[0]
 
 
 def test_text_model_is_the_exact_ridge_solution(spark, folder):
