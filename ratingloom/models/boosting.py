@@ -13,6 +13,8 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 
 from ratingloom.domain import SEED
+from ratingloom.errors import DataError
+from ratingloom.operators.sampling import RATING_IDENTITY
 from ratingloom.runtime import concurrently
 
 log = logging.getLogger(__name__)
@@ -83,16 +85,18 @@ class Trial(NamedTuple):
 
 @contextmanager
 def training_set(assembled: DataFrame, size: int) -> Iterator[DataFrame]:
-    """Cache the ``features`` and ``rating`` of about ``size`` rows for the many passes of boosting.
+    """Cache about ``size`` ratings with their ``features`` for the many passes of boosting.
 
     The rows are laid out by their ``draw``. MLlib samples by position, so this makes a fit independent
     of how the input happened to be ordered.
     """
+    if not size:
+        raise DataError("There are too few ratings to train on.")
     cores = assembled.sparkSession.sparkContext.defaultParallelism
     waves = math.ceil(size / cores / _MAX_PARTITION_ROWS)
     partitions = max(1, min(cores * waves, math.ceil(size / _MIN_PARTITION_ROWS)))
     laid_out = assembled.repartition(partitions, "draw").sortWithinPartitions("draw")
-    cached = laid_out.select("features", "rating").persist()
+    cached = laid_out.select("features", *RATING_IDENTITY).persist()
     try:
         yield cached
     finally:

@@ -107,13 +107,14 @@ def recommend(
     runs = readers.withColumn("start", F.expr(f"explode(sequence(1L, depth, {_PLACES_PER_ROW}L))"))
     positions = F.expr(f"explode(sequence(start, least(depth, start + {_PLACES_PER_ROW - 1})))")
     places = keep_parallel(runs, "user_id", "start").withColumn("position", positions)
-    reached = rankings.where(F.col("position") <= readers.agg(F.max("depth")).scalar())
+    reached = materialize(rankings.where(F.col("position") <= readers.agg(F.max("depth")).scalar()), "rankings")
 
     preference = F.col("popularity") + vectors.dot_of_width("user_factors", "book_factors", rank)
-    scored = lookup(places, reached, ["taste", "position"], "inner").select(*PAIR, preference.alias("preference"))
+    # An inner join could broadcast the places, whose size Spark estimates from before they are exploded.
+    scored = lookup(places, reached, ["taste", "position"]).select(*PAIR, preference.alias("preference"))
     unrated = scored.join(pairs, list(PAIR), "left_anti")
     best = top_per_key(unrated, "user_id", [F.desc("preference"), "book_id"], count)
-    return best.select("user_id", "place", "book_id", "preference")
+    return best.where("book_id IS NOT NULL").select("user_id", "place", "book_id", "preference")
 
 
 def _rank_books_by_taste(users: DataFrame, books: DataFrame, rank: int) -> DataFrame:

@@ -8,9 +8,9 @@ from ratingloom.domain import PAIR, STAGES
 from ratingloom.errors import DataError
 from ratingloom.operators.joins import matching
 from ratingloom.operators.submissions import (
-    file_names,
     first_predictions,
     for_each_file,
+    number_files,
     restore_predictions,
     truth_rows,
 )
@@ -25,9 +25,12 @@ def stack_files(submissions: DataFrame, solution: DataFrame, test_pairs: DataFra
     Because the weights sum to 1, the blend's error is the same blend of the files' errors. Spark
     reduces those to their mean products, one figure per two files, from which the weights follow.
     """
-    names = file_names(submissions, MAX_BLENDED_FILES)
+    files = number_files(submissions)
+    names = [row.file_name for row in files.orderBy("file_no").take(MAX_BLENDED_FILES + 1)]
+    if len(names) > MAX_BLENDED_FILES:
+        raise DataError(f"A blend of more than {MAX_BLENDED_FILES} files has too many weights to solve for.")
     truth = matching(truth_rows(solution), test_pairs, PAIR).groupBy(*PAIR, "stage", "rating").count()
-    lines = restore_predictions(for_each_file(truth, names), first_predictions(submissions), fill, by=["file_name"])
+    lines = restore_predictions(for_each_file(truth, files), first_predictions(submissions), fill, by=["file_name"])
     errors = lines.groupBy(*truth.columns).agg(
         F.expr("sort_array(collect_list(struct(file_name, rating_predict - rating AS error))).error AS errors")
     )

@@ -14,7 +14,7 @@ from ratingloom.errors import RuleViolation
 from ratingloom.functions import cells
 from ratingloom.operators.joins import first_per_key, lookup, top_per_key
 from ratingloom.operators.ordering import with_position
-from ratingloom.operators.submissions import file_names, for_each_file, off_scale, with_number
+from ratingloom.operators.submissions import for_each_file, number_files, off_scale, with_number
 from ratingloom.runtime import concurrently, materialize
 from ratingloom.sources.schemas import require_columns
 
@@ -135,7 +135,7 @@ def pair_differences(submissions: DataFrame, solution: DataFrame, examples: int
     """The pairs that each file lacks, adds or repeats, with the first few of each kind marked as examples."""
     lines = submissions.select("file_name", pair_key(), "row_ord")
     found = lines.groupBy("file_name", "pair").agg(F.count("*").alias("lines"), F.min("row_ord").alias("first_line"))
-    due = for_each_file(solution.select(pair_key(), F.lit(True).alias("is_due")).distinct(), file_names(submissions))
+    due = for_each_file(solution.select(pair_key(), F.lit(True).alias("is_due")).distinct(), number_files(submissions))
     suspects = found.join(due, ["file_name", "pair"], "full").where("lines IS DISTINCT FROM 1 OR is_due IS NULL")
     suspects = materialize(suspects, "suspect-pairs")
 

@@ -9,12 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingloom.domain import PAIR, RATING_MAX, RATING_MIN, STAGES
-from ratingloom.errors import DataError
 from ratingloom.functions import cells
 from ratingloom.functions.numbers import clip
 from ratingloom.operators.joins import lookup
-
-MAX_FILES = 100_000
+from ratingloom.operators.ordering import with_position
+from ratingloom.runtime import materialize
 
 
 def with_number(rows: DataFrame, cell: str = "rating_predict", name: str = "prediction") -> DataFrame:
@@ -29,17 +28,17 @@ def off_scale(column: str) -> Column:
     return ~F.col(column).between(RATING_MIN, RATING_MAX)
 
 
-def file_names(submissions: DataFrame, limit: int = MAX_FILES) -> list[str]:
-    """The names of the files, for jobs that give each one an output or a parameter of its own."""
-    names = submissions.select("file_name").distinct().orderBy("file_name").take(limit + 1)
-    if len(names) > limit:
-        raise DataError(f"There are more than {limit} files; handle them in several runs.")
-    return [name for (name,) in names]
+def number_files(submissions: DataFrame) -> DataFrame:
+    """Each ``file_name`` with its ``file_no``, from 1 in name order."""
+    return materialize(
+        with_position(submissions.select("file_name").distinct(), ["file_name"], name="file_no"), "files"
+    )
 
 
-def for_each_file(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The ``lines`` that every file is due to have, under each ``file_name``."""
-    return lines.withColumn("file_name", F.explode(F.lit(list(names)).cast("array<string>")))
+def for_each_file(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The ``lines`` that every one of the numbered ``files`` is due to have, under each ``file_name``."""
+    numbers = F.expr(f"explode(sequence(1L, {max(files.count(), 1)}L))")
+    return lookup(lines.withColumn("file_no", numbers), files, "file_no", "inner").drop("file_no")
 
 
 def summarize_predictions(submissions: DataFrame, by: Sequence[str] = ("file_name",)) -> DataFrame:
@@ -99,7 +98,7 @@ def restore_predictions(
 
 def restore_files(submissions: DataFrame, test_pairs: DataFrame, fill: float | None) -> DataFrame:
     """Make every file a valid submission, with exactly one value for each test row."""
-    lines = for_each_file(test_pairs, file_names(submissions)).select("file_name", "row_ord", *PAIR)
+    lines = for_each_file(test_pairs, number_files(submissions)).select("file_name", "row_ord", *PAIR)
     return restore_predictions(lines, first_predictions(submissions), fill, by=["file_name"])
 
 

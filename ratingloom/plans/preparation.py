@@ -14,8 +14,8 @@ from ratingloom.errors import DataError
 from ratingloom.operators import facts
 from ratingloom.operators.embeddings import Encoder
 from ratingloom.operators.history import RatingHistory, mean_rating
-from ratingloom.operators.joins import lookup, not_matching
-from ratingloom.operators.ordering import Distribution
+from ratingloom.operators.joins import lookup, matching
+from ratingloom.operators.ordering import Distribution, with_copy_number
 from ratingloom.operators.tfidf import TfidfSettings
 from ratingloom.plans.book_data import BookData
 from ratingloom.plans.cleaning import stacked_facts
@@ -120,8 +120,8 @@ def prepare(
 def append_ratings(data: BookData, new_log: DataFrame, workdir, encoder: Encoder | None = None) -> DataFrame:
     """Add the read rows of ``new_log`` to the stored feature table without fitting anything; return them as stored.
 
-    A day's delivery is added as a whole. Days that the table holds already are skipped, so the
-    job can safely be run again.
+    Rows that the table holds already from the same ``batch_day`` are skipped, so the job can safely be
+    run again, also after a day's delivery has grown.
     """
     table = FeatureTable.open(data.spark, workdir)
     stored = table.rows.read()
@@ -131,8 +131,7 @@ def append_ratings(data: BookData, new_log: DataFrame, workdir, encoder: Encoder
         raise DataError("New ratings change the history features of earlier rows; prepare the table again instead.")
 
     reads = facts.read_rows(conform(new_log, "reading_log")).drop("has_read")
-    fresh = not_matching(reads, stored, "batch_day")
-    rows = facts.stack_sources(fresh, data["test_pairs"].limit(0))
+    rows = facts.stack_sources(_not_yet_stored(reads, stored), data["test_pairs"].limit(0))
     features = materialize(_narrow_features(data, rows, table.fills), "new-features")
     if features.isEmpty():
         return stored.limit(0)
@@ -140,6 +139,13 @@ def append_ratings(data: BookData, new_log: DataFrame, workdir, encoder: Encoder
     return table.rows.append(_for_storage(spread(features), table.text).select(stored.columns))
 
 
+def _not_yet_stored(reads: DataFrame, stored: DataFrame) -> DataFrame:
+    """The log rows beyond those in the feature table; a repeated row counts each time."""
+    same_days = matching(stored, reads, "batch_day").withColumn("book_id", F.col("book_id_original"))
+    offered, held = with_copy_number(reads), with_copy_number(same_days.select(reads.columns))
+    return offered.subtract(held).drop("copy_no")
+
+
 def tabular_features(data: BookData) -> DataFrame:
     """The rows of the feature table without their text vectors; nothing is kept."""
     fills, _ = concurrently(data.spark, lambda: FillValues.of(data), lambda: data.book_details)

@@ -2,9 +2,11 @@
 
 import tempfile
 import threading
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache, cached_property
+from contextlib import contextmanager
+from contextvars import Context, ContextVar, copy_context
+from functools import cached_property
 from typing import Any
 from uuid import uuid4
 
@@ -15,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ratingloom.errors import JobError
-from ratingloom.sources.files import SharedPath
+from ratingloom.sources.files import SharedPath, TemporaryFolder
 
 # Without this, adaptive execution leaves a hot join key in one task whenever splitting it
 # would cost a later operator a shuffle.
@@ -31,6 +33,9 @@ _STARTUP_DEFAULTS = {
 
 _SPLIT_BYTES = 128 * 2**20
 
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(
     app_name: str = "ratingloom", master: str | None = None, conf: Mapping[str, str] | None = None
@@ -50,8 +55,19 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = _RUNTIME_D
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Name a fresh folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    return f"{_application_folder(spark, _checkpoint_root(spark))}/{label}-{uuid4().hex[:12]}"
+    """Name a fresh folder under ``spark.checkpoint.dir``. It lasts as long as the application or ``scratch_scope``."""
+    return f"{_scope.get() or _application_folder(spark)}/{label}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that a block uses as soon as it ends. No DataFrame made in it may outlive it."""
+    with TemporaryFolder(_application_folder(spark), "scope") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def work_folder(spark: SparkSession, workdir: str | None, *names: str) -> str:
@@ -70,9 +86,12 @@ def _checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _application_folder(spark: SparkSession, root: str) -> SharedPath:
-    return SharedPath(spark, root).make_temporary_child("ratingloom")
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    root = _checkpoint_root(spark)
+    key = spark.sparkContext.applicationId, root
+    if key not in _application_folders:
+        _application_folders[key] = TemporaryFolder(SharedPath(spark, root), "ratingloom")
+    return _application_folders[key]
 
 
 def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
@@ -117,7 +136,7 @@ def keep_parallel(rows: DataFrame, *keys: str) -> DataFrame:
 def concurrently(spark: SparkSession, *steps: Callable[[], Any], workers: int | None = None) -> list:
     """Run independent steps at the same time, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(workers or len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 
 
@@ -128,4 +147,5 @@ class computed_once(cached_property):
         if instance is None:
             return self
         with vars(instance).setdefault(f"{self.attrname} lock", threading.Lock()):
-            return super().__get__(instance, owner)
+            # The value outlives any scratch scope that it is first asked for in, so it is computed outside.
+            return Context().run(super().__get__, instance, owner)

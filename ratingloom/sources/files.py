@@ -61,13 +61,6 @@ class SharedPath:
         found = self._system.globStatus((self / pattern)._path) or []
         return [SharedPath(self.spark, path) for path in sorted(status.getPath().toString() for status in found)]
 
-    def make_temporary_child(self, prefix: str) -> SharedPath:
-        """Create a new, uniquely named folder inside this one that is removed when the application ends."""
-        child = self / f"{prefix}-{uuid4().hex}"
-        child._system.mkdirs(child._path)
-        child._system.deleteOnExit(child._path)
-        return child
-
     def write_bytes(self, content: bytes) -> None:
         """Create this file; it is an error if it exists."""
         stream = self._system.create(self._path, False)
@@ -87,5 +80,21 @@ class SharedPath:
             stream.close()
 
 
+class TemporaryFolder(SharedPath):
+    """A new, uniquely named folder. It is removed when the application ends or, in a ``with`` block, when that does."""
+
+    def __init__(self, parent: SharedPath, prefix: str):
+        super().__init__(parent.spark, parent / f"{prefix}-{uuid4().hex}")
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def __enter__(self) -> TemporaryFolder:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
+
+
 def _java(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, class_name)

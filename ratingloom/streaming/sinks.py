@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratingloom.operators.ordering import literal
-from ratingloom.runtime import apply_defaults
+from ratingloom.runtime import apply_defaults, scratch_scope
 from ratingloom.sources.store import Table
 
 _STATE_DEFAULTS = {
@@ -43,7 +43,8 @@ def start(
     """Hand every batch of new or changed rows to ``store``, with a label that a replay of the batch has too."""
 
     def handle(batch: DataFrame, number: int) -> None:
-        store(batch, f"batch{number}")
+        with scratch_scope(rows.sparkSession):
+            store(batch, f"batch{number}")
 
     apply_defaults(rows.sparkSession, _STATE_DEFAULTS)
     trigger = {"processingTime": every} if every else {"availableNow": True}

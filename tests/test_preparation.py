@@ -61,3 +61,4 @@ def test_appending_adds_a_delivery_once_and_encodes_new_books(spark, odd_dir, tm
     assert added.first().tfidf.norm(2) == pytest.approx(1) and any(added.first().embedding)
     assert rows_of(preparation.append_ratings(data, latest, tmp_path)) == []
     assert table.read().count() == size + latest.count()
+    assert preparation.append_ratings(data, latest.union(latest), tmp_path).count() == latest.count()

@@ -1,13 +1,16 @@
 """The properties of plans that the library relies on for large and skewed inputs."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from ratingloom.operators import joins
 from ratingloom.operators.tiles import TILE, assign_tiles
+from ratingloom.plans.book_data import BookData
 from ratingloom.queries import catalog, history
 from ratingloom.queries.registry import named_queries, plain_sql
-from ratingloom.runtime import materialize
+from ratingloom.runtime import concurrently, materialize, scratch_scope
 from tests.support import assert_same_table, open_tables, physical_plan
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
@@ -69,6 +72,15 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark, settings, tmp_p
     assert all(str(tmp_path) in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_frees_its_scratch_space_but_not_shared_tables(spark, odd_dir):
+    data = BookData(spark, odd_dir)
+    with scratch_scope(spark):
+        passing, shared = concurrently(spark, lambda: materialize(spark.range(3)), lambda: data.edition_map)
+        files = [Path(file.removeprefix("file://")) for file in passing.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files) and shared.count() > 0
+
+
 @pytest.mark.parametrize(
     "name", ["build_features_with_history", "neighbour_rating_predictions", "validate_submissions"]
 )
