@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ratingloom.domain import CATEGORICAL_FEATURES, PAIR, TEST, TRAIN
 from ratingloom.functions.numbers import clip
-from ratingloom.operators.history import ENTITIES
+from ratingloom.operators.history import ENTITIES, RatingHistory
 from ratingloom.operators.joins import lookup, matching, not_matching
+from ratingloom.runtime import materialize
 
 
 def orphans(rows: DataFrame, target: DataFrame, key: str) -> DataFrame:
@@ -17,11 +18,11 @@ def orphans(rows: DataFrame, target: DataFrame, key: str) -> DataFrame:
     return not_matching(used, target, key).withColumnRenamed(key, "missing_id")
 
 
-def history_coverage(rows: DataFrame, history: DataFrame) -> DataFrame:
+def history_coverage(rows: DataFrame, history: RatingHistory) -> DataFrame:
     """Count ``rows`` by whether ``history`` knows their user, their book and their author."""
     flags = [f"{entity}_known" for entity in ENTITIES]
     for entity, flag in zip(ENTITIES, flags):
-        rows = lookup(rows, history.select(f"{entity}_id").distinct().withColumn(flag, F.lit(True)), f"{entity}_id")
+        rows = lookup(rows, history.stats[entity].withColumn(flag, F.lit(True)), f"{entity}_id")
     counts = rows.fillna(False, flags).groupBy(flags).agg(F.count("*").alias("row_count"))
     return counts.withColumn("row_share", F.col("row_count") / F.sum("row_count").over(Window.partitionBy()))
 
@@ -35,6 +36,7 @@ def leaked_pairs(targets: DataFrame, log: DataFrame) -> DataFrame:
         F.expr("count(rating) FILTER (WHERE has_read = 1) AS ratings"),
         F.expr("sum(rating) FILTER (WHERE has_read = 1) AS total"),
     )
+    per_edition = materialize(per_edition, "leaked-editions")
     per_book = per_edition.groupBy(*PAIR).agg(
         F.sum("reads").alias("all_reads"),
         F.sum("shelvings").alias("shelved_rows"),

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from ratingloom.domain import PAIR
 from ratingloom.functions.numbers import clip, ranking_key
 from ratingloom.operators import arrays
+from ratingloom.operators.history import RatingHistory
 from ratingloom.operators.joins import lookup, matching, top_per_key
-from ratingloom.runtime import concurrently, materialize
+from ratingloom.runtime import concurrently, keep_parallel, materialize
 
 _PRODUCTS_PER_TILE = 8_000_000
 _PRODUCTS_PER_STEP = 1_000_000
@@ -74,9 +75,10 @@ def _shelves_by_block(pairs: DataFrame, busiest: Sequence[int], blocks: int, min
     bits = [F.when(F.col("user_id") == user, 1 << place) for place, user in enumerate(busiest)]
     marked = pairs.withColumn("bit", F.coalesce(*bits, F.lit(0)).cast("bigint"))
     books = marked.groupBy("book_id").agg(F.count("*").alias("raters"), F.bit_or("bit").alias("mask"))
+    entries = lookup(marked.where("bit = 0"), books.where(F.col("raters") >= min_raters), "book_id", "inner")
     return (
-        lookup(marked.where("bit = 0"), books.where(F.col("raters") >= min_raters), "book_id", "inner")
-        .groupBy("user_id", F.pmod(F.xxhash64("book_id"), F.lit(blocks)).alias("block"))
+        keep_parallel(entries.withColumn("block", F.pmod(F.xxhash64("book_id"), F.lit(blocks))), "user_id", "block")
+        .groupBy("user_id", "block")
         .agg(F.sort_array(F.collect_list(F.struct("book_id", "raters", "mask"))).alias("books"))
     )
 
@@ -136,9 +138,11 @@ def _best_in_tile(tile: pa.Table, count: int, min_common: int) -> pa.Table:
     return pa.concat_tables(found)
 
 
-def predict_from_neighbours(targets: DataFrame, ratings: DataFrame, neighbours: DataFrame) -> DataFrame:
+def predict_from_neighbours(
+    targets: DataFrame, ratings: DataFrame, history: RatingHistory, neighbours: DataFrame
+) -> DataFrame:
     """Predict a book's mean, moved by how far from their means the user rated the book's neighbours."""
-    book_means = ratings.groupBy("book_id").agg(F.avg("rating").alias("book_mean"))
+    book_means = history.stats["book"].selectExpr("book_id", "book_mean_rating AS book_mean")
     own_means = matching(ratings, targets, "user_id").groupBy(*PAIR).agg(F.avg("rating").alias("own_mean"))
     deviations = lookup(own_means, book_means, "book_id").selectExpr(
         "user_id", "book_id AS neighbour_id", "own_mean - book_mean AS deviation"
@@ -149,7 +153,7 @@ def predict_from_neighbours(targets: DataFrame, ratings: DataFrame, neighbours:
         .groupBy(*PAIR)
         .agg(F.count("*").alias("used"), F.expr("sum(similarity * deviation) / sum(similarity) AS shift"))
     )
-    base = F.coalesce("book_mean", ratings.agg(F.avg("rating")).scalar())
+    base = F.coalesce("book_mean", F.lit(history.overall_mean))
     rows = lookup(lookup(targets, book_means, "book_id"), shifts, PAIR).withColumn("base", base)
     return rows.select(
         "row_ord",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingloom.domain import HISTORY_FEATURES
-from ratingloom.operators.joins import attach_dimension, lookup, row_hash
+from ratingloom.operators.joins import attach_dimension, lookup, row_hash, union_all
 from ratingloom.operators.ordering import with_copy_number
-from ratingloom.runtime import concurrently, materialize
+from ratingloom.runtime import concurrently, materialize, spread
 from ratingloom.sources.store import Versions
 
 ENTITIES = ("user", "book", "author")
@@ -25,19 +25,6 @@ def by_entity(ratings: DataFrame, *columns: str) -> DataFrame:
     return stacked.where("entity_id IS NOT NULL")
 
 
-def rating_stats(ratings: DataFrame) -> DataFrame:
-    """The number, mean and latest time of the ratings of every entity. Works on streams too."""
-    return (
-        by_entity(ratings, "rating", "event_time")
-        .groupBy("entity", "entity_id")
-        .agg(
-            F.count("rating").alias("ratings_count"),
-            F.avg("rating").alias("mean_rating"),
-            F.max("event_time").alias("last_event_time"),
-        )
-    )
-
-
 def mean_rating(ratings: DataFrame) -> float | None:
     """The mean of all ratings, None if there are none."""
     return ratings.agg(F.avg("rating")).first()[0]
@@ -58,17 +45,41 @@ class RatingHistory:
     overall_mean: float | None
 
     @classmethod
-    def of(cls, ratings: DataFrame) -> RatingHistory:
+    def of(cls, ratings: DataFrame, remap: Callable[[DataFrame], DataFrame] | None = None) -> RatingHistory:
+        """The statistics of ``ratings``.
+
+        If these are still under edition ids, ``remap`` has to give a table its canonical books and their
+        authors. It is applied to totals per edition, so the ratings themselves are never shuffled.
+        """
+        totals = [F.count("rating").alias("n"), F.sum("rating").alias("total")]
+        per_user = ratings.groupBy("user_id").agg(*totals)
+        if remap:
+            per_book = remap(ratings.groupBy("book_id").agg(*totals))
+        else:
+            per_book = ratings.groupBy("book_id", "author_id").agg(*totals)
         stats = {
-            entity: ratings.groupBy(f"{entity}_id").agg(
-                F.avg("rating").alias(f"{entity}_mean_rating"), F.count("rating").alias(f"{entity}_ratings_count")
+            entity: subtotals.groupBy(f"{entity}_id").agg(
+                F.try_divide(F.sum("total"), F.sum("n")).alias(f"{entity}_mean_rating"),
+                F.sum("n").alias(f"{entity}_ratings_count"),
             )
-            for entity in ENTITIES
+            for entity, subtotals in zip(ENTITIES, (per_user, per_book, per_book))
         }
         return cls(stats, mean_rating(ratings))
 
+    def long_form(self) -> DataFrame:
+        """The statistics of all entities in one table."""
+        return union_all(
+            stats.where(f"{entity}_id IS NOT NULL").selectExpr(
+                f"'{entity}' AS entity",
+                f"{entity}_id AS entity_id",
+                f"{entity}_ratings_count AS ratings_count",
+                f"{entity}_mean_rating AS mean_rating",
+            )
+            for entity, stats in self.stats.items()
+        )
+
     def attach(self, rows: DataFrame) -> DataFrame:
-        """Add the five history features to rows that have a user, a book and an author. Works on streams too."""
+        """Add the five history features to rows that have a user, a book and an author."""
         for entity, stats in self.stats.items():
             rows = attach_dimension(rows, stats, f"{entity}_id")
         return _with_defaults(rows, F.lit(self.overall_mean))
@@ -140,7 +151,7 @@ def point_in_time_features(ratings: DataFrame, window_rows: int = 500_000) -> Da
 
     No window holds more than ``window_rows`` ratings, however many one user, book or author has.
     """
-    timed = ratings.where("event_time IS NOT NULL")
+    timed = materialize(spread(ratings.where("event_time IS NOT NULL")), "timed-ratings")
     counts = by_entity(timed).groupBy("entity", "entity_id").count()
     crowded = materialize(counts.where(F.col("count") > window_rows), "crowded")
 

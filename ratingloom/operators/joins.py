@@ -35,9 +35,10 @@ def not_matching(rows: DataFrame, other: DataFrame, keys: Keys) -> DataFrame:
     return lookup(rows, other.select(_names(keys)).distinct(), keys, "left_anti")
 
 
-def hot_keys(rows: DataFrame, key: str, share: float = 0.01) -> list:
-    """At most ``1 / share`` values of ``key``, among them all that hold more than ``share`` of the rows."""
-    return rows.freqItems([key], share).first()[0]
+def hot_keys(counts: DataFrame, limit: int = 64) -> list:
+    """The keys with the most rows, from a table of a key and its row count."""
+    key, size = counts.columns
+    return [row[key] for row in counts.orderBy(F.desc(size), key).take(limit)]
 
 
 def row_hash(rows: DataFrame) -> Column:

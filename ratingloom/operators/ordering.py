@@ -72,9 +72,11 @@ class Distribution:
     neither the number of rows nor ties matter. Ages take one pass and times two or three.
     """
 
-    def __init__(self, rows: DataFrame, column: str):
+    def __init__(self, rows: DataFrame, column: str, weight: str | None = None):
+        """``weight`` may name a column that says how many rows each row stands for."""
         self._is_time = dict(rows.dtypes)[column].startswith("timestamp")
-        self._values = rows.select(F.col(column).cast("timestamp_ntz" if self._is_time else "double").alias("value"))
+        value = F.col(column).cast("timestamp_ntz" if self._is_time else "double")
+        self._values = rows.select(value, weight or F.lit(1)).toDF("value", "weight")
         coarse = "to_date(value)" if self._is_time else "rint(signum(value) * log1p(abs(value)) * 256)"
         bins = self._histogram(self._values.withColumn("bin", F.expr(coarse)))
         self._bins = sorted(item for item in bins if item.low is not None)
@@ -113,5 +115,5 @@ class Distribution:
 
     @staticmethod
     def _histogram(binned: DataFrame) -> list[_Bin]:
-        summary = binned.groupBy("bin").agg(F.min("value"), F.max("value"), F.count("*")).drop("bin")
+        summary = binned.groupBy("bin").agg(F.min("value"), F.max("value"), F.sum("weight")).drop("bin")
         return [_Bin(*row) for row in summary.collect()]

@@ -8,19 +8,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingloom.operators.history import ENTITIES
+from ratingloom.operators.history import ENTITIES, RatingHistory
 from ratingloom.operators.joins import lookup, top_per_key
 
 # A reader sketch has 2**14 registers: at most 16 KiB, for a standard error under one percent.
 SKETCH_BITS = 14
 
 
-def genre_charts(ratings: DataFrame, genre_tags: DataFrame, size: int = 10, damping: float = 10) -> DataFrame:
+def genre_charts(history: RatingHistory, genre_tags: DataFrame, size: int = 10, damping: float = 10) -> DataFrame:
     """The best books of each genre by their mean after ``damping`` extra ratings at the overall mean."""
-    overall = ratings.agg(F.avg("rating")).scalar()
-    books = ratings.groupBy("book_id").agg(F.count("*").alias("ratings_count"), F.sum("rating").alias("total"))
-    damped = (F.col("total") + damping * overall) / (F.col("ratings_count") + damping)
-    entries = genre_tags.join(books.withColumn("damped_mean", damped).drop("total"), "book_id")
+    count = F.col("book_ratings_count")
+    damped = (count * F.col("book_mean_rating") + damping * F.lit(history.overall_mean)) / (count + damping)
+    books = history.stats["book"].select("book_id", count.alias("ratings_count"), damped.alias("damped_mean"))
+    entries = genre_tags.join(books, "book_id")
     return top_per_key(entries, "genre_id", [F.round("damped_mean", 9).desc(), "book_id"], size)
 
 
@@ -47,11 +47,12 @@ def readers_by_period(sketches: DataFrame) -> DataFrame:
     )
 
 
-def frequent_keys(ratings: DataFrame, share: float = 0.0002) -> DataFrame:
+def frequent_keys(ratings: DataFrame, share: float = 0.0002, size: int | None = None) -> DataFrame:
     """The users, books and authors with at least ``share`` of the ratings, and none with less than half that.
 
     Each task keeps a Misra-Gries summary of fixed size per entity, and only these are shuffled.
     A ``count_estimate`` is never too high, and too low by less than a quarter of ``share``.
+    ``size`` is the number of ratings, if it is known.
     """
     capacity = int(4 / share)
 
@@ -70,4 +71,4 @@ def frequent_keys(ratings: DataFrame, share: float = 0.0002) -> DataFrame:
     ids = ratings.select([F.col(f"{entity}_id").cast("bigint") for entity in ENTITIES])
     summaries = ids.mapInArrow(summarize, "entity string, entity_id bigint, count bigint")
     estimates = summaries.groupBy("entity", "entity_id").agg(F.sum("count").alias("count_estimate"))
-    return estimates.where(F.col("count_estimate") >= 0.75 * share * ratings.agg(F.count("*")).scalar())
+    return estimates.where(F.col("count_estimate") >= 0.75 * share * (ratings.count() if size is None else size))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ratingloom.domain import STAGES
 from ratingloom.functions import metrics
 from ratingloom.operators.checks import SUBMISSION_RULES, check_solutions, submission_violations
-from ratingloom.operators.history import ENTITIES
+from ratingloom.operators.history import ENTITIES, RatingHistory
 from ratingloom.operators.joins import lookup
 from ratingloom.operators.ordering import literal
 from ratingloom.operators.submissions import match_truth, truth_rows
@@ -78,13 +78,12 @@ def stage_coverage(submissions: DataFrame, solution: DataFrame) -> DataFrame:
     return scored.select("file_name", "stage", "matched_rows", unmatched, "raw_rmse", "raw_mae", "rmse", "mae", "score")
 
 
-def errors_by_depth(matches: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Each file's errors by how many of ``ratings`` the user, and the book, of a matched pair has."""
+def errors_by_depth(matches: DataFrame, history: RatingHistory) -> DataFrame:
+    """Each file's errors by how many ratings the user, and the book, of a matched pair has in ``history``."""
     rows, bands = matches.withColumn("error", metrics.clipped_error()), []
     for entity in ("user", "book"):
-        depths = ratings.groupBy(f"{entity}_id").agg(F.count("*").alias(f"{entity}_depth"))
-        rows = lookup(rows, depths, f"{entity}_id")
-        tests = [f"WHEN nvl({entity}_depth, 0) >= {start} THEN '{band}'" for band, start in DEPTH_BANDS.items()]
+        rows = lookup(rows, history.stats[entity], f"{entity}_id")
+        tests = [f"WHEN nvl({entity}_ratings_count, 0) >= {start} THEN '{band}'" for band, start in DEPTH_BANDS.items()]
         bands.append(f"'{entity}', CASE {' '.join(reversed(tests))} END")
     return (
         rows.selectExpr("file_name", "rating", "error", f"stack(2, {', '.join(bands)}) AS (entity, depth_band)")

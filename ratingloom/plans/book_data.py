@@ -3,10 +3,12 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ratingloom.domain import OFFICIAL_SOLUTION, PAIR, TRAIN_RATIO
 from ratingloom.operators import editions, facts, temporal
 from ratingloom.operators.embeddings import TokenTableEncoder
+from ratingloom.operators.history import RatingHistory
 from ratingloom.runtime import computed_once, concurrently, materialize, spread
 from ratingloom.sources.dataset import Dataset
 
@@ -54,18 +56,19 @@ class BookData(Dataset):
         return facts.read_rows(self["reading_log"])
 
     @computed_once
-    def _rated_reads(self) -> DataFrame:
+    def rated_reads(self) -> DataFrame:
+        """The ``reads`` that have a rating, still under edition ids."""
         return self.reads.where("rating IS NOT NULL").select(*PAIR, "rating", "event_time")
 
     @computed_once
     def ratings(self) -> DataFrame:
         """The rating history: every read and rated row."""
-        return self.remap(self._rated_reads)
+        return self.remap(self.rated_reads)
 
     @computed_once
     def authored_ratings(self) -> DataFrame:
         """``ratings`` with their authors, which takes a larger join."""
-        return self.remap_with_author(self._rated_reads)
+        return self.remap_with_author(self.rated_reads)
 
     @computed_once
     def targets(self) -> DataFrame:
@@ -77,11 +80,16 @@ class BookData(Dataset):
         """``targets`` with their authors."""
         return self.remap_with_author(self["test_pairs"].select("row_ord", *PAIR))
 
+    def history(self, up_to: datetime | None = None) -> RatingHistory:
+        """The user, book and author statistics of all ratings, or of those up to a time."""
+        rated = temporal.TimeSplit(self.rated_reads, up_to).train if up_to else self.rated_reads
+        return RatingHistory.of(rated, self.remap_with_author)
+
     def split(
         self, cut: datetime | None = None, ratio: float = TRAIN_RATIO, authors: bool = True
     ) -> temporal.TimeSplit:
         """Split the ratings at ``cut``, or else where ``ratio`` of all reads, rated or not, have happened."""
-        rated = self._rated_reads
+        rated = self.rated_reads
         ratings, checked = concurrently(
             self.spark,
             lambda: self.authored_ratings if authors else self.ratings,
@@ -101,8 +109,9 @@ class BookData(Dataset):
 
     @computed_once
     def book_details(self) -> DataFrame:
-        """Catalog metadata and genre counts in one stored table, so that facts get both in one join."""
-        return materialize(self.catalog.join(editions.genre_counts(self.genre_tags), "book_id", "full"), "book-details")
+        """The catalog's features and the genre counts in one stored table, so that facts get both in one join."""
+        features = self.catalog.drop("title", "author_name")
+        return materialize(features.join(editions.genre_counts(self.genre_tags), "book_id", "full"), "book-details")
 
     def longest_of(self, descriptions: DataFrame) -> DataFrame:
         """Each book's longest text among these descriptions of editions."""
@@ -118,11 +127,16 @@ class BookData(Dataset):
         """``descriptions``, stored and spread over the cores for the costly passes that tokenise them."""
         return spread(materialize(self.descriptions.select("book_id", "description"), "texts"), "book_id")
 
+    @computed_once
+    def read_counts(self) -> DataFrame:
+        """The number of ``reads`` of each book that has any."""
+        per_edition = self.remap(self.reads.groupBy("book_id").count())
+        return materialize(per_edition.groupBy("book_id").agg(F.sum("count").alias("reads")), "read-counts")
+
     @computed_once
     def corpus(self) -> DataFrame:
         """The texts of the books that were read, from which the vocabulary is learned."""
-        read_books = self.remap(self.reads).select("book_id").distinct()
-        texts, read_books = concurrently(self.spark, lambda: self.texts, lambda: materialize(read_books, "read-books"))
+        texts, read_books = concurrently(self.spark, lambda: self.texts, lambda: self.read_counts)
         return texts.join(read_books, "book_id", "left_semi")
 
     @computed_once

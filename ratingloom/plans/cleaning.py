@@ -70,11 +70,16 @@ def cleaning_report(data: BookData) -> dict[str, int]:
     counters = {
         "repaired_ages": data["users"].where(facts.is_outlier()).count,
         "duplicate_editions": lambda: data["books"].count() - data.catalog.count(),
-        "remapped_rows": lambda: data.remap(stacked_facts(data)).where("book_id <> book_id_original").count(),
+        "remapped_rows": lambda: _remapped_rows(data),
     }
     return dict(zip(counters, concurrently(data.spark, *counters.values())))
 
 
+def _remapped_rows(data: BookData) -> int:
+    per_edition = data.remap(stacked_facts(data).groupBy("book_id").count())
+    return per_edition.where("book_id <> book_id_original").selectExpr("coalesce(sum(count), 0)").first()[0]
+
+
 def preparation_counts(data: BookData, ratio: float = TRAIN_RATIO) -> dict[str, int]:
     """What filtering, cleaning and the time split do to the data."""
     loading, cleaning, (point,), test_rows = concurrently(

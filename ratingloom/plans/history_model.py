@@ -10,9 +10,9 @@ from ratingloom.models import boosting
 from ratingloom.models.boosting import Budget, TreeSettings
 from ratingloom.models.features import FeatureList
 from ratingloom.models.rating_model import RatingModel
-from ratingloom.operators.history import RatingHistory
 from ratingloom.operators.sampling import with_draw
 from ratingloom.operators.temporal import TimeSplit
+from ratingloom.plans.book_data import BookData
 from ratingloom.runtime import concurrently, report_table, scratch_folder
 from ratingloom.sources.store import Versions
 
@@ -29,15 +29,16 @@ def load_history_model(spark: SparkSession, workdir) -> RatingModel:
 
 
 def fit_history_model(
-    split: TimeSplit, workdir, budget: Budget = Budget(), settings: TreeSettings = TreeSettings(), seed: int = SEED
+    data: BookData, workdir, budget: Budget = Budget(), settings: TreeSettings = TreeSettings(), seed: int = SEED
 ) -> HistoryFit:
     """Boost on the train side until the validation error stops falling, and save the model as of its best round."""
-    spark, features = split.rows.sparkSession, FeatureList(numeric=HISTORY_FEATURES)
+    spark, split, features = data.spark, data.split(), FeatureList(numeric=HISTORY_FEATURES)
+    unmapped = TimeSplit(data.rated_reads, split.cut)
     history, train_size, validation_size = concurrently(
         spark,
-        lambda: RatingHistory.of(split.train).save(scratch_folder(spark, "history")),
-        split.train.count,
-        split.validation.count,
+        lambda: data.history(split.cut).save(scratch_folder(spark, "history")),
+        unmapped.train.count,
+        unmapped.validation.count,
     )
 
     def cached(side: DataFrame, size: int):

@@ -41,8 +41,10 @@ class FillValues:
     @classmethod
     def of(cls, data: BookData) -> FillValues:
         """The median age over all train and test rows, and the mean training rating."""
-        ages = lookup(stacked_facts(data).select("user_id"), data.repaired_users, "user_id")
-        return cls(Distribution(ages, "age").median(), mean_rating(data.reads))
+        ages = lookup(
+            stacked_facts(data).groupBy("user_id").count(), data.repaired_users.select("user_id", "age"), "user_id"
+        )
+        return cls(Distribution(ages, "age", weight="count").median(), mean_rating(data.reads))
 
 
 class FeatureTable:
@@ -108,7 +110,7 @@ def prepare(
         (folder / "fills.json").write_json(asdict(fills))
         features = _narrow_features(data, spread(stacked_facts(data)), fills)
         if with_history:
-            features = attach_history(features, RatingHistory.of(data.authored_ratings).save(folder / "history"))
+            features = attach_history(features, data.history().save(folder / "history"))
         table = FeatureTable(folder)
         stored = table.rows.replace(_for_storage(features, text))
 

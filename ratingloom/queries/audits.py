@@ -25,7 +25,9 @@ def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often validation rows and test pairs concern a user, book or author without history."""
     data = BookData(spark, data_dir)
     split = data.split()
-    targets = {"validation": (split.validation, split.train), "test": (data.authored_targets, data.authored_ratings)}
+    targets = {
+        "validation": (split.validation, data.history(split.cut)), "test": (data.authored_targets, data.history())
+    }
     return union_all(
         audits.history_coverage(rows, history).select(F.lit(target).alias("target"), "*")
         for target, (rows, history) in targets.items()

@@ -64,6 +64,6 @@ def edition_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_books_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-rated books of each genre, with thinly rated books pulled toward the overall mean."""
     data = BookData(spark, data_dir)
-    charts = popularity.genre_charts(data.ratings, data.genre_tags)
+    charts = popularity.genre_charts(data.history(), data.genre_tags)
     named = charts.join(data["genres"], "genre_id", "left").join(data.catalog, "book_id", "left")
     return named.select("genre_id", "place", "genre_name", "book_id", "title", "ratings_count", "damped_mean")

@@ -26,7 +26,8 @@ def co_rating_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbour_rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each test rating from how its user rated the book's neighbours."""
     data = BookData(spark, data_dir)
-    return co_rating.predict_from_neighbours(data.targets, data.ratings, co_rating.book_neighbours(data.ratings))
+    neighbours = co_rating.book_neighbours(data.ratings)
+    return co_rating.predict_from_neighbours(data.targets, data.ratings, data.history(), neighbours)
 
 
 def user_genre_author_affinity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from ratingloom.models.features import encoded_name
 from ratingloom.operators import facts, history, popularity, sampling, scoring, temporal
 from ratingloom.plans import preparation
 from ratingloom.plans.book_data import BookData
-from ratingloom.runtime import concurrently, report_table, work_folder
+from ratingloom.runtime import concurrently, materialize, report_table, spread, work_folder
 from ratingloom.sources.store import Table
 
 _FOLD_PERCENTS = (50, 60, 70, 80, 90)
@@ -54,20 +54,21 @@ def tuning_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating count and mean of every user, book and author."""
-    return history.rating_stats(BookData(spark, data_dir).authored_ratings).drop("last_event_time")
+    return BookData(spark, data_dir).history().long_form()
 
 
 def validation_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the train side knows about the user, book and author of each validation rating."""
-    split = BookData(spark, data_dir).split()
-    featured = history.RatingHistory.of(split.train).attach(split.validation)
+    data = BookData(spark, data_dir)
+    split = data.split()
+    featured = data.history(split.cut).attach(split.validation)
     return featured.select(*PAIR, "author_id", "event_time", "rating", *HISTORY_FEATURES)
 
 
 def scoring_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """What all ratings say about the user, book and author of each test pair."""
     data = BookData(spark, data_dir)
-    featured = history.RatingHistory.of(data.authored_ratings).attach(data.authored_targets)
+    featured = data.history().attach(data.authored_targets)
     return featured.select("row_ord", *PAIR, "book_id_original", *HISTORY_FEATURES)
 
 
@@ -107,13 +108,16 @@ def encode_categoricals(spark: SparkSession, data_dir: str, workdir: str | None
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of five simple predictors over five successive time splits."""
     data = BookData(spark, data_dir)
-    ratings, points = concurrently(spark, lambda: data.authored_ratings, lambda: _fold_points(data))
+    ratings, points = concurrently(
+        spark, lambda: materialize(spread(data.authored_ratings)), lambda: _fold_points(data)
+    )
     return scoring.backtest(ratings, {percent: point.cut_time for percent, point in points.items()})
 
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users, books and authors with a notable share of all ratings, found with bounded memory."""
-    return popularity.frequent_keys(BookData(spark, data_dir).authored_ratings)
+    data = BookData(spark, data_dir)
+    return popularity.frequent_keys(data.authored_ratings, size=data.rated_reads.count())
 
 
 def approx_genre_readers(spark: SparkSession, data_dir: str, workdir: str | None = None) -> DataFrame:

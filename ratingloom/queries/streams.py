@@ -6,7 +6,6 @@ Run one again with the same ``workdir`` to take in only the files that have come
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingloom.models.boosting import Budget
-from ratingloom.operators.history import RatingHistory
 from ratingloom.plans import history_model
 from ratingloom.plans.book_data import BookData
 from ratingloom.queries.modelling import QUICK_HISTORY
@@ -71,11 +70,10 @@ def stream_score_requests(
 ) -> DataFrame:
     """Fit and save the history model and the rating statistics, then score the test pairs as they arrive."""
     data, workdir = BookData(spark, data_dir), work_folder(spark, workdir)
-    split = data.split()
     _, history = concurrently(
         spark,
-        lambda: history_model.fit_history_model(split, workdir, budget),
-        lambda: RatingHistory.of(data.authored_ratings).save(f"{workdir}/history"),
+        lambda: history_model.fit_history_model(data, workdir, budget),
+        lambda: data.history().save(f"{workdir}/history"),
     )
     model, folder = history_model.load_history_model(spark, workdir), _folder(spark, workdir, "predictions")
     return scoring.score_requests(data.stream("test_pairs"), data, model, history, folder).finish()

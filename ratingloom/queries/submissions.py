@@ -67,7 +67,7 @@ def error_by_history_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's errors by how many ratings the user or the book had in training."""
     data = BookData(spark, data_dir)
     matches = submissions.match_truth(data["submissions"], data.solution)
-    return scoring.errors_by_depth(data.remap(matches), data.ratings)
+    return scoring.errors_by_depth(data.remap(matches), data.history())
 
 
 def bootstrap_score_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,6 +106,6 @@ def text_rating_model(spark: SparkSession, data_dir: str, workdir: str | None =
     """Estimate each book's mean rating from its description alone, as a default for unrated books."""
     data = BookData(spark, data_dir)
     described = _vocabulary(data, workdir).transform(data.texts).select("book_id", "tfidf")
-    means = data.ratings.groupBy("book_id").agg(F.avg("rating").alias("mean_rating"))
+    means = data.history().stats["book"].selectExpr("book_id", "book_mean_rating AS mean_rating")
     books = materialize(described.join(means, "book_id", "left"), "rated-texts")
     return text_models.predict_from_text(books).select("book_id", "mean_rating", "prediction")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ratingloom.domain import PAIR, USER_DETAILS
 from ratingloom.operators import facts
-from ratingloom.operators.history import rating_stats
+from ratingloom.operators.history import by_entity
 from ratingloom.operators.joins import matching
 from ratingloom.operators.tiles import tiled_join
 from ratingloom.plans.book_data import BookData
@@ -42,7 +42,14 @@ def enrich_ratings(events: DataFrame, data: BookData, folder, every: str | None
 def track_rating_stats(events: DataFrame, data: BookData, folder, every: str | None = None) -> StreamJob:
     """Keep the rating count, mean and latest time of every user, book and author."""
     ratings = data.remap_with_author(facts.read_rows(events).where("rating IS NOT NULL"))
-    return upsert_changes(rating_stats(ratings), ["entity", "entity_id"], folder, every)
+    keys = ["entity", "entity_id"]
+    per_entity = by_entity(ratings, "rating", "event_time").groupBy(keys)
+    stats = per_entity.agg(
+        F.count("*").alias("ratings_count"),
+        F.avg("rating").alias("mean_rating"),
+        F.max("event_time").alias("last_event_time"),
+    )
+    return upsert_changes(stats, keys, folder, every)
 
 
 def _timed_shelf_events(events: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key(skewed, settings):
 def test_a_salted_lookup_evens_out_partitions(spark, skewed, settings):
     settings(NO_BROADCASTS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     table = spark.range(1_000).selectExpr("id AS key", "1 AS found")
-    joined = materialize(joins.salted_lookup(skewed, table, "key", joins.hot_keys(skewed, "key")))
+    joined = materialize(joins.salted_lookup(skewed, table, "key", joins.hot_keys(skewed.groupBy("key").count())))
     assert joined.selectExpr("count(*)", "count(found)").first() == (60_000, 30_500)
     assert largest_share(joined) < 0.2
 
