@@ -9,8 +9,6 @@ from ratingloom.domain import PAIR
 from ratingloom.operators.joins import lookup
 from ratingloom.runtime import materialize
 
-_SWEEPS_PER_PLAN = 4
-
 
 def pair_totals(ratings: DataFrame) -> DataFrame:
     """The number of ``ratings`` and their ``total`` for each user and book, stored for repeated passes."""
@@ -53,11 +51,9 @@ def fit_biases(pairs: DataFrame, sweeps: int = 10, damping: float = 5) -> Biases
     figures = [F.sum("ratings").alias("ratings_count"), (F.sum(residual) / (F.sum("ratings") + damping)).alias("bias")]
 
     with_user_bias = pairs.withColumn("bias", F.lit(0.0))
-    for remaining in reversed(range(sweeps)):
-        books = with_user_bias.groupBy("book_id").agg(*figures)
-        # Several sweeps share one plan, in which Spark shuffles the pairs only once per key.
-        if remaining % _SWEEPS_PER_PLAN == 0:
-            books = materialize(books, "book-biases")
-        users = lookup(pairs, books.drop("ratings_count"), "book_id").groupBy("user_id").agg(*figures)
+    for _ in range(sweeps):
+        books = materialize(with_user_bias.groupBy("book_id").agg(*figures), "book-biases")
+        with_book_bias = lookup(pairs, books.drop("ratings_count"), "book_id")
+        users = materialize(with_book_bias.groupBy("user_id").agg(*figures), "user-biases")
         with_user_bias = lookup(pairs, users.drop("ratings_count"), "user_id")
     return Biases(mean, users, books)

@@ -88,20 +88,19 @@ class Vocabulary:
 
 
 def fit_vocabulary(corpus: DataFrame, settings: TfidfSettings = TfidfSettings(), size: int | None = None) -> Vocabulary:
-    """Learn a vocabulary from one ``description`` per ``book_id``; ``size`` is their number, if known.
+    """Learn a vocabulary from the ``description`` of each row; ``size`` is the number of rows, if known.
 
     Ties in total count go to the smaller term, and the inverse document frequency is smoothed.
     """
     size = corpus.count() if size is None else size
-    # The outer explode keeps Spark from tokenising every text a second time to filter out empty ones.
+    # A text yields its terms and then its distinct terms, so one aggregation by term gives both counts.
+    entries = F.posexplode(F.concat("_terms", F.array_distinct("_terms"))).alias("place", "term")
     commonest = (
         _with_terms(corpus, settings.max_words)
-        .select("book_id", F.explode_outer("_terms").alias("term"))
-        .where("term IS NOT NULL")
-        .groupBy("book_id", "term")
-        .count()
+        .withColumn("length", F.size("_terms"))
+        .select("length", entries)
         .groupBy("term")
-        .agg(F.count("*").alias("doc_count"), F.sum("count").alias("total_count"))
+        .agg(F.expr("count_if(place >= length) AS doc_count"), F.expr("count_if(place < length) AS total_count"))
         .where(F.col("doc_count").between(settings.min_docs, settings.max_doc_share * size))
         .orderBy(F.desc("total_count"), "term")
         .take(settings.max_terms)

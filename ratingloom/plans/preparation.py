@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from dataclasses import asdict, dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,8 +96,7 @@ def prepare(
     own from the earlier ratings only, so this is for other uses of the table.
     """
     spark = data.spark
-    # Opening every input first makes a missing file or column fail before any work is done.
-    concurrently(spark, *[partial(data.__getitem__, table) for table in RAW_INPUTS])
+    data.open(*RAW_INPUTS, *([] if encoder else ["token_vectors"]))
 
     with FeatureTable.versions(spark, workdir).new() as folder:
         text, fills, _ = concurrently(

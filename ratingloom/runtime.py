@@ -19,9 +19,13 @@ from pyspark.sql.types import StructType
 from ratingloom.errors import JobError
 from ratingloom.sources.files import SharedPath, TemporaryFolder
 
-# Without this, adaptive execution leaves a hot join key in one task whenever splitting it
-# would cost a later operator a shuffle.
-_RUNTIME_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+# Left alone, adaptive execution keeps a hot join key in one task unless its partition is over 256 MiB and
+# five times the median, and even then if splitting it would cost a later operator a shuffle.
+_RUNTIME_DEFAULTS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
 
 _STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -137,7 +141,10 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any], workers: int |
     """Run independent steps at the same time, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(workers or len(steps)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+        try:
+            return [step.result() for step in running]
+        finally:
+            pool.shutdown(cancel_futures=True)
 
 
 class computed_once(cached_property):

@@ -1,14 +1,16 @@
 """The raw inputs of a job, from DataFrames, Parquet or CSV, in one typed form."""
 
 import os
+from functools import partial
 from typing import Self
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingloom.errors import DataError, MissingInputError
 from ratingloom.functions import cells
-from ratingloom.runtime import apply_defaults
+from ratingloom.runtime import apply_defaults, concurrently, materialize
 from ratingloom.sources.csv_files import read_csv
 from ratingloom.sources.files import SharedPath
 from ratingloom.sources.schemas import HEADER_ALIASES, TABLES, require_columns
@@ -53,7 +55,13 @@ def read_table(spark: SparkSession, table: str, source: Source) -> DataFrame:
         return conform(spark.read.parquet(str(path)), table)
     aliases = {old: new for old, new in HEADER_ALIASES.items() if new in spec.columns}
     rows = read_csv(spark, path, spec.types, aliases=aliases, multiline=spec.multiline, keep_order=spec.ordered)
-    return conform(rows, table)
+    # Jobs pass over their inputs several times, so the text is parsed once and kept as Parquet.
+    try:
+        return materialize(conform(rows, table), table)
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise DataError(f"{path}: {error.getMessageParameters()['errorMessage']}") from None
 
 
 class Dataset:
@@ -78,6 +86,10 @@ class Dataset:
             self._tables[table] = read_table(self.spark, table, self._locate(table))
         return self._tables[table]
 
+    def open(self, *tables: str) -> None:
+        """Read these tables now, so that a missing file or column stops a job before it does any work."""
+        concurrently(self.spark, *[partial(self.__getitem__, table) for table in tables])
+
     def replacing(self, **sources: Source) -> Self:
         """A dataset like this one, with some tables taken from other sources."""
         return type(self)(self.spark, self._folder, **{**self._sources, **sources})

@@ -155,6 +155,7 @@ def test_boosting_goes_on_until_patience_runs_out_and_keeps_the_best_round(spark
     # The effect of b is half as strong later on, so the error falls at first and then rises.
     train, validation = rows("4D * a + 2 * b"), rows("4D * a + b + 0.5")
     fit = boosting.fit_trees(train, validation, TreeSettings(depth=1), max_rounds=60, patience=2)
+    assert fit.validation_rmse[:3] == pytest.approx([0.5, 0.4, 0.31])
     assert 4 < fit.best_round == len(fit.validation_rmse) - 2
     scored = fit.best_model().transform(validation).select("prediction", "rating").toPandas()
     assert rmse(scored.prediction - scored.rating) == pytest.approx(min(fit.validation_rmse))

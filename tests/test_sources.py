@@ -28,7 +28,7 @@ def test_csv_columns_bind_by_name_and_text_survives(spark, tmp_path):
 
 def test_a_cell_that_does_not_fit_its_type_fails_the_job(spark, tmp_path):
     (tmp_path / "users.csv").write_text("user_id,gender,age\n1,2,18+\n")
-    with pytest.raises(Exception, match=r"Column age holds a cell that is not a valid float: 18\+"):
+    with pytest.raises(DataError, match=r"Column age holds a cell that is not a valid float: 18\+"):
         Dataset(spark, tmp_path)["users"].collect()
 
 
