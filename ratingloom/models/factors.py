@@ -74,7 +74,7 @@ def _combine_shards(fitted: DataFrame, entity: str, als: ALS) -> DataFrame:
 
 
 def predict_ratings(
-    history: DataFrame, rows: DataFrame, rank: int = 10, regularization: float = 0.5, sweeps: int = 4, seed: int = SEED
+    history: DataFrame, rows: DataFrame, rank: int = 10, regularization: float = 0.35, sweeps: int = 4, seed: int = SEED
 ) -> DataFrame:
     """Add ``prediction`` and ``is_cold`` to ``rows``: user and book biases, plus factors fitted to what these leave."""
     pairs = pair_totals(history)
