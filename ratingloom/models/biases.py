@@ -29,11 +29,11 @@ class Biases:
         return users.union(self.books.selectExpr("'book'", "book_id", "ratings_count", "bias"))
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        """Add the ``baseline`` rating, and ``is_cold`` for rows whose user or book has no bias."""
+        """Add the ``expected`` rating, and ``is_cold`` for rows whose user or book has no bias."""
         rows = lookup(rows, self.users.selectExpr("user_id", "bias AS _user_bias"), "user_id")
         rows = lookup(rows, self.books.selectExpr("book_id", "bias AS _book_bias"), "book_id")
         figures = {
-            "baseline": F.lit(self.overall_mean) + F.expr("coalesce(_user_bias, 0) + coalesce(_book_bias, 0)"),
+            "expected": F.lit(self.overall_mean) + F.expr("coalesce(_user_bias, 0) + coalesce(_book_bias, 0)"),
             "is_cold": F.expr("_user_bias IS NULL OR _book_bias IS NULL"),
         }
         return rows.withColumns(figures).drop("_user_bias", "_book_bias")

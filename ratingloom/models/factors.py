@@ -79,11 +79,11 @@ def predict_ratings(
     """Add ``prediction`` and ``is_cold`` to ``rows``: user and book biases, plus factors fitted to what these leave."""
     pairs = pair_totals(history)
     biases = fit_biases(pairs, sweeps)
-    residuals = materialize(biases.attach(pairs).selectExpr(*PAIR, "total / ratings - baseline AS value"), "residuals")
+    residuals = materialize(biases.attach(pairs).selectExpr(*PAIR, "total / ratings - expected AS value"), "residuals")
     factors = factorize(residuals, ALS(rank=rank, regParam=regularization, maxIter=sweeps, seed=seed))
     known = lookup(lookup(biases.attach(rows), factors.books, "book_id"), factors.users, "user_id")
     interaction = F.coalesce(vectors.dot_of_width("user_factors", "book_factors", rank), F.lit(0.0))
-    return known.select(*rows.columns, "is_cold", clip(F.col("baseline") + interaction).alias("prediction"))
+    return known.select(*rows.columns, "is_cold", clip(F.col("expected") + interaction).alias("prediction"))
 
 
 def recommend(

@@ -10,10 +10,11 @@ from ratingloom.models import boosting
 from ratingloom.models.boosting import Budget, TreeSettings
 from ratingloom.models.features import FeatureList
 from ratingloom.models.rating_model import RatingModel
+from ratingloom.operators.history import point_in_time_features
 from ratingloom.operators.sampling import with_draw
 from ratingloom.operators.temporal import TimeSplit
 from ratingloom.plans.book_data import BookData
-from ratingloom.runtime import concurrently, report_table, scratch_folder
+from ratingloom.runtime import concurrently, materialize, report_table, scratch_folder
 from ratingloom.sources.store import Versions
 
 
@@ -29,9 +30,18 @@ def load_history_model(spark: SparkSession, workdir) -> RatingModel:
 
 
 def fit_history_model(
-    data: BookData, workdir, budget: Budget = Budget(), settings: TreeSettings = TreeSettings(), seed: int = SEED
+    data: BookData,
+    workdir,
+    budget: Budget = Budget(),
+    settings: TreeSettings = TreeSettings(),
+    seed: int = SEED,
+    leak_free: bool = False,
 ) -> HistoryFit:
-    """Boost on the train side until the validation error stops falling, and save the model as of its best round."""
+    """Boost on the train side until the validation error stops falling, and save the model as of its best round.
+
+    A training row's features cover the whole train side, its own rating included. With ``leak_free``
+    they cover only earlier ratings, as those of the rows to be predicted do.
+    """
     spark, split, features = data.spark, data.split(), FeatureList(numeric=HISTORY_FEATURES)
     unmapped = TimeSplit(data.rated_reads, split.cut)
     history, train_size, validation_size = concurrently(
@@ -41,10 +51,15 @@ def fit_history_model(
         unmapped.validation.count,
     )
 
-    def cached(side: DataFrame, size: int):
-        return boosting.training_set(features.assemble(history.attach(with_draw(side, seed))), size)
-
-    with cached(split.train, train_size) as train, cached(split.validation, validation_size) as validation:
+    if leak_free:
+        train_rows = with_draw(materialize(point_in_time_features(split.train), "train-side"), seed)
+    else:
+        train_rows = history.attach(with_draw(split.train, seed))
+    validation_rows = history.attach(with_draw(split.validation, seed))
+    with (
+        boosting.training_set(features.assemble(train_rows), train_size) as train,
+        boosting.training_set(features.assemble(validation_rows), validation_size) as validation,
+    ):
         fit = boosting.fit_trees(train, validation, settings, budget.rounds, budget.patience, seed)
         errors = zip(boosting.rmse_by_round(fit.grown, train), fit.validation_rmse)
 

@@ -113,7 +113,11 @@ class Table:
             raise ValueError("Only a table with keys can be upserted into.")
         self.append(rows, once)
         if len(self.folders()) > self.max_changes:
-            self.replace(self.read())
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold all changes into a new full copy."""
+        self.replace(self.read())
 
     def _write(self, rows: DataFrame, label: str) -> DataFrame:
         if _VERSION in rows.columns:

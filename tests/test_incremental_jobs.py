@@ -6,8 +6,10 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from ratingloom.plans.book_data import BookData
 from ratingloom.queries.registry import named_queries, plain_sql
 from ratingloom.sources.store import Table
+from ratingloom.streaming import shelf_events
 from tests.support import assert_same_table, open_tables
 
 ARRIVING_TABLE = {
@@ -57,3 +59,21 @@ def test_shuffled_deliveries_with_stops_give_the_one_batch_result(spark, odd_dir
     expected = open_tables(odd_dir).sql(plain_sql(name)).to_arrow_table()
     for _ in range(2):
         assert_same_table(query(spark, str(data_dir), workdir).toArrow(), expected)
+
+
+def test_a_running_stream_takes_files_batch_by_batch(spark, odd_dir, tmp_path):
+    log, arrivals = pq.read_table(Path(odd_dir) / "reading_log.parquet"), tmp_path / "log"
+    arrivals.mkdir()
+    data = BookData(spark, odd_dir, reading_log=arrivals)
+    events = data.stream("reading_log", bytes_per_batch=1)
+    job = shelf_events.match_shelvings_to_reads(events, data, tmp_path / "work", every="1 second")
+    try:
+        for start in range(0, len(log), 300):
+            pq.write_table(log.slice(start, 300), tmp_path / "incoming")
+            (tmp_path / "incoming").rename(arrivals / f"{start}.parquet")
+        job.query.processAllAvailable()
+        assert sum(progress.numInputRows > 0 for progress in job.query.recentProgress) == 3
+    finally:
+        job.query.stop()
+    expected = open_tables(odd_dir).sql(plain_sql("stream_shelf_to_read")).to_arrow_table()
+    assert_same_table(job.read().toArrow(), expected)

@@ -122,6 +122,12 @@ def test_the_curve_marks_its_lowest_validation_error(curve, naive_rmse):
     assert curve.validation_rmse.min() <= 0.9 * naive_rmse
 
 
+def test_point_in_time_features_give_a_better_model(spark, small_dir, curve):
+    leak_free = modelling.leak_free_curve(spark, small_dir).toPandas()
+    assert leak_free.validation_rmse.min() < curve.validation_rmse.min()
+    assert leak_free.train_rmse.min() > curve.train_rmse.min()
+
+
 def test_the_means_matter_more_than_the_counts(spark, small_dir, split, curve):
     found = modelling.feature_importance(spark, small_dir).toPandas().set_index("feature")
     assert set(found.index) == set(HISTORY_FEATURES) and set(found.row_count) == {len(split["validation"])}
