@@ -100,13 +100,14 @@ def _coverage(filters: np.ndarray, orders: Sequence[int], texts: pa.Array) -> tu
         slots = list(_slots(hashes, int(math.log2(filters.shape[1]))))
         for number, plane in enumerate(filters):
             masks = np.bitwise_and.reduce([plane.take(slot) for slot in slots]) * has_letter
-            hits[:, number] += np.bincount(tally_of + masks, minlength=256 * len(texts)).reshape(-1, 256) @ _BITS_OF_BYTE
+            mask_counts = np.bincount(tally_of + masks, minlength=256 * len(texts)).reshape(-1, 256)
+            hits[:, number] += mask_counts @ _BITS_OF_BYTE
     return totals, hits.reshape(len(texts), -1)
 
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """The filters of ``languages``, commonest first; language ``n`` is bit ``n % 8`` in row ``n // 8`` of ``filters``."""
+    """The ``filters`` of ``languages``, commonest first: language ``n`` is bit ``n % 8`` in row ``n // 8``."""
 
     languages: tuple[str, ...]
     filters: np.ndarray

@@ -86,7 +86,8 @@ class MultiIndex:
         distances = [_distances(half, book) for half, book in zip(np.array_split(points, 2, axis=1), self.codebooks)]
         row_words, column_words = (np.argsort(half, axis=1, kind="stable")[:, :count] for half in distances)
         rows = np.take_along_axis(distances[0], row_words, axis=1)
-        columns = np.pad(np.take_along_axis(distances[1], column_words, axis=1), [(0, 0), (0, 1)], constant_values=np.inf)
+        columns = np.take_along_axis(distances[1], column_words, axis=1)
+        columns = np.pad(columns, [(0, 0), (0, 1)], constant_values=np.inf)
         each, visited, frontier = np.arange(len(points)), np.zeros(rows.shape, np.int64), rows + columns[:, :1]
         for _ in range(min(count, self.codewords**2)):
             row = frontier.argmin(axis=1)

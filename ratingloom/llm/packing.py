@@ -6,7 +6,7 @@ always a window that the next document completes.
 
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
-from itertools import batched, chain, count
+from itertools import batched, chain
 from pathlib import Path
 from typing import NamedTuple, Self
 
@@ -125,7 +125,8 @@ def _documents(batches: Iterable[pa.RecordBatch], encoder: TextEncoder, end: byt
     for batch in batches:
         for slab in slabs(batch["text"]):
             rows = batch[slab]
-            for row_id, doc_id, ids in zip(rows["row_id"].to_pylist(), rows["doc_id"].to_pylist(), encoder.encode(rows["text"])):
+            encoded = encoder.encode(rows["text"])
+            for row_id, doc_id, ids in zip(rows["row_id"].to_pylist(), rows["doc_id"].to_pylist(), encoded):
                 yield Piece(row_id, doc_id, len(ids) // TOKEN.itemsize + 1, 0, ids + end)
 
 
@@ -175,7 +176,8 @@ def pack_documents(
         documents = _documents(batches, shared.value["encoder"], end)
         if first := next(documents, None):
             windows = LevelPacker(capacity, max_padding).pack(chain([first], documents))
-            sequences = (_sequence(number, window, capacity, pad) for number, window in zip(count(first.row_id), windows))
+            numbered = enumerate(windows, start=first.row_id)
+            sequences = (_sequence(number, window, capacity, pad) for number, window in numbered)
             for some in batched(sequences, _SEQUENCES_PER_BATCH):
                 yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
 

@@ -46,7 +46,8 @@ def describe_passages(texts: pa.Array, passage_words: int) -> tuple[np.ndarray,
     """
     words = Words(texts)
     per_text = np.maximum(1, -(-words.counts // passage_words))
-    passage_of = offsets(per_text)[words.text_of] + words.before * per_text[words.text_of] // words.counts[words.text_of]
+    place_in_text = words.before * per_text[words.text_of] // words.counts[words.text_of]
+    passage_of = offsets(per_text)[words.text_of] + place_in_text
     passages = per_text.sum()
     sizes = np.bincount(passage_of, minlength=passages)
     bounds = offsets(sizes)

@@ -102,15 +102,15 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 def sketch_signals(measured: DataFrame, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
     """A quantile sketch per ``lang``, ``source`` and ``signal``. The union of several such tables is one too."""
     accept(measured, "lang", "source")
-    values = F.array([F.struct(F.lit(signal.name).alias("signal"), signal.value().alias("value")) for signal in signals])
-    rows = measured.select("lang", "source", F.inline(values))
+    values = [F.struct(F.lit(signal.name).alias("signal"), signal.value().alias("value")) for signal in signals]
+    rows = measured.select("lang", "source", F.inline(F.array(values)))
     return quantile_sketch.sketch(rows, ["lang", "source", "signal"], "value")
 
 
 def _scopes() -> Column:
     """The ever wider sets of documents that a group is part of: itself, its language and the corpus."""
-    levels = [("lang", "source"), ("lang", "NULL"), ("NULL", "NULL")]
-    scopes = [f"struct({level} AS level, {lang} AS lang, {source} AS source)" for level, (lang, source) in enumerate(levels)]
+    levels = [(0, "lang", "source"), (1, "lang", "NULL"), (2, "NULL", "NULL")]
+    scopes = [f"struct({level} AS level, {lang} AS lang, {source} AS source)" for level, lang, source in levels]
     return F.explode(F.array(*map(F.expr, scopes))).alias("scope")
 
 
@@ -130,7 +130,8 @@ def fit_thresholds(
     def fence(signal: Signal) -> Column:
         margin = reach * F.greatest(F.col("upper") - F.col("lower"), F.lit(signal.least_spread))
         low = F.col("lower") - margin if signal.two_sided else F.lit(0.0)
-        return F.when(F.col("signal") == signal.name, F.struct(low.alias("low"), (F.col("upper") + margin).alias("high")))
+        high = F.col("upper") + margin
+        return F.when(F.col("signal") == signal.name, F.struct(low.alias("low"), high.alias("high")))
 
     entries = F.collect_list(F.struct("signal", F.coalesce(*map(fence, signals))))
     fences = quartiles.groupBy("scope").agg(F.max("count").alias("count"), F.map_from_entries(entries).alias("fences"))

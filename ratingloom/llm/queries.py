@@ -103,4 +103,5 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's measures, and whether it passes the base rules and the thresholds of its language and source."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return quality_rules.judge_documents(read(spark, sf_dir)).select("doc_id", *measures, "base_failed", "kept", "outliers")
+    verdicts = quality_rules.judge_documents(read(spark, sf_dir))
+    return verdicts.select("doc_id", *measures, "base_failed", "kept", "outliers")

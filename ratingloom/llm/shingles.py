@@ -86,7 +86,8 @@ class Matcher:
         for rows in _whole_tiles(batches):
             labels = rows["label"].to_numpy()
             sets = ShingleSets(rows["text"], self.shingle_words)
-            left, right = self._plausible_pairs(sets, _tile_pairs(rows["tile"].to_numpy(), rows["side"].to_numpy()), labels)
+            pairs = _tile_pairs(rows["tile"].to_numpy(), rows["side"].to_numpy())
+            left, right = self._plausible_pairs(sets, pairs, labels)
             nodes, roots = spanning_stars(labels, self._confirm(sets, left, right, labels))
             yield pa.record_batch({"node": nodes, "root": roots}).filter(nodes != roots)
 

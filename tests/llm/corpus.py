@@ -4,6 +4,7 @@ import random
 import re
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
+SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu"
 
 # Names that the operators use for their own working columns and results, and some that are awkward to refer to.
 CLASHING_NAMES = (
@@ -16,7 +17,7 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def prose(seed, words: int, syllables: str = "ba de fi go hu ka le mi no pu ra se ti vo wu", line_words: int = 12) -> str:
+def prose(seed, words: int, syllables: str = SYLLABLES, line_words: int = 12) -> str:
     """Pseudo-words of two to four ``syllables`` in lines of equal length."""
     generator, parts = random.Random(seed), syllables.split()
     drawn = ["".join(generator.choices(parts, k=generator.randint(2, 4))) for _ in range(words)]

@@ -15,7 +15,8 @@ def lower_words(text):
 
 def ngram_counts(text, order):
     words = lower_words(text)
-    return Counter(tuple(words[end - size : end]) for end in range(1, len(words) + 1) for size in range(min(order, end) + 1))
+    ends = range(1, len(words) + 1)
+    return Counter(tuple(words[end - size : end]) for end in ends for size in range(min(order, end) + 1))
 
 
 def brute_force(rows, corpus, order, leave_out):
@@ -30,7 +31,8 @@ def brute_force(rows, corpus, order, leave_out):
             while ngram and totals[ngram] == own[ngram]:
                 ngram, backoffs = ngram[1:], backoffs + 1
             unknown += not ngram
-            score += math.log10((totals[ngram] - own[ngram] if ngram else 1) / max(1, totals[ngram[:-1]] - own[ngram[:-1]]))
+            count, context = totals[ngram] - own[ngram] if ngram else 1, totals[ngram[:-1]] - own[ngram[:-1]]
+            score += math.log10(count / max(1, context))
         expected.append((doc_id, len(words), backoffs, unknown, pytest.approx(score + backoffs * math.log10(0.4))))
     return sorted(expected, key=lambda row: str(row[:2]))
 

@@ -1,4 +1,5 @@
 import math
+from itertools import product
 
 import numpy as np
 import pytest
@@ -22,7 +23,7 @@ def brute_force(vectors):
     links, component = true_links(vectors), np.arange(len(vectors))
     while not np.array_equal(lower := np.where(links, component, component[:, None]).min(axis=1), component):
         component = lower
-    return [(number, count, root, root == number) for number, (count, root) in enumerate(zip(links.sum(axis=1), component))]
+    return [(number, links[number].sum(), root, root == number) for number, root in enumerate(component)]
 
 
 def noisy_pairs(count, noise):
@@ -58,7 +59,7 @@ def test_cells_are_visited_in_order_of_distance():
     random = np.random.default_rng(2)
     vectors = random.normal(size=(200, 9))
     index = MultiIndex.fit(vectors, 6, random)
-    centres = np.array([np.concatenate([first, second]) for first in index.codebooks[0] for second in index.codebooks[1]])
+    centres = np.array([np.concatenate(halves) for halves in product(*index.codebooks)])
     expected = np.linalg.norm(directions(vectors)[:, None] - centres, axis=2).argsort(axis=1)
     for count in (1, 4, 11, 50):
         assert np.array_equal(index.nearest_cells(vectors, count), expected[:, :count])

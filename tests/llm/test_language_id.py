@@ -10,7 +10,8 @@ from tests.support import rows_of
 
 def invented_languages(count, documents_each, first_seed=0, words=60):
     random = np.random.default_rng(0)
-    syllables = [" ".join("".join(random.choice(list("abcdefghijklmnopäöжя"), 2)) for _ in range(10)) for _ in range(count)]
+    letters = random.choice(list("abcdefghijklmnopäöжя"), (count, 10, 2))
+    syllables = [" ".join(map("".join, pairs)) for pairs in letters]
     seeds = range(first_seed, first_seed + count * documents_each)
     return [(seed, prose(seed, words, syllables[seed % count]), f"l{seed % count}", "web") for seed in seeds]
 
@@ -26,7 +27,8 @@ def test_held_out_accuracy(spark, small_dir):
 def test_held_out_labels_are_not_learned_from(spark, tiny_dir, tmp_path):
     relabelled = F.expr("if(crc32(string(doc_id)) % 5 = 0, 'xx', lang)")
     queries.read(spark, tiny_dir).withColumn("lang", relabelled).write.parquet(str(tmp_path / "documents.parquet"))
-    assert rows_of(queries.document_languages(spark, str(tmp_path))) == rows_of(queries.document_languages(spark, tiny_dir))
+    predictions = rows_of(queries.document_languages(spark, str(tmp_path)))
+    assert predictions == rows_of(queries.document_languages(spark, tiny_dir))
 
 
 def test_more_languages_than_a_byte_has_bits(documents):

@@ -21,7 +21,8 @@ def brute_force(rows, min_lines=3, min_chars=200):
                 if run in seen and (len(run) >= min_lines or min_chars and sum(map(len, run)) >= min_chars):
                     removed.update(range(numbers[0], following[end]))
                 seen.add(run)
-        expected.append((doc_id, "\n".join(line for number, line in enumerate(lines) if number not in removed), len(removed)))
+        rest = "\n".join(line for number, line in enumerate(lines) if number not in removed)
+        expected.append((doc_id, rest, len(removed)))
     return expected
 
 
@@ -31,7 +32,8 @@ def found(cut):
 
 def test_runs_worked_by_hand(documents):
     long_line = "y" * 200
-    docs = documents([f"a\nb\nc\nd\n{long_line}", "x\nb\r\n\n  c\nd\n\nz", "a\nb\nq\nc\nd", f"p\n{long_line}\nr", "k\nk\nk\nk\nk"])
+    texts = [f"a\nb\nc\nd\n{long_line}", "x\nb\r\n\n  c\nd\n\nz", "a\nb\nq\nc\nd", f"p\n{long_line}\nr"]
+    docs = documents([*texts, "k\nk\nk\nk\nk"])
     assert found(remove_repeated_runs(docs)) == [
         (0, f"a\nb\nc\nd\n{long_line}", 0),
         (1, "x\nz", 5),
@@ -64,7 +66,8 @@ def test_a_text_of_very_many_lines(documents):
 
 
 def test_odd_rows(odd_docs):
-    expected = [(10, "", *row[2:], *CLASHING_NAMES, 7) if row[0] == 10 else (*row, *CLASHING_NAMES, 0) for row in odd_documents()]
+    rows = [(*row, *CLASHING_NAMES) for row in odd_documents()]
+    expected = [(10, "", *row[2:], 7) if row[0] == 10 else (*row, 0) for row in rows]
     assert sorted(rows_of(remove_repeated_runs(odd_docs)), key=str) == sorted(expected, key=str)
 
 

@@ -25,7 +25,8 @@ def test_rates_worked_by_hand(documents):
 
 def test_the_mixture_has_the_target_weights(skewed):
     mixed = mix_sources(skewed, {"web": 2, "books": 3, None: 5}, size=F.lit(1))
-    assert dict(rows_of(mixed.groupBy("source").count())) == pytest.approx({"web": 4_000, "books": 6_000, None: 10_000}, rel=0.05)
+    counts = dict(rows_of(mixed.groupBy("source").count()))
+    assert counts == pytest.approx({"web": 4_000, "books": 6_000, None: 10_000}, rel=0.05)
 
 
 @pytest.mark.parametrize("rate", [0.3, 4.0, 2_000.0])
@@ -39,7 +40,8 @@ def test_counts_invert_the_poisson_distribution(skewed, frame, rate):
             remaining -= math.exp(copies * math.log(rate) - rate - math.lgamma(copies + 1))
         expected[doc_id] = copies
     mixed = replicate(docs, frame("source string, rate double", ("web", rate)), seed=7)
-    assert rows_of(mixed, "doc_id", "copy") == [(doc_id, copy) for doc_id in sorted(expected) for copy in range(expected[doc_id])]
+    numbered = [(doc_id, copy) for doc_id in sorted(expected) for copy in range(expected[doc_id])]
+    assert rows_of(mixed, "doc_id", "copy") == numbered
 
 
 def test_the_order_is_shuffled_and_does_not_depend_on_partitions(skewed):

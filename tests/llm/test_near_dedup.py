@@ -25,7 +25,8 @@ def brute_force(rows, percent):
         if 100 * shared >= percent * (len(ours) + len(theirs) - shared) and group[one] is not group[other]:
             merged = group[one] | group[other]
             group.update(dict.fromkeys(merged, merged))
-    return sorted(((doc_id, len(own), min(group[doc_id]), min(group[doc_id]) == doc_id) for doc_id, own in sets), key=str)
+    expected = [(doc_id, len(own), min(group[doc_id]), min(group[doc_id]) == doc_id) for doc_id, own in sets]
+    return sorted(expected, key=str)
 
 
 def found(frame):
@@ -60,7 +61,8 @@ def test_odd_rows(odd_docs):
     assert found(find_near_duplicates(odd_docs)) == brute_force(odd_documents(), 80)
     kept = drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert [doc_id for (doc_id,) in rows_of(kept, "doc_id")] == [None, None, -(2**63), 1, 2, 3, 4, 6, 7, 8, 9, 2**63 - 1]
+    ids = [doc_id for (doc_id,) in rows_of(kept, "doc_id")]
+    assert ids == [None, None, -(2**63), 1, 2, 3, 4, 6, 7, 8, 9, 2**63 - 1]
 
 
 def test_no_documents(documents):

@@ -16,7 +16,8 @@ from tests.llm.corpus import odd_documents
 
 
 def plain_ids(tokenizer_file, texts):
-    encodings = Tokenizer.from_file(str(tokenizer_file)).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(str(tokenizer_file))
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [encoding.ids for encoding in encodings]
 
 
@@ -36,7 +37,8 @@ def test_the_chosen_level_minimises_the_sum_of_squares(counts, size):
         levels[level + size] += 1
         return (levels[1:12] ** 2).sum(), -level
 
-    assert packer.best_level(size) == min((level for level in range(13 - size) if not level or packer.levels[level]), key=squares_after)
+    choices = [level for level in range(13 - size) if not level or packer.levels[level]]
+    assert packer.best_level(size) == min(choices, key=squares_after)
 
 
 @example_settings(deadline=None)
@@ -92,7 +94,8 @@ def test_odd_rows_make_an_exact_round_trip(odd_docs, tokenizer_file):
     parts = defaultdict(list)
     for sequence in sequences:
         ids = np.frombuffer(sequence.ids, TOKEN).tolist()
-        assert ids[sequence.n_tokens :] == ([] if sequence.n_tokens.bit_count() == 1 else [7] * (100 - sequence.n_tokens))
+        padding = 0 if sequence.n_tokens.bit_count() == 1 else 100 - sequence.n_tokens
+        assert ids[sequence.n_tokens :] == [7] * padding
         for piece in sequence.pieces:
             parts[piece.row_id, piece.doc_id].append((piece.start, ids[piece.offset : piece.offset + piece.length]))
     restored = [(doc_id, [token for _, ids in sorted(own) for token in ids]) for (_, doc_id), own in parts.items()]

@@ -30,7 +30,8 @@ def test_each_stage_takes_effect(spark, documents):
     ids = {name: Counter(row.doc_id for row in rows.collect()) for name, rows in results.items()}
     assert set(ids["quality_rules"]) == {*range(30), 32, 33, 34, 35}
     assert set(ids["line_dedup"]) == {*range(30), 32, 33, 35}
-    assert rows_of(results["near_dedup"], "doc_id", "text") == [*enumerate(clean), (32, planted[32]), (33, prose(33, 240))]
+    survivors = [*enumerate(clean), (32, planted[32]), (33, prose(33, 240))]
+    assert rows_of(results["near_dedup"], "doc_id", "text") == survivors
     assert set(ids["mixing"]) < set(ids["near_dedup"])
     assert max(ids["mixing"].values()) > 1
     assert Counter(row.doc_id for row in results["packing"].where("start = 0").collect()) == ids["mixing"]

@@ -27,7 +27,8 @@ def test_held_out_accuracy(spark, small_dir):
 
 def test_held_out_labels_are_not_learned_from(spark, tiny_dir, tmp_path):
     flipped = F.expr("if(crc32(string(doc_id)) % 4 = 2, 1 - quality, quality)")
-    queries.read(spark, tiny_dir, "labels").withColumn("quality", flipped).write.parquet(str(tmp_path / "labels.parquet"))
+    labels = queries.read(spark, tiny_dir, "labels").withColumn("quality", flipped)
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
     queries.read(spark, tiny_dir).write.parquet(str(tmp_path / "documents.parquet"))
     assert rows_of(queries.quality_scores(spark, str(tmp_path))) == rows_of(queries.quality_scores(spark, tiny_dir))
 

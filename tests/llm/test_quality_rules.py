@@ -26,7 +26,8 @@ def brute_force(rows):
         windows = list(zip(words, words[1:], words[2:]))
         counts = Counter(windows)
         repeats = len({start + step for start, window in enumerate(windows) if counts[window] > 1 for step in range(3)})
-        measures = len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines))
+        symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
+        measures = len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines))
         expected.append((doc_id, *measures, repeats, len(words) < 50 or 2 * repeats > len(words)))
     return sorted(expected, key=str)
 
@@ -54,7 +55,7 @@ def test_thresholds_adapt_to_source_and_language(documents):
         ("fi", "tiny", [long_worded(500), prose(500, 80)]),
         (None, None, [prose(501, 80), marked(2), marked(3)]),
     ]
-    docs = documents([(number, text, lang, source) for lang, source, texts in groups for number, text in enumerate(texts)])
+    docs = documents([(number, text, *group) for *group, texts in groups for number, text in enumerate(texts)])
     assert rows_of(judge_documents(docs).where("NOT kept"), "lang", "source", "doc_id", "outliers") == [
         (None, None, 1, ["symbols"]),
         (None, None, 2, ["symbols"]),
@@ -72,7 +73,8 @@ def test_sketches_of_parts_give_the_thresholds_of_the_whole(spark, tiny_dir):
 
 def test_quantiles_are_within_the_relative_error(frame):
     values = np.concatenate([np.zeros(200), np.random.default_rng(0).lognormal(0, 4, 801)])
-    sketches = quantile_sketch.sketch(frame("key int, value double", *[(0, value) for value in values]), ["key"], "value")
+    rows = frame("key int, value double", *[(0, value) for value in values])
+    sketches = quantile_sketch.sketch(rows, ["key"], "value")
     (row,) = quantile_sketch.quantiles(sketches, ["key"], {"low": 0.1, "middle": 0.5, "high": 0.99}).collect()
     exact = np.quantile(values, [0.1, 0.5, 0.99], method="inverted_cdf")
     assert row[2:] == pytest.approx(tuple(exact), rel=quantile_sketch.RELATIVE_ERROR)

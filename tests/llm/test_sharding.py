@@ -66,7 +66,7 @@ def test_odd_rows(odd_docs, shards):
     sharded = assign_shards(odd_docs, shards)
     assert rows_of(sharded.drop("shard", "slot")) == rows_of(odd_docs)
     assert_even_and_gapless(sharded.select("shard", "slot"), shards)
-    assert rows_of(assign_shards(sharded, shards), "doc_id", "shard", "slot") == rows_of(sharded, "doc_id", "shard", "slot")
+    assert rows_of(assign_shards(sharded, shards)) == rows_of(sharded)
 
 
 def test_no_documents(documents):
