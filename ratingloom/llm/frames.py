@@ -37,6 +37,11 @@ def renewed(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns)
 
 
+def growing(table: DataFrame) -> DataFrame:
+    """Mark a join's side that grows with the corpus. It is never broadcast, so the plan is the same at every size."""
+    return table.hint("merge")
+
+
 def valid_text() -> Column:
     """The column ``text`` as Python can take it: bytes that are not UTF-8 become replacement characters."""
     return F.make_valid_utf8(F.col("text").cast("string")).alias("text")

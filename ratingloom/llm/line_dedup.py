@@ -11,7 +11,7 @@ from operator import add, and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingloom.llm.frames import accept, boxed, unboxed
+from ratingloom.llm.frames import accept, boxed, growing, unboxed
 from ratingloom.operators.joins import lookup
 from ratingloom.runtime import materialize
 
@@ -75,15 +75,15 @@ def repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int | None = 2
         raise ValueError(f"A run has at least one line, not {min_lines}.")
     fingerprints = materialize(_fingerprints(docs, min_lines, min_chars), "fingerprints")
     shared = fingerprints.groupBy("fingerprint").count().where("count > 1")
-    matches = lookup(fingerprints, shared, "fingerprint", "left_semi")
+    matches = lookup(fingerprints, growing(shared), "fingerprint", "left_semi")
     extended = matches.select("document", "fingerprint", F.inline("extensions"))
     position, match = F.struct("document", "first_line"), ["fingerprint", "content"]
     origins = extended.groupBy(match).agg(F.min(position).alias("origin"))
-    return lookup(extended, origins, match, "inner").where(position > F.col("origin")).drop(*match)
+    return lookup(extended, growing(origins), match, "inner").where(position > F.col("origin")).drop(*match)
 
 
 def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int | None = 200) -> DataFrame:
-    """Delete from ``text`` each run of lines that occurs earlier and has ``min_lines`` lines or ``min_chars`` characters.
+    """Delete each run of lines that occurs earlier and has ``min_lines`` lines or ``min_chars`` characters.
 
     Earlier means in a document with a smaller id (null first, ties by a hash of the text) or higher up
     in the same one, so the first occurrence of every line stays. Lines are compared by a 64-bit hash,
@@ -96,7 +96,7 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int | N
     windows = repeated_runs(docs, min_lines, min_chars)
     lines = windows.select("document", F.explode(F.sequence("first_line", "last_line")).alias("line"))
     removals = lines.groupBy("document").agg(F.collect_set("line").alias("removed"))
-    joined = boxed(docs, document=_document()).join(materialize(removals, "removals"), "document", "left")
+    joined = boxed(docs, document=_document()).join(growing(removals), "document", "left")
 
     is_cut = F.col("removed").isNotNull()
     joined = joined.withColumn("lines", F.when(is_cut, F.split("row.text", "\n")))
