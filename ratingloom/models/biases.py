@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratingloom.domain import PAIR
 from ratingloom.operators.joins import lookup
-from ratingloom.runtime import materialize
+from ratingloom.runtime import Passes, materialize
 
 
 def pair_totals(ratings: DataFrame) -> DataFrame:
@@ -50,10 +50,10 @@ def fit_biases(pairs: DataFrame, sweeps: int = 10, damping: float = 5) -> Biases
     residual = F.col("total") - F.col("ratings") * (F.lit(mean) + F.col("bias"))
     figures = [F.sum("ratings").alias("ratings_count"), (F.sum(residual) / (F.sum("ratings") + damping)).alias("bias")]
 
-    with_user_bias = pairs.withColumn("bias", F.lit(0.0))
+    with_user_bias, passes = pairs.withColumn("bias", F.lit(0.0)), Passes("biases", keep=2)
     for _ in range(sweeps):
-        books = materialize(with_user_bias.groupBy("book_id").agg(*figures), "book-biases")
+        books = passes.store(with_user_bias.groupBy("book_id").agg(*figures))
         with_book_bias = lookup(pairs, books.drop("ratings_count"), "book_id")
-        users = materialize(with_book_bias.groupBy("user_id").agg(*figures), "user-biases")
+        users = passes.store(with_book_bias.groupBy("user_id").agg(*figures))
         with_user_bias = lookup(pairs, users.drop("ratings_count"), "user_id")
     return Biases(mean, users, books)

@@ -1,4 +1,4 @@
-"""Iterative jobs on graphs of books and users. Every pass is stored, which keeps the lineage short."""
+"""Iterative jobs on graphs of books and users. Each pass is stored until the next, which keeps the lineage short."""
 
 import itertools
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratingloom.domain import PAIR
 from ratingloom.operators.editions import canonical_ids
 from ratingloom.operators.joins import lookup, matching
-from ratingloom.runtime import materialize
+from ratingloom.runtime import Passes, materialize
 
 _PASSES_BETWEEN_CHAINS = 10
 
@@ -20,8 +20,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014), which shorten a chain geometrically and never gather a node's neighbours.
     """
     edges = links.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    passes = Passes("stars")
     while True:
-        edges = materialize(_small_star(_large_star(edges)), "stars")
+        edges = passes.store(_small_star(_large_star(edges)))
         roles = edges.selectExpr("stack(2, node, 1, root, 0) AS (id, is_leaf)").groupBy("id")
         if roles.agg(F.expr("max(is_leaf) = 1 AND count(*) > 1 AS is_open")).where("is_open").isEmpty():
             return edges
@@ -68,16 +69,17 @@ def dense_core(ratings: DataFrame, min_degree: int = 5) -> DataFrame:
     Each pass drops the users, then the books, that have too few pairs. Ordinary data settles in a
     handful of passes. If it does not, whole chains are taken out at once.
     """
-    pairs = materialize(ratings.select(*PAIR).distinct(), "core")
+    cores, weak_ids = Passes("core"), Passes("weak", keep=2)
+    pairs = cores.store(ratings.select(*PAIR).distinct())
     size = pairs.count()
     for passes in itertools.count(1):
         if passes % _PASSES_BETWEEN_CHAINS == 0:
-            pairs = _without_failing_chains(pairs, min_degree)
+            pairs = cores.store(_without_failing_chains(pairs, min_degree))
         for entity in ("user", "book"):
             weak = _degrees(pairs, entity).where(F.col(f"{entity}_degree") < min_degree)
             # Stored, the weak ids have a known size, so the few of the later passes cause no shuffle of the pairs.
-            pairs = lookup(pairs, materialize(weak, "weak"), f"{entity}_id", "left_anti")
-        pairs = materialize(pairs, "core")
+            pairs = lookup(pairs, weak_ids.store(weak), f"{entity}_id", "left_anti")
+        pairs = cores.store(pairs)
         size, earlier_size = pairs.count(), size
         if size == earlier_size:
             return _with_degrees(pairs)
@@ -94,4 +96,4 @@ def _without_failing_chains(pairs: DataFrame, min_degree: int) -> DataFrame:
     # Book nodes sort first, so no user is the root of its group.
     grouped = links.join(connected_components(links.select(*nodes)).toDF("user", "root"), "user")
     failing = matching(grouped, grouped.where(F.least("user_degree", "book_degree") < min_degree), "root")
-    return materialize(pairs.join(failing, list(PAIR), "left_anti"), "core")
+    return pairs.join(failing, list(PAIR), "left_anti")

@@ -1,7 +1,8 @@
 """Session settings, shared scratch space, and control over when plans are evaluated."""
 
-import tempfile
+import os
 import threading
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -35,6 +36,9 @@ _STARTUP_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Without ``spark.checkpoint.dir``, scratch space is in the warehouse or, on one machine, where this variable says.
+SCRATCH_VARIABLE = "RATINGLOOM_SCRATCH_DIR"
+
 _SPLIT_BYTES = 128 * 2**20
 
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
@@ -84,10 +88,12 @@ def _checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if context.master.partition("[")[0] == "local":
+        return os.environ.get(SCRATCH_VARIABLE, warehouse)
+    if warehouse.startswith("file:"):
         raise JobError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ratingloom-"))
-    return context.getCheckpointDir()
+    return warehouse
 
 
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
@@ -104,10 +110,30 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     This cuts the lineage in a way that outlives any executor. It also gives the optimizer the
     true size of the rows, so that it broadcasts them only if they are small.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
+    return _stored(rows, scratch_folder(rows.sparkSession, label))
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+class Passes:
+    """Stores the successive results of an iteration, and frees each once ``keep`` later ones are stored."""
+
+    def __init__(self, label: str, keep: int = 1):
+        self._label, self._keep = label, keep
+        self._folders: deque[TemporaryFolder] = deque()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """As ``materialize``."""
+        spark = rows.sparkSession
+        folder = TemporaryFolder(_scope.get() or _application_folder(spark), self._label)
+        stored = _stored(rows, f"{folder}/rows")
+        self._folders.append(folder)
+        if len(self._folders) > self._keep:
+            self._folders.popleft().remove()
+        return stored
 
 
 def report_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import json
+import time
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from functools import cached_property
 from typing import Any
 from uuid import uuid4
@@ -56,6 +59,11 @@ class SharedPath:
     def modified(self) -> int:
         return self._system.getFileStatus(self._path).getModificationTime()
 
+    def fingerprint(self) -> list[int]:
+        """Figures that change when this file, or the set of files in this folder, does."""
+        summary = self._system.getContentSummary(self._path)
+        return [summary.getFileCount(), summary.getLength(), self.modified()]
+
     def glob(self, pattern: str) -> list[SharedPath]:
         """The paths below this one that match ``pattern``, in name order."""
         found = self._system.globStatus((self / pattern)._path) or []
@@ -63,21 +71,41 @@ class SharedPath:
 
     def write_bytes(self, content: bytes) -> None:
         """Create this file; it is an error if it exists."""
-        stream = self._system.create(self._path, False)
-        try:
+        with closing(self._system.create(self._path, False)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
+
+    def write_joined(self, pieces: Sequence[SharedPath]) -> None:
+        """Create this file from temporary files in its folder, which it may use up.
+
+        HDFS relinks their blocks and moves no data. Other file systems stream the bytes.
+        """
+        if self._system.hasPathCapability(self._path, "fs.capability.paths.concat"):
+            self.write_bytes(b"")
+            for piece in pieces:
+                source = self.spark.sparkContext._gateway.new_array(_java(self.spark, "org.apache.hadoop.fs.Path"), 1)
+                source[0] = piece._path
+                self._system.concat(self._path, source)
+            return
+        with closing(self._system.create(self._path, False)) as target:
+            for piece in pieces:
+                with closing(self._system.open(piece._path)) as source:
+                    source.transferTo(target)
+
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
+    def move_to(self, target: SharedPath) -> None:
+        """Rename this file or folder; it is an error if ``target`` exists."""
+        target.parent.make_folder()
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"{self} cannot be moved to {target}.")
 
     def write_json(self, value: Any) -> None:
         self.write_bytes(json.dumps(value, indent=2).encode())
 
     def read_json(self) -> Any:
-        stream = self._system.open(self._path)
-        try:
+        with closing(self._system.open(self._path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
 
 class TemporaryFolder(SharedPath):
@@ -85,16 +113,33 @@ class TemporaryFolder(SharedPath):
 
     def __init__(self, parent: SharedPath, prefix: str):
         super().__init__(parent.spark, parent / f"{prefix}-{uuid4().hex}")
-        self._system.mkdirs(self._path)
+        self.make_folder()
         self._system.deleteOnExit(self._path)
 
     def __enter__(self) -> TemporaryFolder:
         return self
 
     def __exit__(self, *error) -> None:
+        self.remove()
+
+    def remove(self) -> None:
         self._system.delete(self._path, True)
         self._system.cancelDeleteOnExit(self._path)
 
 
+@contextmanager
+def publishing(path: SharedPath) -> Iterator[SharedPath]:
+    """Yield a path in a fresh staging folder; what the block makes there then takes the place of ``path``.
+
+    This is for outputs that other tools read, which must find exactly one complete copy at one place.
+    A block that fails leaves the earlier output alone. One that is replaced is kept in ``_replaced``, beside it.
+    """
+    with TemporaryFolder(path.parent, "_staging") as staging:
+        yield staging / path.name
+        if path.exists():
+            path.move_to(path.parent / "_replaced" / f"{time.time_ns()}-{path.name}")
+        (staging / path.name).move_to(path)
+
+
 def _java(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, class_name)
