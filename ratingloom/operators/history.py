@@ -18,10 +18,10 @@ from ratingloom.sources.store import Versions
 ENTITIES = ("user", "book", "author")
 
 
-def by_entity(ratings: DataFrame, *columns: str) -> DataFrame:
+def by_entity(ratings: DataFrame, *columns: str, entities: Sequence[str] = ENTITIES) -> DataFrame:
     """Each rating once for its user, its book and, if known, its author: ``entity``, ``entity_id`` and ``columns``."""
-    entries = ", ".join(f"'{entity}', {entity}_id" for entity in ENTITIES)
-    stacked = ratings.selectExpr(f"stack({len(ENTITIES)}, {entries}) AS (entity, entity_id)", *columns)
+    entries = ", ".join(f"'{entity}', {entity}_id" for entity in entities)
+    stacked = ratings.selectExpr(f"stack({len(entities)}, {entries}) AS (entity, entity_id)", *columns)
     return stacked.where("entity_id IS NOT NULL")
 
 
@@ -30,7 +30,7 @@ def mean_rating(ratings: DataFrame) -> float | None:
     return ratings.agg(F.avg("rating")).first()[0]
 
 
-def _with_defaults(rows: DataFrame, overall_mean: Column) -> DataFrame:
+def with_cold_start(rows: DataFrame, overall_mean: Column) -> DataFrame:
     """Cold start: an entity without history has no ratings and the overall mean."""
     defaults = {name: F.lit(0) if name.endswith("_count") else overall_mean for name in HISTORY_FEATURES}
     filled = rows.withColumns({name: F.coalesce(name, default) for name, default in defaults.items()})
@@ -82,7 +82,7 @@ class RatingHistory:
         """Add the five history features to rows that have a user, a book and an author."""
         for entity, stats in self.stats.items():
             rows = attach_dimension(rows, stats, f"{entity}_id")
-        return _with_defaults(rows, F.lit(self.overall_mean))
+        return with_cold_start(rows, F.lit(self.overall_mean))
 
     def save(self, path) -> RatingHistory:
         """Store the statistics as the new version at ``path``, and return them as stored."""
@@ -103,26 +103,24 @@ class RatingHistory:
 def _stats_before(ratings: DataFrame, keys: Sequence[str], entity: str) -> DataFrame:
     """For each key and instant at which it has a rating, the count and mean of its strictly earlier ratings.
 
-    The running totals are taken within each month and over whole months apart, so that a task
-    holds no more of one key than the distinct instants of a month.
+    The running totals are taken within each day and over whole days apart, so that a task
+    holds no more of one key than the distinct instants of a day, or the days of the calendar.
     """
     totals = [F.sum("n").alias("n"), F.sum("total").alias("total")]
-    dated = ratings.selectExpr(
-        *keys, "event_time", "trunc(to_date(event_time), 'MM') AS month", "1 AS n", "rating AS total"
-    )
+    dated = ratings.selectExpr(*keys, "event_time", "to_date(event_time) AS day", "1 AS n", "rating AS total")
 
     def before(partition: Sequence[str], order: str, suffix: str) -> list[Column]:
         earlier = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         return [F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name + suffix) for name in ("n", "total")]
 
-    instants = dated.groupBy(*keys, "month", "event_time").agg(*totals)
-    instants = instants.select(*keys, "month", "event_time", *before([*keys, "month"], "event_time", "_in_month"))
-    months = dated.groupBy(*keys, "month").agg(*totals).select(*keys, "month", *before(keys, "month", "_earlier"))
-    return lookup(instants, months, [*keys, "month"]).selectExpr(
+    instants = dated.groupBy(*keys, "day", "event_time").agg(*totals)
+    instants = instants.select(*keys, "day", "event_time", *before([*keys, "day"], "event_time", "_in_day"))
+    days = dated.groupBy(*keys, "day").agg(*totals).select(*keys, "day", *before(keys, "day", "_earlier"))
+    return lookup(instants, days, [*keys, "day"]).selectExpr(
         *keys,
         "event_time",
-        f"try_divide(total_earlier + total_in_month, n_earlier + n_in_month) AS {entity}_mean_rating",
-        f"n_earlier + n_in_month AS {entity}_ratings_count",
+        f"try_divide(total_earlier + total_in_day, n_earlier + n_in_day) AS {entity}_mean_rating",
+        f"n_earlier + n_in_day AS {entity}_ratings_count",
     )
 
 
@@ -146,22 +144,29 @@ def _with_stats_before(rows: DataFrame, ratings: DataFrame, entity: str, crowded
     return scattered.withColumns(figures).drop("is_crowded", "scatter")
 
 
-def point_in_time_features(ratings: DataFrame, window_rows: int = 500_000) -> DataFrame:
-    """Give every timed rating the five history features as they stood just before it.
+def with_earlier_stats(ratings: DataFrame, entities: Sequence[str] = ENTITIES, window_rows: int = 500_000) -> DataFrame:
+    """Give every timed rating the mean of all strictly earlier ones, and their mean and count for each entity.
 
-    No window holds more than ``window_rows`` ratings, however many one user, book or author has.
+    An entity ``NAME`` is known by the column ``NAME_id`` and gets ``NAME_mean_rating`` and ``NAME_ratings_count``.
+    No window holds more than ``window_rows`` ratings, however many one id has.
     """
     timed = materialize(spread(ratings.where("event_time IS NOT NULL")), "timed-ratings")
-    counts = by_entity(timed).groupBy("entity", "entity_id").count()
+    counts = by_entity(timed, entities=entities).groupBy("entity", "entity_id").count()
     crowded = materialize(counts.where(F.col("count") > window_rows), "crowded")
 
     # A row that is repeated very often has a crowded user. Its copies are numbered so that they scatter too.
     rows = timed if crowded.where("entity = 'user'").isEmpty() else with_copy_number(timed)
     rows = lookup(rows, _stats_before(timed, [], "overall").drop("overall_ratings_count"), "event_time")
-    for entity in ENTITIES:
+    for entity in entities:
         ids = crowded.where(F.col("entity") == entity).selectExpr(f"entity_id AS {entity}_id")
         rows = _with_stats_before(rows, timed, entity, ids)
-    return _with_defaults(rows, F.col("overall_mean_rating")).drop("overall_mean_rating", "copy_no")
+    return rows.drop("copy_no")
+
+
+def point_in_time_features(ratings: DataFrame, window_rows: int = 500_000) -> DataFrame:
+    """Give every timed rating the five history features as they stood just before it."""
+    rows = with_earlier_stats(ratings, window_rows=window_rows)
+    return with_cold_start(rows, F.col("overall_mean_rating")).drop("overall_mean_rating")
 
 
 def trailing_activity(ratings: DataFrame, key: str = "book_id", spans: Sequence[int] = (30, 365)) -> DataFrame:

@@ -33,8 +33,14 @@ class BookData(Dataset):
         """Each edition's canonical book. It is stored, as nearly every table is joined to it."""
         return self._editions.select("book_id", "canonical_id")
 
+    @property
+    def moved_editions(self) -> DataFrame:
+        """The entries of ``edition_map`` that change an id."""
+        return self.edition_map.where("canonical_id <> book_id")
+
     @computed_once
-    def _edition_map_with_author(self) -> DataFrame:
+    def edition_map_with_author(self) -> DataFrame:
+        """``edition_map`` with the ``author_id`` of each canonical book."""
         return materialize(editions.with_canonical_author(self._editions), "edition-authors")
 
     @computed_once
@@ -44,11 +50,11 @@ class BookData(Dataset):
 
     def remap(self, rows: DataFrame) -> DataFrame:
         """Put ``rows`` under canonical book ids, keeping their own id as ``book_id_original``."""
-        return editions.remap_books(rows, self.edition_map.where("canonical_id <> book_id"))
+        return editions.remap_books(rows, self.moved_editions)
 
     def remap_with_author(self, rows: DataFrame) -> DataFrame:
         """As ``remap``, and attach the ``author_id`` of the canonical book."""
-        return editions.remap_books(rows.drop("author_id"), self._edition_map_with_author)
+        return editions.remap_books(rows.drop("author_id"), self.edition_map_with_author)
 
     @computed_once
     def reads(self) -> DataFrame:
@@ -133,6 +139,12 @@ class BookData(Dataset):
         per_edition = self.remap(self.reads.groupBy("book_id").count())
         return materialize(per_edition.groupBy("book_id").agg(F.sum("count").alias("reads")), "read-counts")
 
+    @property
+    def fact_counts(self) -> DataFrame:
+        """The number of ``reads`` and test pairs of each book."""
+        both = self.read_counts.union(self.targets.select("book_id", F.lit(1)))
+        return both.groupBy("book_id").agg(F.sum("reads").alias("facts"))
+
     @computed_once
     def corpus(self) -> DataFrame:
         """The texts of the books that were read, from which the vocabulary is learned."""

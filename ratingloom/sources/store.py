@@ -6,10 +6,12 @@ One job at a time may write to a path.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratingloom.errors import MissingInputError, SchemaError
@@ -17,45 +19,80 @@ from ratingloom.operators.joins import last_per_key, same_values
 from ratingloom.sources.files import SharedPath
 
 _VERSION = "output_version"
+_PERIOD = "output_period"
 _MARKER = "_COMPLETE"
-_SCHEMA = "_schema.json"
+_MANIFEST = "_manifest.json"
+_LABELS_KEPT = 64
+_FULL_COPY = -1
+
+
+def _number(folder: SharedPath) -> int:
+    return int(re.search(r"\d+", folder.name)[0])
 
 
 class Versions:
-    """The successive versions of one output, such as a model or a submission file."""
+    """The successive versions of one output, such as a model.
+
+    The folder is listed once. From then on, only the numbers after the highest known one are looked for.
+    """
 
     def __init__(self, spark: SparkSession, path, what: str = "output"):
         self.path = SharedPath(spark, path)
         self.what = what
+        self._highest = 0
+
+    def folder(self, number: int) -> SharedPath:
+        return self.path / f"{_VERSION}={number:08d}"
 
     def completed(self) -> list[SharedPath]:
         return [marker.parent for marker in self.path.glob(f"{_VERSION}=*/{_MARKER}")]
 
+    def find_latest(self) -> SharedPath | None:
+        folders = map(self.folder, range(self._last_number(), 0, -1))
+        return next((folder for folder in folders if (folder / _MARKER).exists()), None)
+
     def latest(self) -> SharedPath:
-        completed = self.completed()
-        if not completed:
+        if not (folder := self.find_latest()):
             raise MissingInputError(f"There is no complete {self.what} at {self.path}.")
-        return completed[-1]
+        return folder
 
     @contextmanager
-    def new(self, label: str = "") -> Iterator[SharedPath]:
+    def new(self) -> Iterator[SharedPath]:
         """Yield an unused folder, which becomes the latest version if the block ends without an error."""
-        taken = [int(re.search(r"\d+", folder.name)[0]) for folder in self.path.glob(f"{_VERSION}=*")]
-        folder = self.path / (f"{_VERSION}={max(taken, default=0) + 1:08d}" + (label and f"-{label}"))
+        folder = self.folder(self._last_number() + 1)
         yield folder
         (folder / _MARKER).write_bytes(b"")
 
+    def _last_number(self) -> int:
+        self._highest = self._highest or max(map(_number, self.path.glob(f"{_VERSION}=*")), default=0)
+        while self.folder(self._highest + 1).exists():
+            self._highest += 1
+        return self._highest
+
+
+@dataclass
+class _Manifest:
+    """What a table is made of.
+
+    ``runs`` has, for each period's subfolder, the versions with rows for it, oldest first, each with the
+    number of times that its rows have been merged. ``labels`` has the versions of recent labelled changes.
+    """
 
-def _label(folder: SharedPath) -> str:
-    return folder.name.partition("-")[2]
+    schema: dict = field(default_factory=dict)
+    runs: dict[str, list[tuple[int, int]]] = field(default_factory=dict)
+    labels: dict[str, int] = field(default_factory=dict)
 
 
 class Table:
-    """A Parquet table that is replaced, appended to or, if it has ``keys``, upserted into.
+    """A Parquet table that is replaced, appended to or, if it has ``keys`` or can ``combine`` rows, upserted into.
 
-    Appends and upserts write only the rows they are given, and readers lay these changes over the
-    last full copy. After ``max_changes`` upserts, the table is folded into a new full copy.
-    A change may carry a ``once`` label; of several changes with one label, only the first counts.
+    A change writes only the rows that it is given. Readers take the latest row for each of ``keys``, or pass
+    all rows through ``combine``, an aggregation that must accept its own results. Every ``fanout`` changes are
+    merged into one run, every ``fanout`` such runs into one, and so on. So the number of files, and of times
+    that a row is rewritten, grows only with the logarithm of the number of changes.
+
+    With ``period``, a whole number worked out from each row, every period is stored, read and merged on its
+    own. A change may carry a ``once`` label; a recent label that comes again is taken for a replay and skipped.
     """
 
     def __init__(
@@ -64,69 +101,108 @@ class Table:
         path,
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
-        max_changes: int = 32,
+        *,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+        period: Column | None = None,
+        fanout: int = 8,
     ):
         self.spark = spark
-        self.keys = list(keys)
-        self.partition_by = list(partition_by)
-        self.max_changes = max_changes
+        self.keys, self.combine = list(keys), combine
+        self.partition_by, self.period = list(partition_by), period
+        self.fanout = fanout
         self._versions = Versions(spark, path, "table")
 
     def exists(self) -> bool:
-        return bool(self._versions.completed())
+        return self._versions.find_latest() is not None
 
-    def folders(self) -> list[SharedPath]:
-        """The folders that make up the table now: its last full copy and the changes since."""
-        completed = self._versions.completed()
-        copies = [index for index, folder in enumerate(completed) if not _label(folder)]
-        return completed[max(copies, default=0) :]
+    def state(self) -> str:
+        """A name that changes with every write."""
+        return self._versions.latest().name
 
     def superseded(self) -> list[str]:
-        """The folders that new readers no longer need, for a retention policy to clear away."""
-        completed = self._versions.completed()
-        return [str(folder) for folder in completed[: len(completed) - len(self.folders())]]
+        """The folders that new readers and replays no longer need, for a retention policy to clear away."""
+        manifest = self._manifest()
+        needed = {number for runs in manifest.runs.values() for number, _ in runs}
+        needed.add(max(manifest.labels.values(), default=0))
+        return [str(folder) for folder in self._versions.completed()[:-1] if _number(folder) not in needed]
 
     def read(self) -> DataFrame:
-        first, *later = self.folders() or [self._versions.latest()]
-        if not (self.keys and later):
-            return self._scan(first, *later).drop(_VERSION)
-        base, changed = self._scan(first), self._scan(*later)
-        if len(later) > 1:
-            changed = last_per_key(changed, self.keys, _VERSION)
-        unchanged = base.join(changed, same_values(base, changed, self.keys), "left_anti")
-        return unchanged.unionByName(changed).drop(_VERSION)
+        manifest = self._manifest()
+        return self._resolve(manifest, manifest.runs)
+
+    def read_near(self, rows: DataFrame, margin: int = 0) -> DataFrame:
+        """The stored rows of the periods that ``rows`` fall in, and of those up to ``margin`` away from them."""
+        manifest = self._manifest()
+        touched = [period for (period,) in rows.select(self.period).distinct().collect()]
+        wanted = {f"{_PERIOD}={period + step}" for period in touched for step in range(-margin, margin + 1)}
+        return self._resolve(manifest, {name: runs for name, runs in manifest.runs.items() if name in wanted})
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(rows, "")
+        return self._write(rows, _Manifest(labels=self._manifest().labels if self.exists() else {}), _FULL_COPY)
 
     def append(self, rows: DataFrame, once: str | None = None) -> DataFrame:
         """Add ``rows``, and return them as stored."""
-        for folder in self._versions.completed() if once else []:
-            if _label(folder) == once:
-                return self._scan(folder).drop(_VERSION)
-        return self._write(rows, once or "change")
+        manifest = self._manifest() if self.exists() else _Manifest()
+        if once in manifest.labels:
+            return self._scan(manifest, [(manifest.labels[once], "")]).drop(_VERSION)
+        stored = self._write(rows, manifest, 0, once)
+        self._merge_runs(manifest)
+        return stored
 
     def upsert(self, rows: DataFrame, once: str | None = None) -> None:
-        """Insert ``rows``, one per key, in place of any stored rows with the same keys."""
-        if not self.keys:
-            raise ValueError("Only a table with keys can be upserted into.")
-        self.append(rows, once)
-        if len(self.folders()) > self.max_changes:
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold all changes into a new full copy."""
-        self.replace(self.read())
-
-    def _write(self, rows: DataFrame, label: str) -> DataFrame:
-        if _VERSION in rows.columns:
-            raise SchemaError(f"A stored table cannot have a column named {_VERSION}.")
-        with self._versions.new(label) as folder:
-            rows.write.parquet(str(folder), partitionBy=self.partition_by, compression="snappy")
-            (folder / _SCHEMA).write_json(rows.schema.jsonValue())
-        return self._scan(folder).drop(_VERSION)
-
-    def _scan(self, *folders: SharedPath) -> DataFrame:
-        schema = StructType.fromJson((folders[-1] / _SCHEMA).read_json()).add(_VERSION, "string")
-        return self.spark.read.schema(schema).option("basePath", str(self._versions.path)).parquet(*map(str, folders))
+        """Insert ``rows``, one per key, in place of any stored rows with the same keys or combined with them."""
+        if not (self.keys or self.combine):
+            raise ValueError("Only a table with keys, or one that combines rows, can be upserted into.")
+        self.append(self.combine(rows) if self.combine else rows, once)
+
+    def _manifest(self) -> _Manifest:
+        return _Manifest(**(self._versions.latest() / _MANIFEST).read_json())
+
+    def _merge_runs(self, manifest: _Manifest, level: int = 0) -> None:
+        due = {}
+        for name, runs in manifest.runs.items():
+            alike = next((count for count, run in enumerate(reversed(runs)) if not 0 <= run[1] <= level), len(runs))
+            if alike >= self.fanout:
+                manifest.runs[name], due[name] = runs[:-alike], runs[-alike:]
+        if due:
+            self._write(self._resolve(manifest, due).hint("rebalance"), manifest, level + 1)
+            self._merge_runs(manifest, level + 1)
+
+    def _write(self, rows: DataFrame, manifest: _Manifest, level: int, label: str | None = None) -> DataFrame:
+        """Store ``rows`` as a new version, together with ``manifest`` after entering them in it."""
+        if {_VERSION, _PERIOD} & set(rows.columns):
+            raise SchemaError(f"A stored table cannot have a column named {_VERSION} or {_PERIOD}.")
+        manifest.schema = rows.schema.jsonValue()
+        with self._versions.new() as folder:
+            if self.period is None:
+                rows.write.parquet(str(folder), partitionBy=self.partition_by, compression="snappy")
+            else:
+                by_period = rows.withColumn(_PERIOD, self.period).hint("rebalance", F.col(_PERIOD))
+                by_period.write.parquet(str(folder), partitionBy=[_PERIOD, *self.partition_by], compression="snappy")
+            for name in [""] if self.period is None else [found.name for found in folder.glob(f"{_PERIOD}=*")]:
+                manifest.runs.setdefault(name, []).append((_number(folder), level))
+            if label:
+                manifest.labels = dict([*manifest.labels.items(), (label, _number(folder))][-_LABELS_KEPT:])
+            (folder / _MANIFEST).write_json(asdict(manifest))
+        return self._scan(manifest, [(_number(folder), "")]).drop(_VERSION)
+
+    def _resolve(self, manifest: _Manifest, runs: dict[str, list[tuple[int, int]]]) -> DataFrame:
+        """The rows that these runs amount to."""
+        places = sorted((number, name) for name, own in runs.items() for number, _ in own)
+        if not self.keys or len(places) < 2:
+            rows = self._scan(manifest, places).drop(_VERSION)
+            return self.combine(rows) if self.combine and len(places) > 1 else rows
+        base, changed = self._scan(manifest, places[:1]), self._scan(manifest, places[1:])
+        if len(places) > 2:
+            changed = last_per_key(changed, self.keys, _VERSION)
+        unchanged = base.join(changed, same_values(base, changed, self.keys), "left_anti")
+        return unchanged.unionByName(changed).drop(_VERSION)
+
+    def _scan(self, manifest: _Manifest, places: Iterable[tuple[int, str]]) -> DataFrame:
+        schema = StructType.fromJson(manifest.schema).add(_VERSION, "string")
+        folders = [str(self._versions.folder(number) / name) for number, name in places]
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", str(self._versions.path))
+        return reader.parquet(*folders).drop(_PERIOD)

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as rows arrive.
 
 The log's rows can come months late and all of them count, so no watermark can ever expire state.
-State with one entry per user, book or file lives in Spark's state store. Whatever would grow with
-the log itself lives in stored tables instead, and each batch is merged into those.
+State therefore lives in stored tables, and a batch costs what it touches. Totals are written as the
+batch's own subtotals, which the table combines. Events are stored by week, and a batch reads only its weeks.
 """

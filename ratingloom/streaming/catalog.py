@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from ratingloom.operators.editions import GROUP_KEYS, with_group_keys
 from ratingloom.operators.joins import lookup
-from ratingloom.runtime import materialize
-from ratingloom.sources.store import Table
-from ratingloom.streaming.sinks import StreamJob, start
+from ratingloom.streaming.sinks import StreamJob, upsert_changes
 
 
 def track_edition_map(listings: DataFrame, folder, every: str | None = None) -> StreamJob:
     """Keep each id's canonical book, revising earlier entries when a smaller id joins their group.
 
     One aggregation holds two kinds of state: per id its last listing, and per edition group its smallest id.
+    The stored map has the same two kinds of row, and an id's entry points to its group's. One row thus revises
+    all members of a group, and no batch has to read the map.
     """
     keyed = with_group_keys(listings).select("row_ord", F.expr("book_id AS id"), F.struct(*GROUP_KEYS).alias("keys"))
     state = (
@@ -25,25 +25,12 @@ def track_edition_map(listings: DataFrame, folder, every: str | None = None) ->
             F.count("*").alias("listing_count"),
         )
     )
-    table = Table(listings.sparkSession, f"{folder}/table", ["book_id"])
+    job = upsert_changes(state, ["book_id", "group"], folder, every)
+    return StreamJob(job.query, lambda: _entries(job.read()))
 
-    def store(changes: DataFrame, label: str) -> None:
-        table.upsert(_revised_entries(changes, table), label)
 
-    return start(state, store, table.read, folder, every)
-
-
-def _revised_entries(changes: DataFrame, table: Table) -> DataFrame:
-    """The entries of the ids listed in a batch, and of the other ids whose group it has renamed."""
-    changes = materialize(changes, "edition-changes")
-    groups = changes.where("book_id IS NULL").select("keys.*", "group_id")
-    listed = changes.where("book_id IS NOT NULL").select("book_id", "keys.*", "listing_count")
+def _entries(stored: DataFrame) -> DataFrame:
+    groups = stored.where("book_id IS NULL").select("keys.*", "group_id")
+    listed = stored.where("book_id IS NOT NULL").select("book_id", "keys.*", "listing_count")
     entries = lookup(listed, groups, GROUP_KEYS)
-    if table.exists():
-        stored = table.read()
-        # A group that the batch did not touch decided the entry before too, so the stored id still holds.
-        entries = entries.join(stored.select("book_id", "canonical_id"), "book_id", "left")
-        entries = entries.withColumn("group_id", F.coalesce("group_id", "canonical_id"))
-        renamed = lookup(stored, groups, GROUP_KEYS, "inner").where("group_id <> canonical_id")
-        entries = entries.unionByName(renamed.join(listed, "book_id", "left_anti"))
     return entries.selectExpr("book_id", "group_id AS canonical_id", *GROUP_KEYS, "listing_count")

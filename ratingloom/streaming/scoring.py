@@ -12,7 +12,7 @@ from ratingloom.operators.submissions import truth_rows, with_number
 from ratingloom.plans.book_data import BookData
 from ratingloom.runtime import materialize
 from ratingloom.sources.store import Table
-from ratingloom.streaming.sinks import StreamJob, start, upsert_changes
+from ratingloom.streaming.sinks import StreamJob, relevant, start
 
 
 def score_requests(
@@ -35,15 +35,20 @@ def track_scores(lines: DataFrame, solution: DataFrame, folder, every: str | Non
     Repeats of a true rating become a weight, so a pair repeated on both sides does not multiply rows.
     """
     truth = materialize(truth_rows(solution).groupBy(*PAIR, "stage", "rating").count(), "truth")
-    matches = with_number(lines).join(truth, list(PAIR)).where("prediction IS NOT NULL")
-    totals = (
-        matches.withColumn("error", metrics.clipped_error())
-        .groupBy("file_name", "stage")
-        .agg(
-            F.expr("sum(count) AS matched_rows"),
-            F.expr("sqrt(sum(count * error * error) / sum(count)) AS rmse"),
-            F.expr("sum(count * abs(error)) / sum(count) AS mae"),
-        )
-    )
-    scores = totals.withColumn("score", metrics.score(F.col("rmse"), F.col("mae")))
-    return upsert_changes(scores, ["file_name", "stage"], folder, every)
+
+    def combine(sums: DataFrame) -> DataFrame:
+        return sums.groupBy("file_name", "stage").sum().toDF(*sums.columns)
+
+    table = Table(lines.sparkSession, f"{folder}/table", combine=combine)
+
+    def store(batch: DataFrame, label: str) -> None:
+        matches = batch.join(relevant(truth, batch, *PAIR), list(PAIR)).withColumn("error", metrics.clipped_error())
+        errors = ["count * error * error AS squared", "count * abs(error) AS absolute"]
+        table.upsert(matches.selectExpr("file_name", "stage", "count AS matched_rows", *errors), label)
+
+    def read() -> DataFrame:
+        means = ["sqrt(squared / matched_rows) AS rmse", "absolute / matched_rows AS mae"]
+        errors = table.read().selectExpr("file_name", "stage", "matched_rows", *means)
+        return errors.withColumn("score", metrics.score(F.col("rmse"), F.col("mae")))
+
+    return start(with_number(lines).where("prediction IS NOT NULL"), store, read, folder, every)

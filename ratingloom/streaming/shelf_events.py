@@ -1,10 +1,12 @@
 """Streams over the reading log. ``events`` is the stream, and ``data`` holds the static tables."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingloom.domain import PAIR, USER_DETAILS
-from ratingloom.operators import facts
+from ratingloom.operators import editions, facts
 from ratingloom.operators.history import by_entity
 from ratingloom.operators.joins import matching
 from ratingloom.operators.tiles import tiled_join
@@ -12,7 +14,11 @@ from ratingloom.plans.book_data import BookData
 from ratingloom.runtime import concurrently, materialize
 from ratingloom.sources.inbox import Intake
 from ratingloom.sources.store import Table
-from ratingloom.streaming.sinks import StreamJob, first_sights, start, upsert_changes, within_span
+from ratingloom.streaming.sinks import PERIOD_DAYS, StreamJob, event_table, first_sights, relevant, start
+
+
+def _remap(batch: DataFrame, edition_map: DataFrame) -> DataFrame:
+    return editions.remap_books(batch, relevant(edition_map, batch, "book_id"))
 
 
 def ingest_files(inbox: DataFrame, folder, feed: str = "train", every: str | None = None) -> StreamJob:
@@ -30,26 +36,40 @@ def enrich_ratings(events: DataFrame, data: BookData, folder, every: str | None
         lambda: data.repaired_users,
         lambda: materialize(data.catalog.select("book_id", *details), "catalog"),
     )
-    table = Table(data.spark, f"{folder}/table")
+    table = event_table(data.spark, f"{folder}/table", "event_time")
 
     def store(reads: DataFrame, label: str) -> None:
-        fresh = first_sights(data.remap(reads).select(*event), table, "event_time")
-        table.append(facts.attach_details(fresh, users, books).select(*event, *USER_DETAILS, *details), label)
+        arrived = _remap(reads, data.moved_editions).select(*event)
+        own_users, own_books = relevant(users, reads, "user_id"), relevant(books, arrived, "book_id")
+        detailed = facts.attach_details(first_sights(arrived, table), own_users, own_books)
+        table.append(detailed.select(*event, *USER_DETAILS, *details), label)
 
     return start(facts.read_rows(events), store, table.read, folder, every)
 
 
 def track_rating_stats(events: DataFrame, data: BookData, folder, every: str | None = None) -> StreamJob:
-    """Keep the rating count, mean and latest time of every user, book and author."""
-    ratings = data.remap_with_author(facts.read_rows(events).where("rating IS NOT NULL"))
-    keys = ["entity", "entity_id"]
-    per_entity = by_entity(ratings, "rating", "event_time").groupBy(keys)
-    stats = per_entity.agg(
-        F.count("*").alias("ratings_count"),
-        F.avg("rating").alias("mean_rating"),
-        F.max("event_time").alias("last_event_time"),
-    )
-    return upsert_changes(stats, keys, folder, every)
+    """Keep the rating count, mean and latest time of every user, book and author.
+
+    A batch is totalled per edition before it meets the edition map, so a hot book is one row in that join.
+    """
+    figures = ("ratings_count", "rating_total", "last_event_time")
+
+    def totals(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(*[how(name).alias(name) for how, name in zip((F.sum, F.sum, F.max), figures)])
+
+    table = Table(data.spark, f"{folder}/table", combine=lambda rows: totals(rows, "entity", "entity_id"))
+
+    def store(batch: DataFrame, label: str) -> None:
+        ratings = batch.select(*PAIR, F.lit(1).cast("long"), "rating", "event_time").toDF(*PAIR, *figures)
+        books = _remap(materialize(totals(ratings, "book_id"), "edition-totals"), data.edition_map_with_author)
+        of_users = by_entity(ratings, *figures, entities=["user"])
+        table.upsert(of_users.union(by_entity(books, *figures, entities=["book", "author"])), label)
+
+    def read() -> DataFrame:
+        mean = "rating_total / ratings_count AS mean_rating"
+        return table.read().selectExpr("entity", "entity_id", "ratings_count", mean, "last_event_time")
+
+    return start(facts.read_rows(events).where("rating IS NOT NULL"), store, read, folder, every)
 
 
 def _timed_shelf_events(events: DataFrame) -> DataFrame:
@@ -58,24 +78,25 @@ def _timed_shelf_events(events: DataFrame) -> DataFrame:
 
 def track_shelves(events: DataFrame, data: BookData, folder, every: str | None = None) -> StreamJob:
     """Keep the state of each user's book, as set by its latest event; at equal times a read and a higher rating win."""
-    table = Table(data.spark, f"{folder}/table", PAIR)
+
+    def combine(states: DataFrame) -> DataFrame:
+        merged = states.groupBy(*PAIR).agg(
+            F.expr("max(struct(last_event_time, has_read, rating)) AS last"),
+            F.min("first_event_time").alias("first_event_time"),
+        )
+        return merged.select(*PAIR, "last.has_read", "last.rating", "first_event_time", "last.last_event_time")
+
+    table = Table(data.spark, f"{folder}/table", combine=combine)
 
     def store(batch: DataFrame, label: str) -> None:
-        states = data.remap(batch).selectExpr(
+        states = _remap(batch, data.moved_editions).selectExpr(
             *PAIR,
             "has_read",
             "IF(has_read = 1, rating, NULL) AS rating",
             "event_time AS first_event_time",
             "event_time AS last_event_time",
         )
-        if table.exists():
-            states = states.unionByName(matching(table.read(), states, PAIR))
-        merged = states.groupBy(*PAIR).agg(
-            F.expr("max(struct(last_event_time, has_read, rating)) AS last"),
-            F.min("first_event_time").alias("first_event_time"),
-        )
-        columns = [*PAIR, "last.has_read", "last.rating", "first_event_time", "last.last_event_time"]
-        table.upsert(merged.select(columns), label)
+        table.upsert(states, label)
 
     return start(_timed_shelf_events(events), store, table.read, folder, every)
 
@@ -85,12 +106,16 @@ def track_daily_activity(events: DataFrame, folder, late_after_days: int = 7, ev
 
     A second table holds who was seen on which day, so that only a user's first sight adds to the count.
     """
-    days = Table(events.sparkSession, f"{folder}/table", ["event_day"])
-    visits = Table(events.sparkSession, f"{folder}/visits")
+
+    def combine(amounts: DataFrame) -> DataFrame:
+        return amounts.groupBy("event_day").sum().toDF(*amounts.columns)
+
+    days = Table(events.sparkSession, f"{folder}/table", combine=combine)
+    visits = event_table(events.sparkSession, f"{folder}/visits", "event_day")
 
     def store(batch: DataFrame, label: str) -> None:
         seen = batch.where("on_time").select("event_day", "user_id")
-        new_visits = visits.append(first_sights(seen, visits, "event_day"), label)
+        new_visits = visits.append(first_sights(seen, visits), label)
         amounts = batch.selectExpr(
             "event_day",
             "bigint(on_time) AS row_count",
@@ -100,9 +125,7 @@ def track_daily_activity(events: DataFrame, folder, late_after_days: int = 7, ev
             "IF(is_read, rating, NULL) AS rating_total",
             "bigint(NOT on_time) AS late_rows",
         ).unionByName(new_visits.selectExpr("event_day", "1L AS user_count"), allowMissingColumns=True)
-        if days.exists():
-            amounts = amounts.unionByName(matching(days.read(), batch, "event_day"))
-        days.upsert(amounts.groupBy("event_day").sum().toDF(*amounts.columns), label)
+        days.upsert(amounts, label)
 
     def read() -> DataFrame:
         mean = "try_divide(rating_total, ratings) AS mean_rating"
@@ -120,16 +143,16 @@ def match_shelvings_to_reads(
 
     A second table holds the distinct events. A match is appended by the batch that completes it.
     """
-    matches, held = Table(data.spark, f"{folder}/table"), Table(data.spark, f"{folder}/events")
+    matches, held = Table(data.spark, f"{folder}/table"), event_table(data.spark, f"{folder}/events", "event_time")
 
     def store(batch: DataFrame, label: str) -> None:
         is_first = not held.exists()
-        arrived = data.remap(batch).select(*PAIR, "has_read", "event_time")
-        new = held.append(first_sights(arrived, held, "event_time"), label)
+        arrived = _remap(batch, data.moved_editions).select(*PAIR, "has_read", "event_time")
+        new = held.append(first_sights(arrived, held), label)
         if is_first:
             found = _reads_after_shelvings(new, new, within_days)
         else:
-            near = materialize(matching(within_span(held.read(), new, "event_time", within_days), new, PAIR), "near")
+            near = materialize(matching(held.read_near(new, math.ceil(within_days / PERIOD_DAYS)), new, PAIR), "near")
             of_new_shelvings = _reads_after_shelvings(new, near, within_days)
             found = of_new_shelvings.union(_reads_after_shelvings(near, new, within_days)).distinct()
         matches.append(found, label)

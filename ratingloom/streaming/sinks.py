@@ -7,14 +7,16 @@ and stops; with ``every``, such as ``"1 minute"``, it keeps running.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ratingloom.operators.ordering import literal
-from ratingloom.runtime import apply_defaults, scratch_scope
+from ratingloom.runtime import apply_defaults, materialize, scratch_scope
 from ratingloom.sources.store import Table
 
+PERIOD_DAYS = 7
+
+_UNTIMED = -(10**9)
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -62,21 +64,23 @@ def upsert_changes(aggregation: DataFrame, keys: Sequence[str], folder, every: s
     return start(aggregation, lambda changes, label: table.upsert(changes), table.read, folder, every)
 
 
-def within_span(stored: DataFrame, batch: DataFrame, column: str, margin_days: int = 0) -> DataFrame:
-    """The stored rows whose time is missing or near those of the batch. Parquet skips the other row groups."""
-    first, last = batch.agg(F.min(column), F.max(column)).first()
-    time, margin = F.col(column), F.expr(f"INTERVAL {margin_days} DAYS")
-    if first is None:
-        return stored.where(time.isNull())
-    return stored.where(time.isNull() | time.between(literal(first) - margin, literal(last) + margin))
+def event_table(spark: SparkSession, path, time_column: str) -> Table:
+    """A table that grows with the log. It is stored by week, so a batch reads and merges only the weeks it touches."""
+    week = F.floor(F.unix_date(F.to_date(time_column)) / PERIOD_DAYS)
+    return Table(spark, path, period=F.coalesce(week, F.lit(_UNTIMED)))
 
 
-def first_sights(batch: DataFrame, table: Table, time_column: str) -> DataFrame:
-    """The distinct rows of ``batch`` that ``table`` does not hold yet, where null equals null.
+def first_sights(batch: DataFrame, table: Table) -> DataFrame:
+    """The distinct rows of ``batch`` that an ``event_table`` does not hold yet, where null equals null.
 
-    The table is first cut down to the batch's rows, so that a small batch never has it shuffled.
+    The batch's weeks are first cut down to its rows, so that a small batch never has them shuffled.
     """
-    rows = batch.distinct()
+    rows = materialize(batch.distinct(), "arrived")
     if not table.exists():
         return rows
-    return rows.subtract(within_span(table.read(), batch, time_column).select(rows.columns).intersect(rows))
+    return rows.subtract(table.read_near(rows).select(rows.columns).intersect(rows))
+
+
+def relevant(static: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
+    """The rows of a static table that a batch refers to. Unless the batch is large, the table is not shuffled."""
+    return static.join(materialize(batch.select(*keys).distinct(), "batch-keys"), list(keys), "left_semi")
