@@ -1,25 +1,36 @@
-"""Matrix factorisation: rating prediction and recommendation from who rated what."""
+"""Matrix factorisation by alternating least squares, and rating prediction from it."""
 
-import math
-from functools import partial
+from dataclasses import dataclass
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingloom.domain import PAIR, SEED
 from ratingloom.functions import vectors
 from ratingloom.functions.numbers import clip
 from ratingloom.models.biases import fit_biases, pair_totals
-from ratingloom.operators.joins import lookup, top_per_key
-from ratingloom.operators.ordering import with_position
-from ratingloom.runtime import concurrently, keep_parallel, materialize
+from ratingloom.operators.arrays import from_matrix, to_matrix
+from ratingloom.operators.joins import lookup
+from ratingloom.runtime import Passes, materialize
 
-SHARD_ROWS = 1_000_000
 
-_PAIRS_PER_BLOCK = 5_000_000
-_PLACES_PER_ROW = 10_000
+@dataclass(frozen=True)
+class FactorSettings:
+    """Vectors of ``rank`` factors, each held back by ``regularization`` times its number of pairs.
+
+    With a ``confidence``, feedback is implicit (Hu, Koren and Volinsky, 2008): every absent pair
+    counts as a 0 of weight 1, and a given pair weighs that much more.
+    """
+
+    rank: int = 10
+    regularization: float = 0.35
+    sweeps: int = 4
+    confidence: float | None = None
+    seed: int = SEED
 
 
 class Factors(NamedTuple):
@@ -29,101 +40,59 @@ class Factors(NamedTuple):
     books: DataFrame
 
 
-def factorize(pairs: DataFrame, als: ALS, shard_rows: int = SHARD_ROWS) -> Factors:
-    """Run ``als`` on one ``value`` per user and book.
+def starting_factors(settings: FactorSettings) -> Column:
+    """The factors that each ``user_id`` starts from: a seeded hash of the id."""
+    draws = [F.xxhash64(F.lit(settings.seed), F.lit(index), "user_id") / 2.0**63 for index in range(settings.rank)]
+    return F.array([draw * (3 / settings.rank) ** 0.5 for draw in draws])
+
+
+def factorize(pairs: DataFrame, settings: FactorSettings) -> Factors:
+    """Fit the factors to a stored table with one ``value`` per user and book.
 
-    ALS wants 32-bit ids and holds all pairs of one id in one task. So ids are renumbered, and an id
-    with more than ``shard_rows`` pairs is fitted as several shards, whose factors are then combined.
+    An id's normal equations are sums over its pairs, which Spark adds up in parts. So the pairs of a
+    hot user or book are shared among any number of tasks, and it still gets the one exact solution.
     """
-    spark = pairs.sparkSession
-    users, books = concurrently(
-        spark, *[partial(_number_shards, pairs, entity, shard_rows) for entity in ("user", "book")]
-    )
-    edges = _with_shard_number(_with_shard_number(pairs, users, "user"), books, "book")
-    blocks = max(spark.sparkContext.defaultParallelism, math.ceil(pairs.count() / _PAIRS_PER_BLOCK))
-    model = als.copy().setUserCol("user").setItemCol("book").setRatingCol("value").setNumBlocks(blocks).fit(edges)
-    user_factors, book_factors = concurrently(
-        spark,
-        lambda: _combine_shards(users.join(model.userFactors, "id"), "user", als),
-        lambda: _combine_shards(books.join(model.itemFactors, "id"), "book", als),
-    )
-    return Factors(user_factors, book_factors)
-
-
-def _number_shards(pairs: DataFrame, entity: str, shard_rows: int) -> DataFrame:
-    """One row per ``shard`` of each user or book, numbered without gaps in ``id``."""
-    degrees = pairs.groupBy(f"{entity}_id").agg(F.count("*").alias("pairs"))
-    shards = degrees.withColumn("shards", F.ceil(F.col("pairs") / shard_rows))
-    shards = shards.withColumn("shard", F.expr("explode(sequence(0L, shards - 1))"))
-    return with_position(shards, [f"{entity}_id", "shard"], name="id")
-
-
-def _with_shard_number(pairs: DataFrame, shards: DataFrame, entity: str) -> DataFrame:
-    firsts = shards.where("shard = 0").select(f"{entity}_id", "id", "shards")
-    number = F.expr("int(id + pmod(xxhash64(user_id, book_id), shards))")
-    return lookup(pairs, firsts, f"{entity}_id").withColumn(entity, number).drop("id", "shards")
-
-
-def _combine_shards(fitted: DataFrame, entity: str, als: ALS) -> DataFrame:
-    factors = vectors.mean_vector("features", als.getRank())
-    if als.getImplicitPrefs():
-        # Here absent pairs count as zeros, so a shard has learned only its share of the whole.
-        factors = F.transform(factors, lambda factor: factor * F.count("*"))
-    per_id = fitted.groupBy(f"{entity}_id", F.col("pairs").alias(f"{entity}_pairs"))
-    return materialize(per_id.agg(factors.alias(f"{entity}_factors")), f"{entity}-factors")
-
-
-def predict_ratings(
-    history: DataFrame, rows: DataFrame, rank: int = 10, regularization: float = 0.35, sweeps: int = 4, seed: int = SEED
-) -> DataFrame:
+    passes = Passes("factors", keep=2)
+    with_users = pairs.withColumn("user_factors", starting_factors(settings))
+    users = pairs.select("user_id").distinct().withColumn("user_factors", starting_factors(settings))
+    for _ in range(settings.sweeps):
+        books = passes.store(_solve(with_users, users, "book", "user_factors", settings))
+        with_books = lookup(pairs, books.drop("book_pairs"), "book_id")
+        users = passes.store(_solve(with_books, books, "user", "book_factors", settings))
+        with_users = lookup(pairs, users.drop("user_pairs"), "user_id")
+    return Factors(users, books)
+
+
+def _solve(pairs: DataFrame, others: DataFrame, entity: str, given: str, settings: FactorSettings) -> DataFrame:
+    """The best factors for each user or book, where ``pairs`` carry those of the ``others`` in the column ``given``."""
+    rank, regularization, confidence = settings.rank, settings.regularization, settings.confidence
+    cells = combinations_with_replacement(range(rank), 2)
+    products = F.expr(f"array({', '.join(f'sum({given}[{row}] * {given}[{column}])' for row, column in cells)})")
+    targets = F.expr(f"array({', '.join(f'sum(value * {given}[{row}])' for row in range(rank))})")
+    background, pair_weight, target_weight = 0.0, 1.0, 1.0
+    if confidence is not None:
+        background = np.array(others.agg(products).first()[0], float)
+        pair_weight, target_weight = confidence, 1 + confidence
+
+    @F.arrow_udf("array<double>")
+    def solution(products: pa.Array, targets: pa.Array, counts: pa.Array) -> pa.Array:
+        rows, columns = np.triu_indices(rank)
+        systems = np.empty((len(counts), rank, rank))
+        systems[:, rows, columns] = systems[:, columns, rows] = background + pair_weight * to_matrix(products)
+        systems += regularization * counts.to_numpy()[:, None, None] * np.eye(rank)
+        return from_matrix(np.linalg.solve(systems, target_weight * to_matrix(targets)[..., None])[..., 0])
+
+    key, count = f"{entity}_id", f"{entity}_pairs"
+    sums = pairs.groupBy(key).agg(F.count("*").alias(count), products.alias("products"), targets.alias("targets"))
+    return sums.select(key, count, solution("products", "targets", count).alias(f"{entity}_factors"))
+
+
+def predict_ratings(history: DataFrame, rows: DataFrame, settings: FactorSettings = FactorSettings()) -> DataFrame:
     """Add ``prediction`` and ``is_cold`` to ``rows``: user and book biases, plus factors fitted to what these leave."""
     pairs = pair_totals(history)
-    biases = fit_biases(pairs, sweeps)
+    biases = fit_biases(pairs, settings.sweeps)
     residuals = materialize(biases.attach(pairs).selectExpr(*PAIR, "total / ratings - expected AS value"), "residuals")
-    factors = factorize(residuals, ALS(rank=rank, regParam=regularization, maxIter=sweeps, seed=seed))
+    factors = factorize(residuals, settings)
     known = lookup(lookup(biases.attach(rows), factors.books, "book_id"), factors.users, "user_id")
-    interaction = F.coalesce(vectors.dot_of_width("user_factors", "book_factors", rank), F.lit(0.0))
+    interaction = F.coalesce(vectors.dot_of_width("user_factors", "book_factors", settings.rank), F.lit(0.0))
     return known.select(*rows.columns, "is_cold", clip(F.col("expected") + interaction).alias("prediction"))
-
-
-def recommend(
-    history: DataFrame, count: int = 10, shortlist: int = 20, rank: int = 10, sweeps: int = 5, seed: int = SEED
-) -> DataFrame:
-    """For each user of ``history``, ``count`` books that they have not rated, by falling ``preference``.
-
-    Non-negative factors are fitted to who rated what, so each factor stands for a taste. A book's
-    preference is its share of all raters plus the product of the factors. Users are not scored
-    against the whole catalog. Those with the same strongest taste share one ranking of all books,
-    and each user reads down it until ``shortlist`` unrated books are certain, however many they
-    have rated. Those books are then ordered by the user's own preference.
-    """
-    pairs = materialize(history.select(*PAIR).distinct().withColumn("value", F.lit(1.0)), "raters")
-    als = ALS(rank=rank, implicitPrefs=True, nonnegative=True, alpha=5.0, regParam=0.05, maxIter=sweeps, seed=seed)
-    factors = factorize(pairs, als)
-    users = factors.users.withColumn("taste", F.expr("array_position(user_factors, array_max(user_factors))"))
-    rankings = _rank_books_by_taste(users, factors.books, rank)
-
-    readers = users.withColumn("depth", F.col("user_pairs") + max(shortlist, count))
-    runs = readers.withColumn("start", F.expr(f"explode(sequence(1L, depth, {_PLACES_PER_ROW}L))"))
-    positions = F.expr(f"explode(sequence(start, least(depth, start + {_PLACES_PER_ROW - 1})))")
-    places = keep_parallel(runs, "user_id", "start").withColumn("position", positions)
-    reached = materialize(rankings.where(F.col("position") <= readers.agg(F.max("depth")).scalar()), "rankings")
-
-    preference = F.col("popularity") + vectors.dot_of_width("user_factors", "book_factors", rank)
-    # An inner join could broadcast the places, whose size Spark estimates from before they are exploded.
-    scored = lookup(places, reached, ["taste", "position"]).select(*PAIR, preference.alias("preference"))
-    unrated = scored.join(pairs, list(PAIR), "left_anti")
-    best = top_per_key(unrated, "user_id", [F.desc("preference"), "book_id"], count)
-    return best.where("book_id IS NOT NULL").select("user_id", "place", "book_id", "preference")
-
-
-def _rank_books_by_taste(users: DataFrame, books: DataFrame, rank: int) -> DataFrame:
-    """Every book's ``position`` in the preferences of the typical user of each taste."""
-    tastes = users.groupBy("taste").agg(vectors.mean_vector("user_factors", rank).alias("typical"))
-    # There are only ``rank`` tastes, so they fit in one value.
-    books = books.withColumn("tastes", tastes.agg(F.collect_list(F.struct("taste", "typical"))).scalar())
-    popularity = F.col("book_pairs") / users.count()
-    by_taste = books.select("book_id", "book_factors", popularity.alias("popularity"), F.inline("tastes"))
-    appeal = F.col("popularity") + vectors.dot_of_width("typical", "book_factors", rank)
-    rated = by_taste.withColumn("appeal", appeal).drop("typical")
-    return with_position(rated, [F.desc("appeal"), "book_id"], within=["taste"])

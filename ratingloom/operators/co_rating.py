@@ -14,49 +14,67 @@ from ratingloom.functions.numbers import clip, ranking_key
 from ratingloom.operators import arrays
 from ratingloom.operators.history import RatingHistory
 from ratingloom.operators.joins import lookup, matching, top_per_key
+from ratingloom.operators.tiles import tiled_join
 from ratingloom.runtime import concurrently, keep_parallel, materialize
 
 _PRODUCTS_PER_TILE = 8_000_000
 _PRODUCTS_PER_STEP = 1_000_000
+_SHELVES_PER_CHUNK = 64
 _MAX_PARTITIONS = 100_000
 _MASK_BITS = 62
 
+_TILE = ("left_block", "right_block")
+_COUNTS = "book_id bigint, neighbour_id bigint, common_users bigint, busiest bigint, scale double, is_whole boolean"
 
-def book_neighbours(ratings: DataFrame, count: int = 10, min_common: int = 3) -> DataFrame:
+
+def book_neighbours(
+    ratings: DataFrame, count: int = 10, min_common: int = 3, tile_entries: int = 2_000_000
+) -> DataFrame:
     """Each book's ``count`` most similar books, by the cosine between their sets of raters. The result is exact.
 
-    This is a blocked sparse matrix product. Books are hashed into blocks, and a tile of two blocks
-    gets the users who rated in both. A tile sees every common rater of its books, so it hands on
-    only each book's best few, and the pairs within a user's history are never shuffled.
+    This is a blocked sparse matrix product. Books are dealt into blocks of about equal load, and a tile of
+    two blocks gets the users who rated in both. A user's books travel as one shelf per block, so the shuffle
+    is the smaller the more of them share a block, and at worst holds each pair of them once. A tile sees
+    every common rater of its books and hands on only each book's best few. One with over ``tile_entries``
+    books on its shelves is split by user, and the partial counts of its parts are added up.
 
     The ``min_common - 1`` busiest users stay out of the product. They cannot make two books
     neighbours on their own, so it is enough to add them, from a bit mask per book, to the counts
-    that other users bring about. Users with equal rows in a tile are counted beforehand, which
-    shrinks the tiles of very popular books.
+    that other users bring about.
     """
-    pairs = materialize(ratings.select(*PAIR).distinct(), "raters")
-    busiest, blocks = _plan_product(pairs, min(min_common - 1, _MASK_BITS))
-    shelves = _shelves_by_block(pairs, busiest, blocks, min_common)
-    tile_rows = (
-        shelves.toDF("user_id", "left_block", "left")
-        .join(shelves.toDF("user_id", "right_block", "right").hint("merge"), "user_id")
-        .where("left_block < right_block OR (left_block = right_block AND size(left) > 1)")
-        .groupBy("left_block", "right_block", "left", "right")
-        .agg(F.count("*").alias("users"))
-    )
-
-    def search(tile: pa.Table) -> pa.Table:
-        return _best_in_tile(tile, count, min_common)
-
+    parts = tile_parts(materialize(ratings.select(*PAIR).distinct(), "raters"), min_common, tile_entries)
+    found = parts.groupBy(*_TILE, "part").applyInArrow(lambda tile: _count_in_tile(tile, count, min_common), _COUNTS)
+    found = materialize(found, "co-ratings")
+    summed = found.where("NOT is_whole").groupBy("book_id", "neighbour_id", "busiest", "scale")
+    summed = summed.agg(F.sum("common_users").alias("common_users"))
     candidates = (
-        tile_rows.repartition(min(blocks * blocks, _MAX_PARTITIONS), "left_block", "right_block")
-        .groupBy("left_block", "right_block")
-        .applyInArrow(search, "book_id bigint, neighbour_id bigint, common_users bigint, similarity double")
+        summed.unionByName(found.where("is_whole").drop("is_whole"))
+        .withColumn("common_users", F.expr("common_users + busiest"))
+        .where(F.col("common_users") >= min_common)
+        .withColumn("similarity", F.expr("common_users / scale"))
     )
     best = top_per_key(candidates, "book_id", [ranking_key(F.col("similarity")).desc(), "neighbour_id"], count)
     return best.select("book_id", "place", "neighbour_id", "common_users", "similarity")
 
 
+def tile_parts(pairs: DataFrame, min_common: int, tile_entries: int) -> DataFrame:
+    """For each tile, the ``left`` and ``right`` shelves that some ``users`` have, and the ``part`` that takes them.
+
+    The shelves of a heavy user are paired in chunks, by many tasks. Users with equal shelves are counted,
+    which shrinks the tiles of very popular books.
+    """
+    busiest, blocks = _plan_product(pairs, min(min_common - 1, _MASK_BITS))
+    shelves = materialize(_shelves_by_block(pairs, busiest, blocks, min_common), "shelves")
+    sides = [shelves.toDF("user_id", f"{side}_block", side) for side in ("left", "right")]
+    rows = tiled_join(*sides, ["user_id"], _SHELVES_PER_CHUNK)
+    rows = rows.where("left_block < right_block OR (left_block = right_block AND size(left) > 1)")
+    rows = materialize(rows.groupBy(*_TILE, "left", "right").agg(F.count("*").alias("users")), "tile-rows")
+    sizes = rows.groupBy(*_TILE).agg(F.ceil(F.sum(F.size("left") + F.size("right")) / tile_entries).alias("parts"))
+    rows = lookup(rows, materialize(sizes.where("parts > 1"), "large-tiles"), _TILE).fillna({"parts": 1})
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("left", "right"), "parts"))
+    return rows.repartition(min(blocks * blocks, _MAX_PARTITIONS), *_TILE, "part")
+
+
 def _plan_product(pairs: DataFrame, set_aside: int) -> tuple[list[int], int]:
     """The ``set_aside`` busiest users, and the number of blocks that cuts the work of all others into even tiles."""
     degrees = pairs.groupBy("user_id").count()
@@ -71,13 +89,18 @@ def _plan_product(pairs: DataFrame, set_aside: int) -> tuple[list[int], int]:
 
 
 def _shelves_by_block(pairs: DataFrame, busiest: Sequence[int], blocks: int, min_raters: int) -> DataFrame:
-    """Each other user's books per block, with their rater counts and a bit per ``busiest`` user who rated them."""
+    """Each other user's books per block, with their rater counts and a bit per ``busiest`` user who rated them.
+
+    Books are hashed into ``blocks``, except that one with half a block's share of the pairs gets a block of its own.
+    """
     bits = [F.when(F.col("user_id") == user, 1 << place) for place, user in enumerate(busiest)]
     marked = pairs.withColumn("bit", F.coalesce(*bits, F.lit(0)).cast("bigint"))
     books = marked.groupBy("book_id").agg(F.count("*").alias("raters"), F.bit_or("bit").alias("mask"))
     entries = lookup(marked.where("bit = 0"), books.where(F.col("raters") >= min_raters), "book_id", "inner")
+    hashed = F.xxhash64("book_id")
+    block = F.when(F.col("raters") > pairs.count() / blocks / 2, hashed).otherwise(F.pmod(hashed, F.lit(blocks)))
     return (
-        keep_parallel(entries.withColumn("block", F.pmod(F.xxhash64("book_id"), F.lit(blocks))), "user_id", "block")
+        keep_parallel(entries.withColumn("block", block), "user_id", "block")
         .groupBy("user_id", "block")
         .agg(F.sort_array(F.collect_list(F.struct("book_id", "raters", "mask"))).alias("books"))
     )
@@ -120,21 +143,24 @@ def _multiply(left: _Block, right: _Block, users: np.ndarray) -> Iterator[tuple[
         yield cells[starts] >> column_bits, cells[starts] & (1 << column_bits) - 1, common
 
 
-def _best_in_tile(tile: pa.Table, count: int, min_common: int) -> pa.Table:
+def _count_in_tile(tile: pa.Table, count: int, min_common: int) -> pa.Table:
+    """Rows of ``_COUNTS``: each book's best neighbours in a whole tile, or all its neighbours in a part of one."""
     left, right = _Block(tile["left"]), _Block(tile["right"])
-    is_diagonal = tile["left_block"][0] == tile["right_block"][0]
+    is_diagonal, is_whole = tile["left_block"][0] == tile["right_block"][0], tile["parts"][0].as_py() == 1
     found = []
     for a, b, common in _multiply(left, right, tile["users"].to_numpy()):
-        common += np.bitwise_count(left.masks[a] & right.masks[b])
-        enough = (common >= min_common) & ((a != b) | (not is_diagonal))
-        a, b, common = a[enough], b[enough], common[enough]
-        similarity = common / np.sqrt(left.raters[a] * right.raters[b])
+        busiest = np.bitwise_count(left.masks[a] & right.masks[b]).astype(np.int64)
+        wanted = ((common + busiest >= min_common) | (not is_whole)) & ((a != b) | (not is_diagonal))
+        a, b, common, busiest = a[wanted], b[wanted], common[wanted], busiest[wanted]
+        scale = np.sqrt(left.raters[a] * right.raters[b])
+        figures = {"common_users": common, "busiest": busiest, "scale": scale, "is_whole": np.full(len(a), is_whole)}
         directions = [(left.ids[a], right.ids[b]), (right.ids[b], left.ids[a])]
         for book, neighbour in directions[: 1 if is_diagonal else 2]:
-            order = np.lexsort((neighbour, -arrays.ranking_key(similarity), book))
-            best = order[np.arange(len(order)) - np.searchsorted(book[order], book[order]) < count]
-            columns = {"book_id": book, "neighbour_id": neighbour, "common_users": common, "similarity": similarity}
-            found.append(pa.table({name: values[best] for name, values in columns.items()}))
+            rows = pa.table({"book_id": book, "neighbour_id": neighbour, **figures})
+            if is_whole:
+                order = np.lexsort((neighbour, -arrays.ranking_key((common + busiest) / scale), book))
+                rows = rows.take(order[np.arange(len(order)) - np.searchsorted(book[order], book[order]) < count])
+            found.append(rows)
     return pa.concat_tables(found)
 
 

@@ -1,9 +1,12 @@
 """Cutting the comparison of two sets of rows into tiles of bounded size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ratingloom.operators.joins import lookup, row_hash
 from ratingloom.runtime import keep_parallel, materialize
@@ -40,3 +43,19 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], chunk_row
     """An inner join whose result is spread over the tasks even if one key has many rows on both sides."""
     left, right = assign_tiles(left, right, keys, chunk_rows)
     return keep_parallel(left, *keys, *TILE).join(right, [*keys, *TILE]).drop(*TILE)
+
+
+def compare_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    chunk_rows: int,
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """The rows of ``schema`` that ``compare`` gives for every tile that has rows on both sides."""
+    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+    # Spark confuses the sides of a cogroup if they share columns, so each is given its own.
+    sides = [side.toDF(*side.columns) for side in assign_tiles(left, right, keys, chunk_rows)]
+    left, right = (keep_parallel(side, *keys, *TILE).groupBy(*keys, *TILE) for side in sides)
+    return left.cogroup(right).applyInArrow(lambda a, b: compare(a, b) if len(a) and len(b) else nothing, schema)

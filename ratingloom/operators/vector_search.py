@@ -1,155 +1,101 @@
-"""Approximate nearest neighbours by cosine, with an inverted-file index."""
+"""Approximate nearest neighbours by cosine, with an inverted-file index of two levels.
+
+All points are clustered into regions, and each region into cells. The centres are tables that are
+joined to the points in tiles, so nothing limits their number.
+"""
 
-import logging
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingloom.domain import SEED
 from ratingloom.functions import vectors
 from ratingloom.operators.arrays import to_matrix
-from ratingloom.operators.joins import lookup, top_per_key
-from ratingloom.operators.tiles import TILE, assign_tiles
-from ratingloom.runtime import materialize, spread
-
-log = logging.getLogger(__name__)
-
-# These bound what is broadcast: the cell centres, and the books that the search is calibrated on.
-MAX_CELLS = 16_384
-CALIBRATION_BOOKS = 400
+from ratingloom.operators.joins import first_per_key, lookup, matching, top_per_key
+from ratingloom.operators.tiles import compare_tiles
+from ratingloom.runtime import Passes, materialize
 
-_SAMPLE_PER_CELL = 200
 _ROWS_PER_PRODUCT = 512
+_KMEANS_PASSES = 2
 
 
 def nearest_books(
-    embeddings: DataFrame,
-    count: int = 10,
-    recall: float = 0.93,
-    cell_rows: int = 1_500,
-    chunk_rows: int = 20_000,
-    seed: int = SEED,
+    embeddings: DataFrame, count: int = 10, depth: int = 24, chunk_rows: int = 20_000, seed: int = SEED
 ) -> DataFrame:
     """About the ``count`` nearest other books of every book whose ``embedding`` is not all zeros.
 
-    Books are clustered into cells of about ``cell_rows``, and each looks only in the cells nearest to
-    it. How many cells it takes to find ``recall`` of the true neighbours is measured on a sample.
-    Books with equal vectors are searched for once, and crowded cells are cut into tiles.
+    A book looks in the ``depth`` cells nearest to it, among those of its ``depth / 2`` nearest regions.
+    A greater depth finds more of the true neighbours, at a cost in proportion. The numbers of regions, of
+    cells in a region and of books in a cell each grow with the cube root of the number of books.
+    Books with equal vectors are searched for once, and crowded cells are cut into tiles of ``chunk_rows``.
     """
     unit = vectors.unit("embedding").cast("array<float>")
     books = materialize(embeddings.select("book_id", unit.alias("vector")), "unit-vectors").where("vector IS NOT NULL")
     # No list needs more copies of one vector than it has places, plus one for the book itself.
     wanted = count + 1
-    points = materialize(top_per_key(books, "vector", ["book_id"], wanted, "copy_no"), "points")
-
-    routed = _route(points, wanted, recall, cell_rows, seed)
-    seekers, residents = assign_tiles(
-        routed.where("copy_no = 1").select("book_id", "vector", F.explode("cells").alias("cell")),
-        routed.selectExpr("book_id", "vector", "cells[0]").toDF("book_id", "vector", "cell"),
-        ["cell"],
-        chunk_rows,
-    )
-
-    def search(seekers: pa.Table, residents: pa.Table) -> pa.Table:
-        seeker, resident, similarity = _best_matches(
-            to_matrix(seekers["vector"]), to_matrix(residents["vector"]), wanted
-        )
-        columns = [seekers["book_id"].take(seeker), residents["book_id"].take(resident), similarity]
-        return pa.table(columns, names=["seeker_id", "neighbour_id", "similarity"])
-
-    tiles = seekers.groupBy("cell", *TILE).cogroup(residents.groupBy("cell", *TILE))
-    found = tiles.applyInArrow(search, "seeker_id bigint, neighbour_id bigint, similarity double")
-    best = top_per_key(found, "seeker_id", [F.desc("similarity"), "neighbour_id"], wanted)
-    lists = best.groupBy("seeker_id").agg(
-        F.expr("sort_array(collect_list(struct(place, neighbour_id, similarity))) AS near")
-    )
-
-    represented = lookup(books, points.where("copy_no = 1").selectExpr("vector", "book_id AS seeker_id"), "vector")
-    others = f"posexplode(slice(filter(near, entry -> entry.neighbour_id <> book_id), 1, {count})) AS (index, entry)"
+    points = top_per_key(books.toDF("id", "vector"), "vector", ["id"], wanted, "copy_no")
+    points = materialize(points.withColumn("area", F.lit(0).cast("bigint")), "points")
+    size, width = points.agg(F.count("*"), F.max(F.size("vector"))).first()
+    side = math.cbrt(max(size, 1))
+
+    # Every area that is visited has a resident, so visiting ``wanted`` of them fills every list.
+    residents, seekers = points.drop("copy_no"), points.where("copy_no = 1").drop("copy_no")
+    visits = seekers
+    for area_rows, areas in ((2 * side**2, max(depth // 2, wanted)), (2 * side, max(depth, wanted))):
+        centres = _cluster(residents, area_rows, width or 1, chunk_rows, seed)
+        residents = materialize(_move(residents, _nearest(residents, centres, 1, chunk_rows)), "residents")
+        inhabited = matching(centres, residents.selectExpr("area AS id"), "id")
+        visits = materialize(_move(seekers, _nearest(visits, inhabited, areas, chunk_rows)), "visits")
+
+    found = _nearest(visits, residents, wanted, chunk_rows)
+    lists = found.groupBy("id").agg(F.expr("sort_array(collect_list(struct(place, match, similarity))) AS near"))
+    others = f"posexplode(slice(filter(near, entry -> entry.match <> book_id), 1, {count})) AS (index, entry)"
     return (
-        lookup(represented.drop("vector"), lists, "seeker_id")
+        lookup(lookup(books, seekers, "vector").drop("vector"), lists, "id")
         .selectExpr("book_id", others)
-        .selectExpr("book_id", "index + 1 AS place", "entry.neighbour_id", "entry.similarity")
+        .selectExpr("book_id", "index + 1 AS place", "entry.match AS neighbour_id", "entry.similarity")
     )
 
 
-def _best_matches(seekers: np.ndarray, residents: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
-    """The seeker's row, the resident's row and the cosine, for each seeker's ``count`` nearest residents."""
-    count = min(count, len(residents))
+def _nearest(seekers: DataFrame, targets: DataFrame, count: int, chunk_rows: int) -> DataFrame:
+    """For each seeker's ``id``, the ``count`` nearest targets in the areas that it is in, as ``match``."""
+
+    def search(seekers: pa.Table, targets: pa.Table) -> pa.Table:
+        seeker, target, cosine = _best_matches(to_matrix(seekers["vector"]), to_matrix(targets["vector"]), count)
+        return pa.table([seekers["id"].take(seeker), targets["id"].take(target), cosine], ["id", "match", "similarity"])
+
+    found = compare_tiles(seekers, targets, ["area"], chunk_rows, search, "id bigint, match bigint, similarity double")
+    return top_per_key(found, "id", [F.desc("similarity"), "match"], count)
+
+
+def _move(points: DataFrame, nearest: DataFrame) -> DataFrame:
+    """Each point once in the ``area`` of each centre that it was matched with."""
+    return points.drop("area").join(nearest.selectExpr("id", "match AS area"), "id")
+
+
+def _cluster(points: DataFrame, cluster_rows: float, width: int, chunk_rows: int, seed: int) -> DataFrame:
+    """Spherical k-means over all points of each area, with a centre for about every ``cluster_rows`` of them."""
+    draw, passes = F.xxhash64(F.lit(seed), "area", "id") / 2.0**64 + 0.5, Passes("centres")
+    chosen = draw < 1 / cluster_rows
+    centres = passes.store(points.where(chosen).union(first_per_key(points, "area", draw).where(~chosen)))
+    for _ in range(_KMEANS_PASSES):
+        members = points.join(_nearest(points, centres, 1, chunk_rows), "id")
+        means = members.groupBy("match", "area").agg(vectors.mean_vector("vector", width).alias("mean"))
+        direction = F.coalesce(vectors.unit("mean"), "mean").cast("array<float>")
+        centres = passes.store(means.select(F.col("match").alias("id"), direction.alias("vector"), "area"))
+    return centres
+
+
+def _best_matches(seekers: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+    """The seeker's row, the target's row and the cosine, for each seeker's ``count`` nearest targets."""
+    count = min(count, len(targets))
     nearest, cosines = np.empty((len(seekers), count), dtype=np.int64), np.empty((len(seekers), count))
-    for start in range(0, len(seekers) if count else 0, _ROWS_PER_PRODUCT):
+    for start in range(0, len(seekers), _ROWS_PER_PRODUCT):
         rows = slice(start, start + _ROWS_PER_PRODUCT)
-        products = seekers[rows] @ residents.T
+        products = seekers[rows] @ targets.T
         nearest[rows] = np.argpartition(products, -count, axis=1)[:, -count:]
         cosines[rows] = np.take_along_axis(products, nearest[rows], axis=1)
     return np.repeat(np.arange(len(seekers)), count), nearest.ravel(), cosines.ravel().clip(-1, 1)
-
-
-def _remoteness(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """For each point, a figure per centre that orders as the distance to it does."""
-    return np.square(centres).sum(axis=1) - 2 * points @ centres.T
-
-
-def _route(points: DataFrame, wanted: int, recall: float, cell_rows: int, seed: int) -> DataFrame:
-    """Add ``cells``: the cell that a point lives in, followed by the other cells that it searches."""
-    size = points.count()
-    cell_count = min(size // cell_rows, 4 * math.isqrt(size), MAX_CELLS)
-    if cell_count < 2:
-        return points.withColumn("cells", F.array(F.lit(0)))
-
-    sample = points.sample(min(1.0, _SAMPLE_PER_CELL * cell_count / size), seed)
-    clustering = KMeans(k=cell_count, initMode="random", maxIter=6, seed=seed)
-    centres = np.array(clustering.fit(sample.select(array_to_vector("vector").alias("features"))).clusterCenters())
-    depth, populations = _calibrate(points, centres, wanted, recall, seed)
-    log.info("Searching %d of %d cells for each book.", depth, len(centres))
-    index = points.sparkSession.sparkContext.broadcast((centres, populations))
-
-    @F.arrow_udf("array<int>")
-    def nearest_cells(column: pa.Array) -> pa.Array:
-        centres, populations = index.value
-        routes = []
-        for start in range(0, len(column), _ROWS_PER_PRODUCT):
-            order = np.argsort(_remoteness(to_matrix(column.slice(start, _ROWS_PER_PRODUCT)), centres), kind="stable")
-            # A point whose nearest cells are nearly empty goes on until it has met enough others.
-            met = np.cumsum(populations[order], axis=1) - populations[order]
-            searched = (np.arange(len(centres)) < depth) | (met < wanted)
-            offsets = np.concatenate([[0], np.cumsum(searched.sum(axis=1))])
-            routes.append(pa.ListArray.from_arrays(offsets, order[searched].astype(np.int32)))
-        return pa.concat_arrays(routes)
-
-    return materialize(spread(points).withColumn("cells", nearest_cells("vector")), "routes")
-
-
-def _calibrate(points: DataFrame, centres: np.ndarray, wanted: int, recall: float, seed: int) -> tuple[int, np.ndarray]:
-    """How many cells must be searched to reach ``recall``, by an exact search for a few books; and each cell's size."""
-    chosen = points.where("copy_no = 1").orderBy(F.xxhash64(F.lit(seed), "book_id")).limit(CALIBRATION_BOOKS)
-    probes = to_matrix(chosen.select("vector").toArrow()["vector"])
-    shared = points.sparkSession.sparkContext.broadcast((centres, probes))
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centres, probes = shared.value
-        for batch in batches:
-            residents = to_matrix(batch["vector"])
-            steps = np.array_split(residents, math.ceil(len(residents) / _ROWS_PER_PRODUCT))
-            homes = np.concatenate([_remoteness(step, centres).argmin(axis=1) for step in steps])
-            probe, resident, similarity = _best_matches(probes, residents, wanted)
-            cells, sizes = np.unique(homes, return_counts=True)
-            names = ["probe", "cell", "value"]
-            yield pa.record_batch([probe, homes[resident], similarity], names=names)
-            yield pa.record_batch([pa.nulls(len(cells), pa.int64()), cells, sizes.astype(float)], names=names)
-
-    # One scan gives both each probe's matches and, in rows without a probe, the cell sizes.
-    found = materialize(spread(points).mapInArrow(scan, "probe bigint, cell bigint, value double"), "calibration")
-    sizes = found.where("probe IS NULL").groupBy("cell").agg(F.sum("value").alias("size")).toArrow()
-    nearest = top_per_key(found.where("probe IS NOT NULL"), "probe", [F.desc("value")], wanted)
-    truth = nearest.where("place > 1").toArrow()
-    cell_ranks = np.argsort(np.argsort(_remoteness(probes, centres), kind="stable"))
-    depths = cell_ranks[truth["probe"].to_numpy(), truth["cell"].to_numpy()] + 1
-    populations = np.bincount(sizes["cell"].to_numpy(), sizes["size"].to_numpy(), len(centres))
-    return int(np.quantile(depths, recall, method="higher")), populations

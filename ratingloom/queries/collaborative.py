@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingloom.domain import PAIR
-from ratingloom.models import biases, factors
+from ratingloom.models import biases, factors, recommender
 from ratingloom.operators import affinity, co_rating, graphs
 from ratingloom.plans.book_data import BookData
 
@@ -44,4 +44,4 @@ def factor_model_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten books for every user of the train side that they have not rated there."""
-    return factors.recommend(BookData(spark, data_dir).split(authors=False).train)
+    return recommender.recommend(BookData(spark, data_dir).split(authors=False).train)

@@ -111,7 +111,7 @@ def test_neighbour_search_copes_with_many_cells_copies_and_zero_vectors(frame):
     vectors = np.random.default_rng(0).normal(size=(1_500, 12))
     vectors[:500], vectors[500:505] = vectors[0], 0
     books = frame("book_id bigint, embedding array<double>", *enumerate(vectors.tolist()))
-    check_neighbours(vector_search.nearest_books(books, cell_rows=8, chunk_rows=100).toPandas(), pd.DataFrame(vectors))
+    check_neighbours(vector_search.nearest_books(books, chunk_rows=100).toPandas(), pd.DataFrame(vectors))
 
 
 def test_score_intervals_agree_with_plain_resampling(spark, folder):

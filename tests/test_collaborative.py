@@ -4,9 +4,10 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.ml.recommendation import ALS
+from pyspark.sql import functions as F
 
-from ratingloom.models import factors
+from ratingloom.models import factors, recommender
+from ratingloom.models.factors import FactorSettings
 from ratingloom.operators import affinity, co_rating, graphs, near_duplicates, tfidf
 from ratingloom.plans.book_data import BookData
 from ratingloom.queries import collaborative
@@ -64,10 +65,12 @@ def test_components_follow_a_long_shuffled_chain_and_a_star(frame):
     assert rows_of(graphs.connected_components(frame("a bigint, b bigint", *links))) == expected
 
 
-@pytest.mark.parametrize("min_common", [1, 3])
-def test_neighbours_count_users_who_rated_everything(frame, min_common):
-    rated = np.random.default_rng(0).random((120, 60)) < 0.06
-    rated[:4], rated[:, 0] = True, True
+@pytest.mark.parametrize("min_common, tile_entries", [(1, 10**6), (3, 10**6), (3, 80)])
+def test_neighbours_count_heavy_users_and_a_hot_book_in_bounded_tasks(frame, monkeypatch, min_common, tile_entries):
+    monkeypatch.setattr(co_rating, "_SHELVES_PER_CHUNK", 2)
+    chances = np.random.default_rng(0).random((400, 60))
+    rated = chances < 0.06
+    rated[:4], rated[4:14], rated[:, 0] = True, chances[4:14] < 0.9, True
     common = rated.T.astype(int) @ rated
     similarity = common / np.sqrt(np.outer(common.diagonal(), common.diagonal()))
     expected = []
@@ -76,7 +79,9 @@ def test_neighbours_count_users_who_rated_everything(frame, min_common):
         best = sorted(others, key=lambda other: (-round(similarity[book, other], 9), other))[:10]
         expected += [(book, place, other, common[book, other]) for place, other in enumerate(best, start=1)]
     ratings = frame("user_id bigint, book_id bigint", *np.argwhere(rated).tolist())
-    assert rows_of(co_rating.book_neighbours(ratings, min_common=min_common).drop("similarity")) == expected
+    assert rows_of(co_rating.book_neighbours(ratings, 10, min_common, tile_entries).drop("similarity")) == expected
+    parts = co_rating.tile_parts(ratings, min_common, tile_entries).groupBy("left_block", "right_block", "part")
+    assert max(row[-1] for row in parts.agg(F.sum(F.size("left") + F.size("right"))).collect()) < 3 * tile_entries
 
 
 def test_cutting_groups_into_tiles_changes_no_result(spark, odd_dir):
@@ -103,15 +108,46 @@ def test_factor_model_predicts_every_validation_rating(spark, folder, small_dir)
         assert rmse(found.prediction - found.rating) <= 0.9 * rmse(train.rating.mean() - found.rating)
 
 
-def test_sharded_factors_still_recover_a_low_rank_matrix(frame):
+@pytest.mark.parametrize("confidence", [None, 5.0])
+def test_factors_are_the_exact_solutions_however_a_hot_id_is_split(frame, confidence):
     generator = np.random.default_rng(0)
-    matrix = generator.normal(size=(200, 2)) @ generator.normal(size=(2, 12))
-    pairs = frame(
-        "user_id bigint, book_id bigint, value double", *[(2**40 + u, b, v) for (u, b), v in np.ndenumerate(matrix)]
-    )
-    fitted = factors.factorize(pairs, ALS(rank=2, regParam=0.01, maxIter=8, seed=1), shard_rows=70)
+    given = generator.random((60, 12)) < 0.3
+    given[0], given[:, 0] = True, True
+    values = given * (1.0 if confidence else generator.normal(size=given.shape))
+    cells = [(2**40 + user, book, values[user, book]) for user, book in np.argwhere(given).tolist()]
+    pairs = frame("user_id bigint, book_id bigint, value double", *cells)
+    settings = FactorSettings(rank=3, regularization=0.1, sweeps=2, confidence=confidence)
+
+    def solve(others, given, values):
+        weights = 1 + confidence * given if confidence else given
+        systems = [others.T * row @ others + 0.1 * count * np.eye(3) for row, count in zip(weights, given.sum(axis=1))]
+        return np.linalg.solve(systems, (weights * values @ others)[..., None])[..., 0]
+
+    starts = pairs.select("user_id", factors.starting_factors(settings)).distinct()
+    users = np.array([row[1] for row in rows_of(starts)])
+    for _ in range(2):
+        books = solve(users, given.T, values.T)
+        users = solve(books, given, values)
+    for divided in (pairs.coalesce(1), pairs.repartition(7)):
+        for side, expected in zip(factors.factorize(divided, settings), (users, books)):
+            np.testing.assert_allclose([row[-1] for row in rows_of(side)], expected, atol=1e-9)
+
+
+@pytest.mark.parametrize("block_rows", [2_000, 16])
+def test_recommendations_are_the_best_of_the_whole_catalog(frame, block_rows):
+    generator = np.random.default_rng(1)
+    rated = generator.random((80, 120)) < 0.6 * generator.random(120) ** 3
+    rated[0], rated[1, 4:], rated[:, 0] = True, True, True
+    pairs = frame("user_id bigint, book_id bigint", *np.argwhere(rated).tolist()).withColumn("value", F.lit(1.0))
+    fitted = factors.factorize(pairs, FactorSettings(regularization=0.05, sweeps=2, confidence=5.0))
     users, books = (np.array([row[-1] for row in rows_of(side)]) for side in fitted)
-    assert rmse(users @ books.T - matrix) < 0.1 * rmse(matrix)
+    preference = users @ books.T + rated.mean(axis=0)
+    expected = [
+        (user, place, book)
+        for user in range(80)
+        for place, book in enumerate([book for book in np.argsort(-preference[user]) if not rated[user, book]][:10], 1)
+    ]
+    assert rows_of(recommender.best_unrated(fitted, pairs, block_rows=block_rows).drop("preference")) == expected
 
 
 def test_recommendations_are_unrated_personal_and_useful(spark, folder, small_dir):
