@@ -1,11 +1,13 @@
 """Learning how to weigh prediction files in a blend."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingloom.domain import PAIR, STAGES
-from ratingloom.errors import DataError
+from ratingloom.errors import DataError, JobError
 from ratingloom.operators.joins import matching
 from ratingloom.operators.submissions import (
     first_predictions,
@@ -14,9 +16,7 @@ from ratingloom.operators.submissions import (
     restore_predictions,
     truth_rows,
 )
-from ratingloom.runtime import report_table
-
-MAX_BLENDED_FILES = 1_000
+from ratingloom.runtime import keep_parallel, report_table
 
 
 def stack_files(submissions: DataFrame, solution: DataFrame, test_pairs: DataFrame, fill: float | None) -> DataFrame:
@@ -26,24 +26,22 @@ def stack_files(submissions: DataFrame, solution: DataFrame, test_pairs: DataFra
     reduces those to their mean products, one figure per two files, from which the weights follow.
     """
     files = number_files(submissions)
-    names = [row.file_name for row in files.orderBy("file_no").take(MAX_BLENDED_FILES + 1)]
-    if len(names) > MAX_BLENDED_FILES:
-        raise DataError(f"A blend of more than {MAX_BLENDED_FILES} files has too many weights to solve for.")
+    names = [row.file_name for row in files.orderBy("file_no").collect()]
     truth = matching(truth_rows(solution), test_pairs, PAIR).groupBy(*PAIR, "stage", "rating").count()
     lines = restore_predictions(for_each_file(truth, files), first_predictions(submissions), fill, by=["file_name"])
-    errors = lines.groupBy(*truth.columns).agg(
+    errors = keep_parallel(lines, *PAIR).groupBy(*truth.columns).agg(
         F.expr("sort_array(collect_list(struct(file_name, rating_predict - rating AS error))).error AS errors")
     )
-    products = ", ".join(f"sum(count * error * errors[{other}]) / sum(count)" for other in range(len(names)))
     moments = (
-        errors.select("*", F.posexplode("errors").alias("file", "error"))
-        .groupBy("stage", "file")
-        .agg(F.expr(f"array({products}) AS products"), F.expr("every(error IS NOT NULL) AS is_complete"))
-        .collect()
+        errors.selectExpr("stage", "count", "errors", "posexplode(errors) AS (file_a, error_a)")
+        .selectExpr("* EXCEPT (errors)", "posexplode(slice(errors, 1, file_a + 1)) AS (file_b, error_b)")
+        .groupBy("stage", "file_a", "file_b")
+        .agg(F.expr("IF(every(error_a IS NOT NULL), sum(count * error_a * error_b) / sum(count), NULL) AS product"))
+        .toArrow()
     )
-    if not all(row.is_complete for row in moments):
+    if moments["product"].null_count:
         raise DataError("Some predictions are missing, and there is no training rating to fill them with.")
-    public, private = (np.array([row.products for row in sorted(moments) if row.stage == stage]) for stage in STAGES)
+    public, private = (_symmetric(moments.filter(pc.field("stage") == stage), len(names)) for stage in STAGES)
     if not len(public):
         raise DataError("There is no public rating with predictions to learn the weights from.")
 
@@ -55,21 +53,30 @@ def stack_files(submissions: DataFrame, solution: DataFrame, test_pairs: DataFra
     )
 
 
-def simplex_least_squares(products: np.ndarray, tolerance: float = 1e-10, max_steps: int = 200_000) -> np.ndarray:
+def _symmetric(moments: pa.Table, files: int) -> np.ndarray:
+    """The matrix of which ``moments`` holds one triangle; it is empty if they are."""
+    matrix = np.zeros((files, files) if len(moments) else (0, 0))
+    rows, columns = moments["file_a"].to_numpy(), moments["file_b"].to_numpy()
+    matrix[rows, columns] = matrix[columns, rows] = moments["product"].to_numpy()
+    return matrix
+
+
+def simplex_least_squares(products: np.ndarray, tolerance: float = 1e-10, max_steps: int = 2_000_000) -> np.ndarray:
     """Minimise ``w @ products @ w`` over non-negative weights that sum to 1.
 
     Each step moves the best amount of weight from the worst file in use to the best file.
     """
     weights = np.zeros(len(products))
     weights[np.argmin(np.diag(products))] = 1
+    slope = products @ weights
     for _ in range(max_steps):
-        slope = products @ weights
         gaining, losing = np.argmin(slope), np.argmax(np.where(weights > 0, slope, -np.inf))
         gap = slope[losing] - slope[gaining]
         if gap <= tolerance:
-            break
+            return weights
         curvature = products[gaining, gaining] + products[losing, losing] - 2 * products[gaining, losing]
         moved = gap / curvature if curvature * weights[losing] > gap else weights[losing]
         weights[gaining] += moved
         weights[losing] -= moved
-    return weights
+        slope += moved * (products[gaining] - products[losing])
+    raise JobError(f"The blending weights have not converged after {max_steps} steps.")

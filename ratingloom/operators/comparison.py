@@ -1,11 +1,8 @@
 """Telling submissions apart: how closely they agree, and how much of a score is chance."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingloom.domain import PAIR, SEED
@@ -16,78 +13,30 @@ from ratingloom.runtime import keep_parallel
 
 _ERRORS_PER_SHARD = 10_000
 
-_MOMENTS = (
-    "file_a string, file_b string, pairs bigint, equal bigint, squared_gap double, co_moment double, "
-    "mean_a double, moment_a double, low_a double, high_a double, "
-    "mean_b double, moment_b double, low_b double, high_b double"
-)
-
 
 def file_agreement(predictions: DataFrame) -> DataFrame:
     """Compare every two files on the pairs that both predict: equal values, RMS difference and correlation.
 
-    ``predictions`` has one value per file and pair. The files are not joined to each other. Each
-    batch of pairs is a matrix with a row per file, which yields one small summary per two files.
-    """
-    entry = F.struct("file_name", clip(F.col("prediction")).alias("value"))
-    per_pair = predictions.groupBy(*PAIR).agg(F.collect_list(entry).alias("entries")).select("entries")
-    batches = per_pair.mapInArrow(_batch_moments, _MOMENTS)
-
-    same_files = Window.partitionBy("file_a", "file_b")
-    all_pairs = F.sum("pairs").over(same_files)
-    overall = {side: F.sum(F.expr(f"pairs * mean_{side}")).over(same_files) / all_pairs for side in "ab"}
-    # A batch's moments are about its own means; the drift terms move them to the overall means.
-    correlation = """
-        IF(min(low_a) < max(high_a) AND min(low_b) < max(high_b),
-           try_divide(sum(co_moment + pairs * drift_a * drift_b),
-                      sqrt(sum(moment_a + pairs * drift_a * drift_a) * sum(moment_b + pairs * drift_b * drift_b))),
-           NULL)
+    ``predictions`` has one value per file and pair. The files are not joined to each other. Each pair's
+    values are gathered once, and their combinations are aggregated in the task that makes them.
     """
+    entry = F.struct("file_name", clip(F.col("prediction")))
+    per_pair = predictions.groupBy(*PAIR).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    both_vary = "min(a) < max(a) AND min(b) < max(b)"
     return (
-        batches.withColumns({f"drift_{side}": F.col(f"mean_{side}") - mean for side, mean in overall.items()})
+        per_pair.selectExpr("entries", "inline(entries) AS (file_a, a)")
+        .selectExpr("file_a", "a", "inline(entries) AS (file_b, b)")
+        .where("file_a < file_b")
         .groupBy("file_a", "file_b")
         .agg(
-            F.sum("pairs").alias("common_pairs"),
-            F.sum("equal").alias("equal_pairs"),
-            F.sqrt(F.sum("squared_gap") / F.sum("pairs")).alias("rms_difference"),
-            F.expr(correlation).alias("correlation"),
+            F.expr("count(*) AS common_pairs"),
+            F.expr("count_if(a = b) AS equal_pairs"),
+            F.expr("sqrt(avg(pow(a - b, 2))) AS rms_difference"),
+            F.expr(f"IF({both_vary}, try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b)), NULL) AS correlation"),
         )
     )
 
 
-def _batch_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        entries = batch["entries"].flatten()
-        names = entries.field("file_name").unique().sort()
-        values = np.full((len(names), len(batch)), np.nan)
-        file_numbers = pc.index_in(entries.field("file_name"), names).to_numpy()
-        values[file_numbers, pc.list_parent_indices(batch["entries"]).to_numpy()] = entries.field("value").to_numpy()
-
-        for first, own in enumerate(values):
-            shared = ~np.isnan(values[first + 1 :] - own)
-            partners = np.flatnonzero(shared.any(axis=1))
-            shared, theirs = shared[partners], values[first + 1 + partners]
-            sides, deviations = {}, []
-            for side, matrix in zip("ab", (np.broadcast_to(own, theirs.shape), theirs)):
-                mean = matrix.sum(axis=1, where=shared) / shared.sum(axis=1)
-                deviations.append(np.where(shared, matrix - mean[:, None], 0))
-                sides[f"mean_{side}"] = mean
-                sides[f"moment_{side}"] = np.square(deviations[-1]).sum(axis=1)
-                sides[f"low_{side}"] = matrix.min(axis=1, where=shared, initial=np.inf)
-                sides[f"high_{side}"] = matrix.max(axis=1, where=shared, initial=-np.inf)
-            yield pa.record_batch(
-                {
-                    "file_a": pa.repeat(names[first], len(partners)),
-                    "file_b": names.take(first + 1 + partners),
-                    "pairs": shared.sum(axis=1),
-                    "equal": (theirs == own).sum(axis=1),
-                    "squared_gap": np.square(theirs - own).sum(axis=1, where=shared),
-                    "co_moment": (deviations[0] * deviations[1]).sum(axis=1),
-                    **sides,
-                }
-            )
-
-
 def score_intervals(matches: DataFrame, resamples: int = 400, confidence: float = 0.95, seed: int = SEED) -> DataFrame:
     """Each file's score per stage, with a bootstrap interval.
 

@@ -102,7 +102,8 @@ def backtest(ratings: DataFrame, cuts: Mapping[int, datetime | None]) -> DataFra
     """Judge five mean-based predictors between successive cuts, each time with all history up to the cut.
 
     ``cuts`` maps the percent that names a fold to its cut, in ascending order. One aggregation per
-    entity gives its means as of every cut, so more folds add columns but no shuffles.
+    entity gives its means as of every cut, so more folds add columns but no shuffles. A fold without
+    history, or without ratings to judge, has no rows.
     """
     time = F.col("event_time")
     limits = [literal(cut).cast("timestamp_ntz") for cut in cuts.values()]
@@ -110,6 +111,7 @@ def backtest(ratings: DataFrame, cuts: Mapping[int, datetime | None]) -> DataFra
     fold = F.coalesce(*[F.when(time > limit, number) for number, limit in reversed(list(enumerate(limits)))])
 
     judged = ratings.where(time > limits[0]).withColumns({"fold": fold, "overall_means": ratings.agg(means).scalar()})
+    judged = judged.where("overall_means[fold] IS NOT NULL")
     predictors = {"overall": "overall_means[fold]"}
     for entity in ENTITIES:
         judged = lookup(judged, ratings.groupBy(f"{entity}_id").agg(means.alias(f"{entity}_means")), f"{entity}_id")
