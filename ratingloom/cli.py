@@ -10,12 +10,15 @@ from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
+from ratingloom.domain import SEED, TRAIN_RATIO
 from ratingloom.errors import JobError
 from ratingloom.models.boosting import Budget
 from ratingloom.models.language_model import onnx_encoder
 from ratingloom.operators import checks
+from ratingloom.operators.tfidf import TfidfSettings
 from ratingloom.plans import evaluation
 from ratingloom.plans.book_data import BookData
+from ratingloom.plans.training import TrainingSettings
 from ratingloom.plans.workflow import STAGES, Workflow
 from ratingloom.queries.registry import named_queries
 from ratingloom.runtime import build_session, materialize
@@ -46,15 +49,16 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="prepare, train, predict and validate, skipping finished stages")
     run.add_argument("--data", required=True, help="folder of the input tables, as Parquet or header CSV")
     run.add_argument("--workdir", required=True, help="folder for the feature table, model, submission and report")
-    run.add_argument("--stage", action="append", choices=list(STAGES), help="run only this stage; may be repeated")
-    run.add_argument("--force", action="store_true", help="run finished stages again, as after the inputs changed")
-    run.add_argument("--single-file", action="store_true", help="write the submission as one part file")
+    run.add_argument("--stage", action="append", choices=STAGES, help="run only this stage; may be repeated")
+    run.add_argument("--force", action="store_true", help="run finished stages again, though nothing has changed")
+    run.add_argument("--keep-test-columns", action="store_true", help="keep extra test columns in the submission")
+    run.add_argument("--seed", type=int, default=SEED, help="of the tuning sample and every fit")
+    run.add_argument("--ratio", type=_ratio, default=TRAIN_RATIO, help="share of the reads to train on")
+    run.add_argument("--leak-free", action="store_true", help="train on point-in-time features")
     run.add_argument("--language-model", nargs=2, metavar=("ONNX", "TOKENIZER"), help="embed texts with this model")
     run.add_argument("--embedding-width", type=int, default=768, help="values per token of the language model")
-    for limit in fields(Budget):
-        run.add_argument(
-            f"--{limit.name.replace('_', '-')}", type=limit.type, default=limit.default, help="%(default)s"
-        )
+    _add_options(run, "TF-IDF vocabulary", TfidfSettings())
+    _add_options(run, "training budget", Budget.default())
     run.set_defaults(action=_run)
 
     validate = commands.add_parser("validate", help="check a submission against the test file")
@@ -74,17 +78,40 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument(
         "--output", help="write the result to this new folder as Parquet instead of showing its first rows"
     )
+    _add_options(query, "training budget", Budget.default())
     query.set_defaults(action=_query)
 
     commands.add_parser("list", help="list the named queries")
     return parser
 
 
+def _ratio(text: str) -> float:
+    return TrainingSettings(ratio=float(text)).ratio
+
+
+def _add_options(parser: argparse.ArgumentParser, title: str, defaults) -> None:
+    """Offer each field of the dataclass instance ``defaults`` as an option."""
+    group = parser.add_argument_group(title)
+    for field in fields(defaults):
+        flag, default = f"--{field.name.replace('_', '-')}", getattr(defaults, field.name)
+        group.add_argument(flag, type=type(field.default), default=default, help="%(default)s")
+
+
+def _from_options(kind: type, args: argparse.Namespace):
+    return kind(**{field.name: getattr(args, field.name) for field in fields(kind)})
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    budget = Budget(**{limit.name: getattr(args, limit.name) for limit in fields(Budget)})
-    encoder = onnx_encoder(spark, *args.language_model, args.embedding_width) if args.language_model else None
-    workflow = Workflow(BookData(spark, args.data), args.workdir, budget, encoder, args.single_file)
-    for result in workflow.run(args.stage or list(STAGES), args.force):
+    workflow = Workflow(
+        BookData(spark, args.data),
+        args.workdir,
+        _from_options(Budget, args),
+        onnx_encoder(spark, *args.language_model, args.embedding_width) if args.language_model else None,
+        _from_options(TfidfSettings, args),
+        TrainingSettings(args.seed, args.ratio, leak_free=args.leak_free),
+        args.keep_test_columns,
+    )
+    for result in workflow.run(args.stage or STAGES, args.force):
         print(json.dumps(result._asdict()))
 
 
@@ -100,7 +127,8 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     query = named_queries()[args.name]
-    options = {"workdir": args.workdir} if "workdir" in inspect.signature(query).parameters else {}
+    offered = {"workdir": args.workdir, "budget": _from_options(Budget, args)}
+    options = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
     result = query(spark, args.data, **options)
     if args.output:
         result.write.parquet(args.output)

@@ -17,5 +17,9 @@ class DataError(JobError, ValueError):
     """The rows of an input cannot support the job, as when one side of a split is empty."""
 
 
+class MalformedCsvError(DataError):
+    """A CSV file has a record with more fields than its header, or broken quoting."""
+
+
 class RuleViolation(DataError):
     """A file broke a data-quality rule in strict mode."""

@@ -1,39 +1,54 @@
 """Gradient-boosted regression trees on MLlib, with early stopping by patience and a search over settings."""
 
+import json
 import logging
 import math
+import os
 import random
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratingloom.domain import SEED
 from ratingloom.errors import DataError
-from ratingloom.operators.sampling import RATING_IDENTITY
+from ratingloom.operators.joins import Layout
 from ratingloom.runtime import concurrently
 
 log = logging.getLogger(__name__)
 
+BUDGET_VARIABLE = "RATINGLOOM_BUDGET"
+
+_TREES_PER_RESIDUAL = 32
 _MIN_PARTITION_ROWS = 10_000
 _MAX_PARTITION_ROWS = 250_000
 
 
 @dataclass(frozen=True)
 class Budget:
-    """How much work training may take. The defaults are a full production run."""
+    """How much work training may take. The defaults are a full production run.
+
+    ``rounds`` limits the final fit of the main model, and ``history_rounds`` that of the history model.
+    """
 
     trials: int = 50
     trial_rounds: int = 1_000
     rounds: int = 3_000
+    history_rounds: int = 3_000
     patience: int = 100
     sample_fraction: float = 0.2
     parallel_trials: int = 4
 
+    @classmethod
+    def default(cls) -> Self:
+        """The full budget, but for the fields that a JSON object in the variable ``RATINGLOOM_BUDGET`` sets."""
+        return cls(**json.loads(os.environ.get(BUDGET_VARIABLE, "{}")))
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -48,7 +63,7 @@ class TreeSettings:
     def estimator(self, rounds: int, seed: int) -> GBTRegressor:
         # MLlib fits each tree to the gradient of the squared loss, which is twice the residual.
         return GBTRegressor(
-            labelCol="rating",
+            labelCol="residual",
             lossType="squared",
             maxIter=rounds,
             maxDepth=self.depth,
@@ -60,10 +75,44 @@ class TreeSettings:
         )
 
 
+class Ensemble(NamedTuple):
+    """The JVM objects of some trees over ``width`` features, and their ``weights``."""
+
+    trees: tuple = ()
+    weights: tuple[float, ...] = ()
+    width: int = 0
+
+    @classmethod
+    def of(cls, model: GBTRegressionModel, first_weight: float) -> Self:
+        return cls(tuple(model._java_obj.trees()), (first_weight, *model.treeWeights[1:]), model.numFeatures)
+
+    def then(self, other: Self) -> Self:
+        return other._replace(trees=self.trees + other.trees, weights=self.weights + other.weights)
+
+    def model(self, size: int | None = None) -> GBTRegressionModel:
+        """The first ``size`` trees as a model, which only the JVM's API can put together."""
+        jvm, wrapper = SparkSession.active()._jvm, GBTRegressionModel
+        regression = jvm.org.apache.spark.ml.regression
+        trees = wrapper._new_java_array(self.trees[:size], regression.DecisionTreeRegressionModel)
+        weights = wrapper._new_java_array(self.weights[:size], jvm.double)
+        return wrapper(regression.GBTRegressionModel("boosted", trees, weights, self.width))
+
+    def subtracted_from(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with what these trees predict taken off their ``residual``."""
+        if not self.trees:
+            return rows
+        return self.model().transform(rows).selectExpr("features", "residual - prediction AS residual")
+
+    def rmse_by_tree(self, rows: DataFrame, target: str) -> list[float]:
+        """The unclipped RMSE against the column ``target`` after each tree, from one pass."""
+        labelled = rows.select("features", F.col(target).alias("label"))
+        return [math.sqrt(loss) for loss in self.model().evaluateEachIteration(labelled, "squared")]
+
+
 class BoostedTrees(NamedTuple):
-    """All trees that were grown, and the validation RMSE after each round up to the stop."""
+    """All trees, of which the last are one per round, and the validation RMSE after each round."""
 
-    grown: GBTRegressionModel
+    grown: Ensemble
     validation_rmse: list[float]
 
     @property
@@ -71,10 +120,12 @@ class BoostedTrees(NamedTuple):
         return self.validation_rmse.index(min(self.validation_rmse)) + 1
 
     def best_model(self) -> GBTRegressionModel:
-        """The model as of its best round. The Python API cannot shorten an ensemble, so its JVM constructor is used."""
-        grown, kept = self.grown._java_obj, slice(self.best_round)
-        parts = grown.uid(), grown.trees()[kept], grown.treeWeights()[kept], grown.numFeatures()
-        return GBTRegressionModel(self.grown._new_java_obj("org.apache.spark.ml.regression.GBTRegressionModel", *parts))
+        """The model as of its best round."""
+        return self.grown.model(len(self.grown.trees) - len(self.validation_rmse) + self.best_round)
+
+    def rmse_by_round(self, rows: DataFrame) -> list[float]:
+        """The unclipped RMSE on ``rows`` after each round."""
+        return self.grown.rmse_by_tree(rows, "rating")[-len(self.validation_rmse) :]
 
 
 class Trial(NamedTuple):
@@ -83,58 +134,68 @@ class Trial(NamedTuple):
     validation_rmse: float
 
 
-@contextmanager
-def training_set(assembled: DataFrame, size: int) -> Iterator[DataFrame]:
-    """Cache about ``size`` ratings with their ``features`` for the many passes of boosting.
+def layout_for(drawn: DataFrame) -> Layout:
+    """How to lay out ratings by their ``draw`` for boosting.
 
-    The rows are laid out by their ``draw``. MLlib samples by position, so this makes a fit independent
-    of how the input happened to be ordered.
+    MLlib samples by position, so this makes a fit independent of how the input happened to be ordered.
     """
-    if not size:
+    if not (size := drawn.count()):
         raise DataError("There are too few ratings to train on.")
-    cores = assembled.sparkSession.sparkContext.defaultParallelism
+    cores = drawn.sparkSession.sparkContext.defaultParallelism
     waves = math.ceil(size / cores / _MAX_PARTITION_ROWS)
-    partitions = max(1, min(cores * waves, math.ceil(size / _MIN_PARTITION_ROWS)))
-    laid_out = assembled.repartition(partitions, "draw").sortWithinPartitions("draw")
-    cached = laid_out.select("features", *RATING_IDENTITY).persist()
-    try:
-        yield cached
-    finally:
-        cached.unpersist()
+    return Layout(min(cores * waves, math.ceil(size / _MIN_PARTITION_ROWS)), "draw")
 
 
-def rmse_by_round(model: GBTRegressionModel, rows: DataFrame) -> list[float]:
-    """The unclipped RMSE on ``rows`` after each round, from one pass."""
-    return [math.sqrt(loss) for loss in model.evaluateEachIteration(rows, "squared")]
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the many passes of boosting."""
+    rows = rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
 
 
-def stopping_round(errors: Sequence[float], patience: int) -> int | None:
-    """The round, from 1, at which ``patience`` rounds in a row have brought no lower error; None if there is none."""
-    best = 0
-    for index, error in enumerate(errors):
-        if error < errors[best]:
-            best = index
-        elif index - best >= patience:
-            return index + 1
-    return None
+def rounds_to_go(errors: Sequence[float], patience: int) -> int:
+    """How many more rounds it takes at least until ``patience`` in a row have brought no lower error."""
+    best_round = errors.index(min(errors)) + 1 if errors else 1
+    return best_round + patience - len(errors)
 
 
 def fit_trees(
-    train: DataFrame, validation: DataFrame, settings: TreeSettings, max_rounds: int, patience: int, seed: int = SEED
+    train: DataFrame,
+    validation: DataFrame,
+    settings: TreeSettings,
+    max_rounds: int,
+    patience: int,
+    seed: int = SEED,
+    from_mean: bool = False,
 ) -> BoostedTrees:
     """Boost until the validation error has not fallen for ``patience`` rounds, or for ``max_rounds``.
 
-    MLlib can neither wait out bad rounds nor continue a model. So the fit is repeated with at least
-    twice the rounds until the stop is reached, which at most doubles the work of the last fit.
+    MLlib can neither wait out bad rounds nor continue a model. So trees are grown in runs, each fitted to the
+    residuals of those before it and just as long as is certain to be needed. No tree is grown twice or in vain.
+
+    MLlib starts a run from a whole tree instead of a shrunken one. The first run keeps that as its starting point.
+    In later runs it is shrunk afterwards, which leaves the rest of what it found to the next run. ``from_mean``
+    starts at the mean rating and shrinks every tree in turn; that takes a run per tree, which suits few features.
     """
-    rounds = min(max_rounds, 2 * patience)
-    while True:
-        model = settings.estimator(rounds, seed).fit(train)
-        errors = rmse_by_round(model, validation)
-        stop = stopping_round(errors, patience)
-        if stop or rounds == max_rounds:
-            return BoostedTrees(model, errors[:stop])
-        rounds = 2 * rounds if 4 * rounds <= max_rounds else max_rounds
+    sides = [rows.selectExpr("features", "rating AS residual") for rows in (train, validation)]
+    start = Ensemble.of(TreeSettings(depth=0).estimator(1, seed).fit(sides[0]), 1.0) if from_mean else Ensemble()
+    grown, unsubtracted, errors = start, start, []
+    with ExitStack() as caches:
+        while rounds := min(rounds_to_go(errors, patience), max_rounds - len(errors), 1 if from_mean else max_rounds):
+            residuals = [unsubtracted.subtracted_from(rows) for rows in sides]
+            if len(unsubtracted.trees) >= _TREES_PER_RESIDUAL:
+                with caches.pop_all():
+                    sides = residuals = [caches.enter_context(cached(rows)) for rows in residuals]
+                    concurrently(train.sparkSession, *[rows.count for rows in sides])
+                unsubtracted = Ensemble()
+            fitted = settings.estimator(rounds, seed + len(errors)).fit(residuals[0])
+            run = Ensemble.of(fitted, settings.learning_rate if grown.trees else 1.0)
+            errors += run.rmse_by_tree(residuals[1], "residual")
+            grown, unsubtracted = grown.then(run), unsubtracted.then(run)
+    return BoostedTrees(grown, errors)
 
 
 def propose_settings(count: int, seed: int = SEED) -> list[TreeSettings]:

@@ -4,7 +4,7 @@ Every check reports all of its rules for every file, as rows of ``file_name``, `
 ``rule``, ``violations`` and ``passed``. ``enforce`` turns a report into a failure.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from ratingloom.errors import RuleViolation
 from ratingloom.functions import cells
 from ratingloom.operators.joins import first_per_key, lookup, top_per_key
 from ratingloom.operators.ordering import with_position
-from ratingloom.operators.submissions import for_each_file, number_files, off_scale, with_number
+from ratingloom.operators.submissions import for_each_file, number_files, off_scale, truth_rows, with_number
 from ratingloom.runtime import concurrently, materialize
 from ratingloom.sources.schemas import require_columns
 
@@ -37,31 +37,100 @@ def _report(per_file: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     return per_file.select("file_name", F.inline(F.array(entries))).withColumn("passed", F.expr("violations = 0"))
 
 
-def enforce(report: DataFrame) -> None:
-    """Strict mode: fail at the first broken rule of ``report``."""
-    broken = report.where("NOT passed").orderBy("file_name", "rule_no").first()
-    if broken:
-        raise RuleViolation(f"{broken.file_name} breaks the rule '{broken.rule}' {broken.violations} time(s).")
+def enforce(report: DataFrame, details: Callable[[str, str], str] | None = None) -> None:
+    """Strict mode: fail at the first broken rule of ``report``; ``details`` may add to that for a file and rule."""
+    if broken := report.where("NOT passed").orderBy("file_name", "rule_no").first():
+        message = f"{broken.file_name} breaks the rule '{broken.rule}' {broken.violations} time(s)."
+        raise RuleViolation(message + (details(broken.file_name, broken.rule) if details else ""))
+
+
+def _line_rules() -> dict[str, Column]:
+    """Whether a solution's line, with its rating read as ``number``, breaks each rule that it can break alone."""
+    stage = cells.to_text(F.col("stage"))
+    return {
+        "numeric": F.col("is_non_numeric"),
+        "missing": F.col("is_missing"),
+        "range": off_scale("number"),
+        "stage_missing": stage.isNull(),
+        "stage_value": ~stage.isin(*STAGES),
+    }
 
 
 def check_solutions(solutions: DataFrame) -> DataFrame:
     """The rules that a file of true ratings must meet before anything is scored against it."""
     require_columns(solutions, SOLUTION_COLUMNS, "The solution")
-    stage = cells.to_text(F.col("stage"))
     rules = {
         "duplicates": F.count("*") - F.count_distinct(pair_key()),
-        "numeric": F.count_if("is_non_numeric"),
-        "missing": F.count_if("is_missing"),
-        "range": F.count_if(off_scale("number")),
-        "stage_missing": F.count_if(stage.isNull()),
-        "stage_value": F.count_if(~stage.isin(*STAGES)),
-        **{f"has_{name}": F.count_if(stage == name) == 0 for name in STAGES},
+        **{rule: F.count_if(broken) for rule, broken in _line_rules().items()},
+        **{f"has_{name}": F.count_if(F.col("stage") == name) == 0 for name in STAGES},
     }
     lines = with_number(solutions, "rating", "number")
     counts = lines.groupBy("file_name").agg(*[count.alias(rule) for rule, count in rules.items()])
     return _report(counts, {rule: F.col(rule) for rule in rules})
 
 
+def _marking(rows: DataFrame, examples: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``is_example``: whether a row's ``keys`` are among those of ``examples``."""
+    return lookup(rows, examples.select(*keys, F.lit(True).alias("is_example")), keys).fillna({"is_example": False})
+
+
+def solution_violations(solutions: DataFrame, examples: int = 5) -> DataFrame:
+    """Each distinct line under each rule that it breaks, with its ``row_count`` and the first few marked as examples.
+
+    Under ``stage_value``, the first line of every invalid value is an example instead.
+    """
+    require_columns(solutions, SOLUTION_COLUMNS, "The solution")
+    lines = solutions.select(*SOLUTION_COLUMNS, pair_key())
+    repeats = lines.groupBy("file_name", "pair").count().where("count > 1")
+    lines = with_number(lookup(lines, repeats, ["file_name", "pair"]), "rating", "number")
+    rules = {"duplicates": F.isnotnull("count"), **_line_rules()}
+    broken = F.explode(F.array_compact(F.array([F.when(test, rule) for rule, test in rules.items()])))
+    keys = ["file_name", "rule", "line"]
+    found = lines.select("file_name", broken, F.struct(*PAIR, "rating", "stage")).toDF(*keys)
+    found = materialize(found.groupBy(keys).agg(F.count("*").alias("row_count")), "violations")
+
+    by_value = F.col("rule") == "stage_value"
+    first_few = top_per_key(found.where(~by_value), ["file_name", "rule"], ["line"], examples).drop("place")
+    shown = first_few.union(first_per_key(found.where(by_value), ["file_name", "line.stage"], "line"))
+    return _marking(found, shown, keys).select("file_name", "rule", "line.*", "row_count", "is_example")
+
+
+def enforce_solutions(solutions: DataFrame) -> None:
+    """Fail at the first rule that a solution breaks, showing that rule's examples."""
+
+    def examples(file_name: str, rule: str) -> str:
+        found = solution_violations(solutions.where(F.col("file_name") == file_name))
+        shown = found.where(F.col("is_example") & (F.col("rule") == rule)).orderBy(*PAIR, "rating", "stage")
+        line = "\n  pair ({user_id}, {book_id}) with rating {rating!r} and stage {stage!r}"
+        return "".join(line.format(**row.asDict()) for row in shown.toLocalIterator())
+
+    enforce(check_solutions(solutions), examples)
+
+
+def unmatched_pairs(submissions: DataFrame, solution: DataFrame, examples: int = 5) -> DataFrame:
+    """The pairs of each stage for which a file has no usable prediction, with the first few marked as examples.
+
+    ``truth_rows`` counts a pair's true ratings in the stage, and ``file_rows`` its lines in the file.
+    """
+    truth = truth_rows(solution).groupBy("stage", *PAIR).agg(F.count("*").alias("truth_rows"))
+    offered = with_number(submissions).groupBy("file_name", *PAIR)
+    offered = offered.agg(F.count("*").alias("file_rows"), F.count("prediction").alias("numbers"))
+    due = for_each_file(truth, number_files(submissions)).join(offered, ["file_name", *PAIR], "left").fillna(0)
+    keys = ["file_name", "stage", *PAIR]
+    unmatched = materialize(due.where("numbers = 0").select(*keys, "truth_rows", "file_rows"), "unmatched")
+    return _marking(unmatched, top_per_key(unmatched, ["file_name", "stage"], PAIR, examples), keys)
+
+
+def describe_unmatched(unmatched: DataFrame) -> str:
+    """A line for each stage in one file's ``unmatched_pairs``, with its count and examples."""
+    examples = F.sort_array(F.collect_list(F.when(F.col("is_example"), F.struct(*PAIR))))
+    stages = unmatched.groupBy("stage").agg(F.sum("truth_rows"), examples).orderBy(F.desc("stage")).collect()
+    return "".join(
+        f"\n  {count} {stage} pair(s) without a prediction, such as {', '.join(str(tuple(pair)) for pair in pairs)}"
+        for stage, count, pairs in stages
+    )
+
+
 def submission_violations(submissions: DataFrame, solution: DataFrame, *figures: Column) -> DataFrame:
     """One row per file, with a count of violations for each of the ``SUBMISSION_RULES``.
 
@@ -151,7 +220,6 @@ def pair_differences(submissions: DataFrame, solution: DataFrame, examples: int
     problems = second_lines.withColumn("problem", F.lit("repeated")).unionByName(misplaced, allowMissingColumns=True)
 
     keys = ["file_name", "problem", "pair"]
-    shown = top_per_key(problems, ["file_name", "problem"], ["second_line", "pair"], examples).select(*keys, "place")
-    return lookup(problems, shown, keys).selectExpr(
-        "file_name", "problem", "pair.*", "lines AS file_rows", "place IS NOT NULL AS is_example"
-    )
+    shown = top_per_key(problems, ["file_name", "problem"], ["second_line", "pair"], examples)
+    marked = _marking(problems, shown, keys)
+    return marked.selectExpr("file_name", "problem", "pair.*", "lines AS file_rows", "is_example")

@@ -2,12 +2,17 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratingloom.runtime import materialize
+
 Keys = str | Sequence[str]
 
+_PIECES_PER_PARTITION = 32
+
 
 def _names(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -35,12 +40,6 @@ def not_matching(rows: DataFrame, other: DataFrame, keys: Keys) -> DataFrame:
     return lookup(rows, other.select(_names(keys)).distinct(), keys, "left_anti")
 
 
-def hot_keys(counts: DataFrame, limit: int = 64) -> list:
-    """The keys with the most rows, from a table of a key and its row count."""
-    key, size = counts.columns
-    return [row[key] for row in counts.orderBy(F.desc(size), key).take(limit)]
-
-
 def row_hash(rows: DataFrame) -> Column:
     """A hash with which to deal out rows. It is the same when a lost task is run again.
 
@@ -49,17 +48,41 @@ def row_hash(rows: DataFrame) -> Column:
     return F.xxhash64(*[f"`{name}`" for name, kind in rows.dtypes if "double" not in kind and "float" not in kind])
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, hot: Sequence) -> DataFrame:
-    """A left ``lookup`` that deals the rows of the ``hot`` keys out over all partitions.
+class Layout(NamedTuple):
+    """A number of ``partitions``, in each of which the rows of a key are sorted by the column ``order``."""
+
+    partitions: int
+    order: str
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, counts: DataFrame | None = None, layout: Layout | None = None
+) -> DataFrame:
+    """A left ``lookup`` that cuts each key into pieces in proportion to its share of the rows.
 
     Use it where the join makes rows much wider. Spark judges skew by the bytes that go into a join,
-    and so overlooks a partition that is small on the way in and huge on the way out.
+    and so overlooks a partition that is small on the way in and huge on the way out. ``counts`` has
+    each key and its number of rows, if these are at hand. A ``layout`` is made before the join and
+    outlasts it, so that the wide rows need no shuffle.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = F.when(F.col(key).isin(list(hot)), 16 * partitions).otherwise(1)
-    salted_rows = rows.withColumn("_salt", F.pmod(row_hash(rows), pieces).cast("int"))
-    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return lookup(salted_rows, salted_table, [key, "_salt"]).drop("_salt")
+    partitions = layout.partitions if layout else int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = (counts or rows.groupBy(key).count()).toDF(key, "rows")
+    share = F.col("rows") / counts.agg(F.sum("rows")).scalar()
+    pieces = counts.select(key, F.ceil(share * _PIECES_PER_PARTITION * partitions).alias("_pieces"))
+    # The shares add up to 1, so fewer keys are cut than there are pieces in all partitions.
+    hot = F.broadcast(materialize(pieces.where("_pieces > 1"), "hot-keys"))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        side = side.join(hot, key, "left").fillna({"_pieces": 1}).withColumn("_salt", salt).drop("_pieces")
+        return side.repartition(partitions, key, "_salt") if layout else side
+
+    rows = salted(rows, F.pmod(F.xxhash64(layout.order) if layout else row_hash(rows), "_pieces"))
+    table = salted(table, F.expr("explode(sequence(0L, _pieces - 1))"))
+    if layout:
+        # The optimizer drops a sort that only feeds a join, unless a condition that it cannot reason about follows.
+        ordered = rows.sortWithinPartitions(key, "_salt", layout.order).where(F.spark_partition_id() >= 0)
+        return ordered.join(table, [key, "_salt"], "left").drop("_salt")
+    return lookup(rows, table, [key, "_salt"]).drop("_salt")
 
 
 def attach_dimension(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:

@@ -26,12 +26,20 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class TfidfSettings:
-    """Keep the ``max_terms`` commonest terms among those in ``min_docs`` texts up to ``max_doc_share`` of them."""
+    """Keep the ``max_terms`` commonest terms among those in ``min_docs`` texts up to ``max_doc_share`` of them.
+
+    A term is a run of ``min_words`` to ``max_words`` words.
+    """
 
     max_terms: int = 500
     min_docs: int = 2
     max_doc_share: float = 0.95
     max_words: int = 2
+    min_words: int = 1
+
+    def __post_init__(self):
+        if not 1 <= self.min_words <= self.max_words:
+            raise ValueError(f"Terms cannot have from {self.min_words} to {self.max_words} words.")
 
 
 class Term(NamedTuple):
@@ -41,10 +49,10 @@ class Term(NamedTuple):
     idf: float
 
 
-def _with_terms(texts: DataFrame, max_words: int) -> DataFrame:
-    grams = [word_ngrams("_words", size) for size in range(2, max_words + 1)]
+def _with_terms(texts: DataFrame, max_words: int, min_words: int = 1) -> DataFrame:
+    grams = [word_ngrams("_words", size) if size > 1 else "_words" for size in range(min_words, max_words + 1)]
     with_words = texts.withColumn("_words", tokens("description"))
-    return with_words.withColumn("_terms", F.concat("_words", *grams)).drop("_words", "description")
+    return with_words.withColumn("_terms", F.concat(*grams)).drop("_words", "description")
 
 
 @dataclass(frozen=True)
@@ -96,7 +104,7 @@ def fit_vocabulary(corpus: DataFrame, settings: TfidfSettings = TfidfSettings(),
     # A text yields its terms and then its distinct terms, so one aggregation by term gives both counts.
     entries = F.posexplode(F.concat("_terms", F.array_distinct("_terms"))).alias("place", "term")
     commonest = (
-        _with_terms(corpus, settings.max_words)
+        _with_terms(corpus, settings.max_words, settings.min_words)
         .withColumn("length", F.size("_terms"))
         .select("length", entries)
         .groupBy("term")

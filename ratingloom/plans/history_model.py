@@ -12,7 +12,6 @@ from ratingloom.models.features import FeatureList
 from ratingloom.models.rating_model import RatingModel
 from ratingloom.operators.history import point_in_time_features
 from ratingloom.operators.sampling import with_draw
-from ratingloom.operators.temporal import TimeSplit
 from ratingloom.plans.book_data import BookData
 from ratingloom.runtime import concurrently, materialize, report_table, scratch_folder
 from ratingloom.sources.store import Versions
@@ -43,25 +42,22 @@ def fit_history_model(
     they cover only earlier ratings, as those of the rows to be predicted do.
     """
     spark, split, features = data.spark, data.split(), FeatureList(numeric=HISTORY_FEATURES)
-    unmapped = TimeSplit(data.rated_reads, split.cut)
-    history, train_size, validation_size = concurrently(
+    history = data.history(split.cut).save(scratch_folder(spark, "history"))
+    drawn = with_draw(split.train, seed)
+    train_rows, validation_rows = concurrently(
         spark,
-        lambda: data.history(split.cut).save(scratch_folder(spark, "history")),
-        unmapped.train.count,
-        unmapped.validation.count,
+        lambda: materialize(point_in_time_features(drawn) if leak_free else history.attach(drawn), "train-side"),
+        lambda: materialize(history.attach(split.validation), "validation-side"),
     )
-
-    if leak_free:
-        train_rows = with_draw(materialize(point_in_time_features(split.train), "train-side"), seed)
-    else:
-        train_rows = history.attach(with_draw(split.train, seed))
-    validation_rows = history.attach(with_draw(split.validation, seed))
+    partitions, order = boosting.layout_for(train_rows)
+    train_rows = train_rows.repartition(partitions, order).sortWithinPartitions(order)
     with (
-        boosting.training_set(features.assemble(train_rows), train_size) as train,
-        boosting.training_set(features.assemble(validation_rows), validation_size) as validation,
+        boosting.cached(features.assemble(train_rows).select("features", "rating")) as train,
+        boosting.cached(features.assemble(validation_rows).select("features", "rating")) as validation,
     ):
-        fit = boosting.fit_trees(train, validation, settings, budget.rounds, budget.patience, seed)
-        errors = zip(boosting.rmse_by_round(fit.grown, train), fit.validation_rmse)
+        rounds = budget.history_rounds
+        fit = boosting.fit_trees(train, validation, settings, rounds, budget.patience, seed, from_mean=True)
+        errors = zip(fit.rmse_by_round(train), fit.validation_rmse)
 
     with Versions(spark, f"{workdir}/history_model").new() as folder:
         report = {
@@ -70,4 +66,4 @@ def fit_history_model(
         RatingModel.save(folder, fit.best_model(), features, report)
     rows = [(number, *pair, number == fit.best_round) for number, pair in enumerate(errors, start=1)]
     curve = report_table(spark, rows, "round_no int, train_rmse double, validation_rmse double, is_best boolean")
-    return HistoryFit(curve, history.attach(split.validation))
+    return HistoryFit(curve, validation_rows)

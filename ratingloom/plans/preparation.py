@@ -8,11 +8,12 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingloom.domain import TEST, TRAIN
+from ratingloom.domain import HISTORY_FEATURES, TEST, TRAIN
 from ratingloom.errors import DataError
+from ratingloom.models.encoding import TargetEncoding
 from ratingloom.operators import facts
 from ratingloom.operators.embeddings import Encoder
-from ratingloom.operators.history import RatingHistory, mean_rating
+from ratingloom.operators.history import RatingHistory, mean_rating, with_cold_start
 from ratingloom.operators.joins import lookup, matching
 from ratingloom.operators.ordering import Distribution, with_copy_number
 from ratingloom.operators.tfidf import TfidfSettings
@@ -22,7 +23,7 @@ from ratingloom.plans.text_features import TEXT_VECTORS, TextFeatures
 from ratingloom.runtime import concurrently, materialize, spread
 from ratingloom.sources.dataset import conform
 from ratingloom.sources.files import SharedPath
-from ratingloom.sources.schemas import require_columns
+from ratingloom.sources.schemas import TABLES, require_columns
 from ratingloom.sources.store import Table, Versions
 
 log = logging.getLogger(__name__)
@@ -58,6 +59,7 @@ class FeatureTable:
         self.rows = Table(folder.spark, folder / "rows", partition_by=["source"])
         self.text = TextFeatures(folder)
         self.fills = FillValues(**(folder / "fills.json").read_json())
+        self.extra_test_columns: list[str] = (folder / "extra_test_columns.json").read_json()
 
     @staticmethod
     def versions(spark: SparkSession, workdir) -> Versions:
@@ -82,6 +84,16 @@ def attach_history(rows: DataFrame, history: RatingHistory) -> DataFrame:
     return facts.fill_categories(history.attach(known_authors(rows)), ["author_id"])
 
 
+def encode_with_history(
+    rows: DataFrame, history: RatingHistory, encoding: TargetEncoding, out_of_fold: bool = False
+) -> DataFrame:
+    """Add the history features and the encoded categories to feature rows, with one join for both on each id."""
+    stats = {f"{entity}_id": stats for entity, stats in history.stats.items()}
+    encoded = encoding.apply(rows.drop(*HISTORY_FEATURES), out_of_fold, along=stats)
+    encoded = encoded.withColumn("author_mean_rating", F.expr("IF(has_author, author_mean_rating, NULL)"))
+    return with_cold_start(encoded, F.lit(history.overall_mean))
+
+
 def prepare(
     data: BookData,
     workdir,
@@ -106,11 +118,13 @@ def prepare(
             lambda: data.book_details,
         )
         (folder / "fills.json").write_json(asdict(fills))
+        extras = [name for name in data["test_pairs"].columns if name not in TABLES["test_pairs"].required]
+        (folder / "extra_test_columns.json").write_json(extras)
         features = _narrow_features(data, spread(stacked_facts(data)), fills)
         if with_history:
             features = attach_history(features, data.history().save(folder / "history"))
         table = FeatureTable(folder)
-        stored = table.rows.replace(_for_storage(features, text))
+        stored = table.rows.replace(_for_storage(features, text, data.fact_counts))
 
     counts = dict(stored.groupBy("source").count().collect())
     log.info("Stored %d train and %d test rows at %s.", counts.get(TRAIN, 0), counts.get(TEST, 0), folder)
@@ -159,6 +173,6 @@ def _narrow_features(data: BookData, rows: DataFrame, fills: FillValues) -> Data
     return facts.fill_categories(filled)
 
 
-def _for_storage(features: DataFrame, text: TextFeatures) -> DataFrame:
+def _for_storage(features: DataFrame, text: TextFeatures, counts: DataFrame | None = None) -> DataFrame:
     # With the rows of a book side by side, Parquet stores their equal vectors in little space.
-    return text.attach(features).sortWithinPartitions("source", "book_id")
+    return text.attach(features, counts).sortWithinPartitions("source", "book_id")

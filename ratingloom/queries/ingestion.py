@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingloom.domain import BOOK_DETAILS
+from ratingloom.domain import BOOK_DETAILS, PAIR, USER_DETAILS
 from ratingloom.operators import facts
-from ratingloom.plans import deliveries
+from ratingloom.plans import deliveries, restatement
+from ratingloom.plans.book_data import BookData
 from ratingloom.runtime import work_folder
 from ratingloom.sources import inbox
 from ratingloom.sources.dataset import Dataset
@@ -48,3 +49,12 @@ def upsert_users(spark: SparkSession, data_dir: str, workdir: str | None = None)
     users = deliveries.update_users(Dataset(spark, data_dir), work_folder(spark, workdir))
     repaired = facts.repair_outliers(users.withColumn("age_raw", F.col("age")))
     return repaired.select("user_id", "gender", "age_raw", "age", "outcome")
+
+
+def restate_clean_facts(spark: SparkSession, data_dir: str, workdir: str | None = None) -> DataFrame:
+    """Carry delivered profile and catalog changes into the stored train and test rows, and show which differ."""
+    data, workdir = BookData(spark, data_dir), work_folder(spark, workdir)
+    if not restatement.fact_table(spark, workdir).exists():
+        restatement.store_facts(data, workdir)
+    fact = ["source", *PAIR, "book_id_original", "rating", "event_time", *USER_DETAILS, *BOOK_DETAILS]
+    return restatement.restate_facts(data, workdir).select(*fact, "previous_book_id", "user_changed", "book_changed")

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ratingloom.models.boosting import Budget
 from ratingloom.plans import history_model
 from ratingloom.plans.book_data import BookData
-from ratingloom.queries.modelling import QUICK_HISTORY
 from ratingloom.runtime import concurrently, work_folder
 from ratingloom.streaming import catalog, scoring, shelf_events
 
@@ -66,13 +65,13 @@ def stream_submission_scores(spark: SparkSession, data_dir: str, workdir: str |
 
 
 def stream_score_requests(
-    spark: SparkSession, data_dir: str, workdir: str | None = None, budget: Budget = QUICK_HISTORY
+    spark: SparkSession, data_dir: str, workdir: str | None = None, budget: Budget | None = None
 ) -> DataFrame:
     """Fit and save the history model and the rating statistics, then score the test pairs as they arrive."""
     data, workdir = BookData(spark, data_dir), work_folder(spark, workdir)
     _, history = concurrently(
         spark,
-        lambda: history_model.fit_history_model(data, workdir, budget),
+        lambda: history_model.fit_history_model(data, workdir, budget or Budget.default()),
         lambda: data.history().save(f"{workdir}/history"),
     )
     model, folder = history_model.load_history_model(spark, workdir), _folder(spark, workdir, "predictions")

@@ -9,7 +9,7 @@ from ratingloom.plans import evaluation
 from ratingloom.plans.book_data import BookData
 from ratingloom.plans.prediction import SUBMISSION_HEADER
 from ratingloom.runtime import materialize, work_folder
-from ratingloom.sources.csv_files import write_csv
+from ratingloom.sources.csv_files import write_csv, write_csv_files
 
 
 def prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +40,17 @@ def submission_pair_differences(spark: SparkSession, data_dir: str) -> DataFrame
     return checks.pair_differences(data["submissions"], data.solution)
 
 
+def solution_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that make a file of true ratings invalid, with examples of each broken rule marked."""
+    return checks.solution_violations(BookData(spark, data_dir)["solutions"])
+
+
+def unmatched_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The public and private pairs that each file leaves unpredicted, with five examples per stage marked."""
+    data = BookData(spark, data_dir)
+    return checks.unmatched_pairs(data["submissions"], data.solution)
+
+
 def evaluate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the evaluation job: each file's status, and the public and private scores of the valid ones."""
     data = BookData(spark, data_dir)
@@ -84,7 +95,7 @@ def restore_and_export_predictions(spark: SparkSession, data_dir: str, workdir:
     """Turn every file into a valid submission, with gaps filled by the mean rating, and write each as CSV."""
     data = BookData(spark, data_dir)
     restored = materialize(submissions.restore_files(data["submissions"], data["test_pairs"], mean_rating(data.reads)))
-    write_csv(restored, work_folder(spark, workdir, "restored"), SUBMISSION_HEADER, split_by="file_name")
+    write_csv_files(restored, work_folder(spark, workdir, "restored"), SUBMISSION_HEADER, name="file_name")
     return restored
 
 
@@ -92,7 +103,7 @@ def blend_submissions(spark: SparkSession, data_dir: str, workdir: str | None =
     """Write the mean of all files as one submission, and show the median beside it."""
     data = BookData(spark, data_dir)
     blend = materialize(submissions.blend_files(data["submissions"], data["test_pairs"], mean_rating(data.reads)))
-    write_csv(blend, work_folder(spark, workdir, "blend"), SUBMISSION_HEADER)
+    write_csv(blend, work_folder(spark, workdir, "blend.csv"), SUBMISSION_HEADER)
     return blend
 
 

@@ -1,18 +1,29 @@
 """Header CSV files: read with columns bound by name, written in a given line order."""
 
+import csv
+import io
 from collections.abc import Mapping, Sequence
+from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ratingloom.errors import DataError, MissingInputError
+from ratingloom.errors import DataError, MalformedCsvError, MissingInputError
 from ratingloom.functions import cells
 from ratingloom.operators.ordering import with_position
-from ratingloom.sources.files import SharedPath
-from ratingloom.sources.store import Versions
+from ratingloom.runtime import concurrently
+from ratingloom.sources.files import SharedPath, publishing
+
+_RECORD = "_malformed_record"
+# A field is quoted, or else takes any quote after its first character as text.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
+# Quotes come in pairs except where one opens or closes a field.
+_UNPAIRED_QUOTE = r'(?<!")(?:"")*+"'
+_ENDS_OPENED = rf'(?:\A|,){_UNPAIRED_QUOTE}(?:[^"]++|"")*+\z'
 
 _WRITE_OPTIONS = {
-    "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -36,12 +47,18 @@ def read_csv(
     Missing markers become null. With ``keep_order``, ``row_ord`` numbers the lines from 1, taking
     the files of a folder in name order. Turn ``multiline`` off for files without line breaks
     inside quotes, so that one large file can be read by many tasks.
+
+    A surplus field or broken quoting raises ``MalformedCsvError`` at once, in a pass of its own
+    that no later choice of columns can skip. The fields that a short record lacks are null.
     """
     if not SharedPath(spark, path).exists():
         raise MissingInputError(f"The file {path} does not exist.")
     text = spark.read.csv(str(path), header=True, escape='"', multiLine=multiline, enforceSchema=False)
     if not text.columns:
         raise DataError(f"The file {path} is empty.")
+    problem = _broken_records(text, str(path)) if multiline else _broken_line(text, str(path))
+    if problem:
+        raise MalformedCsvError(f"The file {path} has {problem[:300]}")
     if keep_order and "row_ord" not in text.columns:
         text = _with_line_order(text)
     text = text.withColumnsRenamed({old: new for old, new in (aliases or {}).items() if new not in text.columns})
@@ -57,6 +74,42 @@ def _column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def _fits_header(record: str, text: DataFrame) -> Column:
+    return F.col(record).rlike(rf"\A\x{{FEFF}}?+{_FIELD}(?:,{_FIELD}){{0,{len(text.columns) - 1}}}\r?\n?\z")
+
+
+def _broken_line(text: DataFrame, path: str) -> str | None:
+    """What is wrong with a file whose records are single lines, if anything."""
+    line = text.sparkSession.read.text(path).where(~_fits_header("value", text)).agg(F.min("value")).first()[0]
+    return line and f"a surplus field or broken quoting in the line: {line}"
+
+
+def _broken_records(text: DataFrame, path: str) -> str | None:
+    """What is wrong with a file whose records may span lines, if anything."""
+    spark = text.sparkSession
+    # Spark's parser takes the end of a file for a closing quote, so unclosed ones are looked for in the raw lines.
+    unpaired = spark.read.text(path).where(F.col("value").rlike(_UNPAIRED_QUOTE))
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    files = unpaired.select("value", "_metadata.file_path", place.alias("place")).groupBy("file_path")
+    quotes = F.sum(F.regexp_count("value", F.lit('"'))).alias("quotes")
+    endings = files.agg(F.max_by("value", "place").alias("line"), quotes)
+    if unclosed := endings.where((F.col("quotes") % 2 == 1) & F.col("line").rlike(_ENDS_OPENED)).first():
+        return f"an unclosed quote in the line: {unclosed.line}"
+
+    schema = StructType(list(text.schema)).add(_RECORD, "string")
+    strict = {"columnNameOfCorruptRecord": _RECORD, "unescapedQuoteHandling": "RAISE_ERROR"}
+    records = spark.read.csv(path, schema, header=True, escape='"', multiLine=True, **strict)
+    # Spark counts a record's fields only if all of them are asked for.
+    every_cell = F.count(F.coalesce(*map(_column, text.columns)))
+    try:
+        record, _ = records.agg(F.min(F.when(~_fits_header(_RECORD, text), F.col(_RECORD))), every_cell).first()
+    except Py4JJavaError as error:
+        if "Unescaped quote character" not in str(error):
+            raise
+        return "broken quoting: a quoted field is unclosed or holds a lone quote."
+    return record and f"a surplus field in the record: {record.strip()}"
+
+
 def _with_line_order(text: DataFrame) -> DataFrame:
     # Spark pads part numbers to five digits only, so they are compared as numbers.
     place = {
@@ -74,25 +127,40 @@ def _infer_types(text: DataFrame, names: Sequence[str]) -> dict[str, str]:
     return dict(zip(names, text.agg(*[cells.inferred_type(_column(name)) for name in names]).first()))
 
 
-def write_csv(
-    rows: DataFrame,
-    path,
-    columns: Sequence[str],
-    *,
-    order: str = "row_ord",
-    split_by: str | None = None,
-    single_file: bool = False,
-) -> str:
-    """Write ``columns`` as header CSV in ``order``, as the new version at ``path``; return its folder.
-
-    The lines run through the part files in name order, which is how ``read_csv`` reads them back.
-    ``split_by`` gives each value of that column a subfolder. ``single_file`` funnels all lines into
-    one part file, for uploads that are small enough for one task.
+def write_csv(rows: DataFrame, path, columns: Sequence[str], order: str = "row_ord") -> None:
+    """Write ``columns`` in ``order`` as one header CSV file at ``path``, in place of any earlier one.
+
+    Many tasks sort and format the lines, and their finished part files are joined.
+    """
+    with publishing(SharedPath(rows.sparkSession, path)) as staged:
+        parts = staged.parent / "_parts"
+        rows.orderBy(order).select(*map(_column, columns)).write.options(**_WRITE_OPTIONS).csv(str(parts))
+        _join_parts(parts, columns, staged)
+
+
+def write_csv_files(rows: DataFrame, folder, columns: Sequence[str], name: str, order: str = "row_ord") -> None:
+    """As ``write_csv``, with a file in ``folder`` for each value of the column ``name``; they replace all earlier ones.
+
+    Characters that a file's name cannot have are percent-encoded.
     """
-    groups = [split_by] if split_by else []
-    ordered = rows.orderBy(*groups, order)
-    if single_file:
-        ordered = rows.repartition(1).sortWithinPartitions(*groups, order)
-    with Versions(rows.sparkSession, path).new() as folder:
-        ordered.select(*groups, *columns).write.partitionBy(groups).options(**_WRITE_OPTIONS).csv(str(folder))
-    return str(folder)
+    with publishing(SharedPath(rows.sparkSession, folder)) as staged:
+        parts = staged.parent / "_parts"
+        ordered = rows.orderBy(name, order).select(name, *map(_column, columns))
+        ordered.write.partitionBy(name).options(**_WRITE_OPTIONS).csv(str(parts))
+        staged.make_folder()
+        joins = [partial(_join_parts, group, columns, staged / _file_name(group)) for group in parts.glob(f"{name}=*")]
+        concurrently(rows.sparkSession, *joins, workers=16)
+
+
+def _file_name(partition: SharedPath) -> str:
+    value = partition.name.partition("=")[2]
+    return value if value.strip(".") else value.replace(".", "%2E")
+
+
+def _join_parts(folder: SharedPath, columns: Sequence[str], target: SharedPath) -> None:
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(columns)
+    (folder / "header").write_bytes(header.getvalue().encode())
+    parts = sorted(folder.glob("part-*"), key=lambda part: int(part.name.split("-")[1]))
+    (folder / "joined").write_joined([folder / "header", *(part for part in parts if part.size())])
+    (folder / "joined").move_to(target)

@@ -1,6 +1,7 @@
 """The raw inputs of a job, from DataFrames, Parquet or CSV, in one typed form."""
 
 import os
+import zlib
 from functools import partial
 from typing import Self
 
@@ -90,6 +91,13 @@ class Dataset:
         """Read these tables now, so that a missing file or column stops a job before it does any work."""
         concurrently(self.spark, *[partial(self.__getitem__, table) for table in tables])
 
+    def fingerprint(self, table: str) -> list:
+        """Something that changes when the table is taken from another source, or its files change."""
+        source = self._locate(table)
+        if isinstance(source, DataFrame):
+            return [source.semanticHash(), zlib.crc32(" ".join(sorted(source.inputFiles())).encode())]
+        return [str(source), *SharedPath(self.spark, source).fingerprint()]
+
     def replacing(self, **sources: Source) -> Self:
         """A dataset like this one, with some tables taken from other sources."""
         return type(self)(self.spark, self._folder, **{**self._sources, **sources})

@@ -3,16 +3,18 @@ from pathlib import Path
 
 import pytest
 
+from ratingloom.models.boosting import BUDGET_VARIABLE
 from ratingloom.runtime import build_session, report_table
 from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # A zone with daylight saving shows up any code that lets the session's zone touch the zoneless times.
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.sql.session.timeZone": "America/New_York",
     }
     session = build_session("ratingloom-tests", "local[*]", conf)
@@ -20,6 +22,14 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def small_budget():
+    """Keep the named queries from training at full length."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(BUDGET_VARIABLE, '{"trials": 3, "trial_rounds": 10, "rounds": 10, "history_rounds": 20}')
+        yield
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

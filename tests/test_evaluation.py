@@ -5,7 +5,7 @@ import json
 import pytest
 
 from ratingloom import cli
-from ratingloom.errors import DataError, MissingInputError, RuleViolation, SchemaError
+from ratingloom.errors import DataError, MalformedCsvError, MissingInputError, RuleViolation, SchemaError
 from ratingloom.plans import evaluation
 
 HEADER = "user_id,book_id,rating_predict"
@@ -74,6 +74,39 @@ def test_unreadable_files_are_rejected(spark, write, solution, tmp_path):
             evaluation.evaluate_one(spark, path, solution)
 
 
+@pytest.mark.parametrize("last_line", ["2,1,7,5", '2,1,"7'])
+def test_a_malformed_submission_is_neither_passed_nor_scored(spark, write, pairs, solution, last_line):
+    submission = write("team.csv", HEADER, *SOUND[:2], last_line)
+    with pytest.raises(MalformedCsvError):
+        evaluation.validate(spark, submission, pairs)
+    with pytest.raises(MalformedCsvError):
+        evaluation.evaluate_one(spark, submission, solution)
+
+
+def test_a_bad_solution_fails_with_five_examples_or_with_every_invalid_stage(spark, write):
+    def failure(*lines: str) -> list[str]:
+        with pytest.raises(RuleViolation) as caught:
+            draft = write("draft.csv", "user_id,book_id,rating,stage", *lines)
+            evaluation.evaluate_one(spark, write("team.csv", HEADER, *SOUND), draft)
+        return [line.strip() for line in str(caught.value).splitlines()]
+
+    assert failure(*[f"{user},1,{10 + user},public" for user in range(7, -1, -1)]) == [
+        "solution.csv breaks the rule 'range' 7 time(s).",
+        *[f"pair ({user}, 1) with rating '{10 + user}' and stage 'public'" for user in range(1, 6)],
+    ]
+    stages = failure(*[f"{user},1,5,stage{user % 7}" for user in range(20)])
+    assert stages[1:] == [f"pair ({user}, 1) with rating '5' and stage 'stage{user}'" for user in range(7)]
+
+
+def test_missing_pairs_are_reported_with_their_stage(spark, write, solution):
+    with pytest.raises(RuleViolation) as caught:
+        evaluation.evaluate_one(spark, write("team.csv", HEADER, "1,1,x", "9,9,5"), solution)
+    assert str(caught.value).splitlines()[-2:] == [
+        "  2 public pair(s) without a prediction, such as (1, 1), (1, 2)",
+        "  1 private pair(s) without a prediction, such as (2, 1)",
+    ]
+
+
 def test_the_solution_is_judged_before_the_submission(spark, write):
     draft = write("draft.csv", "user_id,book_id,rating,stage", "1,1,5,public")
     with pytest.raises(RuleViolation, match="has_private"):

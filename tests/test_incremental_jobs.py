@@ -1,16 +1,21 @@
 """Streams and merges give the one-batch result however their input is divided, ordered or interrupted."""
 
+from contextlib import contextmanager
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from ratingloom.models.boosting import Budget
+from ratingloom.plans import history_model
 from ratingloom.plans.book_data import BookData
 from ratingloom.queries.registry import named_queries, plain_sql
 from ratingloom.sources.store import Table
-from ratingloom.streaming import shelf_events
-from tests.support import assert_same_table, open_tables
+from ratingloom.streaming import scoring, shelf_events
+from tests.support import assert_same_table, open_tables, rows_of
 
 ARRIVING_TABLE = {
     "ingest_log_files": "inbox_files",
@@ -24,11 +29,26 @@ ARRIVING_TABLE = {
     "merge_log_deliveries": "inbox_files",
     "upsert_catalog": "inbox_files",
     "upsert_users": "inbox_files",
+    "restate_clean_facts": "inbox_files",
 }
 
 
+@contextmanager
+def stop_after_a_write():
+    """Stop a job at the worst moment: rows are stored, but it has not recorded its progress."""
+    write = Table._write
+
+    def write_and_stop(*arguments):
+        write(*arguments)
+        raise RuntimeError("stopped on purpose")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(Table, "_write", write_and_stop)
+        yield
+
+
 @pytest.mark.parametrize("name, table", ARRIVING_TABLE.items())
-def test_shuffled_deliveries_with_stops_give_the_one_batch_result(spark, odd_dir, tmp_path, monkeypatch, name, table):
+def test_shuffled_deliveries_with_stops_give_the_one_batch_result(spark, odd_dir, tmp_path, name, table):
     query, data_dir, workdir = named_queries()[name], tmp_path / "data", str(tmp_path / "work")
     arrivals = data_dir / f"{table}.parquet"
     arrivals.mkdir(parents=True)
@@ -41,18 +61,10 @@ def test_shuffled_deliveries_with_stops_give_the_one_batch_result(spark, odd_dir
     def deliver(number: int) -> None:
         pq.write_table(rows.take(parts[number]), arrivals / f"{number}.parquet")
 
-    write = Table._write
-
-    def write_and_stop(*arguments):
-        write(*arguments)
-        raise RuntimeError("stopped on purpose")
-
     deliver(0)
     query(spark, str(data_dir), workdir)
     deliver(1)
-    # The worst moment for a stop: rows are stored, but the job has not recorded its progress.
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
-        patch.setattr(Table, "_write", write_and_stop)
+    with stop_after_a_write():
         query(spark, str(data_dir), workdir)
     deliver(2)
 
@@ -77,3 +89,45 @@ def test_a_running_stream_takes_files_batch_by_batch(spark, odd_dir, tmp_path):
         job.query.stop()
     expected = open_tables(odd_dir).sql(plain_sql("stream_shelf_to_read")).to_arrow_table()
     assert_same_table(job.read().toArrow(), expected)
+
+
+def test_scoring_requests_resumes_without_losing_or_doubling_rows(spark, odd_dir, tmp_path):
+    pairs, arrivals = pq.read_table(Path(odd_dir) / "test_pairs.parquet"), tmp_path / "requests"
+    arrivals.mkdir()
+    data = BookData(spark, odd_dir, test_pairs=arrivals)
+    history_model.fit_history_model(data, tmp_path, Budget(history_rounds=2))
+    model, history = history_model.load_history_model(spark, tmp_path), data.history()
+
+    def deliver_and_score(part: int):
+        pq.write_table(pairs.take(np.arange(part, len(pairs), 3)), arrivals / f"{part}.parquet")
+        return scoring.score_requests(data.stream("test_pairs"), data, model, history, tmp_path / "stream").finish()
+
+    deliver_and_score(0)
+    with stop_after_a_write():
+        deliver_and_score(1)
+    streamed = rows_of(deliver_and_score(2), "row_ord", "rating_predict")
+    at_once = rows_of(model.predict(history.attach(data.authored_targets)), "row_ord", "prediction")
+    assert streamed == [(row_ord, min(max(prediction, 0), 10)) for row_ord, prediction in at_once]
+
+
+def test_the_files_that_a_batch_reads_do_not_grow_with_the_history(spark, settings, tmp_path, monkeypatch):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    (arrivals := tmp_path / "log").mkdir()
+    for day in range(50):
+        time = datetime(2024, 1, 1) + timedelta(days=day)
+        events = {"user_id": [1, 1, day + 2], "event_time": [time] * 3, "batch_day": [time.date()] * 3}
+        pq.write_table(pa.table(events), arrivals / f"{day:02d}.parquet")
+
+    scan, files_read = Table._scan, []
+
+    def counting_scan(*arguments):
+        rows = scan(*arguments)
+        files_read.append(len(rows.inputFiles()))
+        return rows
+
+    monkeypatch.setattr(Table, "_scan", counting_scan)
+    events = BookData(spark, reading_log=arrivals).stream("reading_log", bytes_per_batch=1)
+    job = shelf_events.track_daily_activity(events, tmp_path / "work")
+    assert rows_of(job.finish(), "row_count", "user_count") == [(3, 2)] * 50
+    assert job.query.lastProgress.batchId == 49
+    assert max(files_read) <= 8

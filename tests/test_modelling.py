@@ -1,20 +1,21 @@
 """Training, prediction and the workflow that joins them, judged on held-out ratings."""
 
 import logging
-from pathlib import Path
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from ratingloom.domain import HISTORY_FEATURES
-from ratingloom.errors import DataError, MissingInputError
+from ratingloom.errors import DataError, JobError, MissingInputError
 from ratingloom.models import boosting, stacking
-from ratingloom.models.boosting import TreeSettings
-from ratingloom.models.encoding import TargetEncoding
+from ratingloom.models.boosting import BUDGET_VARIABLE, Budget, TreeSettings
+from ratingloom.models.encoding import TargetEncoding, encode_point_in_time
 from ratingloom.models.features import FeatureList
+from ratingloom.operators import scoring
 from ratingloom.operators.history import RatingHistory
-from ratingloom.plans import history_model, prediction, training
+from ratingloom.plans import history_model, training
 from ratingloom.plans.book_data import BookData
 from ratingloom.plans.workflow import Workflow
 from ratingloom.queries import modelling, streams, submissions
@@ -68,7 +69,7 @@ def test_a_restart_keeps_finished_stages(finished, small_dir, split):
 
 
 def test_redoing_a_stage_makes_the_later_ones_stale(spark, finished, small_dir):
-    workflow = Workflow(BookData(spark, small_dir), finished[0], single_file=True)
+    workflow = Workflow(BookData(spark, small_dir), finished[0], Budget.default())
     workflow.run(["predict"], force=True)
     assert [result.reused for result in workflow.run()] == [True, True, True, False]
 
@@ -103,8 +104,7 @@ def test_the_search_is_repeatable_and_its_best_trial_is_used(spark, finished, sm
 def test_the_submission_is_accurate_and_written_in_test_order(spark, finished, small_dir):
     found = modelling.predict_submission(spark, small_dir, finished[0]).toPandas()
     check_test_predictions(found, small_dir)
-    folder = Path(str(prediction.submission_versions(spark, finished[0]).latest()).removeprefix("file:"))
-    written = pd.concat(map(pd.read_csv, sorted(folder.glob("*.csv"))), ignore_index=True)
+    written = pd.read_csv(f"{finished[0]}/submission.csv")
     pd.testing.assert_frame_equal(written, found.sort_values("row_ord", ignore_index=True).drop(columns="row_ord"))
 
 
@@ -145,28 +145,48 @@ def test_streamed_predictions_equal_those_of_one_batch(spark, small_dir, tmp_pat
 
 
 @pytest.mark.parametrize(
-    "errors, stop", [([3, 2, 1], None), ([3, 2, 2, 2, 1], 4), ([1, 2, 0.5, 2], None), ([1, 2, 3], 3), ([1], None)]
+    "errors, to_go", [([], 3), ([1], 2), ([3, 2, 1], 2), ([3, 2, 2, 2], 0), ([1, 2, 0.5, 2], 1), ([1, 2, 3], 0)]
 )
-def test_stopping_needs_a_run_of_rounds_without_a_strictly_lower_error(errors, stop):
-    assert boosting.stopping_round(errors, patience=2) == stop
+def test_stopping_needs_a_run_of_rounds_without_a_strictly_lower_error(errors, to_go):
+    assert boosting.rounds_to_go(errors, patience=2) == to_go
 
 
-def test_boosting_goes_on_until_patience_runs_out_and_keeps_the_best_round(spark):
-    def rows(label: str):
-        grid = spark.range(0, 400, 1, 1).selectExpr("id % 2 AS a", "id DIV 2 % 2 AS b").selectExpr(
-            "*", f"{label} AS rating"
-        )
-        return FeatureList(numeric=["a", "b"]).assemble(grid)
+def grid_rows(spark, label: str):
+    grid = spark.range(0, 400, 1, 1).selectExpr("id % 2 AS a", "id DIV 2 % 2 AS b")
+    return FeatureList(numeric=["a", "b"]).assemble(grid.selectExpr("*", f"{label} AS rating"))
 
+
+def test_boosting_goes_on_until_patience_runs_out_and_grows_no_tree_twice(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_TREES_PER_RESIDUAL", 2)
+    estimator, runs = TreeSettings.estimator, []
+
+    def counting_estimator(settings, rounds, seed):
+        runs.append(rounds)
+        return estimator(settings, rounds, seed)
+
+    monkeypatch.setattr(TreeSettings, "estimator", counting_estimator)
     # The effect of b is half as strong later on, so the error falls at first and then rises.
-    train, validation = rows("4D * a + 2 * b"), rows("4D * a + b + 0.5")
+    train, validation = grid_rows(spark, "4D * a + 2 * b"), grid_rows(spark, "4D * a + b + 0.5")
     fit = boosting.fit_trees(train, validation, TreeSettings(depth=1), max_rounds=60, patience=2)
-    assert fit.validation_rmse[:3] == pytest.approx([0.5, 0.4, 0.31])
+    assert fit.validation_rmse[:4] == pytest.approx([0.5, 0.4, 0.31, 0.229])
     assert 4 < fit.best_round == len(fit.validation_rmse) - 2
+    assert len(runs) > 2 and sum(runs) == len(fit.validation_rmse)
     scored = fit.best_model().transform(validation).select("prediction", "rating").toPandas()
     assert rmse(scored.prediction - scored.rating) == pytest.approx(min(fit.validation_rmse))
 
 
+def test_from_the_mean_every_tree_is_shrunk(spark):
+    rows = grid_rows(spark, "3D + 4 * a")
+    fit = boosting.fit_trees(rows, rows, TreeSettings(depth=1), max_rounds=3, patience=5, from_mean=True)
+    assert fit.validation_rmse == pytest.approx([1.8, 1.62, 1.458])
+    assert fit.rmse_by_round(rows) == pytest.approx(fit.validation_rmse)
+
+
+def test_the_default_budget_is_the_full_one(monkeypatch):
+    monkeypatch.delenv(BUDGET_VARIABLE)
+    assert Budget.default() == Budget(trials=50, trial_rounds=1_000, rounds=3_000, history_rounds=3_000, patience=100)
+
+
 def test_proposals_cover_the_search_space():
     proposals = pd.DataFrame(boosting.propose_settings(50))
     assert proposals.depth.value_counts().to_dict() == dict.fromkeys(range(4, 9), 10)
@@ -215,3 +235,45 @@ def test_stacking_needs_public_ratings(spark, odd_dir):
     data = BookData(spark, odd_dir)
     with pytest.raises(DataError, match="no public rating"):
         stacking.stack_files(data["submissions"], data.solution.where("stage = 'private'"), data["test_pairs"], 5.0)
+
+
+def test_stacking_takes_more_than_a_thousand_files(spark, frame):
+    cell = "CASE id WHEN 3 THEN 4 + 2 * book_id WHEN 1000 THEN 6 - 2 * book_id ELSE 9 END"
+    lines = spark.range(1_001).selectExpr("id", "explode(array(0L, 1L)) AS book_id")
+    files = lines.selectExpr("2 * id + book_id AS row_ord", "string(id) AS file_name", "1L AS user_id", "book_id", cell)
+    truth = [(1, book, "5", "public") for book in (0, 1)]
+    solution = frame("user_id bigint, book_id bigint, rating string, stage string", *truth)
+    weights = stacking.stack_files(files.toDF(*files.columns[:-1], "rating_predict"), solution, solution, 5.0)
+    assert weights.count() == 1_001
+    assert rows_of(weights.where("weight > 1e-6"), "file_name", "weight") == [("1000", 0.5), ("3", 0.5)]
+
+
+def test_a_solver_that_has_not_converged_says_so():
+    with pytest.raises(JobError, match="not converged"):
+        stacking.simplex_least_squares(np.eye(5), max_steps=2)
+
+
+def test_a_backtest_fold_without_history_has_no_rows(frame):
+    days = [datetime(2024, 1, day) for day in range(1, 4)]
+    schema = "user_id bigint, book_id bigint, author_id bigint, rating double, event_time timestamp_ntz"
+    ratings = frame(schema, (1, 1, 1, 4.0, days[1]), (2, 2, 1, 8.0, days[1]), (1, 2, 1, 7.0, days[2]))
+    assert rows_of(scoring.backtest(ratings, {50: days[0], 60: days[1]}), "train_percent", "predictor", "mae") == [
+        (60, "author", 1),
+        (60, "book", 1),
+        (60, "overall", 1),
+        (60, "user", 3),
+        (60, "user_book", 1),
+    ]
+
+
+def test_point_in_time_encodings_know_only_earlier_ratings(frame):
+    schema = "user_id bigint, book_id bigint, author_id bigint, gender string, rating double, event_time timestamp_ntz"
+    rows = [(1, 1, None, "f", 2.0, 1), (2, 1, None, "m", 8.0, 1), (3, 2, None, "f", 5.0, 2), (1, 3, None, "x", 9.0, 3)]
+    ratings = frame(schema, *[(*row[:-1], datetime(2024, 1, row[-1])) for row in rows])
+    encoded = encode_point_in_time(ratings, ["user_id", "gender"], smoothing=2)
+    assert rows_of(encoded, "rating", "user_id_encoded", "gender_encoded", "user_mean_rating") == [
+        (2, None, None, None),
+        (5, 5, 4, 5),
+        (8, None, None, None),
+        (9, 4, 5, 2),
+    ]

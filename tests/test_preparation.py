@@ -1,13 +1,14 @@
 """The preparation job: its inputs, its reuse of earlier work, and appending to its table."""
 
+import pyarrow.dataset
 import pytest
 from pyspark.sql import functions as F
 
-from ratingloom.errors import DataError, MissingInputError, SchemaError
+from ratingloom.errors import DataError, MalformedCsvError, MissingInputError, SchemaError
 from ratingloom.models.features import FeatureList
 from ratingloom.operators import temporal
 from ratingloom.operators.embeddings import TokenTableEncoder
-from ratingloom.plans import prediction, preparation
+from ratingloom.plans import export, prediction, preparation
 from ratingloom.plans.book_data import BookData
 from ratingloom.queries.preparation import prepare_feature_table
 from ratingloom.queries.registry import plain_sql
@@ -34,6 +35,24 @@ def test_a_missing_column_stops_the_job_before_it_stores_anything(spark, odd_dir
     assert not list(tmp_path.iterdir())
 
 
+# The broken lines are made up for the test.
+@pytest.mark.parametrize("line", ["2,first part, second part", '2,"unclosed'])
+def test_a_malformed_csv_input_stops_the_job(spark, odd_dir, tmp_path, line):
+    (tmp_path / "blurbs.csv").write_text(f"book_id,description\n1,a\n{line}\n3,c\n")
+    with pytest.raises(MalformedCsvError, match="blurbs.csv"):
+        preparation.prepare(BookData(spark, odd_dir, book_descriptions=tmp_path / "blurbs.csv"), tmp_path / "work")
+
+
+def test_a_plain_reader_finds_one_copy_of_the_flat_table(spark, odd_dir, tmp_path, monkeypatch):
+    data = BookData(spark, odd_dir)
+    size = export.export_flat_table(data, tmp_path).count()
+    export.export_flat_table(data, tmp_path)
+    monkeypatch.setattr(export, "expand_vector", lambda name, *_: [f"double(raise_error('stopped')) AS {name}_0"])
+    with pytest.raises(Exception, match="stopped"):
+        export.export_flat_table(data, tmp_path)
+    assert pyarrow.dataset.dataset(tmp_path / "flat_features").count_rows() == size
+
+
 def test_a_rerun_replaces_the_table_reuses_text_work_and_takes_extra_columns(spark, odd_dir, tmp_path):
     data = BookData(spark, odd_dir)
     first = preparation.prepare(data, tmp_path).rows.read()

@@ -10,7 +10,7 @@ from ratingloom.operators.tiles import TILE, assign_tiles
 from ratingloom.plans.book_data import BookData
 from ratingloom.queries import catalog, history
 from ratingloom.queries.registry import named_queries, plain_sql
-from ratingloom.runtime import concurrently, materialize, scratch_scope
+from ratingloom.runtime import Passes, concurrently, materialize, scratch_scope
 from tests.support import assert_same_table, open_tables, physical_plan
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
@@ -41,11 +41,28 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key(skewed, settings):
 def test_a_salted_lookup_evens_out_partitions(spark, skewed, settings):
     settings(NO_BROADCASTS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     table = spark.range(1_000).selectExpr("id AS key", "1 AS found")
-    joined = materialize(joins.salted_lookup(skewed, table, "key", joins.hot_keys(skewed.groupBy("key").count())))
+    joined = materialize(joins.salted_lookup(skewed, table, "key"))
     assert joined.selectExpr("count(*)", "count(found)").first() == (60_000, 30_500)
     assert largest_share(joined) < 0.2
 
 
+def test_a_layout_outlasts_the_lookup_and_ignores_the_order_of_the_input(spark, skewed, settings):
+    settings(NO_BROADCASTS)
+    table, layout = spark.range(1_000).selectExpr("id AS key", "1 AS found"), joins.Layout(5, "book_id")
+    first, second = (joins.salted_lookup(rows, table, "key", layout=layout) for rows in (skewed, skewed.repartition(3)))
+    assert first.collect() == second.collect()
+    assert "Exchange" not in physical_plan(first).partition("SortMergeJoin")[0]
+    assert largest_share(first) < 0.3
+
+
+def test_each_pass_frees_the_one_before(spark):
+    passes = Passes("test")
+    first = passes.store(spark.range(3))
+    files = [Path(file.removeprefix("file://")) for file in first.inputFiles()]
+    assert passes.store(first.where("id > 0")).count() == 2
+    assert not any(file.exists() for file in files)
+
+
 def test_the_top_rows_of_a_key_are_chosen_before_the_shuffle(skewed):
     plan = physical_plan(joins.top_per_key(skewed, "key", ["book_id"], 10))
     after_shuffle, _, before_shuffle = plan.partition("Exchange")

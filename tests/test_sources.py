@@ -7,12 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from ratingloom.errors import DataError, MissingInputError, SchemaError
+from ratingloom.errors import DataError, MalformedCsvError, MissingInputError, SchemaError
 from ratingloom.queries import ingestion
 from ratingloom.sources import inbox
-from ratingloom.sources.csv_files import read_csv, write_csv
+from ratingloom.sources.csv_files import read_csv, write_csv, write_csv_files
 from ratingloom.sources.dataset import Dataset
-from ratingloom.sources.store import Table, Versions
+from ratingloom.sources.store import Table
 from tests.support import by_sql, rows_of
 
 INBOX = "file_id bigint, feed string, received_at timestamp_ntz, csv_text string"
@@ -39,25 +39,55 @@ def test_line_order_is_kept_when_many_tasks_read_one_file(spark, settings, tmp_p
     assert rows_of(Dataset(spark, tmp_path)["test_pairs"], "row_ord", "user_id") == list(enumerate(ids, start=1))
 
 
-@pytest.mark.parametrize("single_file", [False, True])
-def test_written_csv_reads_back_in_order(spark, settings, tmp_path, single_file):
+# The broken files in these tests are made up.
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize(
+    "lines",
+    [
+        "1,a\n2,first part, second part\n",
+        "1,a,\n",
+        '1,"a",,b\n',
+        '1,"unclosed\n2,b\n3,c\n',
+        '1,"unclosed\n2,"b"\n3,c\n',
+        '1,"a"\n2,"cut off',
+        '1,"a"b\n',
+    ],
+)
+def test_surplus_fields_and_broken_quoting_are_rejected(spark, tmp_path, lines, multiline):
+    (tmp_path / "broken.csv").write_text(f"book_id,description\n{lines}")
+    with pytest.raises(MalformedCsvError, match="broken.csv"):
+        read_csv(spark, tmp_path / "broken.csv", multiline=multiline)
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_short_records_and_quotes_inside_plain_fields_are_accepted(spark, tmp_path, multiline):
+    (tmp_path / "loose.csv").write_text('id,note\r\n1\r\n\r\n2,"a, ""b"","\r\n3,""\r\n4,a 5" disk\r\n', newline="")
+    rows = read_csv(spark, tmp_path / "loose.csv", multiline=multiline)
+    assert rows_of(rows) == [(1, None), (2, 'a, "b",'), (3, None), (4, 'a 5" disk')]
+
+
+def test_written_csv_is_one_file_that_reads_back_in_order(spark, settings, tmp_path):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(300).selectExpr("-id AS row_ord", "id", """concat(' a,"', id, '\n') AS note""").repartition(5)
-    folder = write_csv(rows, tmp_path, ["id", "note"], single_file=single_file)
-    assert (len(list(Path(folder).glob("*.csv"))) == 1) == single_file
+    write_csv(rows, tmp_path / "notes.csv", ["id", "note"])
+    assert (tmp_path / "notes.csv").is_file()
     expected = [(number, f' a,"{number}\n', 300 - number) for number in range(300)]
-    assert rows_of(read_csv(spark, folder, keep_order=True)) == expected
+    assert rows_of(read_csv(spark, tmp_path / "notes.csv", keep_order=True)) == expected
 
 
-def test_each_group_gets_its_own_ordered_csv_and_a_rerun_replaces_them(spark, tmp_path):
-    rows = spark.range(100).selectExpr("-id AS row_ord", "id", "concat('team', id % 3) AS name").repartition(4)
-    write_csv(rows, tmp_path, ["id"], split_by="name")
-    folder = write_csv(rows.where("name <> 'team0'"), tmp_path, ["id"], split_by="name")
-    assert str(Versions(spark, tmp_path).latest()).endswith(folder)
-    files = {path.parent.name: list(csv.reader(path.read_text().splitlines())) for path in Path(folder).glob("*/*.csv")}
-    assert files == {
-        f"name=team{team}": [["id"], *[[str(n)] for n in range(99, -1, -1) if n % 3 == team]] for team in (1, 2)
-    }
+def test_a_rerun_replaces_csv_files_and_a_stopped_one_leaves_them(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(100).selectExpr("-id AS row_ord", "id", "array('a.csv', 'b/c', '..')[int(id % 3)] AS name")
+    write_csv_files(rows, tmp_path / "files", ["id"], "name")
+    write_csv_files(rows.where("name <> 'a.csv'").repartition(4), tmp_path / "files", ["id"], "name")
+    with pytest.raises(Exception, match="stopped"):
+        failing = rows.withColumn("id", F.expr("IF(id = 50, raise_error('stopped'), id)"))
+        write_csv_files(failing, tmp_path / "files", ["id"], "name")
+    files = {path.name: list(csv.reader(path.read_text().splitlines())) for path in tmp_path.glob("files/[!.]*")}
+    expected = {"b%2Fc": range(97, 0, -3), "%2E%2E": range(98, 0, -3)}
+    assert files == {name: [["id"], *[[str(number)] for number in numbers]] for name, numbers in expected.items()}
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["_replaced", "files"]
+    assert len(list(tmp_path.glob("_replaced/*/a.csv"))) == 1
 
 
 def test_inputs_are_found_under_their_usual_names_and_typed(spark, tmp_path):
@@ -102,13 +132,27 @@ def test_labelled_appends_count_once_and_empty_ones_keep_the_schema(spark, frame
     assert rows_of(table.read()) == [(1, "a"), (1, "b")]
 
 
-def test_upserts_win_in_order_and_are_folded_in(spark, frame, tmp_path):
-    table, expected = Table(spark, tmp_path, keys=["key"], max_changes=3), {}
-    for value, key in enumerate([1, None, 1, 2, None, 1]):
+def test_upserts_win_in_order_and_are_merged_in_tiers(spark, frame, tmp_path):
+    table, expected, runs = Table(spark, tmp_path, keys=["key"], fanout=2), {}, []
+    for value, key in enumerate([1, None, 1, 2, None, 1, 3]):
         table.upsert(frame("key int, value int", (key, value)))
         expected[key] = value
         assert table.read().count() == len(expected) and dict(table.read().collect()) == expected
-    assert (len(table.folders()), len(table.superseded())) == (3, 4)
+        runs.append(len({Path(file).parent for file in table.read().inputFiles()}))
+    assert runs == [1, 1, 2, 1, 2, 2, 3]
+    assert len(table.superseded()) == 8
+
+
+def test_a_table_combines_subtotals_and_reads_single_periods(spark, frame, tmp_path):
+    def combine(rows):
+        return rows.groupBy("day").agg(F.sum("amount").alias("amount"))
+
+    table = Table(spark, tmp_path, combine=combine, period=F.expr("day DIV 10"), fanout=2)
+    for days in ([1, 1, 15], [1, 25], [], [15, 35], [1]):
+        table.upsert(frame("day bigint, amount bigint", *[(day, 1) for day in days]))
+    assert rows_of(table.read()) == [(1, 4), (15, 2), (25, 1), (35, 1)]
+    assert rows_of(table.read_near(frame("day bigint", (39,)), margin=1)) == [(25, 1), (35, 1)]
+    assert rows_of(table.read_near(frame("day bigint", (99,)))) == []
 
 
 def test_bad_files_and_records_are_quarantined_with_the_reason(spark, frame, tmp_path):
