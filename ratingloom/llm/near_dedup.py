@@ -5,34 +5,51 @@
    make up a pool, so a document that meets its copies in forty bands has its text sent to them about once.
 3. A pool is compared in tiles of bounded size, which return links that span their groups and never all pairs.
 4. A pool too large for one tile is first dealt into blocks, twice over, which connects a mass of near
-   copies in linear time. Only the members left outside its largest group then meet all the others.
+   copies in linear time. Members with too many shingles of their own to resemble anything, such as pages that
+   only share a template, are then ruled out, also in linear time. Just the others that are still outside the
+   pool's largest group meet all remaining members.
 """
 
+import math
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingloom.llm.components import component_roots
-from ratingloom.llm.frames import accept, boxed, unboxed, valid_text
-from ratingloom.llm.shingles import LINK_SCHEMA, SIGNATURE_SCHEMA, Matcher
+from ratingloom.llm.frames import accept, boxed, growing, unboxed, valid_text
+from ratingloom.llm.shingles import LINK_SCHEMA, OWNER_SCHEMA, SIGNATURE_SCHEMA, Matcher, count_own_shingles
 from ratingloom.operators.joins import first_per_key, lookup
 from ratingloom.runtime import keep_parallel, materialize
 
-# A document takes one place in a block, or one for every so many shingles if it is longer.
 _SHINGLES_PER_PLACE = 1_000
+_SHINGLES_PER_PART = 1_000_000
+_DEALT_BLOCKS_PER_BLOCK = 4
 
 
-def _pools(originals: DataFrame) -> DataFrame:
-    """The distinct rows of ``pool``, ``doc_id`` and the ``places`` that it takes, for documents that share a bucket."""
-    places = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("places")
-    entries = originals.select("doc_id", places, F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("pool"), F.count("*").alias("members"))
-    return lookup(entries, buckets.where("members > 1"), "bucket", "inner").select("pool", "doc_id", "places").distinct()
+def _places() -> Column:
+    """How many places a document takes in a block: one, or more if it is long."""
+    return F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE)
 
 
 def _block(deal: int, blocks: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(deal), "doc_id"), F.col(blocks))
 
 
+def _candidates(texts: DataFrame, originals: DataFrame, block_places: float) -> DataFrame:
+    """The texts that share a bucket, each with a unique ``member`` number and its ``pools`` with their sizes."""
+    entries = originals.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("pool"), F.count("*").alias("members"))
+    members = lookup(entries, growing(buckets.where("members > 1")), "bucket", "inner")
+    members = materialize(members.select("pool", "doc_id", "n_shingles").distinct(), "pools")
+    sizes = members.groupBy("pool").agg(F.ceil(F.sum(_places()) / block_places).alias("blocks"))
+    pools = F.collect_set(F.struct("pool", "blocks")).alias("pools")
+    size_range = F.max("n_shingles").alias("n_shingles"), F.min("n_shingles").alias("least_shingles")
+    memberships = lookup(members, growing(sizes), "pool").groupBy("doc_id").agg(pools, *size_range)
+    candidates = texts.join(growing(memberships), "doc_id")
+    return materialize(candidates.withColumn("member", F.monotonically_increasing_id()), "candidates")
+
+
 def _link_tiles(rows: DataFrame, matcher: Matcher) -> DataFrame:
     tiles = keep_parallel(rows.select("tile", "side", "label", "text"), "tile").sortWithinPartitions("tile")
     return materialize(tiles.mapInArrow(matcher.link, LINK_SCHEMA), "links")
@@ -46,12 +63,30 @@ def _tiles_within_blocks(candidates: DataFrame) -> DataFrame:
     return members.select(tile.alias("tile"), F.lit(0).alias("side"), F.col("doc_id").alias("label"), "text")
 
 
-def _tiles_across_blocks(crowded: DataFrame, roots: DataFrame, block_places: int) -> DataFrame:
-    """Tiles in which each member of a large pool that is outside its largest group meets every other member."""
-    labelled = crowded.join(roots.toDF("doc_id", "root"), "doc_id", "left")
-    members = labelled.select("doc_id", "text", F.coalesce("root", "doc_id").alias("label"), F.inline("pools"))
-    members = materialize(members.where("blocks > 1"), "crowded")
-    groups = members.groupBy("pool", "label").agg(F.sum("places").alias("places"))
+def _contenders(crowded: DataFrame, roots: DataFrame, matcher: Matcher) -> DataFrame:
+    """The members of each large pool that can have a link there, with the ``label`` of their group so far.
+
+    A text shares at most the shingles that are not its own alone. Its union with another holds all of
+    its shingles, and of the other's at least that one's own and those that cannot be among the shared.
+    """
+    needed = math.ceil(crowded.agg(F.sum("n_shingles")).first()[0] / _SHINGLES_PER_PART)
+    parts = max(needed, crowded.sparkSession.sparkContext.defaultParallelism)
+    owners = crowded.select("member", "text").mapInArrow(partial(matcher.list_owners, parts), OWNER_SCHEMA)
+    own = owners.groupBy("part").applyInArrow(count_own_shingles, "member long, own long")
+    counted = crowded.join(growing(own.groupBy("member").agg(F.sum("own").alias("own"))), "member", "left")
+    labelled = counted.fillna({"own": 0}).join(growing(roots.toDF("doc_id", "root")), "doc_id", "left")
+    labelled = materialize(labelled.withColumn("label", F.coalesce("root", "doc_id")), "crowded")
+
+    members = labelled.select("*", F.inline("pools")).where("blocks > 1")
+    least = members.groupBy("pool").agg(F.min("own").alias("fewest_own"), F.min("least_shingles").alias("smallest"))
+    shared = F.col("n_shingles") - F.col("own")
+    union = F.col("n_shingles") + F.greatest("fewest_own", F.col("smallest") - shared)
+    return members.join(materialize(least, "minima"), "pool").where(shared >= matcher.similarity * union - 1e-6)
+
+
+def _tiles_across_blocks(members: DataFrame, block_places: int) -> DataFrame:
+    """Tiles in which each member of a pool that is outside its largest group meets every other member."""
+    groups = members.groupBy("pool", "label").agg(F.sum(_places()).alias("places"))
     layouts = groups.groupBy("pool").agg(
         F.max_by("label", F.struct("places", "label")).alias("core"),
         F.ceil(F.max("places") / block_places).alias("core_blocks"),
@@ -60,12 +95,12 @@ def _tiles_across_blocks(crowded: DataFrame, roots: DataFrame, block_places: int
     members = members.join(materialize(layouts.where("fringe_blocks > 0"), "layouts"), "pool")
 
     in_core, fringe_blocks = F.col("label") == F.col("core"), F.col("fringe_blocks")
-    own = F.when(in_core, fringe_blocks + _block(0, "core_blocks")).otherwise(_block(0, "fringe_blocks"))
+    block = F.when(in_core, fringe_blocks + _block(0, "core_blocks")).otherwise(_block(0, "fringe_blocks"))
     partners = fringe_blocks + F.when(in_core, 0).otherwise(F.col("core_blocks"))
-    meetings = members.withColumns({"own": own, "other": F.explode(F.sequence(F.lit(0), partners - 1))})
+    meetings = members.withColumns({"block": block, "other": F.explode(F.sequence(F.lit(0), partners - 1))})
     return meetings.selectExpr(
-        "xxhash64(pool, least(own, other), greatest(own, other)) AS tile",
-        "CASE WHEN own = other THEN 0 WHEN own < other THEN 1 ELSE 2 END AS side",
+        "xxhash64(pool, least(block, other), greatest(block, other)) AS tile",
+        "CASE WHEN block = other THEN 0 WHEN block < other THEN 1 ELSE 2 END AS side",
         "label",
         "text",
     )
@@ -73,19 +108,16 @@ def _tiles_across_blocks(crowded: DataFrame, roots: DataFrame, block_places: int
 
 def _similar_originals(texts: DataFrame, originals: DataFrame, matcher: Matcher, block_places: int) -> DataFrame:
     """The ``component_roots`` of the links between documents whose sets of shingles differ."""
-    members = materialize(_pools(originals), "pools")
-    sizes = members.groupBy("pool").agg(F.ceil(F.sum("places") / block_places).alias("blocks"))
-    pools = F.collect_list(F.struct("pool", "blocks", "places")).alias("pools")
-    candidates = materialize(texts.join(lookup(members, sizes, "pool").groupBy("doc_id").agg(pools), "doc_id"), "candidates")
-
+    candidates = _candidates(texts, originals, block_places / _DEALT_BLOCKS_PER_BLOCK)
     roots = component_roots(_link_tiles(_tiles_within_blocks(candidates), matcher))
     crowded = candidates.where(F.exists("pools", lambda pool: pool.blocks > 1))
     if crowded.isEmpty():
         return roots
-    return component_roots(roots.union(_link_tiles(_tiles_across_blocks(crowded, roots, block_places), matcher)))
+    tiles = _tiles_across_blocks(_contenders(crowded, roots, matcher), block_places)
+    return component_roots(roots.union(_link_tiles(tiles, matcher)))
 
 
-def find_near_duplicates(docs: DataFrame, matcher: Matcher = Matcher(), block_places: int = 384) -> DataFrame:
+def find_near_duplicates(docs: DataFrame, matcher: Matcher = Matcher(), block_places: int = 256) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and whether the document is ``kept``.
 
     ``component_id`` is the smallest id that links lead to, and that document is kept. Every link is
@@ -101,20 +133,20 @@ def find_near_duplicates(docs: DataFrame, matcher: Matcher = Matcher(), block_pl
     linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
 
     firsts = linkable.groupBy("content").agg(F.min("doc_id").alias("root"), F.count("*").alias("copies"))
-    copies = lookup(linkable, firsts.where("copies > 1"), "content", "inner").where("doc_id <> root")
+    copies = lookup(linkable, growing(firsts.where("copies > 1")), "content", "inner").where("doc_id <> root")
     same = [F.first(name).alias(name) for name in ("n_shingles", "bands")]
     originals = linkable.groupBy("content").agg(F.min("doc_id").alias("doc_id"), *same)
 
     links = _similar_originals(texts, originals, matcher, block_places)
     roots = component_roots(links.union(materialize(copies.select("doc_id", "root"), "copies")))
-    return signed.join(roots.toDF("doc_id", "root"), "doc_id", "left").selectExpr(
+    return signed.join(growing(roots.toDF("doc_id", "root")), "doc_id", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id", "root IS NULL AS kept"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, matcher: Matcher = Matcher()) -> DataFrame:
     """One row, with its columns untouched, for each group of ``find_near_duplicates``, and all rows without an id."""
-    dropped = materialize(find_near_duplicates(docs, matcher).where("NOT kept").select("doc_id"), "dropped")
+    dropped = growing(find_near_duplicates(docs, matcher).where("NOT kept").select("doc_id"))
     rows = boxed(docs, doc_id=F.col("doc_id").cast("long"))
     named = first_per_key(rows.where("doc_id IS NOT NULL").join(dropped, "doc_id", "left_anti"), "doc_id", "row.text")
     return unboxed(named.unionByName(rows.where("doc_id IS NULL")))

@@ -17,8 +17,10 @@ from ratingloom.operators.arrays import concatenated_ranges, from_matrix
 
 SIGNATURE_SCHEMA = "doc_id long, n_shingles long, content binary, bands array<long>"
 LINK_SCHEMA = "node long, root long"
+OWNER_SCHEMA = "part long, shingles array<long>, owners array<long>"
 
 _PAIRS_PER_PASS = 2**16
+_SHARED = -1
 
 
 class ShingleSets:
@@ -91,6 +93,18 @@ class Matcher:
             nodes, roots = spanning_stars(labels, self._confirm(sets, left, right, labels))
             yield pa.record_batch({"node": nodes, "root": roots}).filter(nodes != roots)
 
+    def list_owners(self, parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn rows of ``member`` and ``text`` into lists of distinct shingles, cut into ``parts`` by their hash."""
+        for batch in batches:
+            for slab in slabs(batch["text"]):
+                sets = ShingleSets(batch["text"][slab], self.shingle_words)
+                members = np.repeat(batch["member"][slab].to_numpy(), sets.sizes)
+                shingles, owners = _sole_owners(sets.hashes.view(np.int64), members)
+                part = (shingles >> 32) * parts >> 32
+                bounds = np.append(run_starts(part), len(part))
+                lists = [pa.ListArray.from_arrays(bounds, column) for column in (shingles, owners)]
+                yield pa.record_batch([part[bounds[:-1]], *lists], ["part", "shingles", "owners"])
+
     def _plausible_pairs(self, sets: ShingleSets, pairs: np.ndarray, labels: np.ndarray) -> np.ndarray:
         registers, plausible = set_sketch.sketch_sets(sets.hashes, sets.sizes), [pairs[:, :0]]
         for start in range(0, pairs.shape[1], _PAIRS_PER_PASS):
@@ -119,6 +133,18 @@ class Matcher:
         return part * ratio.denominator >= whole * ratio.numerator
 
 
+def _sole_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles in ascending order, each with its owner if it is listed only once."""
+    distinct, first, counts = np.unique(shingles, return_index=True, return_counts=True)
+    return distinct, np.where(counts == 1, owners[first], _SHARED)
+
+
+def count_own_shingles(part: pa.Table) -> pa.Table:
+    """From one part of ``Matcher.list_owners``: how many shingles of each ``member`` are its ``own`` alone."""
+    _, owners = _sole_owners(*(pc.list_flatten(part[name]).to_numpy() for name in ("shingles", "owners")))
+    return pa.table(list(np.unique(owners[owners != _SHARED], return_counts=True)), ["member", "own"])
+
+
 def _tile_pairs(tiles: np.ndarray, sides: np.ndarray) -> np.ndarray:
     """The positions of the rows to compare, as two rows."""
     pairs = []

@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from ratingloom.llm import queries, set_sketch
+from ratingloom.llm import near_dedup, queries, set_sketch
 from ratingloom.llm.components import component_roots
 from ratingloom.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from ratingloom.llm.shingles import Matcher
@@ -38,7 +38,7 @@ def test_the_query_equals_brute_force(spark, small_dir):
     assert found(queries.document_duplicates(spark, small_dir)) == brute_force(rows, 85)
 
 
-@pytest.mark.parametrize("block_places", [384, 6])
+@pytest.mark.parametrize("block_places", [1_000, 256, 12])
 def test_a_crowd_of_copies_loses_no_link_however_it_is_tiled(documents, block_places):
     base = prose("crowd", 200)
     texts = [edited(base, 8 - number % 9, number) for number in range(120)] + [prose(seed, 200) for seed in range(40)]
@@ -48,6 +48,22 @@ def test_a_crowd_of_copies_loses_no_link_however_it_is_tiled(documents, block_pl
     assert found(find_near_duplicates(docs, block_places=block_places)) == brute_force(docs.collect(), 80)
 
 
+def test_neither_near_copies_nor_pages_of_one_template_are_compared_in_all_pairs(documents, monkeypatch):
+    template, original = prose("template", 170), prose("original", 200)
+    texts = [f"{template} {prose(seed, 30)}" for seed in range(600)]
+    texts += [edited(original, 1, seed) for seed in range(600)]
+    link_tiles, tile_rows = near_dedup._link_tiles, []
+
+    def counting(rows, matcher):
+        tile_rows.append(rows.count())
+        return link_tiles(rows, matcher)
+
+    monkeypatch.setattr(near_dedup, "_link_tiles", counting)
+    components = rows_of(find_near_duplicates(documents(texts)), "doc_id", "component_id")
+    assert components == [(doc_id, min(doc_id, 600)) for doc_id in range(1_200)]
+    assert tile_rows[1] == 0
+
+
 def test_links_chain_and_a_tie_with_the_threshold_links(documents):
     words = words_of(prose("chain", 400))
     chain = [" ".join(words[start : start + 104]) for start in range(100, 260, 8)]
