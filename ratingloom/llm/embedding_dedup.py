@@ -2,7 +2,8 @@
 
 Equal vectors collapse into one point. Each point lives in one cell and visits its nearest cells, where
 it is compared exactly with those who live there. Crowded cells are cut into tiles, which hand on a count
-and one link per point and never the pairs.
+and one link per point and never the pairs. Points within half the threshold's angle of a crowded cell's
+middle are all linked with one another, so a mass of near copies is counted and not compared.
 """
 
 import math
@@ -15,13 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingloom.domain import SEED
+from ratingloom.functions.vectors import mean_vector
 from ratingloom.llm.components import component_roots, spanning_stars
-from ratingloom.llm.frames import accept, renewed, uniform
+from ratingloom.llm.frames import accept, growing, uniform
 from ratingloom.llm.multi_index import MultiIndex, cosines, directions, meet
 from ratingloom.operators.arrays import from_matrix, to_matrix
-from ratingloom.operators.joins import lookup, union_all
-from ratingloom.operators.tiles import TILE, assign_tiles
-from ratingloom.runtime import keep_parallel, materialize, report_table
+from ratingloom.operators.joins import lookup, matching, not_matching, union_all
+from ratingloom.operators.tiles import compare_tiles
+from ratingloom.runtime import materialize, report_table
 
 _TALLY_SCHEMA = "point long, n_links long, node long, root long"
 
@@ -97,7 +99,8 @@ def fit_index(points: DataFrame, count: int, search: Search) -> tuple[MultiIndex
     partners = _at_threshold(anchors, search.threshold, random)
 
     def suffices(depth: int) -> bool:
-        if meet(index.nearest_cells(anchors, depth), index.nearest_cells(partners, depth)).mean() < search.target_recall:
+        met = meet(index.nearest_cells(anchors, depth), index.nearest_cells(partners, depth))
+        if met.mean() < search.target_recall:
             return False
         return audited_recall(points, sample[: search.audit_rows], index, depth, search) >= search.target_recall
 
@@ -109,48 +112,83 @@ def fit_index(points: DataFrame, count: int, search: Search) -> tuple[MultiIndex
 
 def _compare(threshold: float, visitors: pa.Table, residents: pa.Table) -> pa.Table:
     """For the linked points of one tile: how many rows they are linked with there, and the smallest connected id."""
-    names = ["point", "n_links", "node", "root"]
-    if not (len(visitors) and len(residents)):
-        return pa.table([np.empty(0, np.int64)] * len(names), names)
-    point, node, copies = ([side[name].to_numpy() for side in (visitors, residents)] for name in ("point", "node", "copies"))
+    point, node, copies = (np.concatenate([visitors[name], residents[name]]) for name in ("point", "node", "copies"))
     linked = cosines(to_matrix(visitors["vector"]), to_matrix(residents["vector"])) >= threshold
-    left, right = np.nonzero(linked & (point[0][:, None] != point[1]))
+    visitor, resident = np.nonzero(linked & (point[: len(visitors), None] != point[len(visitors) :]))
 
     # A visitor counts all its links here. A resident counts those that it does not make itself as a visitor.
-    homes, one_way = visitors["home"].to_numpy()[left], np.ones(len(left), bool)
+    homes, one_way = visitors["home"].to_numpy()[visitor], np.ones(len(visitor), bool)
     for visited in to_matrix(residents["cells"]).T:
-        one_way &= visited[right] != homes
-    counts = [np.bincount(left, copies[1][right], len(visitors)), np.bincount(right, copies[0][left] * one_way, len(residents))]
+        one_way &= visited[resident] != homes
+    resident = resident + len(visitors)
+    counts = np.bincount(visitor, copies[resident], len(point))
+    counts += np.bincount(resident, copies[visitor] * one_way, len(point))
 
-    nodes, roots = spanning_stars(node[0][left], node[1][right])
-    point, node, counts = np.concatenate(point), np.concatenate(node), np.concatenate(counts).astype(np.int64)
+    nodes, roots = spanning_stars(node[visitor], node[resident])
     kept = np.isin(node, nodes)
-    return pa.table([point[kept], counts[kept], node[kept], roots[np.searchsorted(nodes, node[kept])]], names)
+    columns = [point[kept], counts[kept].astype(np.int64), node[kept], roots[np.searchsorted(nodes, node[kept])]]
+    return pa.table(columns, ["point", "n_links", "node", "root"])
 
 
-def _tallies(points: DataFrame, count: int, search: Search) -> DataFrame:
+def _crowded_visits(visits: DataFrame, width: int, search: Search) -> DataFrame:
+    """The visits to cells that fill more than a tile, with whether the point lies in the cell's core."""
+    half_angle = math.sqrt((1 + search.threshold) / 2) + 1e-9
+
+    @F.arrow_udf("array<double>")
+    def direction(vectors: pa.Array) -> pa.Array:
+        return from_matrix(directions(to_matrix(vectors)))
+
+    @F.arrow_udf("boolean")
+    def is_near(vectors: pa.Array, middles: pa.Array) -> pa.Array:
+        products = (directions(to_matrix(vectors)) * to_matrix(middles)).sum(axis=1)
+        return pa.array(products > half_angle * np.linalg.norm(to_matrix(middles), axis=1))
+
+    residents = visits.where("cell = home")
+    crowded = matching(residents, residents.groupBy("cell").count().where(F.col("count") > search.tile_rows), "cell")
+    middles = crowded.withColumn("unit", direction("vector")).groupBy("cell").agg(mean_vector("unit", width))
+    joined = visits.join(materialize(middles.toDF("cell", "middle"), "middles"), "cell")
+    return materialize(joined.select(*visits.columns, is_near("vector", "middle").alias("in_core")), "crowded")
+
+
+def _core_tallies(core: DataFrame) -> DataFrame:
+    """What ``_compare`` would give among the points in each cell's core, which are known to be linked."""
+    residents = core.where("cell = home")
+    totals = residents.groupBy("cell").agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
+    others = "total - IF(cell = home, copies, 0) AS n_links"
+    as_visitors = lookup(core, totals, "cell", "inner").selectExpr("point", others, "node", "root")
+    guests = core.groupBy("cell", F.col("home").alias("origin")).agg(F.sum("copies").alias("n_links"))
+    one_way = lookup(residents, guests, "cell", "inner").where("NOT array_contains(cells, origin)")
+    return as_visitors.union(one_way.select("point", "n_links", "node", F.col("node").alias("root")))
+
+
+def _tallies(points: DataFrame, width: int, count: int, search: Search) -> DataFrame:
+    """Rows of ``_TALLY_SCHEMA``, any number per point, for ``count`` points of one width."""
     index, depth = fit_index(points, count, search)
 
     @F.arrow_udf("array<long>")
     def nearest_cells(vectors: pa.Array) -> pa.Array:
         return from_matrix(index.nearest_cells(to_matrix(vectors), depth))
 
-    own = ["point", "node", "copies", "vector"]
-    routed = materialize(points.select(*own, nearest_cells("vector").alias("cells")), "routed")
-    visitors = routed.select(*own, F.col("cells")[0].alias("home"), F.explode("cells").alias("cell"))
-    residents = routed.withColumn("cell", F.col("cells")[0])
-    visitors, residents = (
-        keep_parallel(renewed(side), "cell", *TILE).groupBy("cell", *TILE)
-        for side in assign_tiles(visitors, residents, ["cell"], search.tile_rows)
-    )
-    threshold = search.threshold
-    return visitors.cogroup(residents).applyInArrow(lambda left, right: _compare(threshold, left, right), _TALLY_SCHEMA)
+    def compare(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        return _compare(search.threshold, visitors, residents)
+
+    routed = points.select("point", "node", "copies", "vector", nearest_cells("vector").alias("cells"))
+    visits = materialize(routed, "routed").selectExpr("*", "cells[0] AS home", "explode(cells) AS cell")
+    crowded = _crowded_visits(visits, width, search)
+    visits = not_matching(visits, crowded, "cell").withColumn("in_core", F.lit(False)).unionByName(crowded)
+
+    # Visitors outside a core meet all residents of the cell, and those inside it the residents outside.
+    hosts = {False: visits, True: crowded.where("NOT in_core")}
+    residents = union_all(rows.where("cell = home").withColumn("in_core", F.lit(zone)) for zone, rows in hosts.items())
+    zones = ["cell", "in_core"]
+    compared = compare_tiles(visits.drop("cells"), residents, zones, search.tile_rows, compare, _TALLY_SCHEMA)
+    return compared.union(_core_tallies(crowded.where("in_core")))
 
 
 def _content() -> Column:
     """A 128-bit hash of a ``vector`` that can be linked, and null for any other."""
     finite = F.forall("vector", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
-    usable = F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda value: value != 0)
+    usable = F.col("node").isNotNull() & finite & F.exists("vector", lambda value: value != 0)
     return F.when(usable, F.struct(F.xxhash64("vector").alias("low"), F.xxhash64(F.lit(1), "vector").alias("high")))
 
 
@@ -166,20 +204,19 @@ def link_embeddings(vectors: DataFrame, search: Search = Search()) -> DataFrame:
     are ignored, and an empty input gives no rows.
     """
     accept(vectors, "vec_id", "embedding")
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector")).withColumn("content", _content())
-    points = rows.where("content IS NOT NULL").groupBy("content")
-    points = points.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
-    points = materialize(points.withColumns({"point": F.monotonically_increasing_id(), "width": F.size("vector")}), "points")
+    rows = vectors.selectExpr("bigint(vec_id) AS node", "embedding AS vector").withColumn("content", _content())
+    equal = rows.where("content IS NOT NULL").groupBy("content", F.size("vector").alias("width"))
+    points = equal.agg(F.min("node").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+    points = materialize(points.withColumn("point", F.monotonically_increasing_id()), "points")
 
     widths = points.groupBy("width").count().where("count > 1").collect()
-    found = [_tallies(points.where(F.col("width") == width), count, search) for width, count in widths]
+    found = [_tallies(points.where(F.col("width") == width), width, count, search) for width, count in widths]
     tallies = materialize(union_all([report_table(vectors.sparkSession, [], _TALLY_SCHEMA), *found]), "tallies")
 
-    counted = points.join(tallies.groupBy("point").agg(F.sum("n_links").alias("n_links")), "point", "left")
+    counted = points.join(growing(tallies.groupBy("point").agg(F.sum("n_links").alias("n_links"))), "point", "left")
     counted = counted.selectExpr("content", "node AS root", "coalesce(n_links, 0) + copies - 1 AS n_links")
-    members = lookup(rows.selectExpr("vec_id AS node", "content"), counted.where("n_links > 0"), "content")
-    members = materialize(members.drop("content"), "members")
+    members = lookup(rows.drop("vector"), growing(counted.where("n_links > 0")), "content")
+    members = materialize(members.drop("content").fillna({"n_links": 0}), "members")
     links = union_all(table.select("node", "root").where("node <> root") for table in (members, tallies))
-    return members.drop("root").join(component_roots(links), "node", "left").selectExpr(
-        "node AS vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(root, node) AS component_id", "root IS NULL AS kept"
-    )
+    grouped = members.drop("root").join(growing(component_roots(links)), "node", "left")
+    return grouped.selectExpr("node AS vec_id", "n_links", "nvl(root, node) AS component_id", "root IS NULL AS kept")

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratingloom.llm import queries
+from ratingloom.llm import embedding_dedup, queries
 from ratingloom.llm.embedding_dedup import Search, audited_recall, link_embeddings
 from ratingloom.llm.multi_index import MultiIndex, directions
 from tests.llm.corpus import CLASHING_NAMES
@@ -44,12 +44,27 @@ def test_pairs_near_the_threshold_are_found_and_none_below_it(frame):
 @pytest.mark.parametrize("tile_rows", [1_024, 30])
 def test_a_crowd_is_counted_exactly_however_it_is_tiled(frame, tile_rows):
     vectors = noisy_pairs(150, 0.1)
-    crowd = vectors[0] + 0.22 * np.random.default_rng(1).normal(size=(150, 64))
+    crowd = vectors[0] + np.linspace(0.01, 0.3, 400)[:, None] * np.random.default_rng(1).normal(size=(400, 64))
     vectors = np.concatenate([vectors, crowd, np.tile(vectors[1], (40, 1)), 3 * vectors[:5]])
     search = Search(target_recall=1.0, tile_rows=tile_rows)
     assert rows_of(link_embeddings(frame(VECTORS, *enumerate(vectors.tolist())), search)) == brute_force(vectors)
 
 
+def test_a_mass_of_near_copies_is_counted_without_comparing_its_pairs(frame, monkeypatch):
+    others = noisy_pairs(100, 1.0)
+    vectors = np.concatenate([others, others[0] + 0.03 * np.random.default_rng(1).normal(size=(1_500, 64))])
+    compare_tiles, pairs = embedding_dedup.compare_tiles, []
+
+    def counting(visitors, residents, keys, *options):
+        pairs.append(visitors.select(keys).join(residents.select(keys), keys).count())
+        return compare_tiles(visitors, residents, keys, *options)
+
+    monkeypatch.setattr(embedding_dedup, "compare_tiles", counting)
+    search = Search(target_recall=1.0, tile_rows=50)
+    assert rows_of(link_embeddings(frame(VECTORS, *enumerate(vectors.tolist())), search)) == brute_force(vectors)
+    assert pairs[0] < 1_500**2 / 3
+
+
 def test_the_query_equals_brute_force(spark, small_dir):
     vectors = np.array([row[1] for row in rows_of(queries.read(spark, small_dir, "embeddings"))])
     assert rows_of(queries.embedding_duplicates(spark, small_dir)) == brute_force(vectors)
