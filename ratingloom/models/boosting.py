@@ -25,7 +25,8 @@ log = logging.getLogger(__name__)
 BUDGET_VARIABLE = "RATINGLOOM_BUDGET"
 
 _TREES_PER_RESIDUAL = 32
-_MIN_PARTITION_ROWS = 10_000
+# Each partition sends a histogram per node and feature, which outweighs the work on fewer rows than this.
+_MIN_PARTITION_ROWS = 15_000
 _MAX_PARTITION_ROWS = 250_000
 
 

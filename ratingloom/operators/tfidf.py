@@ -55,6 +55,11 @@ def _with_terms(texts: DataFrame, max_words: int, min_words: int = 1) -> DataFra
     return with_words.withColumn("_terms", F.concat(*grams)).drop("_words", "description")
 
 
+def _from_json(text: Column) -> Column:
+    """The MLlib vector under the key ``vector`` of a JSON object; no other built-in function makes a sparse one."""
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The fitted terms in code-point order; a term's place is its index in the vectors."""
@@ -85,7 +90,7 @@ class Vocabulary:
     def zero_vector(self) -> Column:
         """The ``tfidf`` value of a book without text."""
         sparse = json.dumps({"vector": {"type": 0, "size": len(self), "indices": [], "values": []}})
-        return F.from_json(F.lit(sparse), StructType().add("vector", VectorUDT()))["vector"]
+        return _from_json(F.lit(sparse))
 
     def save(self, folder: SharedPath) -> None:
         (folder / "vocabulary.json").write_json([term._asdict() for term in self.terms])
@@ -138,6 +143,13 @@ def load_or_fit_vocabulary(corpus: DataFrame, path, settings: TfidfSettings = Tf
     return vocabulary
 
 
+def rounded_weights(column: str) -> Column:
+    """The sparse vector in ``column`` with its weights rounded to tenths."""
+    vector = F.unwrap_udt(column)
+    rounded = vector.withField("values", F.transform(vector["values"], lambda weight: F.rint(weight * 10) / 10))
+    return _from_json(F.to_json(F.struct(rounded.alias("vector"))))
+
+
 def term_weights(vectors: DataFrame) -> DataFrame:
     """The output of ``Vocabulary.transform`` in long form: one row per book and term that it holds."""
     counts, weights = F.unwrap_udt("term_counts"), F.unwrap_udt("tfidf")

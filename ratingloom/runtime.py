@@ -89,7 +89,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
     if root:
         return root
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    if context.master.partition("[")[0] == "local":
+    if context.master.startswith("local"):
         return os.environ.get(SCRATCH_VARIABLE, warehouse)
     if warehouse.startswith("file:"):
         raise JobError("Set spark.checkpoint.dir to a folder that every executor can reach.")
