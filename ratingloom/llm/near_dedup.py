@@ -5,9 +5,9 @@
    make up a pool, so a document that meets its copies in forty bands has its text sent to them about once.
 3. A pool is compared in tiles of bounded size, which return links that span their groups and never all pairs.
 4. A pool too large for one tile is first dealt into blocks, twice over, which connects a mass of near
-   copies in linear time. Members with too many shingles of their own to resemble anything, such as pages that
-   only share a template, are then ruled out, also in linear time. Just the others that are still outside the
-   pool's largest group meet all remaining members.
+   copies in linear time. Counting the shingles that are each member's alone then rules out, also in linear
+   time, pairs such as pages that only share a template. Only the pairs that are neither connected nor ruled
+   out meet in further tiles.
 """
 
 import math
@@ -25,6 +25,7 @@ from ratingloom.runtime import keep_parallel, materialize
 _SHINGLES_PER_PLACE = 1_000
 _SHINGLES_PER_PART = 1_000_000
 _DEALT_BLOCKS_PER_BLOCK = 4
+_KINDS = 4
 
 
 def _places() -> Column:
@@ -63,41 +64,60 @@ def _tiles_within_blocks(candidates: DataFrame) -> DataFrame:
     return members.select(tile.alias("tile"), F.lit(0).alias("side"), F.col("doc_id").alias("label"), "text")
 
 
-def _contenders(crowded: DataFrame, roots: DataFrame, matcher: Matcher) -> DataFrame:
-    """The members of each large pool that can have a link there, with the ``label`` of their group so far.
-
-    A text shares at most the shingles that are not its own alone. Its union with another holds all of
-    its shingles, and of the other's at least that one's own and those that cannot be among the shared.
-    """
+def _with_own_shingles(crowded: DataFrame, matcher: Matcher) -> DataFrame:
+    """Add how many of each text's shingles are its ``own``, in that no other of these texts has them."""
     needed = math.ceil(crowded.agg(F.sum("n_shingles")).first()[0] / _SHINGLES_PER_PART)
     parts = max(needed, crowded.sparkSession.sparkContext.defaultParallelism)
     owners = crowded.select("member", "text").mapInArrow(partial(matcher.list_owners, parts), OWNER_SCHEMA)
-    own = owners.groupBy("part").applyInArrow(count_own_shingles, "member long, own long")
-    counted = crowded.join(growing(own.groupBy("member").agg(F.sum("own").alias("own"))), "member", "left")
-    labelled = counted.fillna({"own": 0}).join(growing(roots.toDF("doc_id", "root")), "doc_id", "left")
-    labelled = materialize(labelled.withColumn("label", F.coalesce("root", "doc_id")), "crowded")
+    counts = owners.groupBy("part").applyInArrow(count_own_shingles, "member long, own long")
+    totals = counts.groupBy("member").agg(F.sum("own").alias("own"))
+    return crowded.join(growing(totals), "member", "left").fillna({"own": 0})
+
+
+def _merged_pools(crowded: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each ``member`` with the ``label`` of its group so far, once for each large ``pool`` that it is in.
+
+    A pool is renamed after its largest group, which merges those that different bands made of one crowd.
+    """
+    labelled = crowded.join(growing(roots.toDF("doc_id", "root")), "doc_id", "left")
+    members = labelled.select("member", F.coalesce("root", "doc_id").alias("label"), F.inline("pools"))
+    members = materialize(members.where("blocks > 1"), "labelled")
+    groups = members.groupBy("pool", "label").count()
+    cores = groups.groupBy("pool").agg(F.max_by("label", F.struct("count", "label")).alias("core"))
+    return lookup(members, growing(cores), "pool").selectExpr("member", "label", "core AS pool").distinct()
 
-    members = labelled.select("*", F.inline("pools")).where("blocks > 1")
+
+def _contenders(members: DataFrame, similarity: float) -> DataFrame:
+    """The members that can have a link in their pool.
+
+    A text shares at most the shingles that are not its own. Its union with another holds all of its
+    shingles, and of the other's at least that one's own and those that cannot be among the shared.
+    """
     least = members.groupBy("pool").agg(F.min("own").alias("fewest_own"), F.min("least_shingles").alias("smallest"))
     shared = F.col("n_shingles") - F.col("own")
     union = F.col("n_shingles") + F.greatest("fewest_own", F.col("smallest") - shared)
-    return members.join(materialize(least, "minima"), "pool").where(shared >= matcher.similarity * union - 1e-6)
+    return members.join(materialize(least, "minima"), "pool").where(shared >= similarity * union - 1e-6)
 
 
-def _tiles_across_blocks(members: DataFrame, block_places: int) -> DataFrame:
-    """Tiles in which each member of a pool that is outside its largest group meets every other member."""
-    groups = members.groupBy("pool", "label").agg(F.sum(_places()).alias("places"))
-    layouts = groups.groupBy("pool").agg(
-        F.max_by("label", F.struct("places", "label")).alias("core"),
-        F.ceil(F.max("places") / block_places).alias("core_blocks"),
-        F.ceil((F.sum("places") - F.max("places")) / block_places).alias("fringe_blocks"),
-    )
-    members = members.join(materialize(layouts.where("fringe_blocks > 0"), "layouts"), "pool")
+def _tiles_across_blocks(members: DataFrame, similarity: float, block_places: int) -> DataFrame:
+    """Tiles in which all members of a pool meet, except two that have a bit of their ``kind`` in common.
 
-    in_core, fringe_blocks = F.col("label") == F.col("core"), F.col("fringe_blocks")
-    block = F.when(in_core, fringe_blocks + _block(0, "core_blocks")).otherwise(_block(0, "fringe_blocks"))
-    partners = fringe_blocks + F.when(in_core, 0).otherwise(F.col("core_blocks"))
-    meetings = members.withColumns({"block": block, "other": F.explode(F.sequence(F.lit(0), partners - 1))})
+    Two members of the group that names the pool are connected already. Two that each have more own
+    shingles than half of what similar sets can differ by cannot be linked.
+    """
+    in_core = F.col("label") == F.col("pool")
+    is_peculiar = F.col("own") > F.col("n_shingles") * (1 - similarity) / (1 + similarity) + 1e-6
+    members = members.withColumn("kind", in_core.cast("int") + 2 * is_peculiar.cast("int"))
+    sizes = [F.ceil(F.sum((F.col("kind") == kind).cast("int") * _places()) / block_places) for kind in range(_KINDS)]
+    layouts = members.groupBy("pool").agg(F.array(sizes).alias("layout"))
+    members = members.join(materialize(layouts, "layouts"), "pool").withColumn("blocks", F.expr("layout[kind]"))
+
+    def blocks_to_meet(kind: int) -> Column:
+        numbers = f"sequence({kind}L, {_KINDS} * layout[{kind}] - 1, {_KINDS}L)"
+        return F.expr(f"IF(kind & {kind} = 0 AND layout[{kind}] > 0, {numbers}, array())")
+
+    others = F.explode(F.concat(*map(blocks_to_meet, range(_KINDS))))
+    meetings = members.withColumns({"block": _KINDS * _block(0, "blocks") + F.col("kind"), "other": others})
     return meetings.selectExpr(
         "xxhash64(pool, least(block, other), greatest(block, other)) AS tile",
         "CASE WHEN block = other THEN 0 WHEN block < other THEN 1 ELSE 2 END AS side",
@@ -113,7 +133,9 @@ def _similar_originals(texts: DataFrame, originals: DataFrame, matcher: Matcher,
     crowded = candidates.where(F.exists("pools", lambda pool: pool.blocks > 1))
     if crowded.isEmpty():
         return roots
-    tiles = _tiles_across_blocks(_contenders(crowded, roots, matcher), block_places)
+    members = _with_own_shingles(crowded, matcher).drop("pools").join(growing(_merged_pools(crowded, roots)), "member")
+    contenders = _contenders(materialize(members, "crowded"), matcher.similarity)
+    tiles = _tiles_across_blocks(contenders, matcher.similarity, block_places)
     return component_roots(roots.union(_link_tiles(tiles, matcher)))
 
 

@@ -20,6 +20,7 @@ LINK_SCHEMA = "node long, root long"
 OWNER_SCHEMA = "part long, shingles array<long>, owners array<long>"
 
 _PAIRS_PER_PASS = 2**16
+_COMMON_SHINGLES = 2**11
 _SHARED = -1
 
 
@@ -39,18 +40,40 @@ class ShingleSets:
         distinct[run_starts(hashes)] = distinct[run_starts(text_of)] = True
         self.hashes = hashes[distinct]
         self.sizes = np.bincount(text_of[distinct], minlength=len(texts))
-        self.offsets = offsets(self.sizes)
 
     def digests(self) -> list[bytes]:
         """A 128-bit hash of each set."""
-        return [xxhash.xxh3_128_digest(self.hashes[start:end]) for start, end in pairwise(self.offsets.tolist())]
+        bounds = pairwise(offsets(self.sizes).tolist())
+        return [xxhash.xxh3_128_digest(self.hashes[start:end]) for start, end in bounds]
 
-    def overlaps(self, one: int, others: np.ndarray) -> np.ndarray:
-        """How many shingles the set ``one`` shares with each of ``others``; none of them may be empty."""
-        own = self.hashes[self.offsets[one] : self.offsets[one + 1]]
-        theirs = self.hashes[concatenated_ranges(self.offsets[others], self.sizes[others])]
-        shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
-        return np.add.reduceat(shared, offsets(self.sizes[others])[:-1], dtype=np.int64)
+
+class Overlaps:
+    """Counts the shingles that sets have in common.
+
+    The commonest shingles, which near copies mostly consist of, are bits in a row per set.
+    The others are listed by number, except those that only one set has.
+    """
+
+    def __init__(self, sets: ShingleSets):
+        _, numbers, counts = np.unique(sets.hashes, return_inverse=True, return_counts=True)
+        shared = np.flatnonzero(counts > 1)
+        ranks = np.full(len(counts), -1)
+        ranks[shared[np.argsort(-counts[shared])]] = np.arange(len(shared))
+        ranks, set_of = ranks[numbers], np.repeat(np.arange(len(sets.sizes)), sets.sizes)
+        is_listed, is_common = ranks >= _COMMON_SHINGLES, (ranks >= 0) & (ranks < _COMMON_SHINGLES)
+
+        has = np.zeros((len(sets.sizes), _COMMON_SHINGLES), bool)
+        has[set_of[is_common], ranks[is_common]] = True
+        self._bits = np.packbits(has, axis=1).view(np.uint64)
+        self._listed, self._sizes = ranks[is_listed], np.bincount(set_of[is_listed], minlength=len(sets.sizes))
+        self._offsets, self._marks = offsets(self._sizes), np.full(len(shared), -1)
+
+    def count(self, one: int, others: np.ndarray) -> np.ndarray:
+        """How many shingles the set ``one`` shares with each of ``others``."""
+        self._marks[self._listed[self._offsets[one] : self._offsets[one + 1]]] = one
+        marked = self._marks[self._listed[concatenated_ranges(self._offsets[others], self._sizes[others])]] == one
+        common = np.bitwise_count(self._bits[one] & self._bits[others]).sum(axis=1, dtype=np.int64)
+        return common + np.diff(offsets(marked)[offsets(self._sizes[others])])
 
 
 @dataclass(frozen=True)
@@ -117,14 +140,15 @@ class Matcher:
 
     def _confirm(self, sets: ShingleSets, left: np.ndarray, right: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """Merge the labels of the pairs whose full sets are similar, skipping those that get connected on the way."""
-        labels = labels.copy()
+        labels, overlaps = labels.copy(), Overlaps(sets)
         for pairs in runs(left):
             one, others = left[pairs.start], right[pairs]
             others = others[labels[others] != labels[one]]
             if len(others):
-                shared = sets.overlaps(one, others)
+                shared = overlaps.count(one, others)
                 similar = others[self._reaches(shared, sets.sizes[one] + sets.sizes[others] - shared)]
-                labels[np.isin(labels, labels[similar])] = labels[one]
+                for label in np.unique(labels[similar]):
+                    labels[labels == label] = labels[one]
         return labels
 
     def _reaches(self, part: np.ndarray, whole: np.ndarray) -> np.ndarray:

@@ -44,6 +44,8 @@ def test_a_crowd_of_copies_loses_no_link_however_it_is_tiled(documents, block_pl
     texts = [edited(base, 8 - number % 9, number) for number in range(120)] + [prose(seed, 200) for seed in range(40)]
     # These are linked with nothing but one outlying member of the crowd each.
     texts += [edited(texts[number], 3, -number - 1) for number in range(0, 120, 9)]
+    # These are linked only with the bare template, which comes last.
+    texts += [f"{prose('template', 170)} {prose(-seed, 30)}" for seed in range(100, 180)] + [prose("template", 170)]
     docs = documents(texts)
     assert found(find_near_duplicates(docs, block_places=block_places)) == brute_force(docs.collect(), 80)
 
