@@ -6,6 +6,7 @@ languages that contain it. A text's language is the one whose bit is set for mos
 allowing for the hits that its filter gives by chance.
 """
 
+import base64
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -15,39 +16,44 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingloom.errors import DataError
 from ratingloom.llm.frames import accept, boxed, per_text, unboxed, valid_text
-from ratingloom.llm.words import MULTIPLIER, code_points, map_characters, offsets, scramble, slabs, sum_by_key
+from ratingloom.llm.words import MULTIPLIER, code_points, map_characters, scramble, slabs, sum_by_key
 from ratingloom.runtime import materialize, report_table
+from ratingloom.sources.files import SharedPath
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 4_096
 
 _PROBES = 3
 _SLOTS_PER_NGRAM = 12
-_SLAB_BYTES = 2**17
+_SLAB_BYTES = 2**18
+_STRETCH = 2**19
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
 
-def _ngrams(texts: pa.Array, orders: Sequence[int]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The number of positions of each text, and for each order a hash of the n-gram at every position.
+def _ngrams(texts: pa.Array, orders: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All n-grams that hold a letter, a bounded stretch at a time: the number of each one's text, and its hash.
 
-    Letters are lower-cased and all other characters are one blank. An n-gram of blanks has the hash 0.
+    Letters are lower-cased and all other characters are one blank.
     """
     margin = " " * max(orders)
     padded = [margin + (text or "") for text in texts.to_pylist()]
+    text_of = np.repeat(np.arange(len(padded), dtype=np.int32), [len(text) for text in padded])
     points = code_points([*padded, margin])
-    letters = map_characters(points, lambda letter: ord(letter.lower()[0]) if letter.isalpha() else 0, np.uint64)
-    rolling, hashes = np.zeros(len(letters) - len(margin), np.uint64), []
-    for order in range(1, max(orders) + 1):
-        rolling += letters[order - 1 : order - 1 + len(rolling)]
-        rolling *= MULTIPLIER
-        if order in orders:
-            hashes.append(scramble(rolling) * np.uint64(2 * order + 1))
-    return np.array([len(text) for text in padded]), hashes
+    letters = map_characters(points, lambda letter: ord(letter.lower()[0]) if letter.isalpha() else 0, np.uint32)
+    for start in range(0, len(text_of), _STRETCH):
+        owners = text_of[start : start + _STRETCH]
+        rolling = np.zeros(len(owners), np.uint64)
+        for order in range(1, max(orders) + 1):
+            rolling += letters[start + order - 1 :][: len(owners)]
+            rolling *= MULTIPLIER
+            if order in orders:
+                has_letter = rolling != 0
+                yield owners[has_letter], scramble(rolling[has_letter] + np.uint64(order))
 
 
 def _slots(ngrams: np.ndarray, slot_bits: int) -> Iterator[np.ndarray]:
@@ -61,11 +67,11 @@ def _count_ngrams(orders: Sequence[int], batches: Iterator[pa.RecordBatch]) -> I
     for batch in batches:
         for lang in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            found = (hashes for slab in slabs(texts, 4 * _SLAB_BYTES) for hashes in _ngrams(texts[slab], orders)[1])
+            found = (hashes for slab in slabs(texts) for _, hashes in _ngrams(texts[slab], orders))
             tallies = [np.unique(hashes, return_counts=True) for hashes in found]
             ngrams, counts = sum_by_key(*map(np.concatenate, zip(*tallies)))
             columns = {"lang": pa.repeat(lang, len(ngrams)), "ngram": ngrams.view(np.int64), "count": counts}
-            yield pa.record_batch(columns).filter(ngrams != 0)
+            yield pa.record_batch(columns)
 
 
 def _set_bits(slot_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,16 +97,13 @@ def _build_filters(members: DataFrame, languages: int, max_bytes: int) -> np.nda
 
 def _coverage(filters: np.ndarray, orders: Sequence[int], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """How many n-grams each text has, and for each language bit how many of them have it set."""
-    sizes, ngrams = _ngrams(texts, orders)
-    tally_of = np.repeat(np.arange(len(texts)) * 256, sizes)
     totals, hits = np.zeros(len(texts)), np.zeros((len(texts), len(filters), 8))
-    for hashes in ngrams:
-        has_letter = hashes != 0
-        totals += np.add.reduceat(has_letter, offsets(sizes)[:-1], dtype=np.int64)
+    for text_of, hashes in _ngrams(texts, orders):
+        totals += np.bincount(text_of, minlength=len(texts))
         slots = list(_slots(hashes, int(math.log2(filters.shape[1]))))
         for number, plane in enumerate(filters):
-            masks = np.bitwise_and.reduce([plane.take(slot) for slot in slots]) * has_letter
-            mask_counts = np.bincount(tally_of + masks, minlength=256 * len(texts)).reshape(-1, 256)
+            masks = np.bitwise_and.reduce([plane.take(slot) for slot in slots])
+            mask_counts = np.bincount(text_of * 256 + masks, minlength=256 * len(texts)).reshape(-1, 256)
             hits[:, number] += mask_counts @ _BITS_OF_BYTE
     return totals, hits.reshape(len(texts), -1)
 
@@ -149,6 +152,17 @@ class LanguageFilters:
         filters = _build_filters(materialize(members, "members"), len(totals), max_bytes)
         return cls(tuple(row.lang for row in totals), filters, tuple(orders))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the filters to a new JSON file."""
+        planes = [base64.b64encode(plane).decode() for plane in self.filters]
+        SharedPath(spark, path).write_json({"languages": self.languages, "orders": self.orders, "planes": planes})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        saved = SharedPath(spark, path).read_json()
+        filters = np.array([np.frombuffer(base64.b64decode(plane), np.uint8) for plane in saved["planes"]])
+        return cls(tuple(saved["languages"]), filters, tuple(saved["orders"]))
+
     def false_positive_rates(self) -> np.ndarray:
         """For each language, the chance that its filter claims an n-gram that was never put in."""
         set_bits = np.concatenate([np.bincount(plane, minlength=256) @ _BITS_OF_BYTE for plane in self.filters])

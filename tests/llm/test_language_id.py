@@ -31,8 +31,9 @@ def test_held_out_labels_are_not_learned_from(spark, tiny_dir, tmp_path):
     assert predictions == rows_of(queries.document_languages(spark, tiny_dir))
 
 
-def test_more_languages_than_a_byte_has_bits(documents):
-    filters = LanguageFilters.fit(documents(invented_languages(19, 10)))
+def test_saved_filters_of_more_languages_than_a_byte_has_bits(spark, documents, tmp_path):
+    LanguageFilters.fit(documents(invented_languages(19, 10))).save(spark, str(tmp_path / "filters.json"))
+    filters = LanguageFilters.load(spark, str(tmp_path / "filters.json"))
     assert filters.identify(documents(invented_languages(19, 3, 1_900, words=8))).where("lang <> lang_pred").isEmpty()
 
 
@@ -40,8 +41,9 @@ def test_false_positives_of_crowded_filters_are_corrected_for(documents):
     filters = LanguageFilters.fit(documents(invented_languages(3, 20)), max_bytes=1_024)
     assert filters.false_positive_rates().min() > 0.3
     assert filters.identify(documents(invented_languages(3, 5, 300))).where("lang <> lang_pred").isEmpty()
-    (foreign,) = filters.identify(documents([prose(0, 2_000, " ".join(map(chr, range(0x4E00, 0x4E80))))])).collect()
-    assert foreign.score < 0.1
+    # With thousands of letters hardly an n-gram recurs, so the chance hits are independent and average out.
+    (foreign,) = filters.identify(documents([prose(0, 20_000, " ".join(map(chr, range(0x4E00, 0x9000))))])).collect()
+    assert foreign.score < 0.03
 
 
 def test_odd_rows(odd_docs):
