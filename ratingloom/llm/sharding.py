@@ -9,6 +9,7 @@ from ratingloom.domain import SEED
 from ratingloom.llm.frames import accept, boxed, unboxed, uniform
 from ratingloom.operators.joins import lookup
 from ratingloom.operators.ordering import with_position
+from ratingloom.runtime import materialize
 
 
 def _interleave(tickets: DataFrame) -> DataFrame:
@@ -46,10 +47,10 @@ def assign_shards(
     drawn = boxed(docs, stratum=stratum, draw=F.xxhash64(F.lit(seed), *identity))
     ticket = ["stratum", "draw"]
 
-    placed = _interleave(drawn.select(ticket))
-    seats = placed.groupBy(ticket).agg(F.sort_array(F.collect_list(F.col("position") - 1)).alias("seats"))
+    tickets = materialize(drawn.select(ticket), "tickets")
+    seats = _interleave(tickets).groupBy(ticket).agg(F.sort_array(F.collect_list(F.col("position") - 1)).alias("seats"))
     turns = drawn.withColumn("turn", F.row_number().over(Window.partitionBy(ticket).orderBy(F.xxhash64("row.text"))))
-    total = max(docs.count(), 1)
+    total = max(tickets.count(), 1)
     seated = turns.join(seats, ticket).withColumn("seat", F.element_at("seats", F.col("turn")))
     seated = seated.withColumn("shard", F.expr(f"seat * {shards} div {total}"))
     first_seat = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
