@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratingloom.llm import line_dedup, mixing, near_dedup, quality_rules, queries
 from ratingloom.llm.frames import boxed, unboxed
-from ratingloom.runtime import materialize
+from ratingloom.runtime import scratch_folder, scratch_scope
 
 
 def _exposing(docs: DataFrame, *names: str) -> DataFrame:
@@ -58,5 +58,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``, storing each result as Parquet for the next stage to read."""
     docs = queries.read(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        result = scratch_folder(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(result)
+        docs = spark.read.parquet(result)
     return docs
