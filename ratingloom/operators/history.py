@@ -57,6 +57,8 @@ class RatingHistory:
             per_book = remap(ratings.groupBy("book_id").agg(*totals))
         else:
             per_book = ratings.groupBy("book_id", "author_id").agg(*totals)
+        # The books, the authors and the overall mean all come from this one pass over the ratings.
+        per_book = materialize(per_book, "book-totals")
         stats = {
             entity: subtotals.groupBy(f"{entity}_id").agg(
                 F.try_divide(F.sum("total"), F.sum("n")).alias(f"{entity}_mean_rating"),
@@ -64,7 +66,7 @@ class RatingHistory:
             )
             for entity, subtotals in zip(ENTITIES, (per_user, per_book, per_book))
         }
-        return cls(stats, mean_rating(ratings))
+        return cls(stats, per_book.selectExpr("try_divide(sum(total), sum(n))").first()[0])
 
     def long_form(self) -> DataFrame:
         """The statistics of all entities in one table."""
