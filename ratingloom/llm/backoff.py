@@ -6,7 +6,7 @@ Scoring is two joins, and no part of the model is broadcast or collected:
 
 Documents are dealt into chunks of a few megabytes. A chunk's n-grams are totalled before they are shuffled,
 so even the commonest word sends one entry per chunk to its shard. The entries that go from one chunk to one
-shard travel in one row, as compressed columns, at a fifth of the cost of a row each.
+shard travel in one row, as compressed columns, which takes under four bytes for each.
 """
 
 import math
@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from ratingloom.llm.frames import accept, renewed, text_bytes, valid_text
@@ -29,8 +29,8 @@ CHUNK_BYTES = 2**22
 # A key is a shard's number followed by this many bits of hash. A shard holds about two million
 # n-grams however large the corpus is, so about two lookups in a million meet another n-gram's count.
 _HASH_BITS = 40
-_NGRAM_SCHEMA = "shard long, chunk long, keys binary, counts binary"
-_MATCH_SCHEMA = "chunk long, shard long, counts binary"
+_NGRAM_SCHEMA = "shard int, chunk int, keys binary, counts binary"
+_MATCH_SCHEMA = "chunk int, shard int, counts binary"
 _SCORE_SCHEMA = "doc_id long, n_words long, n_backoffs long, n_unknown long, log10_score double"
 
 
@@ -82,13 +82,22 @@ def _words(chunk: pa.Table) -> Words:
 
 
 def _explode(space: KeySpace, chunk: pa.Table) -> pa.Table:
+    """The distinct n-grams of a chunk with their counts in it, as one row for each shard that they belong to."""
     keys, counts = space.tally(_words(chunk))
-    shards, number = keys >> _HASH_BITS, chunk["chunk"][0].as_py()
-    rows = [(int(shards[part.start]), number, _pack_keys(keys[part]), _pack(counts[part])) for part in runs(shards)]
-    return pa.table(list(map(list, zip(*rows))), ["shard", "chunk", "keys", "counts"])
+    shards = (keys >> _HASH_BITS).astype(np.int32)
+    parts = list(runs(shards))
+    return pa.table(
+        {
+            "shard": shards[[part.start for part in parts]],
+            "chunk": pa.repeat(chunk["chunk"][0], len(parts)),
+            "keys": [_pack_keys(keys[part]) for part in parts],
+            "counts": [_pack(counts[part]) for part in parts],
+        }
+    )
 
 
 def _totals(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A shard's count table: its keys in ascending order up to an end marker, and their summed counts."""
     keys, counts = map(_unpack_keys, shard["keys"]), map(_unpack, shard["counts"])
     end_marker = np.array([[np.iinfo(np.uint64).max], [0]], np.uint64)
     return sum_by_key(np.concatenate([*keys, end_marker[0]]), np.concatenate([*counts, end_marker[1]]))
@@ -96,7 +105,8 @@ def _totals(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def _sum_shard(shard: pa.Table) -> pa.Table:
     keys, counts = _totals(shard)
-    return pa.table([shard["shard"][:1], [0], [_pack_keys(keys[:-1])], [_pack(counts[:-1])]], shard.column_names)
+    summed = [[_pack_keys(keys[:-1])], [_pack(counts[:-1])]]
+    return pa.table([shard["shard"][:1], shard["chunk"][:1], *summed], shard.column_names)
 
 
 def _match(shard: pa.Table, ngrams: pa.Table) -> pa.Table:
@@ -110,6 +120,7 @@ def _match(shard: pa.Table, ngrams: pa.Table) -> pa.Table:
 
 
 def _score(space: KeySpace, discount: float, leave_out: bool, chunk: pa.Table, matches: pa.Table) -> pa.Table:
+    """Give every n-gram of a chunk the count that it was matched with, and sum the words' scores per document."""
     words = _words(chunk)
     known, _ = space.tally(words)
     counts = np.concatenate([_unpack(packed) for packed in matches.sort_by("shard")["counts"]]).view(np.int64)
@@ -134,15 +145,21 @@ def _score(space: KeySpace, discount: float, leave_out: bool, chunk: pa.Table, m
     return pa.table(columns, ["doc_id", "n_words", "n_backoffs", "n_unknown", "log10_score"])
 
 
+def _groups(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group by a column that runs from 0 to ``count``, dealing the groups out to tasks in turn instead of by hash."""
+    partitions = min(count, 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(partitions, number).groupBy(number)
+
+
 class _Chunks:
     """Documents dealt by a hash into chunks of about ``chunk_bytes``; ``needed`` is the fewest that would do."""
 
     def __init__(self, docs: DataFrame, chunk_bytes: int):
         accept(docs, "doc_id", "text")
         self.needed = math.ceil((docs.agg(F.sum(text_bytes() + 16)).first()[0] or 1) / chunk_bytes)
-        number = max(self.needed, docs.sparkSession.sparkContext.defaultParallelism)
-        chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(number)).alias("chunk")
-        self.groups = docs.select(chunk, F.col("doc_id").cast("long"), valid_text()).groupBy("chunk")
+        self.count = max(self.needed, docs.sparkSession.sparkContext.defaultParallelism)
+        chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int").alias("chunk")
+        self.groups = _groups(docs.select(chunk, F.col("doc_id").cast("long"), valid_text()), "chunk", self.count)
 
     def key_space(self, order: int) -> KeySpace:
         if order < 1:
@@ -153,13 +170,14 @@ class _Chunks:
         return self.groups.applyInArrow(lambda chunk: _explode(space, chunk), _NGRAM_SCHEMA)
 
     def scores(self, matches: DataFrame, space: KeySpace, discount: float, leave_out: bool) -> DataFrame:
-        joined = self.groups.cogroup(matches.groupBy("chunk"))
+        joined = self.groups.cogroup(_groups(matches, "chunk", self.count))
         sums = joined.applyInArrow(lambda chunk, found: _score(space, discount, leave_out, chunk, found), _SCORE_SCHEMA)
         return sums.withColumn("perplexity", F.expr("pow(10, try_divide(-log10_score, n_words))"))
 
 
-def _join(counts: DataFrame, ngrams: DataFrame, *keys: str) -> DataFrame:
-    return counts.groupBy(*keys).cogroup(renewed(ngrams).groupBy(*keys)).applyInArrow(_match, _MATCH_SCHEMA)
+def _join(counts: DataFrame, ngrams: DataFrame, number: str, count: int) -> DataFrame:
+    sides = _groups(counts, number, count).cogroup(_groups(renewed(ngrams), number, count))
+    return sides.applyInArrow(_match, _MATCH_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -191,9 +209,11 @@ class BackoffModel:
         chunks = _Chunks(docs, chunk_bytes)
         # Where the documents outweigh the corpus, the shards are repeated so that none gets too many n-grams.
         replicas = math.ceil(chunks.key_space(self.space.order).shards / self.space.shards)
-        counts = self.counts.withColumn("replica", F.expr(f"explode(sequence(0L, {replicas - 1}L))"))
-        ngrams = chunks.ngrams(self.space).withColumn("replica", F.col("chunk") % replicas)
-        return chunks.scores(_join(counts, ngrams, "shard", "replica"), self.space, discount, leave_out=False)
+        first = F.col("shard") * replicas
+        counts = self.counts.withColumn("replica", F.explode(F.sequence(first, first + replicas - 1)))
+        ngrams = chunks.ngrams(self.space).withColumn("replica", first + F.col("chunk") % replicas)
+        matches = _join(counts, ngrams, "replica", self.space.shards * replicas)
+        return chunks.scores(matches, self.space, discount, leave_out=False)
 
 
 def score_corpus(docs: DataFrame, order: int = 3, discount: float = 0.4, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -211,4 +231,4 @@ def score_corpus(docs: DataFrame, order: int = 3, discount: float = 0.4, chunk_b
     chunks = _Chunks(docs, chunk_bytes)
     space = chunks.key_space(order)
     ngrams = chunks.ngrams(space)
-    return chunks.scores(_join(ngrams, ngrams, "shard"), space, discount, leave_out=True)
+    return chunks.scores(_join(ngrams, ngrams, "shard", space.shards), space, discount, leave_out=True)
