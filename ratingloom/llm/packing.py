@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from ratingloom.llm.frames import accept, valid_text
 from ratingloom.llm.tokenizing import TOKEN, TextEncoder
 from ratingloom.llm.words import slabs
+from ratingloom.sources.files import SharedPath
 
 SEQUENCE_SCHEMA = (
     "sequence_id long, n_tokens long, ids binary, "
@@ -27,6 +28,7 @@ SEQUENCE_SCHEMA = (
 )
 
 _SEQUENCES_PER_BATCH = 512
+_MOST_FILES_MEASURED = 1_000
 
 
 class Piece(NamedTuple):
@@ -185,6 +187,15 @@ def pack_documents(
     return rows.mapInArrow(pack, schema)
 
 
+def in_long_streams(table: DataFrame, min_bytes: int = 2**22) -> DataFrame:
+    """Join up the partitions of a small stored table, since each ends in one sequence that is not full."""
+    files = table.inputFiles()
+    if not 0 < len(files) <= _MOST_FILES_MEASURED:
+        return table
+    size = sum(SharedPath.from_uri(table.sparkSession, file).size() for file in files)
+    return table.coalesce(1 + size // min_bytes)
+
+
 def sequence_pieces(sequences: DataFrame) -> DataFrame:
     """One row per piece of packed sequences: its ``sequence_id``, its fields and its own ``ids``."""
     pieces = sequences.select("sequence_id", F.inline("pieces"), "ids")

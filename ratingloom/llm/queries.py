@@ -73,9 +73,9 @@ def shard_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents into sequences of 2,048 ids; the tokenizer's folder defaults to ``TOKENIZER_DIR``."""
+    """Pack stored documents into sequences of 2,048 ids; the tokenizer's folder defaults to ``TOKENIZER_DIR``."""
     tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE
-    return packing.pack_documents(docs, tokenizer, end_id=END_OF_DOCUMENT)
+    return packing.pack_documents(packing.in_long_streams(docs), tokenizer, end_id=END_OF_DOCUMENT)
 
 
 def checked_pieces(sequences: DataFrame) -> DataFrame:

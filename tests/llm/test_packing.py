@@ -88,6 +88,12 @@ def test_the_query_accounts_for_every_id_with_little_padding(spark, small_dir, t
     assert 2_048 * len(filled) < 1.005 * filled.total()
 
 
+def test_a_table_of_many_small_files_gets_no_more_padding(spark, tiny_dir, tmp_path):
+    queries.read(spark, tiny_dir).repartition(20).write.parquet(str(tmp_path / "documents.parquet"))
+    sizes = [row.n_tokens for row in queries.training_sequences(queries.read(spark, str(tmp_path))).collect()]
+    assert 2_048 * (len(sizes) - 1) < 1.002 * sum(sizes)
+
+
 def test_odd_rows_make_an_exact_round_trip(odd_docs, tokenizer_file):
     sequences = pack_documents(odd_docs.repartition(3), tokenizer_file, end_id=1, capacity=100, pad_id=7).collect()
     assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)
