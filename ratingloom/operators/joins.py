@@ -74,7 +74,8 @@ def salted_lookup(
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         side = side.join(hot, key, "left").fillna({"_pieces": 1}).withColumn("_salt", salt).drop("_pieces")
-        return side.repartition(partitions, key, "_salt") if layout else side
+        # Spark would shuffle a single partition again for the join, in a way that depends on timing.
+        return side.repartition(max(partitions, 2), key, "_salt") if layout else side
 
     rows = salted(rows, F.pmod(F.xxhash64(layout.order) if layout else row_hash(rows), "_pieces"))
     table = salted(table, F.expr("explode(sequence(0L, _pieces - 1))"))

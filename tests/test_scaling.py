@@ -46,13 +46,15 @@ def test_a_salted_lookup_evens_out_partitions(spark, skewed, settings):
     assert largest_share(joined) < 0.2
 
 
-def test_a_layout_outlasts_the_lookup_and_ignores_the_order_of_the_input(spark, skewed, settings):
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_a_layout_outlasts_the_lookup_and_ignores_the_order_of_the_input(spark, skewed, settings, partitions):
     settings(NO_BROADCASTS)
-    table, layout = spark.range(1_000).selectExpr("id AS key", "1 AS found"), joins.Layout(5, "book_id")
+    table, layout = spark.range(1_000).selectExpr("id AS key", "1 AS found"), joins.Layout(partitions, "book_id")
     first, second = (joins.salted_lookup(rows, table, "key", layout=layout) for rows in (skewed, skewed.repartition(3)))
     assert first.collect() == second.collect()
     assert "Exchange" not in physical_plan(first).partition("SortMergeJoin")[0]
-    assert largest_share(first) < 0.3
+    assert "ENSURE_REQUIREMENTS" not in physical_plan(first)
+    assert largest_share(first) < 1.5 / partitions
 
 
 def test_each_pass_frees_the_one_before(spark):
