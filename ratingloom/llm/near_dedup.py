@@ -2,7 +2,7 @@
 
 1. Each text is sketched once, and documents with the same set of shingles collapse into one.
 2. Documents that agree on a band of registers share a bucket. The buckets with the same smallest member
-   make up a pool, so a document that meets its copies in forty bands has its text sent to them about once.
+   make up a pool, so a text is sent to its copies once per pool and not once per band.
 3. A pool is compared in tiles of bounded size, which return links that span their groups and never all pairs.
 4. A pool too large for one tile is first dealt into blocks, twice over, which connects a mass of near
    copies in linear time. Counting the shingles that are each member's alone then rules out, also in linear
