@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingloom.domain import SEED
+from ratingloom.llm.draws import crowded_draws, redrawn
 from ratingloom.llm.frames import accept, boxed, unboxed, uniform
 from ratingloom.operators.joins import lookup
 from ratingloom.operators.ordering import with_position
@@ -36,9 +37,10 @@ def assign_shards(
     gives shards whose row counts are at most one apart and which, like any stretch of a shard, match
     the mixture. Both sorts are range sorts of two hashes per row; the texts are shuffled once.
 
-    Null is a stratum and an identity like any other, and equal texts are placed independently. Rows that
-    repeat an identity get successive ranks, so every row has a slot of its own; after ``mix_sources``,
-    add ``copy`` to the identity to scatter the copies. With fewer rows than shards, some shards are empty.
+    Null is a stratum and an identity like any other, and equal texts are placed independently. Every row
+    has a slot of its own: a few rows that repeat an identity get successive ranks, and many are shuffled like
+    any others. After ``mix_sources``, add ``copy`` to the identity to scatter all copies. With fewer rows than
+    shards, some shards are empty.
     """
     accept(docs, "text", *strata, *identity)
     if shards < 1:
@@ -48,6 +50,9 @@ def assign_shards(
     ticket = ["stratum", "draw"]
 
     tickets = materialize(drawn.select(ticket), "tickets")
+    if not (crowded := crowded_draws(tickets)).isEmpty():
+        drawn = redrawn(drawn, crowded, "stratum", "row.text")
+        tickets = materialize(drawn.select(ticket), "tickets")
     seats = _interleave(tickets).groupBy(ticket).agg(F.sort_array(F.collect_list(F.col("position") - 1)).alias("seats"))
     turns = drawn.withColumn("turn", F.row_number().over(Window.partitionBy(ticket).orderBy(F.xxhash64("row.text"))))
     total = max(tickets.count(), 1)

@@ -43,6 +43,17 @@ def test_only_the_seed_changes_the_result(skewed):
     assert first != rows_of(assign_shards(skewed, 4, seed=1))
 
 
+@pytest.mark.parametrize("doc_id", ["7", "NULL"])
+def test_a_mass_of_rows_with_one_identity_is_shuffled_like_others(skewed, doc_id):
+    docs = skewed.selectExpr(f"if(doc_id < 1700, {doc_id}, doc_id) AS doc_id", "text", "source")
+    sharded = assign_shards(docs, 10)
+    assert_even_and_gapless(sharded, 10)
+    assert rows_of(sharded.drop("shard", "slot")) == rows_of(docs)
+    counts = rows_of(sharded.where(f"doc_id <=> {doc_id}").groupBy("shard").count(), "count")
+    assert len(counts) == 10 and all(130 < count < 210 for (count,) in counts)
+    assert rows_of(sharded) == rows_of(assign_shards(docs.repartition(3), 10))
+
+
 def test_written_shards_are_in_slot_order(skewed, tmp_path, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     write_shards(assign_shards(skewed, 3), str(tmp_path / "shards"))
