@@ -20,6 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from ratingloom.llm.draws import crowded_draws, redrawn
 from ratingloom.llm.frames import accept, renewed, text_bytes, valid_text
 from ratingloom.llm.words import Words, occurrences, runs, sum_by_key
 from ratingloom.sources.files import SharedPath
@@ -158,8 +159,11 @@ class _Chunks:
         accept(docs, "doc_id", "text")
         self.needed = math.ceil((docs.agg(F.sum(text_bytes() + 16)).first()[0] or 1) / chunk_bytes)
         self.count = max(self.needed, docs.sparkSession.sparkContext.defaultParallelism)
-        chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int").alias("chunk")
-        self.groups = _groups(docs.select(chunk, F.col("doc_id").cast("long"), valid_text()), "chunk", self.count)
+        drawn = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("draw"))
+        if not (crowded := crowded_draws(drawn)).isEmpty():
+            drawn = redrawn(drawn, crowded, "text")
+        chunk = F.pmod(F.xxhash64("draw", "text"), F.lit(self.count)).cast("int").alias("chunk")
+        self.groups = _groups(drawn.select(chunk, F.col("doc_id").cast("long"), valid_text()), "chunk", self.count)
 
     def key_space(self, order: int) -> KeySpace:
         if order < 1:

@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from ratingloom.llm import queries
+from ratingloom.llm import backoff, queries
 from ratingloom.llm.backoff import BackoffModel, score_corpus
 from tests.llm.corpus import odd_documents, prose, words_of
 from tests.support import physical_plan, rows_of
@@ -70,6 +70,16 @@ def test_a_saved_model_scores_a_larger_corpus(spark, documents, tmp_path):
     assert found(scores) == brute_force(docs.collect(), corpus.collect(), 3, leave_out=False)
 
 
+@pytest.mark.parametrize("doc_id", [500, None])
+def test_a_mass_of_repeated_rows_is_dealt_over_the_chunks(documents, doc_id):
+    repeated = (doc_id, prose(0, 30), "en", "web")
+    rows = [(number, prose(number, 30), "en", "web") for number in range(20)] + [repeated] * 400
+    docs = documents(rows)
+    sizes = [size for _, size in backoff._Chunks(docs, 4_000).groups.count().collect()]
+    assert sum(sizes) == 420 and max(sizes) < 60
+    assert found(score_corpus(docs, chunk_bytes=4_000)) == brute_force(rows, rows, 3, leave_out=True)
+
+
 def test_odd_rows(odd_docs):
     scores = score_corpus(odd_docs)
     assert found(scores) == brute_force(odd_documents(), odd_documents(), 3, leave_out=True)
