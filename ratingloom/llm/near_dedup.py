@@ -159,6 +159,9 @@ def find_near_duplicates(docs: DataFrame, matcher: Matcher = Matcher(), block_pl
     same = [F.first(name).alias(name) for name in ("n_shingles", "bands")]
     originals = linkable.groupBy("content").agg(F.min("doc_id").alias("doc_id"), *same)
 
+    # Texts are fetched by their id, so all repeats of a row would fall into one tile.
+    if not linkable.groupBy("doc_id").count().where("count > 1").isEmpty():
+        texts = texts.distinct()
     links = _similar_originals(texts, originals, matcher, block_places)
     roots = component_roots(links.union(materialize(copies.select("doc_id", "root"), "copies")))
     return signed.join(growing(roots.toDF("doc_id", "root")), "doc_id", "left").selectExpr(

@@ -75,6 +75,20 @@ def test_links_chain_and_a_tie_with_the_threshold_links(documents):
     assert [component for _, component in result] == [0, 0, 2] + [3] * len(chain)
 
 
+def test_a_row_that_is_repeated_very_often_is_compared_once(documents, monkeypatch):
+    text, compared, link_tiles = prose(1, 200), [], near_dedup._link_tiles
+
+    def counting(rows, matcher):
+        compared.append(rows.count())
+        return link_tiles(rows, matcher)
+
+    monkeypatch.setattr(near_dedup, "_link_tiles", counting)
+    docs = documents([edited(text, 1, 0), *[(1, text, "en", "web")] * 2_000])
+    groups = find_near_duplicates(docs).groupBy("doc_id", "component_id", "kept").count()
+    assert rows_of(groups) == [(0, 0, True, 1), (1, 0, False, 2_000)]
+    assert compared == [2]
+
+
 def test_odd_rows(odd_docs):
     assert found(find_near_duplicates(odd_docs)) == brute_force(odd_documents(), 80)
     kept = drop_near_duplicates(odd_docs)
