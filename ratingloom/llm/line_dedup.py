@@ -96,7 +96,7 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int | N
     windows = repeated_runs(docs, min_lines, min_chars)
     lines = windows.select("document", F.explode(F.sequence("first_line", "last_line")).alias("line"))
     removals = lines.groupBy("document").agg(F.collect_set("line").alias("removed"))
-    joined = boxed(docs, document=_document()).join(growing(removals), "document", "left")
+    joined = lookup(boxed(docs, document=_document()), growing(removals), "document")
 
     is_cut = F.col("removed").isNotNull()
     joined = joined.withColumn("lines", F.when(is_cut, F.split("row.text", "\n")))

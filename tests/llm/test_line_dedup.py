@@ -65,6 +65,19 @@ def test_a_text_of_very_many_lines(documents):
     assert found(cut)[1] == (1, "\n".join(lines[100_000:]), 100_000)
 
 
+def test_a_mass_of_repeated_rows_is_split_among_tasks(spark, settings):
+    settings(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    columns = "least(id, 1) AS doc_id", r"'a\nb\nc' AS text", "xxhash64(id) AS tag"
+    cut = remove_repeated_runs(spark.range(0, 20_000, 1, 8).selectExpr(*columns))
+    assert sorted(row.n_removed_lines for row in cut.collect()) == [0] + [3] * 19_999
+    assert any("skew=true" in node and "LeftOuter" in node for node in physical_plan(cut).splitlines())
+
+
 def test_odd_rows(odd_docs):
     rows = [(*row, *CLASHING_NAMES) for row in odd_documents()]
     expected = [(10, "", *row[2:], 7) if row[0] == 10 else (*row, 0) for row in rows]
