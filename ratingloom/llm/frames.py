@@ -11,7 +11,8 @@ from ratingloom.runtime import apply_defaults
 from ratingloom.sources.schemas import require_columns
 
 # Spark otherwise cuts Arrow batches mainly by their number of rows, which is no bound where rows are whole texts.
-_ARROW_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "16m"}
+# Each task holds a batch several times over outside the JVM's heap, so a batch is only two slabs.
+_ARROW_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * SLAB_BYTES)}
 
 
 def accept(rows: DataFrame, *columns: str) -> None:
