@@ -23,7 +23,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeats of runs of lines, and the documents that this leaves without a word."""
+    """Delete later copies of shared lines and long runs, and the documents that this leaves without a word."""
     changing = [name for name in ("text", "n_chars") if name in docs.columns]
     cut = line_dedup.remove_repeated_runs(_exposing(docs, "doc_id", *changing))
     remaining = cut.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S"))

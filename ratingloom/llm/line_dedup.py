@@ -2,7 +2,8 @@
 
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) keeps the smallest hash of every window as a
 fingerprint. Equal windows choose the same one, so every repeated run that fills a window is sure to
-share a fingerprint with its original, and lines that are no fingerprint need not be shuffled.
+share a fingerprint with its original. Headers and footers are too short to fill a window, so they are
+found by counting every line over all documents.
 """
 
 from functools import reduce
@@ -39,12 +40,19 @@ def _neighbourhoods(docs: DataFrame, before: int, after: int) -> DataFrame:
     return lines.select("document", "n_lines", F.inline(F.arrays_zip(*shifted)))
 
 
-def _fingerprints(docs: DataFrame, min_lines: int, min_chars: int | None) -> DataFrame:
-    """The lines that are the rightmost minimum of some window, with the ``extensions`` that fill those windows."""
+def _fingerprints(docs: DataFrame, min_lines: int, min_chars: int | None, every_line: bool) -> DataFrame:
+    """The lines that are the rightmost minimum of some window, with the ``extensions`` that fill those windows.
+
+    With ``every_line``, the other lines come too, without extensions.
+    """
     reach = min_lines - 1
     lines = [F.col(f"line_{shift}") for shift in range(2 * min_lines)]
     centre = lines[reach]
 
+    def span(back: int, forward: int) -> list[Column]:
+        following = F.coalesce(lines[reach + forward + 1].number, "n_lines")
+        return [lines[reach - back].number.alias("first_line"), (following - 1).alias("last_line")]
+
     def extension(back: int, forward: int) -> Column:
         left, right = lines[reach - back : reach], lines[reach + 1 : reach + 1 + forward]
         run = [*left, centre, *right]
@@ -52,38 +60,53 @@ def _fingerprints(docs: DataFrame, min_lines: int, min_chars: int | None) -> Dat
         if len(run) < min_lines:
             tests.append(reduce(add, [line.chars for line in run]) >= F.lit(min_chars))
         content = F.xxhash64(*[line.hash for line in run]).alias("content")
-        following = F.coalesce(lines[reach + forward + 1].number, "n_lines")
-        found = F.struct(content, run[0].number.alias("first_line"), (following - 1).alias("last_line"))
-        return F.when(reduce(and_, tests, F.lit(True)), found)
+        return F.when(reduce(and_, tests, F.lit(True)), F.struct(content, *span(back, forward)))
 
     extensions = [extension(back, forward) for back in range(min_lines) for forward in range(min_lines - back)]
-    chosen = _neighbourhoods(docs, reach, min_lines).where(F.coalesce(*extensions).isNotNull())
+    chosen = _neighbourhoods(docs, reach, min_lines)
+    if not every_line:
+        chosen = chosen.where(F.coalesce(*extensions).isNotNull())
     found = F.array_compact(F.array(extensions)).alias("extensions")
-    return chosen.select("document", centre.hash.alias("fingerprint"), found)
+    return chosen.select("document", centre.hash.alias("fingerprint"), *span(0, 0), found)
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int | None = 200) -> DataFrame:
+def repeated_runs(
+    docs: DataFrame, min_lines: int = 3, min_chars: int | None = 200, shared_lines: bool = True
+) -> DataFrame:
     """The windows that repeat an earlier one: ``document``, ``first_line`` and ``last_line`` (from 0) and ``origin``.
 
     The positions of each shared fingerprint are extended backward and forward to the windows that chose
     it, and joined to the earliest position that extends alike. The windows of a long repeat overlap and
     cover all of it. Positions are never paired with one another, so a line that a third of the documents
     hold costs one partial aggregate and one join that Spark can split.
+
+    With ``shared_lines``, a line that more than one document holds is a window by itself, however short.
     """
     accept(docs, "doc_id", "text")
     if min_lines < 1:
         raise ValueError(f"A run has at least one line, not {min_lines}.")
-    fingerprints = materialize(_fingerprints(docs, min_lines, min_chars), "fingerprints")
-    shared = fingerprints.groupBy("fingerprint").count().where("count > 1")
-    matches = lookup(fingerprints, growing(shared), "fingerprint", "left_semi")
+    fingerprints = materialize(_fingerprints(docs, min_lines, min_chars, shared_lines), "fingerprints")
+    holder = F.xxhash64("document")
+    is_shared = (F.min(holder) < F.max(holder)).alias("is_shared")
+    repeated = fingerprints.groupBy("fingerprint").agg(F.count("*").alias("count"), is_shared).where("count > 1")
+    matches = lookup(fingerprints, growing(repeated), "fingerprint", "inner")
+    if shared_lines:
+        alone = F.struct(F.xxhash64("fingerprint").alias("content"), "first_line", "last_line")
+        with_alone = F.array_union("extensions", F.array(alone))
+        matches = matches.withColumn("extensions", F.when(matches.is_shared, with_alone).otherwise(matches.extensions))
     extended = matches.select("document", "fingerprint", F.inline("extensions"))
     position, match = F.struct("document", "first_line"), ["fingerprint", "content"]
     origins = extended.groupBy(match).agg(F.min(position).alias("origin"))
     return lookup(extended, growing(origins), match, "inner").where(position > F.col("origin")).drop(*match)
 
 
-def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int | None = 200) -> DataFrame:
-    """Delete each run of lines that occurs earlier and has ``min_lines`` lines or ``min_chars`` characters.
+def remove_repeated_runs(
+    docs: DataFrame, min_lines: int = 3, min_chars: int | None = 200, shared_lines: bool = True
+) -> DataFrame:
+    """Delete the later copies of every line that documents share, and of every long run of lines.
+
+    A run is long if it has ``min_lines`` lines or ``min_chars`` characters, and goes wherever it occurs earlier.
+    A shorter repeat stays only if no other document holds its lines, as with a refrain, or if ``shared_lines`` is off.
 
     Earlier means in a document with a smaller id (null first, ties by a hash of the text) or higher up
     in the same one, so the first occurrence of every line stays. Lines are compared by a 64-bit hash,
@@ -93,7 +116,7 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int | N
     there is such a column. Null and empty texts stay as they are, and a text that loses all its lines becomes
     empty. Rows with the same id and text are one document and get the same result.
     """
-    windows = repeated_runs(docs, min_lines, min_chars)
+    windows = repeated_runs(docs, min_lines, min_chars, shared_lines)
     lines = windows.select("document", F.explode(F.sequence("first_line", "last_line")).alias("line"))
     removals = lines.groupBy("document").agg(F.collect_set("line").alias("removed"))
     joined = lookup(boxed(docs, document=_document()), growing(removals), "document")

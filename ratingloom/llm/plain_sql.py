@@ -71,10 +71,13 @@ WITH lines AS (
                AS run
     FROM lines, range(1, 4) sizes(size)
     WHERE bare <> ''
+), shared AS (
+    SELECT bare FROM lines GROUP BY bare HAVING count(DISTINCT doc_id) > 1
 ), repeats AS (
     SELECT doc_id, place, size
     FROM runs
-    WHERE len(run) = size AND (size = 3 OR length(array_to_string(run, '')) >= 200)
+    WHERE len(run) = size
+      AND (size = 3 OR length(array_to_string(run, '')) >= 200 OR size = 1 AND run[1] IN (SELECT bare FROM shared))
     QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1
 ), cut AS (
     SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (gone IS NULL), '') AS rest,

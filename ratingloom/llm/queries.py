@@ -96,7 +96,7 @@ def document_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document, without the runs of lines that the corpus holds earlier."""
+    """Every document, without the shared lines and long runs of lines that the corpus holds earlier."""
     return line_dedup.remove_repeated_runs(read(spark, sf_dir))
 
 

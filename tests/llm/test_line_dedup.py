@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 
@@ -8,9 +9,10 @@ from tests.llm.corpus import CLASHING_NAMES, odd_documents
 from tests.support import physical_plan, rows_of
 
 
-def brute_force(rows, min_lines=3, min_chars=200):
+def brute_force(rows, min_lines=3, min_chars=200, shared_lines=True):
     """Try every run of up to eight lines against all earlier ones."""
     seen, expected = set(), []
+    holders = Counter(bare for row in rows for bare in {line.strip(" \t\v\f\r") for line in row[1].split("\n")})
     for doc_id, text in sorted(row[:2] for row in rows):
         lines = text.split("\n")
         filled = [(number, bare) for number, line in enumerate(lines) if (bare := line.strip(" \t\v\f\r"))]
@@ -18,7 +20,8 @@ def brute_force(rows, min_lines=3, min_chars=200):
         for start in range(len(filled)):
             for end in range(start + 1, min(start + 8, len(filled)) + 1):
                 numbers, run = zip(*filled[start:end])
-                if run in seen and (len(run) >= min_lines or min_chars and sum(map(len, run)) >= min_chars):
+                is_long = len(run) >= min_lines or min_chars and sum(map(len, run)) >= min_chars
+                if run in seen and (is_long or shared_lines and all(holders[line] > 1 for line in run)):
                     removed.update(range(numbers[0], following[end]))
                 seen.add(run)
         rest = "\n".join(line for number, line in enumerate(lines) if number not in removed)
@@ -34,22 +37,32 @@ def test_runs_worked_by_hand(documents):
     long_line = "y" * 200
     texts = [f"a\nb\nc\nd\n{long_line}", "x\nb\r\n\n  c\nd\n\nz", "a\nb\nq\nc\nd", f"p\n{long_line}\nr"]
     docs = documents([*texts, "k\nk\nk\nk\nk"])
-    assert found(remove_repeated_runs(docs)) == [
+    expected = [
         (0, f"a\nb\nc\nd\n{long_line}", 0),
         (1, "x\nz", 5),
         (2, "a\nb\nq\nc\nd", 0),
         (3, "p\nr", 1),
         (4, "k", 4),
     ]
-    runs = repeated_runs(docs).where("document.doc_id = 1")
+    assert found(remove_repeated_runs(docs, shared_lines=False)) == expected
+    assert found(remove_repeated_runs(docs)) == [*expected[:2], (2, "q", 4), *expected[3:]]
+    runs = repeated_runs(docs, shared_lines=False).where("document.doc_id = 1")
     assert rows_of(runs, "first_line", "last_line", "origin.document.doc_id", "origin.first_line") == [(1, 5, 0, 1)]
 
 
+def test_short_lines_go_as_soon_as_two_documents_hold_them(documents):
+    texts = ["Home\none\nTerms\nHelp", " Home\r\n\ntwo\nHome", "three\nTerms\nHelp", "refrain\nfour\nrefrain"]
+    expected = [(0, texts[0], 0), (1, "two", 3), (2, "three", 2), (3, texts[3], 0)]
+    assert found(remove_repeated_runs(documents(texts))) == expected
+
+
+@pytest.mark.parametrize("shared_lines", [False, True])
 @pytest.mark.parametrize(("min_lines", "min_chars"), [(1, None), (2, None), (3, 12), (5, None), (5, 14)])
-def test_winnowing_misses_no_repeat_among_few_different_lines(documents, min_lines, min_chars):
+def test_winnowing_misses_no_repeat_among_few_different_lines(documents, min_lines, min_chars, shared_lines):
     generator, lines = random.Random(min_lines), ["", " ", "a", "a ", "bb", "ccc", "dddddd", "e" * 12]
     docs = documents(["\n".join(generator.choices(lines, k=generator.randrange(25))) for _ in range(80)])
-    assert found(remove_repeated_runs(docs, min_lines, min_chars)) == brute_force(docs.collect(), min_lines, min_chars)
+    rule = min_lines, min_chars, shared_lines
+    assert found(remove_repeated_runs(docs, *rule)) == brute_force(docs.collect(), *rule)
 
 
 def test_the_query_equals_brute_force_without_python(spark, small_dir):

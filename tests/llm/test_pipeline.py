@@ -37,6 +37,12 @@ def test_each_stage_takes_effect(spark, documents):
     assert Counter(row.doc_id for row in results["packing"].where("start = 0").collect()) == ids["mixing"]
 
 
+def test_a_short_footer_stays_only_in_its_first_document(spark, documents):
+    texts = [prose(seed, 60) for seed in range(4)]
+    cut = corpus_pipeline.remove_repeated_lines(spark, documents([f"{text}\nBack to top" for text in texts]), "unused")
+    assert rows_of(cut, "doc_id", "text") == list(enumerate([f"{texts[0]}\nBack to top", *texts[1:]]))
+
+
 def test_a_rerun_gives_the_same_sequences(spark, tiny_dir):
     pieces = rows_of(corpus_pipeline.run(spark, tiny_dir))
     assert len(pieces) > 100
