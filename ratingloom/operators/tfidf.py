@@ -143,13 +143,6 @@ def load_or_fit_vocabulary(corpus: DataFrame, path, settings: TfidfSettings = Tf
     return vocabulary
 
 
-def rounded_weights(column: str) -> Column:
-    """The sparse vector in ``column`` with its weights rounded to tenths."""
-    vector = F.unwrap_udt(column)
-    rounded = vector.withField("values", F.transform(vector["values"], lambda weight: F.rint(weight * 10) / 10))
-    return _from_json(F.to_json(F.struct(rounded.alias("vector"))))
-
-
 def term_weights(vectors: DataFrame) -> DataFrame:
     """The output of ``Vocabulary.transform`` in long form: one row per book and term that it holds."""
     counts, weights = F.unwrap_udt("term_counts"), F.unwrap_udt("tfidf")

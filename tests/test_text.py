@@ -8,8 +8,11 @@ from ratingloom.errors import DataError, MissingInputError
 from ratingloom.models import text_models
 from ratingloom.operators import tfidf
 from ratingloom.operators.embeddings import EmbeddingStore, ModelEncoder, TokenTableEncoder, masked_mean
+from ratingloom.operators.joins import Layout
 from ratingloom.plans.book_data import BookData
+from ratingloom.plans.text_features import TextFeatures
 from ratingloom.queries import text
+from ratingloom.sources.files import SharedPath
 from ratingloom.sources.store import Versions
 from tests.support import by_sql, rows_of
 
@@ -144,3 +147,13 @@ def test_text_model_with_one_rated_book_or_none(corpus):
     assert [row.prediction for row in lone.collect()] == pytest.approx([7] * 4)
     with pytest.raises(DataError, match="No described book"):
         text_models.predict_from_text(books.selectExpr("*", "double(NULL) AS mean_rating"))
+
+
+def test_fitting_and_scoring_see_the_same_weights_however_small(spark, tiny_dir, tmp_path):
+    data = BookData(spark, tiny_dir)
+    features = TextFeatures.build(data, SharedPath(spark, tmp_path / "text"), tmp_path / "cache")
+    rows = data.texts.selectExpr("book_id", "pmod(book_id, 100) / 100 AS draw")
+    scored = {row.book_id: row.tfidf for row in features.attach(rows).collect()}
+    fitted = {row.book_id: row.tfidf for row in features.attach_for_fitting(rows, Layout(2, "draw")).collect()}
+    assert any(0 < weight < 0.05 for vector in scored.values() for weight in vector.values)
+    assert fitted == scored
