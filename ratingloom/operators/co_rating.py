@@ -1,7 +1,9 @@
 """Books that the same people rate, and rating predictions made from them."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,17 +16,51 @@ from ratingloom.functions.numbers import clip, ranking_key
 from ratingloom.operators import arrays
 from ratingloom.operators.history import RatingHistory
 from ratingloom.operators.joins import lookup, matching, top_per_key
+from ratingloom.operators.ordering import with_position
 from ratingloom.operators.tiles import tiled_join
-from ratingloom.runtime import concurrently, keep_parallel, materialize
+from ratingloom.runtime import keep_parallel, materialize
 
 _PRODUCTS_PER_TILE = 8_000_000
 _PRODUCTS_PER_STEP = 1_000_000
 _SHELVES_PER_CHUNK = 64
 _MAX_PARTITIONS = 100_000
-_MASK_BITS = 62
+_MASK_BITS = 6
+_TILE_FILL = 0.8
+_PACKS_PER_PART = 16
 
 _TILE = ("left_block", "right_block")
-_COUNTS = "book_id bigint, neighbour_id bigint, common_users bigint, busiest bigint, scale double, is_whole boolean"
+_PACKS = "draw bigint, left_block int, right_block int, left array<int>, right array<int>"
+_COUNTS = "book bigint, neighbour bigint, common_users bigint, busiest bigint, scale double, is_whole boolean"
+
+
+class _Layout(NamedTuple):
+    """What a book's number tells. Books are numbered from 0 by falling rater count, then by mask and id.
+
+    Each run of numbers from one of ``starts`` shares its ``raters`` and its mask, which has a bit per busiest
+    user who rated it. The number of runs grows at most with the square root of the number of ratings.
+    """
+
+    starts: np.ndarray
+    raters: np.ndarray
+    masks: np.ndarray
+    blocks: int
+    hot_books: int
+
+    def run_of(self, numbers: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.starts, numbers, "right") - 1
+
+    def block_of(self, numbers: np.ndarray) -> np.ndarray:
+        """Books are dealt to the blocks in turn, but each hot one has a block of its own."""
+        return np.where(numbers < self.hot_books, self.blocks + numbers, numbers % self.blocks)
+
+
+class _Product(NamedTuple):
+    """The ``number`` of all ``books``, and the ``pairs`` to multiply with the ``count`` of each of their ``users``."""
+
+    books: DataFrame
+    pairs: DataFrame
+    users: DataFrame
+    layout: _Layout
 
 
 def book_neighbours(
@@ -33,19 +69,20 @@ def book_neighbours(
     """Each book's ``count`` most similar books, by the cosine between their sets of raters. The result is exact.
 
     This is a blocked sparse matrix product. Books are dealt into blocks of about equal load, and a tile of
-    two blocks gets the users who rated in both. A user's books travel as one shelf per block, so the shuffle
-    is the smaller the more of them share a block, and at worst holds each pair of them once. A tile sees
-    every common rater of its books and hands on only each book's best few. One with over ``tile_entries``
-    books on its shelves is split by user, and the partial counts of its parts are added up.
+    two blocks gets the users who rated in both. A user's books travel as one shelf per block, at four bytes
+    a book, so the shuffle at worst holds each pair of them once. A tile sees every common rater of its books
+    and hands on only each book's best few. There are enough blocks for an even tile to stay under
+    ``tile_entries`` books on its shelves. One that does not is split by user, and its parts' counts are added up.
 
-    The ``min_common - 1`` busiest users stay out of the product. They cannot make two books
+    Up to ``min_common - 1`` of the busiest users stay out of the product. They cannot make two books
     neighbours on their own, so it is enough to add them, from a bit mask per book, to the counts
     that other users bring about.
     """
-    parts = tile_parts(materialize(ratings.select(*PAIR).distinct(), "raters"), min_common, tile_entries)
-    found = parts.groupBy(*_TILE, "part").applyInArrow(lambda tile: _count_in_tile(tile, count, min_common), _COUNTS)
+    product = _plan_product(materialize(ratings.select(*PAIR).distinct(), "raters"), min_common, tile_entries)
+    layout, parts = product.layout, _parts(product, tile_entries).groupBy(*_TILE, "part")
+    found = parts.applyInArrow(lambda tile: _count_in_tile(tile, layout, count, min_common), _COUNTS)
     found = materialize(found, "co-ratings")
-    summed = found.where("NOT is_whole").groupBy("book_id", "neighbour_id", "busiest", "scale")
+    summed = found.where("NOT is_whole").groupBy("book", "neighbour", "busiest", "scale")
     summed = summed.agg(F.sum("common_users").alias("common_users"))
     candidates = (
         summed.unionByName(found.where("is_whole").drop("is_whole"))
@@ -53,114 +90,187 @@ def book_neighbours(
         .where(F.col("common_users") >= min_common)
         .withColumn("similarity", F.expr("common_users / scale"))
     )
-    best = top_per_key(candidates, "book_id", [ranking_key(F.col("similarity")).desc(), "neighbour_id"], count)
+    candidates = lookup(candidates, product.books.toDF("neighbour_id", "neighbour"), "neighbour")
+    best = top_per_key(candidates, "book", [ranking_key(F.col("similarity")).desc(), "neighbour_id"], count)
+    best = best.join(product.books.toDF("book_id", "book"), "book")
     return best.select("book_id", "place", "neighbour_id", "common_users", "similarity")
 
 
 def tile_parts(pairs: DataFrame, min_common: int, tile_entries: int) -> DataFrame:
-    """For each tile, the ``left`` and ``right`` shelves that some ``users`` have, and the ``part`` that takes them.
+    """For each tile, packs of the ``left`` and ``right`` shelves of some users, and the ``part`` that takes them.
+
+    A pack holds book numbers, shelf after shelf. The first number of each shelf has its bits inverted.
+    """
+    return _parts(_plan_product(pairs, min_common, tile_entries), tile_entries)
+
+
+def _plan_product(pairs: DataFrame, min_common: int, tile_entries: int) -> _Product:
+    """Set the busiest users aside, number the books that have enough raters, and choose their blocks."""
+    users = materialize(pairs.where("user_id IS NOT NULL").groupBy("user_id").count(), "degrees")
+    busiest = [user for user, _ in users.orderBy(F.desc("count"), "user_id").take(min(min_common - 1, _MASK_BITS))]
+    bits = [F.when(F.col("user_id") == user, 1 << place) for place, user in enumerate(busiest)]
+    bit = F.coalesce(*bits, F.lit(0))
+    books = pairs.groupBy("book_id").agg(F.count("*").alias("raters"), F.bit_or(bit).alias("mask"))
+    books = materialize(books.where(f"book_id IS NOT NULL AND raters >= {min_common}"), "rated-books")
+    books = with_position(books, [F.desc("raters"), "mask", "book_id"])
+    books = books.selectExpr("bigint(book_id) AS book_id", "position - 1 AS number", "raters", "mask")
+    books, users = materialize(books, "book-numbers"), users.where(bit == 0)
+
+    runs = books.groupBy("raters", "mask").agg(F.min("number").alias("start"), F.count("*")).toArrow().sort_by("start")
+    raters, masks, starts, sizes = (column.to_numpy() for column in runs.columns)
+    degrees = users.groupBy(F.col("count").alias("degree")).count().toArrow()
+    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    blocks = _block_count(*(column.to_numpy().astype(float) for column in degrees.columns), cores, tile_entries)
+    hot_books = int(sizes[raters > raters @ sizes / blocks / 2].sum())
+    layout = _Layout(starts, raters.astype(float), masks, blocks, hot_books)
+    return _Product(books.select("book_id", "number"), pairs.where(bit == 0).dropna(), users, layout)
+
+
+def _block_count(degrees: np.ndarray, users: np.ndarray, cores: int, tile_entries: int) -> int:
+    """Enough blocks to bound a tile's products and entries, where so many ``users`` rated ``degrees`` books each."""
+    blocks = math.ceil(math.sqrt(2 * max(users @ degrees**2 / 2 / _PRODUCTS_PER_TILE, cores)))
+    # A book goes to a tile if one of its user's other books lies in the tile's other block.
+    while 2 * users @ (degrees / blocks * (1 - (1 - 1 / blocks) ** (degrees - 1))) > _TILE_FILL * tile_entries:
+        blocks += 1 + blocks // 50
+    return blocks
+
+
+def _parts(product: _Product, tile_entries: int) -> DataFrame:
+    """The packs are made once to size the tiles and once more to fill them, which spares storing them."""
+    layout, packs = product.layout, _packs(product, math.ceil(tile_entries / _PACKS_PER_PART))
+    sizes = packs.groupBy(*_TILE).agg(F.ceil(F.sum(F.size("left") + F.size("right")) / tile_entries).alias("parts"))
+    packs = lookup(packs, materialize(sizes.where("parts > 1"), "large-tiles"), _TILE).fillna({"parts": 1})
+    packs = packs.withColumn("part", F.pmod("draw", "parts"))
+    return packs.repartition(min(math.comb(layout.blocks + 1, 2), _MAX_PARTITIONS), *_TILE, "part")
 
-    The shelves of a heavy user are paired in chunks, by many tasks. Users with equal shelves are counted,
-    which shrinks the tiles of very popular books.
+
+def _packs(product: _Product, pack_entries: int) -> DataFrame:
+    """Rows of ``_PACKS``, with a hash of their first user. A block that meets itself has only left shelves.
+
+    The shelves of a heavy user are paired in chunks, by many tasks.
     """
-    busiest, blocks = _plan_product(pairs, min(min_common - 1, _MASK_BITS))
-    shelves = materialize(_shelves_by_block(pairs, busiest, blocks, min_common), "shelves")
+    layout, heavy = product.layout, product.users.where(F.col("count") > _SHELVES_PER_CHUNK**2)
+
+    def numbered(pairs: DataFrame) -> DataFrame:
+        entries = lookup(pairs, product.books, "book_id", "inner")
+        return entries.selectExpr("user_id", "int(number) AS number")
+
+    def packed(pairs: DataFrame) -> DataFrame:
+        users = keep_parallel(numbered(pairs), "user_id").groupBy("user_id")
+        users = users.agg(F.collect_list("number").alias("books")).where("size(books) > 1")
+        users = materialize(users.selectExpr("xxhash64(user_id) AS draw", "books"), "shelves")
+        return users.mapInArrow(partial(_pack_shelves, layout=layout, pack_entries=pack_entries), _PACKS)
+
+    if heavy.isEmpty():
+        return packed(product.pairs)
+    heavy = materialize(heavy.select("user_id"), "heavy-users")
+    block = F.expr(f"IF(number < {layout.hot_books}, {layout.blocks} + number, number % {layout.blocks})")
+    shelves = numbered(lookup(product.pairs, heavy, "user_id", "left_semi")).groupBy("user_id", block.alias("block"))
+    shelves = shelves.agg(F.expr("transform(collect_list(number), (book, i) -> IF(i = 0, ~book, book)) AS books"))
+    shelves = materialize(shelves, "heavy-shelves")
     sides = [shelves.toDF("user_id", f"{side}_block", side) for side in ("left", "right")]
     rows = tiled_join(*sides, ["user_id"], _SHELVES_PER_CHUNK)
     rows = rows.where("left_block < right_block OR (left_block = right_block AND size(left) > 1)")
-    rows = materialize(rows.groupBy(*_TILE, "left", "right").agg(F.count("*").alias("users")), "tile-rows")
-    sizes = rows.groupBy(*_TILE).agg(F.ceil(F.sum(F.size("left") + F.size("right")) / tile_entries).alias("parts"))
-    rows = lookup(rows, materialize(sizes.where("parts > 1"), "large-tiles"), _TILE).fillna({"parts": 1})
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("left", "right"), "parts"))
-    return rows.repartition(min(blocks * blocks, _MAX_PARTITIONS), *_TILE, "part")
-
-
-def _plan_product(pairs: DataFrame, set_aside: int) -> tuple[list[int], int]:
-    """The ``set_aside`` busiest users, and the number of blocks that cuts the work of all others into even tiles."""
-    degrees = pairs.groupBy("user_id").count()
-    busiest, (products,) = concurrently(
-        pairs.sparkSession,
-        lambda: degrees.orderBy(F.desc("count"), "user_id").take(set_aside),
-        degrees.selectExpr("coalesce(sum(pow(count, 2)), 0)").first,
-    )
-    products -= sum(degree**2 for _, degree in busiest)
-    tiles = max(products / 2 / _PRODUCTS_PER_TILE, pairs.sparkSession.sparkContext.defaultParallelism)
-    return [user for user, _ in busiest], math.ceil(math.sqrt(2 * tiles))
+    rows = rows.selectExpr("xxhash64(user_id)", *_TILE, "left", "IF(left_block = right_block, array(), right)")
+    return packed(lookup(product.pairs, heavy, "user_id", "left_anti")).union(rows)
 
 
-def _shelves_by_block(pairs: DataFrame, busiest: Sequence[int], blocks: int, min_raters: int) -> DataFrame:
-    """Each other user's books per block, with their rater counts and a bit per ``busiest`` user who rated them.
+def _pack_shelves(batches: Iterator[pa.RecordBatch], layout: _Layout, pack_entries: int) -> Iterator[pa.RecordBatch]:
+    """Turn users with their ``books`` into rows of ``_PACKS``, a bounded number of entries at a time."""
+    for batch in batches:
+        sizes = pc.list_value_length(batch["books"]).to_numpy().astype(np.int64)
+        steps = np.cumsum(sizes * np.minimum(sizes, layout.blocks + layout.hot_books)) // (4 * _PRODUCTS_PER_STEP)
+        for start, size in zip(*arrays.equal_runs(steps)):
+            yield _pack_users(batch.slice(start, size), layout, pack_entries)
 
-    Books are hashed into ``blocks``, except that one with half a block's share of the pairs gets a block of its own.
-    """
-    bits = [F.when(F.col("user_id") == user, 1 << place) for place, user in enumerate(busiest)]
-    marked = pairs.withColumn("bit", F.coalesce(*bits, F.lit(0)).cast("bigint"))
-    books = marked.groupBy("book_id").agg(F.count("*").alias("raters"), F.bit_or("bit").alias("mask"))
-    entries = lookup(marked.where("bit = 0"), books.where(F.col("raters") >= min_raters), "book_id", "inner")
-    hashed = F.xxhash64("book_id")
-    block = F.when(F.col("raters") > pairs.count() / blocks / 2, hashed).otherwise(F.pmod(hashed, F.lit(blocks)))
-    return (
-        keep_parallel(entries.withColumn("block", block), "user_id", "block")
-        .groupBy("user_id", "block")
-        .agg(F.sort_array(F.collect_list(F.struct("book_id", "raters", "mask"))).alias("books"))
-    )
+
+def _pack_users(users: pa.RecordBatch, layout: _Layout, pack_entries: int) -> pa.RecordBatch:
+    width, numbers = layout.blocks + layout.hot_books, users["books"].flatten().to_numpy()
+    owners = np.repeat(np.arange(len(users)), pc.list_value_length(users["books"]).to_numpy())
+    shelves = owners * width + layout.block_of(numbers)
+    order = np.argsort(shelves, kind="stable")
+    numbers, shelves = numbers[order], shelves[order]
+    starts, sizes = arrays.equal_runs(shelves)
+    owners, blocks = np.divmod(shelves[starts], width)
+    numbers[starts] = ~numbers[starts]
+
+    # A shelf meets its user's later shelves, and itself if it has two books.
+    first = np.arange(len(starts)) + (sizes == 1)
+    partners = np.searchsorted(owners, owners, "right") - first
+    left, right = np.repeat(np.arange(len(starts)), partners), arrays.concatenated_ranges(first, partners)
+    tiles = blocks[left] * width + blocks[right]
+    order = np.argsort(tiles.astype(np.min_scalar_type(width**2)), kind="stable")
+    left, right = left[order], right[order]
+    left_sizes, right_sizes = sizes[left], sizes[right] * (left != right)
+    packs, _ = arrays.equal_runs(tiles[order], np.cumsum(left_sizes + right_sizes) // pack_entries)
+
+    def side(shelves: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+        offsets = np.append((np.cumsum(sizes) - sizes)[packs], sizes.sum())
+        return pa.ListArray.from_arrays(offsets, numbers[arrays.concatenated_ranges(starts[shelves], sizes)])
+
+    tile = [blocks[shelves[packs]].astype(np.int32) for shelves in (left, right)]
+    columns = [users["draw"].take(owners[left[packs]]), *tile, side(left, left_sizes), side(right, right_sizes)]
+    return pa.record_batch(columns, ["draw", *_TILE, "left", "right"])
 
 
 class _Block:
-    """One side of a tile: a sparse matrix with a row per group of users and a column per book."""
-
-    def __init__(self, shelves: pa.ChunkedArray):
-        shelves = shelves.combine_chunks()
-        entries = shelves.flatten()
-        ids, first, self.columns = np.unique(
-            entries.field("book_id").to_numpy(), return_index=True, return_inverse=True
-        )
-        self.ids = ids.astype(np.int64)
-        self.raters = entries.field("raters").to_numpy()[first].astype(float)
-        self.masks = entries.field("mask").to_numpy()[first]
-        self.rows = pc.list_parent_indices(shelves).to_numpy()
-        self.row_sizes = np.bincount(self.rows)
-        self.row_starts = np.cumsum(self.row_sizes) - self.row_sizes
-
-
-def _multiply(left: _Block, right: _Block, users: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """One side of a tile: a sparse matrix with a row per user and a column per book."""
+
+    def __init__(self, packs: pa.ChunkedArray, layout: _Layout):
+        entries = pc.list_flatten(packs).to_numpy()
+        is_first = entries < 0
+        books = pa.array(np.where(is_first, ~entries, entries)).dictionary_encode()
+        self.numbers, self.columns = (part.to_numpy().astype(np.int64) for part in (books.dictionary, books.indices))
+        runs = layout.run_of(self.numbers)
+        self.raters, self.masks = layout.raters[runs], layout.masks[runs]
+        self.rows = np.cumsum(is_first) - 1
+        self.row_starts, self.row_sizes = arrays.equal_runs(self.rows)
+
+
+def _multiply(left: _Block, right: _Block) -> Iterator[tuple[np.ndarray, ...]]:
     """Yield (left column, right column, common users) of the nonzero cells, a bounded run of left columns at a time."""
-    weights, weight_codes = np.unique(users, return_inverse=True)
-    code_bits, column_bits = len(weights).bit_length(), len(right.ids).bit_length()
+    column_bits = len(right.numbers).bit_length()
     column_steps = np.cumsum(np.bincount(left.columns, right.row_sizes[left.rows])) // _PRODUCTS_PER_STEP
-    by_column = np.argsort(left.columns, kind="stable")
-    for entries in np.split(by_column, np.flatnonzero(np.diff(column_steps[left.columns[by_column]])) + 1):
+    steps = column_steps.astype(np.min_scalar_type(int(column_steps[-1])))[left.columns]
+    by_step = np.argsort(steps, kind="stable")
+    for entries in np.split(by_step, np.flatnonzero(np.diff(steps[by_step])) + 1):
         rows = left.rows[entries]
         sizes = right.row_sizes[rows]
-        partners = right.columns[arrays.concatenated_ranges(right.row_starts[rows], sizes)]
-        # A cell and its weight are packed into one integer, as sorting these is far faster than an indirect sort.
-        packed = np.repeat(left.columns[entries] << (column_bits + code_bits) | weight_codes[rows], sizes)
-        packed |= partners << code_bits
-        packed.sort()
-        cells = packed >> code_bits
-        starts = np.flatnonzero(np.diff(cells, prepend=-1))
-        common = np.add.reduceat(weights[packed & (1 << code_bits) - 1], starts)
+        cells = np.repeat(left.columns[entries] << column_bits, sizes)
+        cells |= right.columns[arrays.concatenated_ranges(right.row_starts[rows], sizes)]
+        cells.sort()
+        starts, common = arrays.equal_runs(cells)
         yield cells[starts] >> column_bits, cells[starts] & (1 << column_bits) - 1, common
 
 
-def _count_in_tile(tile: pa.Table, count: int, min_common: int) -> pa.Table:
+def _contenders(book: np.ndarray, neighbour: np.ndarray, key: np.ndarray, layout: _Layout, count: int) -> np.ndarray:
+    """The rows that can be among a book's ``count`` highest by ``key``, with ties going to the smaller id.
+
+    Numbers are in the order of the ids only within a run of the layout, so each tied run keeps its first few.
+    """
+    order = np.lexsort((neighbour, -key, book))
+    book, key, run = book[order], key[order], layout.run_of(neighbour[order])
+    books, ties, runs = (np.repeat(*arrays.equal_runs(*keys)) for keys in ([book], [book, key], [book, key, run]))
+    return order[ties - books + np.arange(len(order)) - runs < count]
+
+
+def _count_in_tile(tile: pa.Table, layout: _Layout, count: int, min_common: int) -> pa.Table:
     """Rows of ``_COUNTS``: each book's best neighbours in a whole tile, or all its neighbours in a part of one."""
-    left, right = _Block(tile["left"]), _Block(tile["right"])
     is_diagonal, is_whole = tile["left_block"][0] == tile["right_block"][0], tile["parts"][0].as_py() == 1
+    left = _Block(tile["left"], layout)
+    right = left if is_diagonal else _Block(tile["right"], layout)
     found = []
-    for a, b, common in _multiply(left, right, tile["users"].to_numpy()):
+    for a, b, common in _multiply(left, right):
         busiest = np.bitwise_count(left.masks[a] & right.masks[b]).astype(np.int64)
         wanted = ((common + busiest >= min_common) | (not is_whole)) & ((a != b) | (not is_diagonal))
         a, b, common, busiest = a[wanted], b[wanted], common[wanted], busiest[wanted]
         scale = np.sqrt(left.raters[a] * right.raters[b])
         figures = {"common_users": common, "busiest": busiest, "scale": scale, "is_whole": np.full(len(a), is_whole)}
-        directions = [(left.ids[a], right.ids[b]), (right.ids[b], left.ids[a])]
+        key = arrays.ranking_key((common + busiest) / scale)
+        directions = [(left.numbers[a], right.numbers[b]), (right.numbers[b], left.numbers[a])]
         for book, neighbour in directions[: 1 if is_diagonal else 2]:
-            rows = pa.table({"book_id": book, "neighbour_id": neighbour, **figures})
-            if is_whole:
-                order = np.lexsort((neighbour, -arrays.ranking_key((common + busiest) / scale), book))
-                rows = rows.take(order[np.arange(len(order)) - np.searchsorted(book[order], book[order]) < count])
-            found.append(rows)
+            rows = pa.table({"book": book, "neighbour": neighbour, **figures})
+            found.append(rows.take(_contenders(book, neighbour, key, layout, count)) if is_whole else rows)
     return pa.concat_tables(found)
 
 
