@@ -1,12 +1,15 @@
 """User and book offsets from the overall mean rating."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingloom.domain import PAIR
 from ratingloom.operators.joins import lookup
+from ratingloom.operators.pair_sums import PairSums, sums_by_book_and_user
 from ratingloom.runtime import Passes, materialize
 
 
@@ -47,13 +50,24 @@ def fit_biases(pairs: DataFrame, sweeps: int = 10, damping: float = 5) -> Biases
     if sweeps < 1:
         raise ValueError("Fitting biases takes at least one sweep.")
     mean = pairs.selectExpr("sum(total) / sum(ratings)").first()[0]
-    residual = F.col("total") - F.col("ratings") * (F.lit(mean) + F.col("bias"))
-    figures = [F.sum("ratings").alias("ratings_count"), (F.sum(residual) / (F.sum("ratings") + damping)).alias("bias")]
-
-    with_user_bias, passes = pairs.withColumn("bias", F.lit(0.0)), Passes("biases", keep=2)
-    for _ in range(sweeps):
-        books = passes.store(with_user_bias.groupBy("book_id").agg(*figures))
-        with_book_bias = lookup(pairs, books.drop("ratings_count"), "book_id")
-        users = passes.store(with_book_bias.groupBy("user_id").agg(*figures))
-        with_user_bias = lookup(pairs, users.drop("ratings_count"), "user_id")
+
+    def terms(biases: np.ndarray, pair: Mapping[str, np.ndarray]) -> list[np.ndarray]:
+        residuals = pair["total"] - pair["ratings"] * (mean + biases[0])
+        return [pair["ratings"], residuals * pair["is_known"], pair["is_known"]]
+
+    def update(sums: PairSums, others: DataFrame) -> DataFrame:
+        found = sums.update(others.withColumn("vector", F.array("bias")), 1, terms, lambda totals: totals, passes)
+        count, residual, known = (F.col("result")[place] for place in range(3))
+        bias = F.when(known > 0, residual / (count + damping))
+        return found.select(sums.target, count.cast("bigint").alias("ratings_count"), bias.alias("bias"))
+
+    # All user biases start at 0, so the first update of the books needs none of them.
+    first = F.sum(F.col("total") - F.col("ratings") * F.lit(mean)) / (F.sum("ratings") + damping)
+    passes = Passes("biases", keep=2)
+    books = passes.store(pairs.groupBy("book_id").agg(F.sum("ratings").alias("ratings_count"), first.alias("bias")))
+    with sums_by_book_and_user(pairs, "ratings", "total") as (by_book, by_user):
+        users = update(by_user, books)
+        for _ in range(sweeps - 1):
+            books = update(by_book, users)
+            users = update(by_user, books)
     return Biases(mean, users, books)
