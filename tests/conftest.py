@@ -2,10 +2,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ratingloom.models.boosting import BUDGET_VARIABLE
 from ratingloom.runtime import build_session, report_table
 from tests.odd_tables import write_odd_tables
+from tests.support import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -53,6 +55,19 @@ def frame(spark):
     return lambda schema, *rows: report_table(spark, rows, schema)
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The columns and the plan of every table that is written as Parquet during one test."""
+    tables, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **options):
+        tables.append((writer._df.columns, physical_plan(writer._df)))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return tables
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of one test."""
