@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratingloom.domain import PAIR, USER_DETAILS
 from ratingloom.operators import editions, facts
 from ratingloom.operators.history import by_entity
-from ratingloom.operators.joins import matching
+from ratingloom.operators.joins import attach_dimension, matching
 from ratingloom.operators.tiles import tiled_join
 from ratingloom.plans.book_data import BookData
 from ratingloom.runtime import concurrently, materialize
@@ -39,9 +39,12 @@ def enrich_ratings(events: DataFrame, data: BookData, folder, every: str | None
     table = event_table(data.spark, f"{folder}/table", "event_time")
 
     def store(reads: DataFrame, label: str) -> None:
-        arrived = _remap(reads, data.moved_editions).select(*event)
-        own_users, own_books = relevant(users, reads, "user_id"), relevant(books, arrived, "book_id")
-        detailed = facts.attach_details(first_sights(arrived, table), own_users, own_books)
+        arrived = reads.selectExpr("user_id", "book_id AS book_id_original", "rating", "event_time")
+        # Editions get their canonical book and its details first, so that the reads get both in one join.
+        remapped = materialize(_remap(reads.select("book_id").distinct(), data.moved_editions), "batch-editions")
+        own_books = attach_dimension(remapped, relevant(books, remapped, "book_id"), "book_id")
+        with_users = attach_dimension(first_sights(arrived, table), relevant(users, reads, "user_id"), "user_id")
+        detailed = attach_dimension(with_users, own_books, "book_id_original")
         table.append(detailed.select(*event, *USER_DETAILS, *details), label)
 
     return start(facts.read_rows(events), store, table.read, folder, every)
