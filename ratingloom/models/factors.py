@@ -1,11 +1,10 @@
 """Matrix factorisation by alternating least squares, and rating prediction from it."""
 
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +12,12 @@ from ratingloom.domain import PAIR, SEED
 from ratingloom.functions import vectors
 from ratingloom.functions.numbers import clip
 from ratingloom.models.biases import fit_biases, pair_totals
-from ratingloom.operators.arrays import from_matrix, to_matrix
 from ratingloom.operators.joins import lookup
+from ratingloom.operators.pair_sums import PairSums, sums_by_book_and_user
 from ratingloom.runtime import Passes, materialize
 
+_SYSTEMS_PER_STEP = 4_096
+
 
 @dataclass(frozen=True)
 class FactorSettings:
@@ -49,42 +50,47 @@ def starting_factors(settings: FactorSettings) -> Column:
 def factorize(pairs: DataFrame, settings: FactorSettings) -> Factors:
     """Fit the factors to a stored table with one ``value`` per user and book.
 
-    An id's normal equations are sums over its pairs, which Spark adds up in parts. So the pairs of a
-    hot user or book are shared among any number of tasks, and it still gets the one exact solution.
+    An id's normal equations are sums over its pairs. They are made and solved where those pairs are cached, so
+    only factors are shuffled. The pairs of a hot user or book are shared among all tasks, and it still gets the
+    one exact solution.
     """
     passes = Passes("factors", keep=2)
-    with_users = pairs.withColumn("user_factors", starting_factors(settings))
-    users = pairs.select("user_id").distinct().withColumn("user_factors", starting_factors(settings))
-    for _ in range(settings.sweeps):
-        books = passes.store(_solve(with_users, users, "book", "user_factors", settings))
-        with_books = lookup(pairs, books.drop("book_pairs"), "book_id")
-        users = passes.store(_solve(with_books, books, "user", "book_factors", settings))
-        with_users = lookup(pairs, users.drop("user_pairs"), "user_id")
+    users = passes.store(pairs.select("user_id").distinct()).withColumn("user_factors", starting_factors(settings))
+    with sums_by_book_and_user(pairs, "value") as (by_book, by_user):
+        for _ in range(settings.sweeps):
+            books = _solve(by_book, users.withColumnRenamed("user_factors", "vector"), "book", settings, passes)
+            users = _solve(by_user, books.withColumnRenamed("book_factors", "vector"), "user", settings, passes)
     return Factors(users, books)
 
 
-def _solve(pairs: DataFrame, others: DataFrame, entity: str, given: str, settings: FactorSettings) -> DataFrame:
-    """The best factors for each user or book, where ``pairs`` carry those of the ``others`` in the column ``given``."""
+def _solve(sums: PairSums, others: DataFrame, entity: str, settings: FactorSettings, passes: Passes) -> DataFrame:
+    """The best factors for each user or book, given the ``vector`` of factors of each of the ``others``."""
     rank, regularization, confidence = settings.rank, settings.regularization, settings.confidence
-    cells = combinations_with_replacement(range(rank), 2)
-    products = F.expr(f"array({', '.join(f'sum({given}[{row}] * {given}[{column}])' for row, column in cells)})")
-    targets = F.expr(f"array({', '.join(f'sum(value * {given}[{row}])' for row in range(rank))})")
+    rows, columns = np.triu_indices(rank)
     background, pair_weight, target_weight = 0.0, 1.0, 1.0
     if confidence is not None:
-        background = np.array(others.agg(products).first()[0], float)
+        products = ", ".join(f"sum(vector[{row}] * vector[{column}])" for row, column in zip(rows, columns))
+        background = np.array(others.selectExpr(f"array({products})").first()[0], float)
         pair_weight, target_weight = confidence, 1 + confidence
 
-    @F.arrow_udf("array<double>")
-    def solution(products: pa.Array, targets: pa.Array, counts: pa.Array) -> pa.Array:
-        rows, columns = np.triu_indices(rank)
-        systems = np.empty((len(counts), rank, rank))
-        systems[:, rows, columns] = systems[:, columns, rows] = background + pair_weight * to_matrix(products)
-        systems += regularization * counts.to_numpy()[:, None, None] * np.eye(rank)
-        return from_matrix(np.linalg.solve(systems, target_weight * to_matrix(targets)[..., None])[..., 0])
-
-    key, count = f"{entity}_id", f"{entity}_pairs"
-    sums = pairs.groupBy(key).agg(F.count("*").alias(count), products.alias("products"), targets.alias("targets"))
-    return sums.select(key, count, solution("products", "targets", count).alias(f"{entity}_factors"))
+    def terms(factors: np.ndarray, pair: Mapping[str, np.ndarray]) -> Iterator[np.ndarray]:
+        yield np.ones(factors.shape[1])
+        yield from (pair["value"] * factor for factor in factors)
+        yield from (factors[row] * factors[column] for row, column in zip(rows, columns))
+
+    def solution(totals: np.ndarray) -> np.ndarray:
+        counts, targets, products = np.split(totals, [1, 1 + rank], axis=1)
+        systems = np.empty((len(totals), rank, rank))
+        systems[:, rows, columns] = systems[:, columns, rows] = background + pair_weight * products
+        systems += regularization * counts[..., None] * np.eye(rank)
+        return np.hstack([counts, np.linalg.solve(systems, target_weight * targets[..., None])[..., 0]])
+
+    def solutions(totals: np.ndarray) -> np.ndarray:
+        return np.vstack([solution(part) for part in np.array_split(totals, 1 + len(totals) // _SYSTEMS_PER_STEP)])
+
+    return sums.update(others, rank, terms, solutions, passes).selectExpr(
+        f"{entity}_id", f"bigint(result[0]) AS {entity}_pairs", f"slice(result, 2, {rank}) AS {entity}_factors"
+    )
 
 
 def predict_ratings(history: DataFrame, rows: DataFrame, settings: FactorSettings = FactorSettings()) -> DataFrame:
