@@ -1,6 +1,7 @@
 """Recommending books from who rated what: every user's exact best among all the books that they have not rated."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,14 +12,17 @@ from pyspark.sql import functions as F
 from ratingloom.domain import PAIR
 from ratingloom.functions import vectors
 from ratingloom.models.factors import Factors, FactorSettings, factorize
-from ratingloom.operators.arrays import to_matrix
-from ratingloom.operators.joins import lookup, top_per_key
+from ratingloom.operators.arrays import equal_runs, to_matrix
+from ratingloom.operators.joins import lookup, matching
 from ratingloom.operators.ordering import with_position
 from ratingloom.operators.tiles import compare_tiles
-from ratingloom.runtime import keep_parallel, materialize
+from ratingloom.runtime import materialize
 
 TASTES = FactorSettings(regularization=0.05, sweeps=5, confidence=5.0)
 
+_BLOCKS_PER_SECTION = 64
+_USERS_PER_STEP = 256
+
 
 def recommend(history: DataFrame, count: int = 10, settings: FactorSettings = TASTES) -> DataFrame:
     """For each user of ``history``, the ``count`` books that they have not rated with the highest ``preference``."""
@@ -31,30 +35,44 @@ def best_unrated(factors: Factors, pairs: DataFrame, count: int = 10, block_rows
 
     Books are cut into blocks, those that can score highest first. Every user is scored against the first
     block, and their ``count``-th best there is a bar that other books must pass. They go on through the
-    blocks until no later book can: a product is at most that of the lengths of its two vectors.
+    blocks until no later book can: a product is at most that of the lengths of its two vectors. A user is
+    sent once to each section of many blocks, and only books that reach their bar come back from it.
     """
     users = factors.users.select("user_id", "user_factors")
     popularity, length = F.col("book_pairs") / users.count(), vectors.norm("book_factors")
     books = factors.books.select("book_id", "book_factors", popularity.alias("popularity"), length.alias("length"))
     books = with_position(books, [F.expr("length + popularity").desc(), "book_id"])
     books = books.withColumn("block", F.expr(f"(position - 1) DIV {block_rows}"))
-    books = materialize(books.drop("position"), "blocks")
-    rated = lookup(pairs, books.select("book_id", "block"), "book_id").groupBy("user_id", "block")
+    books = materialize(books.withColumn("section", _section(F.col("block"))).drop("position"), "blocks")
+    rated = lookup(pairs, books.select("book_id", "section"), "book_id").groupBy("user_id", "section")
     rated = materialize(rated.agg(F.collect_list("book_id").alias("rated")), "rated")
 
-    def search(visits: DataFrame) -> DataFrame:
-        seekers = materialize(visits.join(rated, ["user_id", "block"], "left"), "visits")
-        schema = "user_id bigint, book_id bigint, preference double"
-        return compare_tiles(seekers, books, ["block"], block_rows, lambda a, b: _best_in_tile(a, b, count), schema)
-
-    def best(found: DataFrame) -> DataFrame:
-        return top_per_key(found, "user_id", [F.desc("preference"), "book_id"], count)
-
-    first = materialize(search(users.withColumn("block", F.lit(0).cast("bigint"))), "first-block")
-    bars = best(first).where(F.col("place") == count).selectExpr("user_id", "preference AS bar")
-    open_users = users.join(bars, "user_id", "left").withColumn("last", _last_promising_block(books)).where("last > 0")
-    visits = keep_parallel(open_users, "user_id").selectExpr(*users.columns, "explode(sequence(1L, last)) AS block")
-    return best(first.union(search(visits))).select("user_id", "place", "book_id", "preference")
+    def search(visits: DataFrame, chunk_rows: int) -> DataFrame:
+        """Rows of a user with some ``book_ids`` and their ``preferences``, highest first."""
+        seekers = materialize(visits.join(rated, ["user_id", "section"], "left"), "visits")
+        visited = matching(books, seekers, "section")
+        schema = "user_id bigint, book_ids array<bigint>, preferences array<double>"
+        found = compare_tiles(seekers, visited, ["section"], chunk_rows, partial(_best_in_tile, count=count), schema)
+        return materialize(found, "found")
+
+    everyone = users.selectExpr("*", "double('-inf') AS bar", "0L AS section")
+    first = search(everyone, block_rows * math.isqrt(_BLOCKS_PER_SECTION))
+    bars = first.select("user_id", F.get("preferences", count - 1).alias("bar"))
+    open_users = users.join(bars, "user_id", "left").fillna({"bar": -math.inf})
+    open_users = open_users.withColumn("last", _section(_last_promising_block(books))).where("last > 0")
+    visits = open_users.selectExpr(*users.columns, "bar", "explode(sequence(1L, last)) AS section")
+    found = first.union(search(visits, block_rows * (_BLOCKS_PER_SECTION + 1)))
+    entries = F.expr("zip_with(preferences, book_ids, (score, book) -> struct(-score AS cost, book AS book_id))")
+    best = found.repartition("user_id").groupBy("user_id")
+    best = best.agg(F.slice(F.sort_array(F.flatten(F.collect_list(entries))), 1, count).alias("best"))
+    return best.selectExpr("user_id", "posexplode(best)").selectExpr(
+        "user_id", "pos + 1 AS place", "col.book_id AS book_id", "-col.cost AS preference"
+    )
+
+
+def _section(block: Column) -> Column:
+    """The first block is a section of its own."""
+    return F.ceil(block / _BLOCKS_PER_SECTION)
 
 
 def _last_promising_block(books: DataFrame) -> Column:
@@ -64,7 +82,7 @@ def _last_promising_block(books: DataFrame) -> Column:
     """
     stretches = books.groupBy(F.floor(F.log1p("block") / math.log(1.2)))
     limits = sorted(stretches.agg(F.max("block"), F.max("popularity"), F.max("length")).collect(), reverse=True)
-    bar = F.coalesce(F.col("bar") - 1e-9, F.lit(-math.inf))
+    bar = F.col("bar") - 1e-9
 
     def last_block(own_length: Column) -> Column:
         reached = [F.when(popularity + own_length * length >= bar, block) for _, block, popularity, length in limits]
@@ -74,11 +92,43 @@ def _last_promising_block(books: DataFrame) -> Column:
 
 
 def _best_in_tile(users: pa.Table, books: pa.Table, count: int) -> pa.Table:
-    scores = to_matrix(users["user_factors"]) @ to_matrix(books["book_factors"]).T + books["popularity"].to_numpy()
+    """Each user's ``count`` best unrated books that reach their ``bar``, which rises from block to block."""
+    books = books.sort_by([("block", "ascending"), ("book_id", "ascending")])
+    # Popularity is one more factor, of which every user has 1.
+    tastes = np.column_stack([to_matrix(users["user_factors"]), np.ones(len(users))])
+    traits = np.column_stack([to_matrix(books["book_factors"]), books["popularity"].to_numpy()])
+    raters = np.repeat(np.arange(len(users)), pc.list_value_length(users["rated"]).fill_null(0).to_numpy())
     rated = pc.index_in(pc.list_flatten(users["rated"]), books["book_id"]).to_numpy()
-    scores[pc.list_parent_indices(users["rated"]).to_numpy(), rated] = -np.inf
-    count = min(count, len(books))
-    user, book = np.repeat(np.arange(len(users)), count), np.argpartition(scores, -count, axis=1)[:, -count:].ravel()
-    preference = scores[user, book]
-    found = pa.table([users["user_id"].take(user), books["book_id"].take(book), preference], [*PAIR, "preference"])
-    return found.filter(np.isfinite(preference))
+    bars, lengths = users["bar"].to_numpy(), np.linalg.norm(tastes[:, :-1], axis=1)
+    best, places = np.full((len(users), count), -np.inf), np.zeros((len(users), count), np.int64)
+
+    # Along the books' principal axes, a box around a block often bounds its scores closer than lengths do.
+    axes = np.linalg.eigh(traits.T @ traits).eigenvectors
+    turned = tastes @ axes
+    turned = np.hstack([turned.clip(min=0), turned.clip(max=0)])
+    for start, size in zip(*equal_runs(books["block"].to_numpy())):
+        block, bars = traits[start : start + size], np.maximum(bars, best[:, -1])
+        by_length = lengths * np.linalg.norm(block[:, :-1], axis=1).max() + block[:, -1].max()
+        by_box = turned @ np.append((block @ axes).max(axis=0), (block @ axes).min(axis=0))
+        is_open = np.minimum(by_length, by_box) >= bars - 1e-9
+        seekers = np.flatnonzero(is_open)
+        here = (rated >= start) & (rated < start + size) & is_open[raters]
+        rows, columns = np.searchsorted(seekers, raters[here]), rated[here] - start
+        for first in range(0, len(seekers), _USERS_PER_STEP):
+            some = seekers[first : first + _USERS_PER_STEP]
+            own = slice(*np.searchsorted(rows, [first, first + _USERS_PER_STEP]))
+            scores = tastes[some] @ block.T
+            scores[rows[own] - first, columns[own]] = -np.inf
+            gains = scores.max(axis=1) >= bars[some]
+            some, scores = some[gains], scores[gains]
+            top = np.argpartition(scores, -min(count, size), axis=1)[:, -count:]
+            merged = np.hstack([best[some], np.take_along_axis(scores, top, axis=1)])
+            order = np.argsort(-merged, axis=1, kind="stable")[:, :count]
+            best[some] = np.take_along_axis(merged, order, axis=1)
+            places[some] = np.take_along_axis(np.hstack([places[some], start + top]), order, axis=1)
+
+    kept = np.isfinite(best) & (best >= bars[:, None])
+    offsets = np.append(0, np.cumsum(kept.sum(axis=1)))
+    lists = books["book_id"].take(places[kept]).combine_chunks(), best[kept]
+    columns = [users["user_id"], *(pa.ListArray.from_arrays(offsets, values) for values in lists)]
+    return pa.table(columns, ["user_id", "book_ids", "preferences"]).filter(kept.any(axis=1))
