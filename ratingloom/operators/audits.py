@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratingloom.domain import CATEGORICAL_FEATURES, PAIR, TEST, TRAIN
 from ratingloom.functions.numbers import clip
 from ratingloom.operators.history import ENTITIES, RatingHistory
-from ratingloom.operators.joins import lookup, matching, not_matching
+from ratingloom.operators.joins import lookup, matching, not_matching, union_all
 from ratingloom.runtime import materialize
 
 
@@ -55,13 +55,17 @@ def leaked_pairs(targets: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def category_drift(facts: DataFrame, features: Sequence[str] = CATEGORICAL_FEATURES) -> DataFrame:
-    """Compare the train and test rows on each feature; ``distance`` is the total variation between them."""
+    """Compare the train and test rows on each feature; ``distance`` is the total variation between them.
+
+    Each feature is counted on its own from stored columns, so no task holds the categories of all of them.
+    """
     source_counts = [F.count_if(F.col("source") == source).alias(source) for source in (TRAIN, TEST)]
-    feature = " ".join(f"WHEN grouping({name}) = 0 THEN '{name}'" for name in features)
-    categories = (
-        facts.groupingSets([[name] for name in features], *features)
-        .agg(F.expr(f"CASE {feature} END AS feature"), *source_counts)
-        .selectExpr("feature", " AND ".join(f"{name} IS NULL" for name in features) + " AS is_null", TRAIN, TEST)
+    facts = materialize(facts.select("source", *features), "categories")
+    categories = union_all(
+        facts.groupBy(name)
+        .agg(*source_counts)
+        .select(F.lit(name).alias("feature"), F.isnull(name).alias("is_null"), TRAIN, TEST)
+        for name in features
     )
     # A category without rows for every feature, so that empty facts still get a full report.
     blanks = facts.sparkSession.range(1).select(F.explode(F.lit(list(features))), F.lit(False), F.lit(0), F.lit(0))
