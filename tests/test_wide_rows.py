@@ -1,12 +1,16 @@
 """Rows that carry their text vectors go straight to their files."""
 
+from functools import partial
+
 import pytest
 
 from ratingloom.plans import export, preparation
 from ratingloom.plans.book_data import BookData
 
 
-@pytest.mark.parametrize("job", [export.export_flat_table, preparation.prepare])
+@pytest.mark.parametrize(
+    "job", [export.export_flat_table, preparation.prepare, partial(preparation.prepare, with_history=True)]
+)
 def test_rows_are_not_sorted_once_they_have_their_vectors(spark, odd_dir, tmp_path, written, job):
     job(BookData(spark, odd_dir), tmp_path)
     (plan,) = [plan for columns, plan in written if "source" in columns and {"tfidf", "tfidf_0"} & set(columns)]
