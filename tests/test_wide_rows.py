@@ -6,6 +6,7 @@ import pytest
 
 from ratingloom.plans import export, preparation
 from ratingloom.plans.book_data import BookData
+from ratingloom.queries.preparation import append_feature_rows
 
 
 @pytest.mark.parametrize(
@@ -17,3 +18,9 @@ def test_rows_are_not_sorted_once_they_have_their_vectors(spark, odd_dir, tmp_pa
     after_join = plan.partition("Join")[0]
     assert after_join.endswith("SortMerge") and "Sort " not in after_join and "Exchange" not in after_join
     assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 2
+
+
+def test_appended_rows_are_not_sorted_either(spark, odd_dir, written):
+    append_feature_rows(spark, odd_dir)
+    _, plan = [plan for columns, plan in written if {"source", "tfidf"} <= set(columns)]
+    assert "Sort " not in plan.partition("Join")[0]
