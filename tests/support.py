@@ -61,3 +61,14 @@ def rmse(errors) -> float:
 def physical_plan(frame: DataFrame) -> str:
     """The plan as text; after an action on ``frame``, the one that adaptive execution settled on."""
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def shuffles_of(rows, column: str) -> int:
+    """The number of shuffles in the first plan for ``rows`` that carry ``column``."""
+
+    def below(node) -> int:
+        children = node.children()
+        own = node.nodeName() == "Exchange" and column in node.schema().fieldNames()
+        return own + sum(below(children.apply(index)) for index in range(children.size()))
+
+    return below(rows._jdf.queryExecution().executedPlan().initialPlan())

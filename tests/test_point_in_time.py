@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from ratingloom.operators.history import with_earlier_stats
-from tests.support import physical_plan, rows_of
+from tests.support import physical_plan, rows_of, shuffles_of
 
 
 def test_ordinary_rows_pass_by_the_join_for_crowded_ids(frame):
@@ -12,3 +12,14 @@ def test_ordinary_rows_pass_by_the_join_for_crowded_ids(frame):
     found = with_earlier_stats(ratings, ["book"], window_rows=2)
     assert "Union" in physical_plan(found)
     assert rows_of(found, "rating", "book_mean_rating") == [(1, None), (2, 1), (3, None), (4, 1.5), (5, 3)]
+
+
+def test_crowded_categories_share_one_shuffle_of_the_rows(frame):
+    rows = [(n % 2, n % 3 or None, float(n), datetime(2024, 1, 1 + n // 8, n % 8 // 2), "note") for n in range(48)]
+    ratings = frame("a_id bigint, b_id bigint, rating double, event_time timestamp_ntz, note string", *rows)
+    found = with_earlier_stats(ratings, ["a", "b"], window_rows=10)
+    assert shuffles_of(found, "note") == 1
+    for row in found.collect():
+        earlier = [rating for _, b, rating, time, _ in rows if b and b == row.b_id and time < row.event_time]
+        assert row.b_ratings_count == len(earlier)
+        assert row.b_mean_rating == (sum(earlier) / len(earlier) if earlier else None)
