@@ -15,7 +15,7 @@ from ratingloom.domain import PAIR
 from ratingloom.functions.numbers import clip, ranking_key
 from ratingloom.operators import arrays
 from ratingloom.operators.history import RatingHistory
-from ratingloom.operators.joins import lookup, matching, top_per_key
+from ratingloom.operators.joins import lookup, top_per_key
 from ratingloom.operators.ordering import with_position
 from ratingloom.operators.tiles import tiled_join
 from ratingloom.runtime import keep_parallel, materialize
@@ -277,15 +277,18 @@ def _count_in_tile(tile: pa.Table, layout: _Layout, count: int, min_common: int)
 def predict_from_neighbours(
     targets: DataFrame, ratings: DataFrame, history: RatingHistory, neighbours: DataFrame
 ) -> DataFrame:
-    """Predict a book's mean, moved by how far from their means the user rated the book's neighbours."""
+    """Predict a book's mean, moved by how far from their means the user rated the book's neighbours.
+
+    The ratings are shuffled once, and only those of a target's neighbours go on to meet the books' means.
+    """
     book_means = history.stats["book"].selectExpr("book_id", "book_mean_rating AS book_mean")
-    own_means = matching(ratings, targets, "user_id").groupBy(*PAIR).agg(F.avg("rating").alias("own_mean"))
-    deviations = lookup(own_means, book_means, "book_id").selectExpr(
-        "user_id", "book_id AS neighbour_id", "own_mean - book_mean AS deviation"
-    )
+    own = ratings.selectExpr("user_id", "book_id AS neighbour_id", "rating")
+    own_means = own.groupBy("user_id", "neighbour_id").agg(F.avg("rating").alias("own_mean"))
     candidates = lookup(targets.select(*PAIR).distinct(), neighbours, "book_id", "inner")
+    rated = candidates.join(own_means, ["user_id", "neighbour_id"])
     shifts = (
-        candidates.join(deviations, ["user_id", "neighbour_id"])
+        lookup(rated, book_means.withColumnRenamed("book_id", "neighbour_id"), "neighbour_id")
+        .withColumn("deviation", F.expr("own_mean - book_mean"))
         .groupBy(*PAIR)
         .agg(F.count("*").alias("used"), F.expr("sum(similarity * deviation) / sum(similarity) AS shift"))
     )

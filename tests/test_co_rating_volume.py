@@ -3,7 +3,8 @@
 import numpy as np
 
 from ratingloom.operators import co_rating
-from tests.support import rows_of
+from ratingloom.operators.history import RatingHistory
+from tests.support import rows_of, shuffles_of
 
 
 def test_evenly_rated_books_need_no_split_tiles(frame):
@@ -16,3 +17,13 @@ def test_a_tile_keeps_the_first_neighbours_of_each_tied_run():
     layout = co_rating._Layout(np.array([0, 1, 4, 7]), np.array([20.0, 16, 4, 3]), np.zeros(4, int), 1, 0)
     key = np.array([9, 5, 5, 5, 5, 5, 5, 1])
     assert list(co_rating._contenders(np.zeros(8, int), np.arange(8), key, layout, 3)) == [0, 1, 2, 4, 5]
+
+
+def test_ratings_are_totalled_before_they_are_shuffled_to_the_targets(frame, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ratings = frame("user_id int, book_id int, author_id int, rating double", (1, 1, 1, 8), (2, 1, 1, 4), (2, 2, 1, 5))
+    targets = frame("row_ord int, user_id int, book_id int, book_id_original int", (1, 1, 2, 2), (2, 3, 2, 2))
+    neighbours = frame("book_id int, neighbour_id int, similarity double", (2, 1, 0.5), (1, 2, 0.5))
+    found = co_rating.predict_from_neighbours(targets, ratings, RatingHistory.of(ratings), neighbours)
+    assert shuffles_of(found, "rating") == 0
+    assert rows_of(found) == [(1, 1, 2, 1, 7), (2, 3, 2, 0, 5)]
