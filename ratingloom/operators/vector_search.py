@@ -1,36 +1,42 @@
 """Approximate nearest neighbours by cosine, with an inverted-file index of two levels.
 
-All points are clustered into regions, and each region into cells. The centres are tables that are
-joined to the points in tiles, so nothing limits their number.
+All points are clustered into regions, and each region into cells. The centres are broadcast; their number is
+half that of the points to the power of 2/3. Cells of the same regions are searched together, in sections, so that a
+vector is shuffled once for each section that it visits and not for each cell.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingloom.domain import SEED
 from ratingloom.functions import vectors
-from ratingloom.operators.arrays import to_matrix
+from ratingloom.operators.arrays import equal_runs, to_matrix
 from ratingloom.operators.joins import first_per_key, lookup, matching, top_per_key
 from ratingloom.operators.tiles import compare_tiles
-from ratingloom.runtime import Passes, materialize
+from ratingloom.runtime import Passes, keep_parallel, materialize
 
-_ROWS_PER_PRODUCT = 512
+_COSINES_PER_PRODUCT = 1_000_000
+_VALUES_PER_CHUNK = 16_000_000
 _KMEANS_PASSES = 2
 
+_FOUND = "id bigint, match array<bigint>, rank array<float>"
+
 
 def nearest_books(
-    embeddings: DataFrame, count: int = 10, depth: int = 24, chunk_rows: int = 20_000, seed: int = SEED
+    embeddings: DataFrame, count: int = 10, depth: int = 24, chunk_rows: int | None = None, seed: int = SEED
 ) -> DataFrame:
     """About the ``count`` nearest other books of every book whose ``embedding`` is not all zeros.
 
     A book looks in the ``depth`` cells nearest to it, among those of its ``depth / 2`` nearest regions.
     A greater depth finds more of the true neighbours, at a cost in proportion. The numbers of regions, of
     cells in a region and of books in a cell each grow with the cube root of the number of books.
-    Books with equal vectors are searched for once, and crowded cells are cut into tiles of ``chunk_rows``.
+    Books with equal vectors are searched for once, and crowded sections are cut into tiles of ``chunk_rows``,
+    by default as many as hold 64 MB of vectors.
     """
     unit = vectors.unit("embedding").cast("array<float>")
     books = materialize(embeddings.select("book_id", unit.alias("vector")), "unit-vectors").where("vector IS NOT NULL")
@@ -39,63 +45,99 @@ def nearest_books(
     points = top_per_key(books.toDF("id", "vector"), "vector", ["id"], wanted, "copy_no")
     points = materialize(points.withColumn("area", F.lit(0).cast("bigint")), "points")
     size, width = points.agg(F.count("*"), F.max(F.size("vector"))).first()
-    side = math.cbrt(max(size, 1))
+    spark, side, width = embeddings.sparkSession, math.cbrt(max(size, 1)), width or 1
+    chunk_rows = chunk_rows or _VALUES_PER_CHUNK // width
+
+    residents, seekers, index = points.drop("copy_no"), points.where("copy_no = 1").drop("copy_no"), []
+    for area_rows in (2 * side**2, 2 * side):
+        centres = _cluster(residents, area_rows, width, seed)
+        residents = materialize(residents.withColumn("area", _own_centre(centres)), "residents")
+        index.append(_by_area(matching(centres, residents.selectExpr("area AS id"), "id").toArrow()))
+    regions, cells = index
+    numbers = pa.array(np.arange(len(cells)))
+    numbered = F.broadcast(spark.createDataFrame(pa.table({"area": cells["id"], "number": numbers})))
+    residents = residents.join(numbered, "area").selectExpr("id", "vector", "number AS area")
+    cells = cells.drop_columns("id").append_column("id", numbers)
 
     # Every area that is visited has a resident, so visiting ``wanted`` of them fills every list.
-    residents, seekers = points.drop("copy_no"), points.where("copy_no = 1").drop("copy_no")
-    visits = seekers
-    for area_rows, areas in ((2 * side**2, max(depth // 2, wanted)), (2 * side, max(depth, wanted))):
-        centres = _cluster(residents, area_rows, width or 1, chunk_rows, seed)
-        residents = materialize(_move(residents, _nearest(residents, centres, 1, chunk_rows)), "residents")
-        inhabited = matching(centres, residents.selectExpr("area AS id"), "id")
-        visits = materialize(_move(seekers, _nearest(visits, inhabited, areas, chunk_rows)), "visits")
-
-    found = _nearest(visits, residents, wanted, chunk_rows)
-    lists = found.groupBy("id").agg(F.expr("sort_array(collect_list(struct(place, match, similarity))) AS near"))
+    areas = _nearest_centres(spark, regions, max(depth // 2, wanted))("vector", F.array("area"))
+    areas = _nearest_centres(spark, cells, max(depth, wanted))("vector", areas)
+    visits = materialize(seekers.select("id", "vector", areas.alias("areas")), "visits")
+    sections = max(spark.sparkContext.defaultParallelism, size * depth // (2 * chunk_rows))
+    lists = _search(visits, residents, wanted, max(math.ceil(len(cells) / sections), 1), chunk_rows)
     others = f"posexplode(slice(filter(near, entry -> entry.match <> book_id), 1, {count})) AS (index, entry)"
     return (
         lookup(lookup(books, seekers, "vector").drop("vector"), lists, "id")
         .selectExpr("book_id", others)
-        .selectExpr("book_id", "index + 1 AS place", "entry.match AS neighbour_id", "entry.similarity")
+        .selectExpr("book_id", "index + 1 AS place", "entry.match AS neighbour_id", "-double(entry.rank) AS similarity")
     )
 
 
-def _nearest(seekers: DataFrame, targets: DataFrame, count: int, chunk_rows: int) -> DataFrame:
-    """For each seeker's ``id``, the ``count`` nearest targets in the areas that it is in, as ``match``."""
+def _search(visits: DataFrame, residents: DataFrame, count: int, section_cells: int, chunk_rows: int) -> DataFrame:
+    """For each visitor's ``id``, the ``count`` nearest residents of its ``areas``, by rising ``rank``: minus cosine."""
 
     def search(seekers: pa.Table, targets: pa.Table) -> pa.Table:
-        seeker, target, cosine = _best_matches(to_matrix(seekers["vector"]), to_matrix(targets["vector"]), count)
-        return pa.table([seekers["id"].take(seeker), targets["id"].take(target), cosine], ["id", "match", "similarity"])
+        matches, ranks = _best_matches(seekers["vector"], seekers["areas"].combine_chunks(), _by_area(targets), count)
+        return pa.table({"id": seekers["id"], "match": matches, "rank": ranks})
+
+    section = f"area DIV {section_cells}"
+    visits = visits.selectExpr("*", f"explode(array_distinct(transform(areas, area -> {section}))) AS section")
+    visits = visits.withColumn("areas", F.expr(f"filter(areas, area -> {section} = section)"))
+    residents = residents.withColumn("section", F.expr(section))
+    found = keep_parallel(compare_tiles(visits, residents, ["section"], chunk_rows, search, _FOUND), "id")
+    nearest = f"slice(sort_array(flatten(collect_list(arrays_zip(rank, match)))), 1, {count}) AS near"
+    return found.groupBy("id").agg(F.expr(nearest))
+
+
+def _by_area(points: pa.Table) -> pa.Table:
+    return points.sort_by([("area", "ascending"), ("id", "ascending")])
+
+
+def _nearest_centres(spark: SparkSession, centres: pa.Table, count: int) -> Callable[..., Column]:
+    """A function from a vector and some areas to the ids of the ``count`` nearest ``centres`` in those."""
+    shared = spark.sparkContext.broadcast(centres)
+
+    @F.arrow_udf("array<bigint>")
+    def nearest(seekers: pa.Array, areas: pa.Array) -> pa.Array:
+        return _best_matches(seekers, areas, shared.value, count)[0]
 
-    found = compare_tiles(seekers, targets, ["area"], chunk_rows, search, "id bigint, match bigint, similarity double")
-    return top_per_key(found, "id", [F.desc("similarity"), "match"], count)
+    return nearest
 
 
-def _move(points: DataFrame, nearest: DataFrame) -> DataFrame:
-    """Each point once in the ``area`` of each centre that it was matched with."""
-    return points.drop("area").join(nearest.selectExpr("id", "match AS area"), "id")
+def _own_centre(centres: DataFrame) -> Column:
+    """The id of the nearest centre in a point's ``area``."""
+    return _nearest_centres(centres.sparkSession, _by_area(centres.toArrow()), 1)("vector", F.array("area"))[0]
 
 
-def _cluster(points: DataFrame, cluster_rows: float, width: int, chunk_rows: int, seed: int) -> DataFrame:
+def _cluster(points: DataFrame, cluster_rows: float, width: int, seed: int) -> DataFrame:
     """Spherical k-means over all points of each area, with a centre for about every ``cluster_rows`` of them."""
     draw, passes = F.xxhash64(F.lit(seed), "area", "id") / 2.0**64 + 0.5, Passes("centres")
     chosen = draw < 1 / cluster_rows
     centres = passes.store(points.where(chosen).union(first_per_key(points, "area", draw).where(~chosen)))
     for _ in range(_KMEANS_PASSES):
-        members = points.join(_nearest(points, centres, 1, chunk_rows), "id")
+        members = points.withColumn("match", _own_centre(centres))
         means = members.groupBy("match", "area").agg(vectors.mean_vector("vector", width).alias("mean"))
         direction = F.coalesce(vectors.unit("mean"), "mean").cast("array<float>")
         centres = passes.store(means.select(F.col("match").alias("id"), direction.alias("vector"), "area"))
     return centres
 
 
-def _best_matches(seekers: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
-    """The seeker's row, the target's row and the cosine, for each seeker's ``count`` nearest targets."""
-    count = min(count, len(targets))
-    nearest, cosines = np.empty((len(seekers), count), dtype=np.int64), np.empty((len(seekers), count))
-    for start in range(0, len(seekers), _ROWS_PER_PRODUCT):
-        rows = slice(start, start + _ROWS_PER_PRODUCT)
-        products = seekers[rows] @ targets.T
-        nearest[rows] = np.argpartition(products, -count, axis=1)[:, -count:]
-        cosines[rows] = np.take_along_axis(products, nearest[rows], axis=1)
-    return np.repeat(np.arange(len(seekers)), count), nearest.ravel(), cosines.ravel().clip(-1, 1)
+def _best_matches(seekers: pa.Array, areas: pa.ListArray, targets: pa.Table, count: int) -> list[pa.ListArray]:
+    """The ids and negated cosines of each seeker's ``count`` nearest targets in its areas. Targets come by area."""
+    seekers, residents, homes = to_matrix(seekers), to_matrix(targets["vector"]), targets["area"].to_numpy()
+    nearest, cosines = np.full((len(seekers), count), -1), np.full((len(seekers), count), -np.inf, np.float32)
+    visited = areas.flatten().to_numpy()
+    order = np.argsort(visited, kind="stable")
+    visited, visitors = visited[order], areas.value_parent_indices().to_numpy()[order]
+    for start, size in zip(*equal_runs(visited)):
+        first, end = (np.searchsorted(homes, visited[start], side) for side in ("left", "right"))
+        for rows in np.array_split(visitors[start : start + size], 1 + size * (end - first) // _COSINES_PER_PRODUCT):
+            products = np.hstack([cosines[rows], seekers[rows] @ residents[first:end].T])
+            best = np.argpartition(products, -count, axis=1)[:, -count:]
+            kept = np.take_along_axis(nearest[rows], best.clip(max=count - 1), axis=1)
+            nearest[rows] = np.where(best < count, kept, first + best - count)
+            cosines[rows] = np.take_along_axis(products, best, axis=1)
+    found = nearest >= 0
+    offsets = np.append(0, found.sum(axis=1).cumsum())
+    lists = targets["id"].to_numpy()[nearest[found]], -cosines[found].clip(-1, 1)
+    return [pa.ListArray.from_arrays(offsets, values) for values in lists]
