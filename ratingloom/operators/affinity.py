@@ -3,7 +3,7 @@
 ``targets`` are test rows that have been through ``remap_books``. Results show their own book ids.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -54,13 +54,16 @@ def _user_tiles(targets: DataFrame, history: DataFrame, sparse_vectors: DataFram
 
 
 class _TileSide:
-    """The books on one side of a batch of tiles, as flat arrays."""
+    """The books on one side of a batch of tiles, as flat arrays. With ``idf``, their weights are term counts."""
 
-    def __init__(self, lists: pa.ListArray):
+    def __init__(self, lists: pa.ListArray, idf: Sequence[float] | None = None):
         self.books = lists.flatten()
         terms = self.books.field("terms")
         self._owners, self._terms = terms.value_parent_indices().to_numpy(), terms.flatten().to_numpy()
         self._weights = self.books.field("weights").flatten().to_numpy()
+        if idf is not None:
+            scaled = self._weights * np.asarray(idf)[self._terms]
+            self._weights = scaled / np.sqrt(np.bincount(self._owners, scaled**2))[self._owners]
         self._book_starts = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
         self._entry_starts = np.searchsorted(self._owners, self._book_starts)
 
@@ -141,16 +144,27 @@ def _overlaps_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def nearest_rated_books(
-    targets: DataFrame, ratings: DataFrame, text_vectors: DataFrame, chunk_rows: int = CHUNK_ROWS
+    targets: DataFrame,
+    ratings: DataFrame,
+    text_vectors: DataFrame,
+    chunk_rows: int = CHUNK_ROWS,
+    idf: Sequence[float] | None = None,
 ) -> DataFrame:
-    """Among the other books that the user rated, the one whose ``tfidf`` vector is most like the target's."""
-    sparse = F.unwrap_udt("tfidf")
-    entries = text_vectors.select("book_id", sparse["indices"].alias("terms"), sparse["values"].alias("weights"))
+    """Among the other books that the user rated, the one whose ``tfidf`` vector is most like the target's.
+
+    A vector is shuffled once for each of its raters. Given the ``idf`` of the terms, it travels as its much
+    smaller ``term_counts``, from which the same weights are worked out on arrival.
+    """
+    sparse = F.unwrap_udt("tfidf" if idf is None else "term_counts")
+    terms, weights = sparse["indices"], sparse["values"]
+    if idf is not None:
+        terms, weights = terms.cast("array<smallint>") if len(idf) <= 2**15 else terms, weights.cast("array<int>")
+    entries = text_vectors.select("book_id", terms.alias("terms"), weights.alias("weights"))
     history, entries = concurrently(
         targets.sparkSession, lambda: _histories(ratings, targets), partial(materialize, entries, "sparse-vectors")
     )
     per_tile = _user_tiles(targets, history, entries, chunk_rows).mapInArrow(
-        _nearest_in_tiles,
+        partial(_nearest_in_tiles, idf=idf),
         "user_id bigint, book_id bigint, nearest_book_id bigint, similarity double, nearest_rating double",
     )
     closest_first = ranking_key(F.col("similarity")).desc()
@@ -158,9 +172,9 @@ def nearest_rated_books(
     return lookup(targets, nearest, PAIR).selectExpr(*_OWN_IDS, "nearest_book_id", "similarity", "nearest_rating")
 
 
-def _nearest_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _nearest_in_tiles(batches: Iterator[pa.RecordBatch], idf: Sequence[float] | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        wanted, rated = _TileSide(batch["targets"]), _TileSide(batch["history"])
+        wanted, rated = _TileSide(batch["targets"], idf), _TileSide(batch["history"], idf)
         wanted_ids, rated_ids = wanted.column("book_id"), rated.column("book_id")
         nearest, similarity = np.empty(len(wanted_ids), dtype=np.int64), np.empty(len(wanted_ids))
         for span, rated_span, products in _tile_products(wanted, rated, len(batch)):

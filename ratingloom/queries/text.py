@@ -69,7 +69,9 @@ def approx_embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame
 def nearest_rated_book(spark: SparkSession, data_dir: str, workdir: str | None = None) -> DataFrame:
     """For each test pair, the user's rated book that is most like it in wording, and the rating given."""
     data = BookData(spark, data_dir)
-    return affinity.nearest_rated_books(data.targets, data.ratings, _vocabulary(data, workdir).transform(data.texts))
+    vocabulary = _vocabulary(data, workdir)
+    idf = [term.idf for term in vocabulary.terms]
+    return affinity.nearest_rated_books(data.targets, data.ratings, vocabulary.transform(data.texts), idf=idf)
 
 
 def user_text_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
