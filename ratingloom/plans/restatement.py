@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingloom.domain import BOOK_DETAILS, USER_DETAILS
-from ratingloom.operators.joins import not_matching
+from ratingloom.operators.joins import attach_dimension, not_matching, with_possible_match
 from ratingloom.operators.ordering import with_position
 from ratingloom.plans import cleaning, deliveries
 from ratingloom.plans.book_data import BookData
-from ratingloom.runtime import concurrently, materialize, spread
+from ratingloom.runtime import concurrently, materialize
 from ratingloom.sources.store import Table
 
 log = logging.getLogger(__name__)
@@ -43,7 +43,7 @@ def _store(data: BookData, facts: DataFrame, workdir) -> DataFrame:
 
 def store_facts(data: BookData, workdir) -> DataFrame:
     """Clean the train and test rows and store them, with the map from editions to canonical books."""
-    facts = cleaning.clean_rows(data, spread(cleaning.stacked_facts(data)))
+    facts = cleaning.clean_rows(data, cleaning.stacked_facts(data))
     digests = {f"first_{kind}": _digest(facts, names) for kind, names in _COMPARED.items()}
     return _store(data, facts.withColumns({"previous_book_id": F.col("book_id"), **digests}), workdir)
 
@@ -58,19 +58,41 @@ def _delivered_listings(data: BookData, workdir) -> DataFrame:
     return materialize(untouched.unionByName(appended, allowMissingColumns=True), "books")
 
 
+def _with_outdated(stored: DataFrame, revised: BookData) -> DataFrame:
+    """Flag as ``_outdated`` at least the facts whose user or edition has other details in ``revised``."""
+    kinds, users, books = dict(stored.dtypes), revised.repaired_users.drop("was_repaired"), revised.catalog
+
+    def digest(details: DataFrame) -> Column:
+        values = [F.col(f"`{name}`").cast(kinds[name]) for name in details.drop("user_id").columns]
+        return F.xxhash64(*[part for value in values for part in (value.isNull(), value)])
+
+    def held(key: str, details: DataFrame) -> DataFrame:
+        return stored.select(key, digest(details).alias("_held")).distinct()
+
+    by_user = attach_dimension(held("user_id", users), users, "user_id").where(F.col("_held") != digest(users))
+    editions = held("book_id_original", books).withColumn("book_id", F.col("book_id_original"))
+    by_edition = attach_dimension(revised.remap(editions), books, "book_id").where(F.col("_held") != digest(books))
+    flagged = with_possible_match(stored, by_user, "user_id", "_by_user")
+    flagged = with_possible_match(flagged, by_edition, "book_id_original", "_by_edition")
+    return flagged.withColumn("_outdated", F.expr("_by_user OR _by_edition")).drop("_by_user", "_by_edition")
+
+
 def restate_facts(data: BookData, workdir) -> DataFrame:
     """Apply the delivered profiles and catalog records to the stored facts, and return these as stored.
 
     Canonical books are found anew from the ids that the facts came with, so ratings move wherever editions
-    now merge or part. Neither the log nor the test pairs are read.
+    now merge or part. Neither the log nor the test pairs are read, and facts that stay the same are not shuffled.
     """
     stored = fact_table(data.spark, workdir).read()
     users, books = concurrently(
         data.spark, lambda: deliveries.update_users(data, workdir), lambda: _delivered_listings(data, workdir)
     )
     revised = data.replacing(users=users.select("user_id", *USER_DETAILS), books=books)
-    as_delivered = stored.withColumn("book_id", F.col("book_id_original"))
-    facts = _store(revised, cleaning.clean_rows(revised, as_delivered), workdir)
+    details = revised.catalog.limit(0).crossJoin(revised.repaired_users.drop("was_repaired"))
+    stored = _with_outdated(stored.unionByName(details, allowMissingColumns=True), revised)
+    as_delivered = stored.where("_outdated").withColumn("book_id", F.col("book_id_original"))
+    restated = cleaning.clean_rows(revised, as_delivered).unionByName(stored.where("NOT _outdated"))
+    facts = _store(revised, restated.drop("_outdated"), workdir)
     counts = facts.selectExpr("count_if(user_changed OR book_changed)", "count_if(book_id <> previous_book_id)")
     log.info("%d rows differ from how they were first stored, and %d of them moved to another book.", *counts.first())
     return facts
