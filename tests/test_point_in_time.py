@@ -23,3 +23,11 @@ def test_crowded_categories_share_one_shuffle_of_the_rows(frame):
         earlier = [rating for _, b, rating, time, _ in rows if b and b == row.b_id and time < row.event_time]
         assert row.b_ratings_count == len(earlier)
         assert row.b_mean_rating == (sum(earlier) / len(earlier) if earlier else None)
+
+
+def test_windows_step_back_a_microsecond_without_the_calendar(frame):
+    times = [datetime(1969, 12, 31), *(datetime(2024, 3, 10, 2, 30, 0, micros) for micros in (0, 0, 1))]
+    ratings = frame("book_id bigint, rating double, event_time timestamp_ntz", *[(1, 5.0, time) for time in times])
+    found = with_earlier_stats(ratings, ["book"])
+    assert "1970-01-01" in physical_plan(found) and dict(found.dtypes)["event_time"] == "timestamp_ntz"
+    assert rows_of(found, "event_time", "book_ratings_count") == list(zip(times, [0, 1, 1, 3]))
