@@ -16,3 +16,9 @@ def test_more_rounds_do_not_read_the_ratings_more_often(spark):
         boosting.fit_trees(train, validation, boosting.TreeSettings(depth=1), rounds, patience=5, from_mean=True)
         totals.append(reads.value)
     assert totals[1] == 2 * totals[0] > 0
+
+
+def test_the_train_error_comes_with_the_fit(spark):
+    ratings = spark.range(0, 20, 1, 1).selectExpr("id AS draw", "id % 2 AS a", "4D * (id % 2) AS rating")
+    rows, halving = FeatureList(numeric=["a"]).assemble_scalars(ratings), boosting.TreeSettings(1, learning_rate=0.5)
+    assert boosting.fit_trees(rows, rows.where("a = 1"), halving, 2, patience=5, from_mean=True).train_rmse == [1, 0.5]
