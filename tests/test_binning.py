@@ -3,8 +3,11 @@
 import numpy as np
 from pyspark.ml.linalg import Vectors
 
+from ratingloom.models import binning
 from ratingloom.models.binning import BINS, Bins, book_cells, cell_type
 from ratingloom.operators.arrays import from_binary, to_binary
+from ratingloom.runtime import materialize
+from tests.support import rows_of
 
 BOUNDS = Bins([np.array([0.5]), np.array([]), np.array([-1.0, 1.0]), np.arange(31.0)])
 
@@ -25,3 +28,10 @@ def test_the_cells_of_sparse_and_dense_vectors_travel_as_bytes(spark):
 def test_a_slice_of_packed_runs_is_read_from_its_own_start():
     values, offsets = from_binary(to_binary(np.arange(5, dtype=np.uint16), np.array([0, 2, 2, 5]))[1:], np.uint16)
     assert (list(values), list(offsets)) == ([2, 3, 4], [0, 0, 3])
+
+
+def test_only_the_lowest_draws_are_ranked_with_all_their_columns(frame, written, monkeypatch):
+    monkeypatch.setattr(binning, "_BOUND_ROWS", 3)
+    rows = materialize(frame("draw double, rating double", (0.9, 1), (0.2, 2), (None, 3), (0.1, 4), (0.5, 5)))
+    assert rows_of(binning.bound_sample(rows)) == [(None, 3), (0.1, 4), (0.2, 2)]
+    assert "<= 0.2" in written[-1][1]
